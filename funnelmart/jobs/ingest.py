@@ -18,7 +18,16 @@ from funnelmart.jobs.ledger import Ledger, LineRange
 from funnelmart.operators.joins import union_all
 from funnelmart.plans.staging import stamp
 from funnelmart.runtime import partition_values, run_together, small_frame
-from funnelmart.schemas import LANDED_FILES, LANDED_LINES, RAW_TABLES, REJECTED_LINES, STRING, TableSpec, columns
+from funnelmart.schemas import (
+    BIGINT,
+    LANDED_FILES,
+    LANDED_LINES,
+    RAW_TABLES,
+    REJECTED_LINES,
+    STRING,
+    TableSpec,
+    columns,
+)
 from funnelmart.sources.delivery import (
     INCREMENTAL_SOURCES,
     SOURCES,
@@ -93,8 +102,8 @@ def _sort_out(
 
 def _for_all_tables(warehouse: Warehouse, good: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
     """``good``, with no records for each raw table that it lacks."""
-    absent = (spec for spec in RAW_TABLES if spec not in good)
-    return {**good, **{spec: small_frame(warehouse.spark, [], columns(spec.schema, file_name=STRING)) for spec in absent}}
+    absent = {spec: columns(spec.schema, file_name=STRING, record_no=BIGINT) for spec in RAW_TABLES if spec not in good}
+    return {**good, **{spec: small_frame(warehouse.spark, [], schema) for spec, schema in absent.items()}}
 
 
 def scan(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.shop import event_key
@@ -40,6 +40,16 @@ def event_ids_per_batch(raw_events: DataFrame) -> DataFrame:
     return _events_per_batch(raw_events).select(event_id.alias("event_id"))
 
 
+def distinct_events_per_batch(raw_events: DataFrame) -> DataFrame:
+    """The number of different events, ``n_events``, among each batch's raw rows."""
+    return _events_per_batch(raw_events).groupBy("ingestion_date").agg(F.count("*").alias("n_events"))
+
+
+def touched_days(staged: DataFrame) -> DataFrame:
+    """The days, as ``date_key``, on which each batch has a staged event."""
+    return staged.select("ingestion_date", F.col("event_date").alias("date_key")).distinct()
+
+
 def event_counts_match(raw_events: DataFrame, staged: DataFrame) -> DataFrame:
     """Whether each batch staged as many rows as it has distinct events.
 
@@ -47,7 +57,7 @@ def event_counts_match(raw_events: DataFrame, staged: DataFrame) -> DataFrame:
     """
     tallies = [
         staged.groupBy("ingestion_date").agg(F.count("*").alias("observed")),
-        _events_per_batch(raw_events).groupBy("ingestion_date").agg(F.count("*").alias("expected")),
+        distinct_events_per_batch(raw_events).withColumnRenamed("n_events", "expected"),
     ]
     by_batch = union_all(tallies).fillna(0).groupBy("ingestion_date")
     return _with_outcome(by_batch.agg(F.sum("observed").alias("observed"), F.sum("expected").alias("expected")))
@@ -67,8 +77,7 @@ def fact_daily_populated(raw_events: DataFrame, staged: DataFrame, fact_days: Da
     ``fact_days`` lists the fact's days as ``date_key`` with ``since``, the batch that first filled
     each. A missing time is one more day, which the fact never has.
     """
-    touched = staged.select("ingestion_date", F.col("event_date").alias("date_key")).distinct()
-    days = touched.join(fact_days, "date_key", "left")
+    days = touched_days(staged).join(fact_days, "date_key", "left")
     counts = days.groupBy("ingestion_date").agg(
         F.count("*").alias("impacted_days"),
         (F.count("*") - F.count_if(F.col("since") < F.col("ingestion_date"))).alias("missing_before"),
