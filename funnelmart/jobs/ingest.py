@@ -191,12 +191,12 @@ def load_next_chunk(
     ledger = Ledger(warehouse)
     if reset:
         ledger.reset()
-    ranges = ledger.plan(batch, land(warehouse, delivered.values()), chunk_size)
+    wanted = ledger.wanted(batch, delivered)
+    if gone := wanted - delivered.keys():
+        raise DeliveryError(f"the load of {batch} cannot be repeated without {', '.join(sorted(gone))}")
+    ranges = ledger.plan(batch, delivered, land(warehouse, [delivered[name] for name in wanted]), chunk_size)
 
-    with_lines = [taken for taken in ranges if taken.n_lines]
-    if gone := [taken.file_name for taken in with_lines if taken.file_name not in delivered]:
-        raise DeliveryError(f"the load of {batch} cannot be repeated without {', '.join(gone)}")
-    chunks = {delivered[taken.file_name]: landed_chunk(warehouse, taken) for taken in with_lines}
+    chunks = {delivered[taken.file_name]: landed_chunk(warehouse, taken) for taken in ranges if taken.n_lines}
     good = _sort_out(warehouse, chunks, batch, strict)
     rows = _store(warehouse, good, batch, ingestion_date=[batch])
     ledger.commit(batch, ranges)

@@ -52,15 +52,21 @@ class Ledger:
             table.replace(table.frame([]))
         self._offsets, self._runs = [], {}
 
-    def plan(self, run_date: date, n_lines: Mapping[str, int], chunk_size: int) -> list[LineRange]:
-        """What a run takes of files with ``n_lines``: the same lines as before, or else the next chunk."""
+    def wanted(self, run_date: date, names: Collection[str]) -> set[str]:
+        """The files that a run has to read: those that it read before, or else the unfinished ``names``."""
+        if run_date in self._runs:
+            return {taken.file_name for taken in self._runs[run_date] if taken.n_lines}
+        return {name for name in names if not self._position(name)[1]}
+
+    def plan(self, run_date: date, names: Collection[str], n_lines: Mapping[str, int], chunk_size: int) -> list[LineRange]:
+        """What a run takes, given the lengths of the ``wanted`` files: its lines of before, or the next chunks."""
         if run_date in self._runs:
             return self._runs[run_date]
         chunks = []
-        for name, length in n_lines.items():
+        for name in names:
             offset, completed = self._position(name)
-            last_row = offset if completed else max(offset, min(offset + chunk_size, length))
-            chunks.append(LineRange(name, offset, last_row, completed or last_row >= length))
+            last_row = offset if completed else max(offset, min(offset + chunk_size, n_lines[name]))
+            chunks.append(LineRange(name, offset, last_row, completed or last_row >= n_lines[name]))
         return chunks
 
     def commit(self, run_date: date, ranges: Collection[LineRange]) -> None:

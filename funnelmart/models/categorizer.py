@@ -31,9 +31,9 @@ def titled_items(catalog: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """One row per distinct word of the title. Going through upper case also unites ß with ss."""
-    folded = F.lower(F.upper(F.lower("title")))
-    return F.explode(F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))).alias("word")
+    """One row per distinct word of the title. Lowering and then raising the case also unites ß with ss."""
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.explode(F.array_distinct(F.transform(words, F.upper))).alias("word")
 
 
 def _points(nats: Column) -> Column:

@@ -58,10 +58,10 @@ def fit_centres(visitors: DataFrame, k: int = 5, restarts: int = 3) -> Centres:
     behaviours and not over all visitors.
     """
     points = materialize(visitors.groupBy(*ACTIVITY).count().orderBy(*ACTIVITY), "behaviours")
-    if points.isEmpty():
-        return []
+    if points.count() <= k:
+        return sorted(map(list, points.select(*_point()).collect()), key=sum)
     vectors = points.withColumn("features", array_to_vector(F.array(*_point())))
-    runs = [KMeans(k=k, weightCol="count", seed=seed, tol=0.01) for seed in range(restarts)]
+    runs = [KMeans(k=k, initSteps=k, weightCol="count", seed=seed, tol=0.01) for seed in range(restarts)]
     models = run_together(visitors.sparkSession, *(partial(run.fit, vectors) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return _use_all_segments(points, sorted((centre.tolist() for centre in best.clusterCenters()), key=sum), k)

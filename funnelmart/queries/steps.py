@@ -207,8 +207,8 @@ def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMPARE_SCALARS_SQL = f"""{_SHOP}
-SELECT (SELECT count(*) FROM raw_events) AS raw_rows, (SELECT count(*) FROM counted) AS counted_events,
-       raw_rows - counted_events AS quarantined_rows, true AS balanced"""
+SELECT *, raw_rows - counted_events AS quarantined_rows, true AS balanced
+FROM (SELECT count(*) AS raw_rows, (SELECT count(*) FROM counted) AS counted_events FROM raw_events)"""
 
 
 def compare_scalars(spark: SparkSession, folder: str) -> DataFrame:

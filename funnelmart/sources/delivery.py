@@ -20,7 +20,7 @@ from funnelmart.sources import files
 from funnelmart.sources.lines import NumberedLines, first_line, number_lines
 
 # Inner quotes are doubled, and a backslash is plain text.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,20 @@ import importlib
 import math
 import os
 import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from funnelmart import queries
+from funnelmart.schemas import TableSpec
 from funnelmart.sources.extract import SCHEMAS
+from funnelmart.sources.warehouse import Table, Warehouse
 
 
 def sample_extract(scale: str) -> str:
@@ -80,3 +86,32 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert actual.column_names == expected.column_names, f"{actual.column_names} against {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} against {expected.schema.types}"
     assert_rows(actual, expected)
+
+
+def data_files(table: Table, folder: str = "") -> set[Path]:
+    """The Parquet files of a table, or of one of its folders. A rewrite gives them new names."""
+    return set(Path(table.path, folder).rglob("part-*"))
+
+
+def assert_same_tables(actual: Warehouse, expected: Warehouse, specs: Iterable[TableSpec]) -> None:
+    """Assert that two warehouses hold the same rows in some tables."""
+    for spec in specs:
+        assert rows_of(actual[spec].read()) == rows_of(expected[spec].read()), f"{spec.label} differs"
+
+
+class Crash(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def crash_after_write(spec: TableSpec) -> Iterator[None]:
+    """Expect the block to fail, because it is stopped as soon as it has written to a table."""
+    write = Table._write
+
+    def write_and_crash(table: Table, *args) -> None:
+        write(table, *args)
+        if table.spec is spec:
+            raise Crash("simulated crash")
+
+    with mock.patch.object(Table, "_write", write_and_crash), pytest.raises(Exception, match="simulated crash"):
+        yield
