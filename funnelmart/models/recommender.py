@@ -20,6 +20,8 @@ from funnelmart.runtime import run_together, store
 
 # Imagined moves to nowhere that are added to each item, so that one chance pairing counts for little.
 _SHRINKAGE = 10
+# Scores are added as integers, so that the sums do not depend on the order of addition.
+_POINTS_PER_UNIT = 10**15
 
 
 def histories(events: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def train(cls, events: DataFrame, folder: str, links_per_item: int = 20) -> "Recommender":
+    def train(cls, events: DataFrame, folder: str, links_per_item: int = 10) -> "Recommender":
         """Learn a model and store it in a new ``folder``."""
 
         def links() -> DataFrame:
@@ -86,11 +88,11 @@ def _history_sizes(seen: DataFrame) -> DataFrame:
 
 def _best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Add up each candidate's scores and keep the best. Seen pairs ride along in the same shuffle as vetoes."""
-    exact = F.col("score").cast("decimal(18,17)")
+    points = F.floor(F.col("score") * _POINTS_PER_UNIT)
     scored = (
         union_all([candidates, seen])
         .groupBy(*PAIR)
-        .agg(F.sum(exact).cast("double").alias("score"), F.bool_or(exact.isNull()).alias("is_seen"))
+        .agg((F.sum(points) / _POINTS_PER_UNIT).alias("score"), F.bool_or(points.isNull()).alias("is_seen"))
         .where(~F.col("is_seen"))
     )
     best = top_per_key(scored, ["visitor_id"], [F.desc("score"), "item_id"], k)

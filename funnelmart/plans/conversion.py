@@ -1,6 +1,6 @@
 """How visitors get from an item's page to its sale, followed per visitor and item."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.shop import CART_ADD, CART_LIFETIME_MS, SALE, VIEW, is_type
@@ -15,28 +15,37 @@ PAIR = ["visitor_id", "item_id"]
 
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
-    """Per day of first view, the visitor-item pairs that went on to a cart add and then to a sale."""
+    """Per day of first view, the visitor-item pairs that went on to a cart add and then to a sale.
+
+    One aggregate settles which pairs were carted. Only the few with a sale are followed step by step.
+    """
     known = events.where(all_present(*PAIR, "event_ms"))
 
+    def time_of(event_type: str) -> Column:
+        return F.when(is_type(event_type), F.col("event_ms"))
+
     def advance(reached: DataFrame, event_type: str) -> DataFrame:
         """The pairs that have such an event once they have reached the step before."""
         later = join_hot(known.where(is_type(event_type)), reached, PAIR).where(F.col("event_ms") >= F.col("step_ms"))
         return later.groupBy(*PAIR, "view_ms").agg(F.min("event_ms").alias("step_ms"))
 
-    first_view = F.min("event_ms")
-    viewed = known.where(is_type(VIEW)).groupBy(*PAIR).agg(first_view.alias("view_ms"), first_view.alias("step_ms"))
-    carted = advance(viewed, CART_ADD)
-    bought = advance(carted, SALE)
+    first_view = F.min(time_of(VIEW))
+    pairs = known.groupBy(*PAIR).agg(
+        first_view.alias("view_ms"),
+        (F.max(time_of(CART_ADD)) >= first_view).alias("carted"),
+        (F.max(time_of(SALE)) >= first_view).alias("sold"),
+    )
+    viewed = pairs.where(F.col("view_ms").isNotNull())
+    promising = viewed.where("carted AND sold").select(*PAIR, "view_ms", F.col("view_ms").alias("step_ms"))
 
     day = epoch_ms_to_date("view_ms").alias("date_key")
-    waits = bought.select(day, (F.col("step_ms") - F.col("view_ms")).alias("wait"))
+    waits = advance(advance(promising, CART_ADD), SALE).select(day, (F.col("step_ms") - F.col("view_ms")).alias("wait"))
     return (
         viewed.groupBy(day)
-        .agg(F.count("*").alias("viewed"))
-        .join(carted.groupBy(day).agg(F.count("*").alias("carted")), "date_key", "left")
+        .agg(F.count("*").alias("viewed"), F.count_if("carted").alias("carted"))
         .join(exact_median(waits, ["date_key"], "wait"), "date_key", "left")
         .withColumnsRenamed({"n": "bought", "median": "median_ms_to_buy"})
-        .fillna(0, ["carted", "bought"])
+        .fillna(0, "bought")
     )
 
 

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.functions.shop import CART_ADD, FUNNEL, UNCATEGORIZED, VIEW, category_label, funnel_sums
+from funnelmart.functions.shop import CART_ADD, FUNNEL, UNCATEGORIZED, VIEW, category_label, funnel_sums, is_type
 from funnelmart.functions.times import Period, date_to_time
 from funnelmart.functions.values import matches_selection, safe_ratio
 from funnelmart.operators.joins import union_series
@@ -20,10 +20,13 @@ DEFAULT_PERIOD = Period(date(2015, 5, 1), date(2015, 10, 1))
 
 
 class Marts(Protocol):
-    """The three marts that reports read, whether stored or derived on the fly."""
+    """The three marts that reports read, whether stored or derived on the fly.
+
+    ``item_activity`` is the item fact, or any finer rows that add up to it.
+    """
 
     fact_daily_events: DataFrame
-    fact_item_daily: DataFrame
+    item_activity: DataFrame
     dim_item: DataFrame
 
 
@@ -43,7 +46,7 @@ def _type_days(marts: Marts, selection: Selection) -> DataFrame:
 
 
 def _item_days(marts: Marts, selection: Selection) -> DataFrame:
-    return marts.fact_item_daily.where(selection.period.contains("date_key"))
+    return marts.item_activity.where(selection.period.contains("date_key"))
 
 
 def _of_selected_parents(rows: DataFrame, marts: Marts, selection: Selection) -> DataFrame:
@@ -123,13 +126,14 @@ def visitors_and_item_reach(
 ) -> DataFrame:
     """Two daily series over all categories: visitors with the panel's ``event_types``, and items viewed."""
     visitors = F.sum(F.when(matches_selection("event_type", event_types, selection.exact), F.col("unique_visitors")))
-    items = F.count_if(F.col("views") > 0)
-    all_types = _type_days(marts, replace(selection, event_types=None))
-    series = {
-        "unique_visitors": all_types.groupBy("date_key").agg(visitors.alias("value")),
-        "unique_items": _item_days(marts, selection).groupBy("date_key").agg(items.alias("value")),
-    }
-    return union_series(series, "metric").select(date_to_time("date_key"), "metric", "value").orderBy("time", "metric")
+    items = F.sum(F.when(is_type(VIEW), F.col("unique_items")).otherwise(0))
+    return (
+        _type_days(marts, replace(selection, event_types=None))
+        .groupBy(date_to_time("date_key"))
+        .agg(visitors.alias("unique_visitors"), items.alias("unique_items"))
+        .unpivot("time", ["unique_visitors", "unique_items"], "metric", "value")
+        .orderBy("time", "metric")
+    )
 
 
 def event_type_values(marts: Marts) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.functions.shop import CATEGORY_PROPERTY, FUNNEL, category_label, funnel_counts, funnel_sums
+from funnelmart.functions.shop import CATEGORY_PROPERTY, FUNNEL, category_label, funnel_counts, funnel_sums, is_type
 from funnelmart.functions.times import calendar_names, calendar_parts
 from funnelmart.functions.values import text_to_id
 from funnelmart.operators.joins import join_hot
@@ -60,6 +60,12 @@ def fact_item_daily(events: DataFrame) -> DataFrame:
     return events.groupBy(F.col("event_date").alias("date_key"), "item_id").agg(*funnel_counts())
 
 
+def item_contributions(events: DataFrame) -> DataFrame:
+    """What each event adds to the item fact. A report that only sums the fact can take these and save a shuffle."""
+    measures = (is_type(event_type).cast("long").alias(measure) for measure, event_type in FUNNEL.items())
+    return events.select(F.col("event_date").alias("date_key"), "item_id", *measures)
+
+
 def item_totals(item_daily: DataFrame) -> DataFrame:
     """The item fact added up per item, with the item's ``last_day``."""
     return item_daily.groupBy("item_id").agg(F.max("date_key").alias("last_day"), *funnel_sums())
@@ -68,7 +74,7 @@ def item_totals(item_daily: DataFrame) -> DataFrame:
 def with_label(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Add each ``item_id``'s current ``parent_category``; items outside the dimension are kept."""
     parents = items.select("item_id", "parent_category_id")
-    return rows.join(parents, "item_id", "left").select(*rows.columns, category_label("parent_category_id"))
+    return join_hot(rows, parents, ["item_id"], "left").select(*rows.columns, category_label("parent_category_id"))
 
 
 def item_fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:

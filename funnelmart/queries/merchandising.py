@@ -23,7 +23,7 @@ GROUP BY selection, match_mode"""
 def kpis_by_parent_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's three totals, precomputed for every entry of the parent filter."""
     shop = Shop(spark, folder, DEFAULT_PERIOD)
-    return merchandising.kpis_by_parent_selection(shop.fact_item_daily, shop.dim_item, DEFAULT_PERIOD)
+    return merchandising.kpis_by_parent_selection(shop.item_activity, shop.dim_item, DEFAULT_PERIOD)
 
 
 PARENT_MONTH_CUBE_SQL = f"""
@@ -37,7 +37,7 @@ GROUP BY CUBE (label, period) HAVING count(*) > 0"""
 def parent_month_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel by parent category and month, with all subtotals."""
     shop = Shop(spark, folder)
-    return merchandising.parent_month_cube(shop.fact_item_daily, shop.dim_item)
+    return merchandising.parent_month_cube(shop.item_activity, shop.dim_item)
 
 
 TOP_ITEMS_PER_PARENT_SQL = f"""
@@ -52,7 +52,7 @@ WHERE views > 0 QUALIFY position <= 10"""
 def top_items_per_parent(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling viewed items of every parent category."""
     shop = Shop(spark, folder, DEFAULT_PERIOD)
-    return merchandising.top_items_per_parent(shop.fact_item_daily, shop.dim_item, DEFAULT_PERIOD)
+    return merchandising.top_items_per_parent(shop.item_activity, shop.dim_item, DEFAULT_PERIOD)
 
 
 ITEM_WEEKLY_MOVERS_SQL = f"""
@@ -70,7 +70,7 @@ FROM gains WHERE gain > 0 QUALIFY position <= 10"""
 
 def item_weekly_movers(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's ten items whose views rose most."""
-    return merchandising.weekly_movers(Shop(spark, folder).fact_item_daily)
+    return merchandising.weekly_movers(Shop(spark, folder).item_activity)
 
 
 ITEM_ABC_CLASSES_SQL = f"""
@@ -87,7 +87,7 @@ FROM ranked"""
 
 def item_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """All items ranked by sales, in the classes that make 80%, the next 15% and the rest."""
-    return merchandising.abc_classes(Shop(spark, folder).fact_item_daily)
+    return merchandising.abc_classes(Shop(spark, folder).item_activity)
 
 
 ITEM_CATALOG_WIDE_SQL = f"""

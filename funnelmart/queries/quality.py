@@ -117,7 +117,7 @@ FROM counted LEFT JOIN items USING (item_id) GROUP BY cause"""
 def dq_uncategorized_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic by the reason for which its items have no parent category."""
     shop = Shop(spark, folder)
-    return monitoring.uncategorized_causes(shop.fact_item_daily, shop.dim_item, shop.stg_category_tree)
+    return monitoring.uncategorized_causes(shop.item_activity, shop.dim_item, shop.stg_category_tree)
 
 
 DQ_STALE_PROPERTIES_SQL = f"""

@@ -92,6 +92,11 @@ class Shop(Extract):
         """The fact per day and item."""
         return marts.fact_item_daily(self.events)
 
+    @cached_property
+    def item_activity(self) -> DataFrame:
+        """The item fact before it is added up per day and item."""
+        return marts.item_contributions(self.events)
+
     def warehouse(self, *tables: TableSpec) -> Warehouse:
         """A new warehouse in the shared scratch space that starts out with ``tables``."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))

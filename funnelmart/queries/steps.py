@@ -251,7 +251,7 @@ SUM_BY_SQL = _SHOP + "SELECT * FROM item_totals"
 
 def sum_by(spark: SparkSession, folder: str) -> DataFrame:
     """The item fact added up per item."""
-    return marts.item_totals(Shop(spark, folder).fact_item_daily)
+    return marts.item_totals(Shop(spark, folder).item_activity)
 
 
 AGGREGATE_GLOBAL_SQL = _SHOP + f"SELECT min(date_key) AS first_day, max(date_key) AS last_day, {FUNNEL_COUNTS} FROM counted"

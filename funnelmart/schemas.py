@@ -33,7 +33,8 @@ class Files(Enum):
 class TableSpec:
     """One table, stored as Parquet in ``<warehouse>/<layer>/<name>``.
 
-    A table without ``partition_by`` is split into ``shards`` folders by the hash of ``shard_by``.
+    A table without ``partition_by`` is split into numbered shards instead: one for each group of
+    values of ``shard_by`` that ``own_shards`` lists, and shard 0 for all other rows.
     """
 
     layer: str
@@ -42,7 +43,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     shard_by: str | None = None
-    shards: int = 1
+    own_shards: tuple[tuple[str, ...], ...] = ()
     files: Files = Files.AS_THEY_COME
 
     @property
@@ -111,8 +112,7 @@ STG_ITEM_PROPERTIES = TableSpec(
     ),
     key=("item_id", "property"),
     shard_by="property",
-    shards=16,
-    files=Files.REBALANCED,
+    own_shards=(("categoryid",), ("price", "available")),
 )
 STG_CATEGORY_TREE = TableSpec(
     "stg",

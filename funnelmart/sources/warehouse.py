@@ -21,6 +21,10 @@ from funnelmart.sources import files
 _SHARD = "shard"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows are narrow, so Parquet's default would put millions into one row group. Smaller groups let
+# several tasks share a file, and let a chunk of landed lines be read without its neighbours.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": "250000"}
+
 
 class Table:
     """One stored table.
@@ -91,7 +95,8 @@ class Table:
         self.spark.catalog.recoverPartitions(name)
 
     def _shard_of(self, value: Column) -> Column:
-        return F.pmod(F.hash(value), self.spec.shards)
+        own = (F.when(value.isin(*values), number) for number, values in enumerate(self.spec.own_shards, 1))
+        return F.coalesce(*own, F.lit(0))
 
     def _with_layout(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.spec.schema.names)
@@ -136,8 +141,7 @@ class Table:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
         elif self.spec.files is Files.REBALANCED:
             rows = rows.hint("rebalance", *self._partition_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partition_by).parquet(self.path)
+        rows.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*self._partition_by).parquet(self.path)
 
     def _write_empty(self, folder: str) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot express."""
