@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from funnelmart.functions.times import Period
 from funnelmart.jobs import corrections, ingest, publish, runs
-from funnelmart.jobs.transform import Rules
+from funnelmart.jobs.rules import Rules
 from funnelmart.plans.dashboard import DEFAULT_PERIOD, Selection
 from funnelmart.plans.staging import PropertyPolicy
 from funnelmart.schemas import RAW_CATEGORY_TREE, RAW_EVENTS, REJECTED_LINES
@@ -26,7 +26,7 @@ STREAMS = {
     "properties": loading.stream_properties,
     "unique-events": loading.stream_unique_events,
     "parent-funnel": live.stream_parent_funnel,
-    "trending-items": live.stream_trending_items,
+    "view-counts": live.stream_view_counts,
     "sessions": live.stream_sessions,
     "cart-outcomes": live.stream_cart_outcomes,
 }
@@ -35,7 +35,7 @@ Arguments = argparse.Namespace
 
 
 def _rules(args: Arguments) -> Rules:
-    return Rules(args.strict, PropertyPolicy(args.property_policy))
+    return Rules(args.strict, PropertyPolicy(args.property_policy), args.multiline)
 
 
 def _exit_code(reports: Iterable[runs.RunReport]) -> int:
@@ -64,7 +64,7 @@ def _backfill(warehouse: Warehouse, args: Arguments) -> int:
 
 def _validate(warehouse: Warehouse, args: Arguments) -> int:
     """Quarantine a delivery's bad records without loading anything."""
-    ingest.scan(warehouse, args.source, args.date)
+    ingest.scan(warehouse, args.source, args.date, rules=_rules(args))
     rejected = warehouse[REJECTED_LINES].read(ingestion_date=[args.date])
     rejected.groupBy("file_name", "bad_column").count().show()
     return int(not rejected.isEmpty())
@@ -79,7 +79,7 @@ def _correct(warehouse: Warehouse, args: Arguments) -> int:
 
 def _tree(warehouse: Warehouse, args: Arguments) -> int:
     """Load a delivery's category tree alone and apply it to all items."""
-    edition = ingest.scan(warehouse, args.source, args.date, [CATEGORY_TREE], args.strict)[RAW_CATEGORY_TREE]
+    edition = ingest.scan(warehouse, args.source, args.date, [CATEGORY_TREE], _rules(args))[RAW_CATEGORY_TREE]
     corrections.load_tree_edition(warehouse, edition, _rules(args))
     print(f"{corrections.reparent_items(warehouse).count()} items moved")
     return 0
@@ -128,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     today.add_argument("--date", type=day, default=date.today(), help="the batch date; today by default")
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--strict", action="store_true", help="fail on rows that would be quarantined")
+    rules.add_argument("--multiline", action="store_true", help="let quoted CSV fields span lines")
     policies = [policy.value for policy in PropertyPolicy]
     rules.add_argument("--property-policy", choices=policies, default=PropertyPolicy.LAST_BATCH.value)
 
@@ -148,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--first", type=day, default=date.min, help="the first batch date to replay")
     option("--last", type=day, default=date.max, help="the last batch date to replay")
 
-    command(_validate, delivery, today)
+    command(_validate, delivery, today, rules)
     command(_tree, delivery, today, rules)
 
     option = command(_correct, rules)

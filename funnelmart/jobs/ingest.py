@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.errors import DeliveryError
 from funnelmart.jobs.ledger import Ledger, LineRange
+from funnelmart.jobs.rules import LENIENT, Rules
 from funnelmart.operators.joins import union_all
 from funnelmart.plans.staging import stamp
 from funnelmart.runtime import partition_values, run_together, small_frame
@@ -34,10 +35,9 @@ from funnelmart.sources.delivery import (
     CsvFile,
     Source,
     bad_records,
-    good_records,
+    good_records_by_table,
     open_delivery,
 )
-from funnelmart.sources.files import fingerprint
 from funnelmart.sources.lines import NumberedLines
 from funnelmart.sources.warehouse import Table, Warehouse
 
@@ -77,8 +77,10 @@ def replace_batches(table: Table, rows: DataFrame, batches: Collection[date] = (
     return replaced
 
 
-def _read_whole(warehouse: Warehouse, folder: str, sources: Collection[Source]) -> dict[CsvFile, NumberedLines]:
-    found = open_delivery(warehouse.spark, folder, sources)
+def _read_whole(
+    warehouse: Warehouse, folder: str, sources: Collection[Source], rules: Rules
+) -> dict[CsvFile, NumberedLines]:
+    found = open_delivery(warehouse.spark, folder, sources, rules.multiline)
     return dict(zip(found, run_together(warehouse.spark, *(file.lines for file in found)), strict=True))
 
 
@@ -94,10 +96,7 @@ def _sort_out(
     quarantine.replace(bad_records(union_all(records.values())), **scope)
     if strict and (bad := quarantine.read(**scope).orderBy("file_name", "record_no").head()):
         raise DeliveryError(f"record {bad.record_no} of {bad.file_name} has a bad {bad.bad_column}")
-    return {
-        table: good_records(union_all(rows for source, rows in records.items() if source.table == table))
-        for table in dict.fromkeys(source.table for source in records)
-    }
+    return good_records_by_table(records)
 
 
 def _for_all_tables(warehouse: Warehouse, good: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
@@ -107,14 +106,14 @@ def _for_all_tables(warehouse: Warehouse, good: Mapping[TableSpec, DataFrame]) -
 
 
 def scan(
-    warehouse: Warehouse, folder: str, batch: date, sources: Collection[Source] = SOURCES, strict: bool = False
+    warehouse: Warehouse, folder: str, batch: date, sources: Collection[Source] = SOURCES, rules: Rules = LENIENT
 ) -> dict[TableSpec, DataFrame]:
     """Validate whole files without loading them: quarantine bad records, return good ones by raw table.
 
-    With ``strict``, a bad record fails the scan. A table none of whose files is there has no rows.
+    Under strict rules a bad record fails the scan. A table none of whose files is there has no rows.
     """
-    lines = {file: numbered.rows for file, numbered in _read_whole(warehouse, folder, sources).items()}
-    return _for_all_tables(warehouse, _sort_out(warehouse, lines, batch, strict))
+    lines = {file: numbered.rows for file, numbered in _read_whole(warehouse, folder, sources, rules).items()}
+    return _for_all_tables(warehouse, _sort_out(warehouse, lines, batch, rules.strict))
 
 
 def _store(warehouse: Warehouse, good: Mapping[TableSpec, DataFrame], batch: date, **scope) -> dict[str, int]:
@@ -129,13 +128,15 @@ def _store(warehouse: Warehouse, good: Mapping[TableSpec, DataFrame], batch: dat
     return dict(run_together(warehouse.spark, *(partial(write, spec) for spec in good)))
 
 
-def load_full(warehouse: Warehouse, folder: str, batch: date, skip_static: bool = False, strict: bool = False) -> Load:
+def load_full(
+    warehouse: Warehouse, folder: str, batch: date, skip_static: bool = False, rules: Rules = LENIENT
+) -> Load:
     """Replace the raw tables with a whole delivery. A table that gets no good record stays as it was.
 
     The files are marked as consumed, so that daily loads do not bring their lines again.
     """
-    numbered = _read_whole(warehouse, folder, INCREMENTAL_SOURCES if skip_static else SOURCES)
-    good = _sort_out(warehouse, {file: lines.rows for file, lines in numbered.items()}, batch, strict)
+    numbered = _read_whole(warehouse, folder, INCREMENTAL_SOURCES if skip_static else SOURCES, rules)
+    good = _sort_out(warehouse, {file: lines.rows for file, lines in numbered.items()}, batch, rules.strict)
     empty = run_together(warehouse.spark, *(rows.isEmpty for rows in good.values()))
     filled = {spec: good[spec] for spec, is_empty in zip(good, empty, strict=True) if not is_empty}
     rows = _store(warehouse, filled, batch)
@@ -154,7 +155,7 @@ def land(warehouse: Warehouse, delivered: Collection[CsvFile]) -> dict[str, int]
     """
     spark, catalogue = warehouse.spark, warehouse[LANDED_FILES]
     known = {(row.file_name, row.fingerprint): row.n_lines for row in catalogue.read().collect()}
-    editions = {(file.source.name, fingerprint(spark, file.path)): file for file in delivered}
+    editions = {(file.source.name, file.edition()): file for file in delivered}
 
     def store_lines(name: str, edition: str) -> tuple[str, str, int]:
         lines = editions[name, edition].lines()
@@ -179,7 +180,7 @@ def load_next_chunk(
     batch: date,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     reset: bool = False,
-    strict: bool = False,
+    rules: Rules = LENIENT,
 ) -> Load:
     """Make the next ``chunk_size`` lines of each unfinished file the raw batch of a date.
 
@@ -187,7 +188,8 @@ def load_next_chunk(
     all offsets first.
     """
     check_chunk_size(chunk_size)
-    delivered = {file.source.name: file for file in open_delivery(warehouse.spark, folder, INCREMENTAL_SOURCES)}
+    found = open_delivery(warehouse.spark, folder, INCREMENTAL_SOURCES, rules.multiline)
+    delivered = {file.source.name: file for file in found}
     ledger = Ledger(warehouse)
     if reset:
         ledger.reset()
@@ -197,7 +199,7 @@ def load_next_chunk(
     ranges = ledger.plan(batch, delivered, land(warehouse, [delivered[name] for name in wanted]), chunk_size)
 
     chunks = {delivered[taken.file_name]: landed_chunk(warehouse, taken) for taken in ranges if taken.n_lines}
-    good = _sort_out(warehouse, chunks, batch, strict)
+    good = _sort_out(warehouse, chunks, batch, rules.strict)
     rows = _store(warehouse, good, batch, ingestion_date=[batch])
     ledger.commit(batch, ranges)
     return Load(ranges, _for_all_tables(warehouse, good), rows)

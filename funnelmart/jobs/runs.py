@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from funnelmart.jobs import ingest, transform
 from funnelmart.jobs.ingest import DEFAULT_CHUNK_SIZE, Load
-from funnelmart.jobs.transform import LENIENT, CheckResult, Rules
+from funnelmart.jobs.rules import LENIENT, Rules
+from funnelmart.jobs.transform import CheckResult
 from funnelmart.runtime import partition_values, run_together
 from funnelmart.schemas import (
     LOAD_RANGES,
@@ -100,7 +101,7 @@ def run_full(
         raise ValueError(f"a full load must be the latest batch, but {latest} is staged already")
     run = _begin(warehouse, run_date, "full")
     with run.recording_errors():
-        load = ingest.load_full(warehouse, source_dir, run_date, skip_static, rules.strict)
+        load = ingest.load_full(warehouse, source_dir, run_date, skip_static, rules)
         return run.finish(load.rows, transform.apply_batches(warehouse, [run_date], rules))
 
 
@@ -114,7 +115,7 @@ def start_daily(
 ) -> Load:
     """The first half of ``run_daily``: open the run and write its raw batch."""
     with _begin(warehouse, run_date, "daily").recording_errors():
-        return ingest.load_next_chunk(warehouse, source_dir, run_date, chunk_size, reset, rules.strict)
+        return ingest.load_next_chunk(warehouse, source_dir, run_date, chunk_size, reset, rules)
 
 
 def unfinished_runs(warehouse: Warehouse) -> set[date]:

@@ -16,10 +16,10 @@ from funnelmart.errors import DataQualityError
 from funnelmart.functions.shop import CATEGORY_PROPERTY
 from funnelmart.functions.times import epoch_ms_to_date
 from funnelmart.functions.values import among
+from funnelmart.jobs.rules import LENIENT, Rules
 from funnelmart.operators.joins import union_all
 from funnelmart.plans import checks, marts, staging
-from funnelmart.plans.staging import PropertyPolicy
-from funnelmart.runtime import partition_values, run_together
+from funnelmart.runtime import materialize, partition_values, run_together
 from funnelmart.schemas import (
     CHECK_RESULTS,
     DIM_DATE,
@@ -45,17 +45,6 @@ Days = set[date | None]
 FACTS = {FACT_DAILY_EVENTS: marts.fact_daily_events, FACT_ITEM_DAILY: marts.fact_item_daily}
 
 
-@dataclass(frozen=True)
-class Rules:
-    """How a job treats doubtful rows. ``strict`` fails on those that it would otherwise quarantine."""
-
-    strict: bool = False
-    property_policy: PropertyPolicy = PropertyPolicy.LAST_BATCH
-
-
-LENIENT = Rules()
-
-
 @dataclass(frozen=True)
 class CheckResult:
     """The outcome of one check on one batch."""
@@ -82,6 +71,19 @@ def processed_batches(warehouse: Warehouse) -> set[date]:
     return warehouse[STG_EVENTS].dates("ingestion_date") | warehouse[REJECTED_EVENTS].dates("ingestion_date")
 
 
+def staged_copies(warehouse: Warehouse, arrived: DataFrame, batches: Collection[date], days: Days) -> list[DataFrame]:
+    """The staged events of ``batches`` that rows arriving for ``days`` may repeat, as raw rows.
+
+    Only late rows can repeat one, so the search leaves out the days that those batches do not have.
+    """
+    staged = warehouse[STG_EVENTS]
+    known_days = staged.dates("event_date", ingestion_date=batches, event_date=days)
+    if not known_days:
+        return []
+    history = staging.as_raw_events(staged.read(ingestion_date=batches, event_date=known_days))
+    return [staging.also_in(history, arrived.where(among(epoch_ms_to_date("timestamp"), known_days)))]
+
+
 def stage_events(
     warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT, upcoming: Collection[date] = ()
 ) -> Days:
@@ -106,13 +108,12 @@ def stage_events(
     day = epoch_ms_to_date("timestamp")
     days = partition_values(arrived, day) | staged.dates("event_date", ingestion_date=batches)
 
-    earlier = staging.as_raw_events(staged.read(ingestion_date=others - later, event_date=days))
-    contenders = [arrived, staging.also_in(earlier, arrived)]
     settled = []
     if later:
-        contenders = [arrived, earlier, raw.read(ingestion_date=later).where(among(day, days))]
+        arrived = arrived.unionByName(raw.read(ingestion_date=later).where(among(day, days)))
         settled = [rejected.read(ingestion_date=later).where(~among(day, days))]
-    contest = union_all(contenders)
+    earlier = [materialize(copies, "staged-copies") for copies in staged_copies(warehouse, arrived, others - later, days)]
+    contest = union_all([arrived, *earlier])
 
     rewritten = [*batches, *later]
     is_rewritten = F.col("ingestion_date") >= first
@@ -139,11 +140,12 @@ def events_on(warehouse: Warehouse, days: Days) -> DataFrame:
 def restate_days(warehouse: Warehouse, days: Days) -> None:
     """Bring the calendar and both facts up to date for some days and leave all others untouched."""
     events = events_on(warehouse, days)
-    run_together(
-        warehouse.spark,
-        partial(warehouse[DIM_DATE].insert_missing, marts.dim_date(events)),
-        *(partial(restate_fact, warehouse, fact, events, days) for fact in FACTS),
-    )
+
+    def daily_fact_and_calendar() -> None:
+        restate_fact(warehouse, FACT_DAILY_EVENTS, events, days)
+        warehouse[DIM_DATE].insert_missing(marts.dim_date(warehouse[FACT_DAILY_EVENTS].read(date_key=days)))
+
+    run_together(warehouse.spark, daily_fact_and_calendar, partial(restate_fact, warehouse, FACT_ITEM_DAILY, events, days))
 
 
 def stage_properties(warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT) -> None:
@@ -205,8 +207,8 @@ def check_batches(warehouse: Warehouse, batches: Collection[date]) -> list[Check
     fact_days = fact.select("date_key", F.lit(min(batches)).alias("since")).distinct()
     plans = {
         "event_counts_match": checks.event_counts_match(raw, staged),
-        "event_ts_not_null": checks.event_ts_not_null(raw, staged),
-        "fact_daily_populated": checks.fact_daily_populated(raw, staged, fact_days),
+        "event_ts_not_null": checks.event_ts_not_null(staged),
+        "fact_daily_populated": checks.fact_daily_populated(staged, fact_days),
     }
     outcomes = run_together(warehouse.spark, *(plan.collect for plan in plans.values()))
     found = {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import join_hot
-from funnelmart.runtime import LoopState, materialize
+from funnelmart.runtime import LoopState, cached, materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -42,30 +42,47 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.join(centres, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def _links_in_lanes(edges: DataFrame, damping: float, lane_size: int) -> DataFrame:
+    """Edges with the ``share`` of a score that they carry. A hub's edges are spread over several lanes."""
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / lane_size).alias("lanes"))
+    hubs = senders.where(F.col("lanes") > 1).select(F.col("source").alias("target"), F.col("lanes").alias("hub_lanes"))
+    return join_hot(join_hot(edges, senders, ["source"]), hubs, ["target"], "left").select(
+        "source",
+        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
+        "target",
+        F.coalesce("hub_lanes", F.lit(1)).alias("target_lanes"),
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
+
+
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85, lane_size: int = 50_000
+) -> DataFrame:
     """The ``score`` of each ``node`` over ``(source, target, weight)`` edges; scores sum to 1.
 
     A node without outgoing edges passes its score to all nodes alike. Only what flows along edges
-    is stored per node: the remainder is the same for all and follows from the sum being 1.
+    is stored per node: the remainder is the same for all and follows from the sum being 1. The
+    edges are partitioned once, and each iteration moves the scores to them.
     """
     n_nodes = nodes.count()
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    links = materialize(join_hot(edges, totals, ["source"]).select("source", "target", share), "links")
+    edges = materialize(edges, "edges")
     base = 1 / max(n_nodes, 1)
-    if iterations < 1 or links.isEmpty():
+    if iterations < 1 or edges.isEmpty():
         return nodes.select("node", F.lit(base).alias("score"))
 
     state = LoopState("pagerank")
-    sending = links.withColumn("inflow", F.lit(0.0))
-    for _ in range(iterations):
-        flowed = Observation()
-        sent = F.col("share") * (F.coalesce("inflow", F.lit(0.0)) + base)
-        received = sending.groupBy(F.col("target").alias("source")).agg(F.sum(sent).alias("inflow"))
-        inflows = state.save(received.observe(flowed, F.sum("inflow").alias("total")))
-        base = (1 - flowed.get["total"]) / n_nodes
-        sending = links.join(inflows, "source", "left")
-    scored = nodes.join(inflows.withColumnRenamed("source", "node"), "node", "left")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("target_lanes") - 1)).alias("lane")
+    with cached(_links_in_lanes(edges, damping, lane_size).repartition("source", "lane")) as links:
+        sending = links.withColumn("inflow", F.lit(0.0))
+        for _ in range(iterations):
+            flowed = Observation()
+            sent = F.col("share") * (F.coalesce("inflow", F.lit(0.0)) + base)
+            received = sending.groupBy("target", "target_lanes").agg(F.sum(sent).alias("inflow"))
+            measured = received.observe(flowed, F.sum("inflow").alias("total"))
+            inflows = state.save(measured.select(F.col("target").alias("source"), every_lane, "inflow"))
+            base = (1 - flowed.get["total"]) / n_nodes
+            sending = links.join(inflows, ["source", "lane"], "left")
+    scored = nodes.join(inflows.where(F.col("lane") == 0).withColumnRenamed("source", "node"), "node", "left")
     return scored.select("node", (F.coalesce("inflow", F.lit(0.0)) + base).alias("score"))
 
 

@@ -23,9 +23,14 @@ def _with_outcome(counts: DataFrame) -> DataFrame:
     return counts.withColumn("passed", F.col("observed") == F.col("expected"))
 
 
-def _per_batch(raw_events: DataFrame, counts: DataFrame) -> DataFrame:
-    """``counts`` with a row of zeros for each raw batch that it lacks."""
-    return raw_events.select("ingestion_date").distinct().join(counts, "ingestion_date", "left").fillna(0)
+def _expecting_none(counts: DataFrame) -> DataFrame:
+    return _with_outcome(counts.withColumn("expected", F.lit(0).cast("long")))
+
+
+def for_every_batch(raw_events: DataFrame, results: DataFrame) -> DataFrame:
+    """A check's ``results``, with a passing row of zeros for each raw batch that staged nothing."""
+    batches = raw_events.select("ingestion_date").distinct()
+    return _with_outcome(batches.join(results, "ingestion_date", "left").fillna(0))
 
 
 def _events_per_batch(raw_events: DataFrame) -> DataFrame:
@@ -63,15 +68,15 @@ def event_counts_match(raw_events: DataFrame, staged: DataFrame) -> DataFrame:
     return _with_outcome(by_batch.agg(F.sum("observed").alias("observed"), F.sum("expected").alias("expected")))
 
 
-def event_ts_not_null(raw_events: DataFrame, staged: DataFrame) -> DataFrame:
+def event_ts_not_null(staged: DataFrame) -> DataFrame:
     """Whether every event that a batch staged has a time."""
     counts = staged.groupBy("ingestion_date").agg(
         F.count("*").alias("staged_rows"), F.count_if(F.col("event_ts").isNull()).alias("observed")
     )
-    return _with_outcome(_per_batch(raw_events, counts).withColumn("expected", F.lit(0).cast("long")))
+    return _expecting_none(counts)
 
 
-def fact_daily_populated(raw_events: DataFrame, staged: DataFrame, fact_days: DataFrame) -> DataFrame:
+def fact_daily_populated(staged: DataFrame, fact_days: DataFrame) -> DataFrame:
     """Whether every day that a batch touches had a row in the daily fact once the batch was loaded.
 
     ``fact_days`` lists the fact's days as ``date_key`` with ``since``, the batch that first filled
@@ -83,7 +88,7 @@ def fact_daily_populated(raw_events: DataFrame, staged: DataFrame, fact_days: Da
         (F.count("*") - F.count_if(F.col("since") < F.col("ingestion_date"))).alias("missing_before"),
         (F.count("*") - F.count_if(F.col("since") <= F.col("ingestion_date"))).alias("observed"),
     )
-    return _with_outcome(_per_batch(raw_events, counts).withColumn("expected", F.lit(0).cast("long")))
+    return _expecting_none(counts)
 
 
 def primary_key(candidates: DataFrame, key: Sequence[str]) -> DataFrame:

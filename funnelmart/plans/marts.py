@@ -10,9 +10,9 @@ from funnelmart.operators.joins import join_hot
 from funnelmart.schemas import DIM_DATE, DIM_ITEM, FACT_ITEM_DAILY
 
 
-def dim_date(events: DataFrame) -> DataFrame:
-    """A calendar row for each day that has an event."""
-    days = events.select(F.col("event_date").alias("date_key")).distinct()
+def dim_date(observed: DataFrame) -> DataFrame:
+    """A calendar row for each ``date_key`` that was observed; gaps are not filled."""
+    days = observed.select("date_key").distinct()
     return days.withColumns(calendar_parts("date_key") | calendar_names("date_key")).select(*DIM_DATE.schema.names)
 
 

@@ -6,7 +6,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmart.functions.shop import event_key, normalize_event_type, transaction_key
+from funnelmart.functions.shop import FUNNEL, event_key, normalize_event_type, transaction_key
 from funnelmart.functions.times import epoch_ms_to_date, epoch_ms_to_timestamp
 from funnelmart.functions.values import all_present
 from funnelmart.operators.joins import count_up
@@ -76,6 +76,27 @@ def countable(staged: DataFrame) -> DataFrame:
     return staged.where(is_countable())
 
 
+def funnel_events(raw_events: DataFrame) -> DataFrame:
+    """The countable events for a report that tells only the funnel stages apart; other types become ``other``.
+
+    A row's precedence then fits into one number: its batch, and its type's place among the stages
+    and the gaps between them. A hash aggregate finds the least without the two sorts of a window.
+    """
+    stages = sorted(FUNNEL.values())
+    places = ["other", *(name for stage in stages for name in (stage, "other")), None]
+    event_type = normalize_event_type("event")
+    place = sum((event_type >= stage).cast("int") + (event_type > stage).cast("int") for stage in stages)
+    precedence = F.unix_date("ingestion_date") * len(places) + F.coalesce(place, F.lit(places.index(None)))
+    winners = raw_events.groupBy(*event_identity()).agg(F.min(precedence))
+    derived = {
+        "event_type": F.get(F.lit(places), F.pmod("precedence", len(places))),
+        "event_date": epoch_ms_to_date("event_ms"),
+        "ingestion_date": F.date_from_unix_date(F.floor(F.col("precedence") / len(places)).cast("int")),
+    }
+    named = winners.toDF("event_ms", "visitor_id", "item_id", "transaction_id", "precedence")
+    return countable(named.withColumns(derived).drop("precedence"))
+
+
 def event_defect() -> Column:
     """Why a raw row cannot be counted, or null."""
     return (

@@ -143,7 +143,7 @@ FROM valued LEFT JOIN tree ON category_id = {integer("value")} GROUP BY ALL"""
 def parent_funnel_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly funnel by the parent category that each item had when the event happened."""
     shop = Shop(spark, folder)
-    return catalog.parent_funnel_as_of(shop.events, shop.property_changes, shop.stg_category_tree)
+    return catalog.parent_funnel_as_of(shop.funnel_events, shop.property_changes, shop.stg_category_tree)
 
 
 ORDER_REVENUE_SQL = f"""
@@ -156,7 +156,7 @@ FROM valued WHERE event_type = 'transaction' AND transaction_id <> '' GROUP BY t
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders valued at the prices in force at the time of sale."""
     shop = Shop(spark, folder)
-    return catalog.order_revenue(shop.events, shop.property_changes)
+    return catalog.order_revenue(shop.funnel_events, shop.property_changes)
 
 
 OUT_OF_STOCK_VIEWS_SQL = f"""
@@ -170,7 +170,7 @@ FROM valued WHERE event_type = 'view' GROUP BY item_id HAVING unavailable_views
 def out_of_stock_views(spark: SparkSession, folder: str) -> DataFrame:
     """The views that each item had while it was unavailable."""
     shop = Shop(spark, folder)
-    return catalog.out_of_stock_views(shop.events, shop.property_changes)
+    return catalog.out_of_stock_views(shop.funnel_events, shop.property_changes)
 
 
 _ABOVE = """
@@ -207,4 +207,4 @@ WHERE ancestor IN (SELECT category_id FROM tree) GROUP BY ancestor"""
 def category_subtree_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel of each category including everything below it."""
     shop = Shop(spark, folder)
-    return categories.subtree_funnel(shop.events, shop.dim_item, shop.stg_category_tree)
+    return categories.subtree_funnel(shop.funnel_events, shop.dim_item, shop.stg_category_tree)

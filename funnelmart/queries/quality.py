@@ -7,6 +7,7 @@ from funnelmart.plans import checks, monitoring, staging
 from funnelmart.plans.dashboard import DEFAULT_PERIOD
 from funnelmart.queries.shared_sql import FUNNEL_COUNTS, IN_PERIOD, SHOP
 from funnelmart.queries.shop import Shop
+from funnelmart.runtime import materialize
 from funnelmart.schemas import RAW_TABLES, REJECTED_EVENTS, STG_EVENTS, STRING
 
 _BATCH_EVENTS = """
@@ -38,7 +39,7 @@ FROM batches LEFT JOIN staged ON staged.ingestion_date = batches.ingestion_date
 def dq_event_ts_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the staged events without a time."""
     shop = Shop(spark, folder)
-    return checks.event_ts_not_null(shop.raw_events, shop.stg_events)
+    return checks.for_every_batch(shop.raw_events, checks.event_ts_not_null(shop.stg_events))
 
 
 DQ_FACT_DAILY_POPULATED_SQL = f"""
@@ -55,8 +56,11 @@ FROM batches LEFT JOIN days ON batch = ingestion_date GROUP BY ingestion_date"""
 def dq_fact_daily_populated(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the days that it touched and that the daily fact lacked before and after it."""
     shop = Shop(spark, folder)
-    fact_days = shop.events.groupBy(F.col("event_date").alias("date_key")).agg(F.min("ingestion_date").alias("since"))
-    return checks.fact_daily_populated(shop.raw_events, shop.stg_events, fact_days)
+    by_day = shop.stg_events.groupBy("ingestion_date", "event_date")
+    days = materialize(by_day.agg(F.bool_or(staging.is_countable()).alias("counted")), "batch-days")
+    counted = days.where("counted").groupBy(F.col("event_date").alias("date_key"))
+    results = checks.fact_daily_populated(days, counted.agg(F.min("ingestion_date").alias("since")))
+    return checks.for_every_batch(shop.raw_events, results)
 
 
 DQ_PRIMARY_KEY_SQL = f"""

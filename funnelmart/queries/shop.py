@@ -9,6 +9,7 @@ from funnelmart.functions.times import Period
 from funnelmart.plans import marts, staging
 from funnelmart.runtime import run_together, scratch_folder
 from funnelmart.schemas import TableSpec
+from funnelmart.session import fit_to_machine
 from funnelmart.sources.extract import Extract
 from funnelmart.sources.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ class Shop(Extract):
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
-        super().__init__(spark, folder)
+        super().__init__(fit_to_machine(spark), folder)
         self._period = period
 
     @cached_property
@@ -62,6 +63,11 @@ class Shop(Extract):
         """The events that the facts count."""
         return staging.countable(self.stg_events)
 
+    @cached_property
+    def funnel_events(self) -> DataFrame:
+        """The same events, found faster for reports to which all types outside the funnel are alike."""
+        return staging.funnel_events(self.raw_events)
+
     @cached_property
     def property_changes(self) -> DataFrame:
         """All property rows that have an item and a property."""
@@ -90,12 +96,12 @@ class Shop(Extract):
     @cached_property
     def fact_item_daily(self) -> DataFrame:
         """The fact per day and item."""
-        return marts.fact_item_daily(self.events)
+        return marts.fact_item_daily(self.funnel_events)
 
     @cached_property
     def item_activity(self) -> DataFrame:
         """The item fact before it is added up per day and item."""
-        return marts.item_contributions(self.events)
+        return marts.item_contributions(self.funnel_events)
 
     def warehouse(self, *tables: TableSpec) -> Warehouse:
         """A new warehouse in the shared scratch space that starts out with ``tables``."""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.jobs import corrections, ingest, transform
-from funnelmart.jobs.transform import Rules
-from funnelmart.plans import marts, staging
+from funnelmart.jobs.rules import Rules
+from funnelmart.plans import checks, marts, staging
 from funnelmart.plans.staging import PropertyPolicy
 from funnelmart.queries.loading import CORRECTED_EVENTS
 from funnelmart.queries.shared_sql import DAILY_MEASURES, DELIVERY, SHOP, event_tables
@@ -103,7 +103,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar after each batch has added the days that were new to it."""
     shop = Shop(spark, folder)
     calendar = shop.warehouse()[DIM_DATE]
-    days = materialize(shop.events.select("ingestion_date", "event_date").distinct(), "batch-days")
+    days = materialize(checks.touched_days(shop.funnel_events), "batch-days")
     for batch in sorted(partition_values(days, "ingestion_date")):
         calendar.insert_missing(marts.dim_date(days.where(F.col("ingestion_date") == batch)))
     return calendar.read()

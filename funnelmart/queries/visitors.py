@@ -37,7 +37,7 @@ FROM known GROUP BY visitor_id"""
 
 def visitor_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The written visitor dimension."""
-    return materialize(visitors.profiles(Shop(spark, folder).events), "visitor-profiles")
+    return materialize(visitors.profiles(Shop(spark, folder).funnel_events), "visitor-profiles")
 
 
 VISITOR_SESSIONS_SQL = f"""
@@ -49,7 +49,7 @@ FROM sessioned GROUP BY ALL"""
 
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit with its funnel."""
-    return visitors.sessions(Shop(spark, folder).events)
+    return visitors.sessions(Shop(spark, folder).funnel_events)
 
 
 ORDERED_FUNNEL_SQL = f"""
@@ -67,7 +67,7 @@ FROM with_sale GROUP BY ALL"""
 
 def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the visitor-item pairs that were viewed, then carted, then bought."""
-    return conversion.ordered_funnel(Shop(spark, folder).events)
+    return conversion.ordered_funnel(Shop(spark, folder).funnel_events)
 
 
 CART_ABANDONMENT_SQL = f"""
@@ -83,7 +83,7 @@ FROM carts GROUP BY item_id"""
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Per item, the cart adds that no sale followed within a day."""
-    return conversion.cart_abandonment(Shop(spark, folder).events)
+    return conversion.cart_abandonment(Shop(spark, folder).funnel_events)
 
 
 COHORT_RETENTION_SQL = f"""
@@ -125,7 +125,7 @@ GROUP BY visitor_id"""
 
 def crawler_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Every visitor's fastest minute, with a flag for those too fast for a person."""
-    return visitors.crawlers(Shop(spark, folder).events)
+    return visitors.crawlers(Shop(spark, folder).funnel_events)
 
 
 SMOOTHED_ITEM_CONVERSION_SQL = f"""

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -45,6 +46,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors, partitioned as they are, for the duration of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class LoopState:
     """Materializes the successive states of an iterative job and keeps only the latest on disk."""
 

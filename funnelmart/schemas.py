@@ -33,8 +33,9 @@ class Files(Enum):
 class TableSpec:
     """One table, stored as Parquet in ``<warehouse>/<layer>/<name>``.
 
-    A table without ``partition_by`` is split into numbered shards instead: one for each group of
-    values of ``shard_by`` that ``own_shards`` lists, and shard 0 for all other rows.
+    A table without ``partition_by`` is split into shards instead: one for each group of values of
+    ``shard_by`` that ``own_shards`` lists, and a main shard for all other rows. The partitions of an
+    ``appendable`` table have shards too, so that a stream can add to one without rewriting it.
     """
 
     layer: str
@@ -44,6 +45,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     shard_by: str | None = None
     own_shards: tuple[tuple[str, ...], ...] = ()
+    appendable: bool = False
     files: Files = Files.AS_THEY_COME
 
     @property
@@ -59,12 +61,14 @@ RAW_EVENTS = TableSpec(
     "events",
     columns(timestamp=BIGINT, visitorid=STRING, event=STRING, itemid=BIGINT, transactionid=STRING, ingestion_date=DATE),
     partition_by=BY_BATCH,
+    appendable=True,
 )
 RAW_ITEM_PROPERTIES = TableSpec(
     "raw",
     "item_properties",
     columns(timestamp=BIGINT, itemid=BIGINT, property=STRING, value=STRING, ingestion_date=DATE),
     partition_by=BY_BATCH,
+    appendable=True,
 )
 RAW_CATEGORY_TREE = TableSpec(
     "raw",

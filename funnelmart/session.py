@@ -1,7 +1,4 @@
-"""A Spark session with the settings that suit the warehouse.
-
-The library accepts any session, and no result depends on these settings.
-"""
+"""Spark settings that suit the warehouse. The library accepts any session, and no result depends on them."""
 
 from collections.abc import Mapping
 
@@ -18,21 +15,27 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Spark's defaults for these assume remote storage.
 SINGLE_MACHINE_SETTINGS = {
     # A local disk lists folders faster than a Spark job can be started to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # Keeps every core busy when a small table is written to many day folders.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Opening a local file is cheap, so a small one is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
+def fit_to_machine(spark: SparkSession) -> SparkSession:
+    """Give a local session those ``SINGLE_MACHINE_SETTINGS`` that it has not set. A cluster's is left alone."""
+    if spark.sparkContext.master.startswith("local"):
+        for key, value in SINGLE_MACHINE_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+    return spark
+
+
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start Spark on ``cores`` local threads, or on the master that ``spark-submit`` names."""
     builder = SparkSession.builder.appName("funnelmart").config(map=SETTINGS)
     if cores is not None:
-        builder = (
-            builder.master(f"local[{cores}]")
-            .config(map=SINGLE_MACHINE_SETTINGS)
-            .config("spark.sql.shuffle.partitions", cores)
-        )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+    return fit_to_machine(builder.config(map=dict(settings or {})).getOrCreate())

@@ -5,7 +5,7 @@ ones are dropped and text is left as it is. A record is bad only if an integer f
 """
 
 import csv
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from funnelmart.errors import DeliveryError
 from funnelmart.functions.values import text_to_id
+from funnelmart.operators.joins import union_all
 from funnelmart.runtime import run_together
 from funnelmart.schemas import BIGINT, RAW_CATEGORY_TREE, RAW_EVENTS, RAW_ITEM_PROPERTIES, TableSpec
 from funnelmart.sources import files
-from funnelmart.sources.lines import NumberedLines, first_line, number_lines
+from funnelmart.sources.lines import NumberedLines, first_line, join_quoted_lines, number_lines
 
 # Inner quotes are doubled, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
@@ -70,9 +71,11 @@ def parse_records(lines: DataFrame, source: Source, header: str) -> DataFrame:
     )
 
 
-def good_records(records: DataFrame) -> DataFrame:
-    """The parsed records that can be loaded."""
-    return records.where(F.col("bad_column").isNull())
+def good_records_by_table(records: Mapping[Source, DataFrame]) -> dict[TableSpec, DataFrame]:
+    """The parsed records that can be loaded, with the files of one raw table stacked."""
+    good = {source: rows.where(F.col("bad_column").isNull()) for source, rows in records.items()}
+    tables = dict.fromkeys(source.table for source in good)
+    return {table: union_all(rows for source, rows in good.items() if source.table is table) for table in tables}
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -88,10 +91,17 @@ class CsvFile:
     source: Source
     path: str
     header: str
+    multiline: bool = False
+
+    def edition(self) -> str:
+        """A text that changes whenever the file's records may have changed."""
+        return files.fingerprint(self.spark, self.path) + (" multiline" if self.multiline else "")
 
     def lines(self) -> NumberedLines:
         """The lines below the header as ``(file_name, record_no, at_end, line)``, numbered from 1."""
         numbered = number_lines(self.spark, self.path)
+        if self.multiline:
+            numbered = join_quoted_lines(numbered)
         n_records = numbered.count - 1
         line = F.regexp_replace("line", r"\r\z", "") if self.header.endswith("\r") else F.col("line")
         rows = numbered.rows.where(F.col("line_no") > 0).select(
@@ -107,7 +117,9 @@ class CsvFile:
         return parse_records(lines, self.source, self.header)
 
 
-def open_delivery(spark: SparkSession, folder: str, sources: Iterable[Source] = SOURCES) -> list[CsvFile]:
+def open_delivery(
+    spark: SparkSession, folder: str, sources: Iterable[Source] = SOURCES, multiline: bool = False
+) -> list[CsvFile]:
     """Find the ``sources`` in a folder and check their headers. Missing and empty files are skipped."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"source folder {folder} does not exist")
@@ -118,6 +130,6 @@ def open_delivery(spark: SparkSession, folder: str, sources: Iterable[Source] =
         if header is None:
             return None
         bind_header(source, header)
-        return CsvFile(spark, source, path, header)
+        return CsvFile(spark, source, path, header, multiline)
 
     return [file for file in run_together(spark, *(partial(open_file, source) for source in sources)) if file]

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmart.errors import DeliveryError
+from funnelmart.operators.ranking import global_running_sums
 from funnelmart.runtime import lookup_frame
 from funnelmart.schemas import BIGINT, INT, STRING, columns
 from funnelmart.sources import files
@@ -54,3 +56,22 @@ def number_lines(spark: SparkSession, path: str) -> NumberedLines:
     shift = F.coalesce("shift", F.raise_error(f"{path} or its division into splits changed while it was read"))
     shifted = scan.join(lookup_frame(spark, shifts, columns(_SPLIT, shift=BIGINT)), _SPLIT.names, "left")
     return NumberedLines(shifted.select((F.col("serial") + shift).alias("line_no"), "line"), count)
+
+
+def join_quoted_lines(lines: NumberedLines) -> NumberedLines:
+    """Join the lines over which a quoted CSV field runs, and number the records that result.
+
+    A line starts a record if an even number of quotes precede it. Running sums settle that in
+    parallel, whereas Spark's own multi-line reader gives a whole file to one task.
+    """
+    in_order = [F.col("line_no")]
+    own_quotes = F.regexp_count("line", F.lit('"'))
+    counted, totals = global_running_sums(lines.rows, in_order, {"quotes": own_quotes})
+    if totals["quotes"] % 2:
+        raise DeliveryError("a quoted field is never closed")
+    starts_record = ((F.col("quotes") - own_quotes) % 2 == 0).cast("int")
+    grouped, totals = global_running_sums(counted, in_order, {"records": starts_record})
+    text = F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    records = grouped.groupBy("records").agg(text.alias("line"))
+    in_file_order = records.select((F.col("records") - 1).alias("line_no"), "line").orderBy("line_no")
+    return NumberedLines(in_file_order, totals["records"])

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from funnelmart.operators import joins
 from funnelmart.operators.ranking import first_per_key
 from funnelmart.runtime import partition_values, run_together, small_frame
-from funnelmart.schemas import ALL_TABLES, INT, Files, TableSpec, columns
+from funnelmart.schemas import ALL_TABLES, STRING, Files, TableSpec, columns
 from funnelmart.sources import files
 
 _SHARD = "shard"
+_MAIN_SHARD = "main"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Rows are narrow, so Parquet's default would put millions into one row group. Smaller groups let
@@ -37,8 +38,9 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.layer}/{spec.name}"
-        self._partition_by = spec.partition_by or (_SHARD,)
-        self._stored_schema = spec.schema if spec.partition_by else columns(spec.schema, shard=INT)
+        sharded = spec.appendable or not spec.partition_by
+        self._partition_by = (*spec.partition_by, _SHARD) if sharded else spec.partition_by
+        self._stored_schema = columns(spec.schema, shard=STRING) if sharded else spec.schema
 
     def read(self, **scope: Collection) -> DataFrame:
         """The rows in scope; none if the table has not been written yet."""
@@ -49,6 +51,10 @@ class Table:
         wanted = (F.col(_SHARD) == self._shard_of(F.lit(value))) & (F.col(self.spec.shard_by) == value)
         return self._scan({}).where(wanted).drop(_SHARD)
 
+    def read_appended(self) -> DataFrame:
+        """The rows that ``append`` added, each with its ``shard``."""
+        return self._scan({}).where(F.col(_SHARD) != _MAIN_SHARD)
+
     def dates(self, column: str, **scope: Collection) -> set[date | None]:
         """The values of a date partition column that hold rows, or once did, without reading any."""
         return self._dates_in(self._find(scope), column)
@@ -70,6 +76,10 @@ class Table:
             without_new_rows = {name.rpartition("/")[0] for name in survivors}
             run_together(self.spark, *(partial(self._write_empty, folder) for folder in without_new_rows))
 
+    def append(self, rows: DataFrame, shard: Column) -> None:
+        """Add ``rows`` to an appendable table as the named ``shard``. Adding a shard again replaces it."""
+        self._write(rows, "overwrite", shard)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and overwrite known ones. ``rows`` must hold each key once."""
         self._write(joins.upsert(self._neighbours(rows), rows, self.spec.key), "overwrite")
@@ -95,14 +105,15 @@ class Table:
         self.spark.catalog.recoverPartitions(name)
 
     def _shard_of(self, value: Column) -> Column:
-        own = (F.when(value.isin(*values), number) for number, values in enumerate(self.spec.own_shards, 1))
-        return F.coalesce(*own, F.lit(0))
+        own = (F.when(value.isin(*values), "-".join(values)) for values in self.spec.own_shards)
+        return F.coalesce(*own, F.lit(_MAIN_SHARD))
 
-    def _with_layout(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.spec.schema.names)
-        if self.spec.partition_by:
-            return rows
-        return rows.withColumn(_SHARD, self._shard_of(F.col(self.spec.shard_by)) if self.spec.shard_by else F.lit(0))
+    def _with_layout(self, rows: DataFrame, shard: Column | None = None) -> DataFrame:
+        if _SHARD not in self._partition_by:
+            return rows.select(*self.spec.schema.names)
+        if shard is None:
+            shard = self._shard_of(F.col(self.spec.shard_by)) if self.spec.shard_by else F.lit(_MAIN_SHARD)
+        return rows.select(*self.spec.schema.names, shard.alias(_SHARD))
 
     def _neighbours(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
@@ -135,8 +146,8 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders] if scope else [self.path]
         return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*paths)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        rows = self._with_layout(rows)
+    def _write(self, rows: DataFrame, mode: str, shard: Column | None = None) -> None:
+        rows = self._with_layout(rows, shard)
         if self.spec.files is Files.ONE_PER_PARTITION:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
         elif self.spec.files is Files.REBALANCED:

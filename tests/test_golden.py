@@ -9,7 +9,7 @@ import pytest
 from funnelmart.errors import DataQualityError
 from funnelmart.functions.times import Period
 from funnelmart.jobs import publish, runs
-from funnelmart.jobs.transform import Rules
+from funnelmart.jobs.rules import Rules
 from funnelmart.plans import dashboard
 from funnelmart.schemas import DIM_DATE, DIM_ITEM, FACT_DAILY_EVENTS, FACT_ITEM_DAILY, RUNS, STG_EVENTS
 from funnelmart.sources.jdbc import Database, embedded_database

@@ -7,7 +7,7 @@ import pytest
 from funnelmart.errors import DeliveryError
 from funnelmart.jobs import ingest, runs
 from funnelmart.jobs.ledger import LineRange
-from funnelmart.jobs.transform import Rules
+from funnelmart.jobs.rules import Rules
 from funnelmart.schemas import (
     FACT_ITEM_DAILY,
     INGESTION_STATE,

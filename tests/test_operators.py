@@ -175,8 +175,8 @@ def test_connected_components_of_a_chain_a_star_and_loose_nodes(spark):
     assert_rows(graph.connected_components(nodes, edges), expected)
 
 
-@pytest.mark.parametrize("iterations", [0, 1, 7])
-def test_pagerank_with_dead_ends_and_loose_nodes(spark, iterations):
+@pytest.mark.parametrize(("iterations", "lane_size"), [(0, 100), (1, 100), (7, 100), (3, 1)])
+def test_pagerank_with_dead_ends_and_loose_nodes(spark, iterations, lane_size):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (3, 0, 2), (3, 2, 2)]
     totals = {node: sum(w for source, _, w in edges if source == node) for node in range(5)}
     scores = dict.fromkeys(totals, 1 / 5)
@@ -187,7 +187,7 @@ def test_pagerank_with_dead_ends_and_loose_nodes(spark, iterations):
             for node in totals
         }
     frame = small_frame(spark, edges, "source BIGINT, target BIGINT, weight BIGINT")
-    assert_rows(graph.pagerank(spark.range(5).toDF("node"), frame, iterations), scores.items())
+    assert_rows(graph.pagerank(spark.range(5).toDF("node"), frame, iterations, lane_size=lane_size), scores.items())
 
 
 def test_ancestry_of_a_deep_chain_and_of_cycles(spark):

@@ -7,7 +7,7 @@ import pytest
 
 from funnelmart.errors import DataQualityError
 from funnelmart.jobs import corrections, runs, transform
-from funnelmart.jobs.transform import Rules
+from funnelmart.jobs.rules import Rules
 from funnelmart.plans.staging import PropertyPolicy
 from funnelmart.schemas import (
     CHECK_RESULTS,
