@@ -1,8 +1,9 @@
 """Load, maintain and query a clickstream warehouse."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from funnelmart.jobs import corrections, ingest, publish, runs
 from funnelmart.jobs.rules import Rules
 from funnelmart.plans.dashboard import DEFAULT_PERIOD, Selection
 from funnelmart.plans.staging import PropertyPolicy
+from funnelmart.queries.index import MODELS, REPORTS
 from funnelmart.schemas import RAW_CATEGORY_TREE, RAW_EVENTS, REJECTED_LINES
 from funnelmart.session import build_session
 from funnelmart.sources.delivery import CATEGORY_TREE
@@ -73,7 +75,8 @@ def _validate(warehouse: Warehouse, args: Arguments) -> int:
 def _correct(warehouse: Warehouse, args: Arguments) -> int:
     """Replace event batches with corrected ones and restate the facts."""
     corrected = warehouse.spark.read.schema(RAW_EVENTS.schema).parquet(args.events)
-    corrections.correct_event_batches(warehouse, corrected, args.withdraw, _rules(args)).groupBy("change").count().show()
+    changes = corrections.correct_event_batches(warehouse, corrected, args.withdraw, _rules(args))
+    changes.groupBy("change").count().show()
     return 0
 
 
@@ -98,6 +101,29 @@ def _dashboard(warehouse: Warehouse, args: Arguments) -> int:
     return 0
 
 
+def _accepted(query: Callable, **options) -> dict:
+    """The ``options`` that were given. Giving one that the query does not take is an error."""
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{query.__name__} takes no --{min(unknown)}")
+    return given
+
+
+def _report(warehouse: Warehouse, args: Arguments) -> int:
+    """Write one report on the stored tables."""
+    query = REPORTS[args.name]
+    options = _accepted(query, period=args.period and Period(*args.period))
+    query(warehouse.spark, warehouse.root, **options).write.parquet(args.output)
+    return 0
+
+
+def _train(warehouse: Warehouse, args: Arguments) -> int:
+    """Train a model on the stored tables, and write it with its results."""
+    query = MODELS[args.name]
+    query(warehouse.spark, warehouse.root, args.output, **_accepted(query, holdout=args.holdout))
+    return 0
+
+
 def _publish(warehouse: Warehouse, args: Arguments) -> int:
     """Copy the dashboard's marts to a relational database."""
     lines = args.options_file.read_text().splitlines() if args.options_file else []
@@ -170,6 +196,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("--parents", nargs="*", help="parent category labels; all by default")
     option("--exact", action="store_true", help="match whole types and labels, not parts of them")
 
+    option = command(_report)
+    option("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
+    option("output", help="a new folder for the Parquet files")
+    option("--period", type=day, nargs=2, metavar=("FIRST", "LAST"), help="for the reports that cover a range of days")
+
+    option = command(_train)
+    option("name", choices=MODELS, metavar="name", help="one of %(choices)s")
+    option("output", help="a new folder for the model, its results and its report")
+    option("--holdout", type=day, help="the first day not to learn from, for the models that are tested on later days")
+
     option = command(_publish)
     option("url", help="the database's JDBC address")
     option("--options-file", type=Path, help="Spark JDBC options such as user and password, one key=value per line")

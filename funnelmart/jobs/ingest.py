@@ -143,7 +143,7 @@ def load_full(
 
     ranges = [LineRange(file.source.name, 0, numbered[file].count, True) for file in numbered if not file.source.static]
     if ranges:
-        Ledger(warehouse).commit_full(batch, ranges)
+        Ledger(warehouse).start_over(batch, ranges)
     return Load(ranges, _for_all_tables(warehouse, good), rows)
 
 
@@ -174,6 +174,22 @@ def landed_chunk(warehouse: Warehouse, taken: LineRange) -> DataFrame:
     return lines.where(F.col("record_no").between(taken.start_row + 1, taken.last_row))
 
 
+def _load_chunk(
+    warehouse: Warehouse, ledger: Ledger, delivered: Mapping[str, CsvFile], batch: date, chunk_size: int, rules: Rules
+) -> Load:
+    wanted = ledger.wanted(batch, delivered)
+    if gone := wanted - delivered.keys():
+        raise DeliveryError(f"the load of {batch} cannot be repeated without {', '.join(sorted(gone))}")
+    ranges = ledger.plan(batch, delivered, land(warehouse, [delivered[name] for name in wanted]), chunk_size)
+    chunks = {delivered[taken.file_name]: landed_chunk(warehouse, taken) for taken in ranges if taken.n_lines}
+    good = _sort_out(warehouse, chunks, batch, rules.strict)
+
+    ledger.claim(batch, ranges)
+    rows = _store(warehouse, good, batch, ingestion_date=[batch])
+    ledger.advance(batch)
+    return Load(ranges, _for_all_tables(warehouse, good), rows)
+
+
 def load_next_chunk(
     warehouse: Warehouse,
     folder: str,
@@ -184,8 +200,8 @@ def load_next_chunk(
 ) -> Load:
     """Make the next ``chunk_size`` lines of each unfinished file the raw batch of a date.
 
-    A date that was loaded before takes its own lines again, not the next chunk. ``reset`` forgets
-    all offsets first.
+    A date that was loaded before takes its own lines again, not the next chunk, and an interrupted
+    load of another date is completed on the way. ``reset`` forgets all offsets first.
     """
     check_chunk_size(chunk_size)
     found = open_delivery(warehouse.spark, folder, INCREMENTAL_SOURCES, rules.multiline)
@@ -193,13 +209,6 @@ def load_next_chunk(
     ledger = Ledger(warehouse)
     if reset:
         ledger.reset()
-    wanted = ledger.wanted(batch, delivered)
-    if gone := wanted - delivered.keys():
-        raise DeliveryError(f"the load of {batch} cannot be repeated without {', '.join(sorted(gone))}")
-    ranges = ledger.plan(batch, delivered, land(warehouse, [delivered[name] for name in wanted]), chunk_size)
-
-    chunks = {delivered[taken.file_name]: landed_chunk(warehouse, taken) for taken in ranges if taken.n_lines}
-    good = _sort_out(warehouse, chunks, batch, rules.strict)
-    rows = _store(warehouse, good, batch, ingestion_date=[batch])
-    ledger.commit(batch, ranges)
-    return Load(ranges, _for_all_tables(warehouse, good), rows)
+    for interrupted in sorted(ledger.interrupted() - {batch}):
+        _load_chunk(warehouse, ledger, delivered, interrupted, chunk_size, rules)
+    return _load_chunk(warehouse, ledger, delivered, batch, chunk_size, rules)

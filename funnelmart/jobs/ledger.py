@@ -30,8 +30,8 @@ class LineRange:
 class Ledger:
     """The saved offsets and line ranges: a few rows per run, read once when a load starts.
 
-    A load writes its rows, then its ranges, then the offsets. Saved ranges count as consumed even
-    if the offsets were not written any more, so no stop between these writes loses or doubles a line.
+    A load claims its ranges, writes its rows and then advances the offsets. A range beyond the offsets
+    marks a load that was interrupted, so no stop between these writes loses or doubles a line.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -52,13 +52,21 @@ class Ledger:
             table.replace(table.frame([]))
         self._offsets, self._runs = [], {}
 
+    def interrupted(self) -> set[date]:
+        """The dates that claimed lines but did not get as far as advancing the offsets."""
+        saved = {offset.file_name: offset.last_row for offset in self._offsets}
+        claimed = ((run_date, taken) for run_date, run in self._runs.items() for taken in run)
+        return {run_date for run_date, taken in claimed if taken.last_row > saved.get(taken.file_name, 0)}
+
     def wanted(self, run_date: date, names: Collection[str]) -> set[str]:
         """The files that a run has to read: those that it read before, or else the unfinished ``names``."""
         if run_date in self._runs:
             return {taken.file_name for taken in self._runs[run_date] if taken.n_lines}
         return {name for name in names if not self._position(name)[1]}
 
-    def plan(self, run_date: date, names: Collection[str], n_lines: Mapping[str, int], chunk_size: int) -> list[LineRange]:
+    def plan(
+        self, run_date: date, names: Collection[str], n_lines: Mapping[str, int], chunk_size: int
+    ) -> list[LineRange]:
         """What a run takes, given the lengths of the ``wanted`` files: its lines of before, or the next chunks."""
         if run_date in self._runs:
             return self._runs[run_date]
@@ -69,23 +77,25 @@ class Ledger:
             chunks.append(LineRange(name, offset, last_row, completed or last_row >= n_lines[name]))
         return chunks
 
-    def commit(self, run_date: date, ranges: Collection[LineRange]) -> None:
-        """Record a daily run's ranges. The offsets of files that were already completed stay as they are."""
+    def claim(self, run_date: date, ranges: Collection[LineRange]) -> None:
+        """Record the lines that belong to a date from now on."""
         self._runs[run_date] = list(ranges)
+        claimed = [(day, *astuple(taken)) for day, run in self._runs.items() for taken in run]
+        self._range_table.replace(self._range_table.frame(claimed))
+
+    def advance(self, run_date: date) -> None:
+        """Move the offsets past a date's stored lines. Those of files that were completed before stay as they are."""
         finished = {offset.file_name for offset in self._offsets if offset.completed}
-        self._save({line_range.file_name for line_range in ranges} - finished)
+        names = {taken.file_name for taken in self._runs[run_date]} - finished
+        now = datetime.now(UTC)
+        self._offset_table.upsert(self._offset_table.frame((name, *self._position(name), now) for name in names))
 
-    def commit_full(self, run_date: date, ranges: Collection[LineRange]) -> None:
-        """Record a full load, which supersedes all earlier runs and consumes its files to the end."""
-        self._offsets, self._runs = [], {run_date: list(ranges)}
-        self._save({line_range.file_name for line_range in ranges})
+    def start_over(self, run_date: date, ranges: Collection[LineRange]) -> None:
+        """Record a full load, which supersedes all earlier runs and has consumed its files to the end."""
+        self._offsets, self._runs = [], {}
+        self.claim(run_date, ranges)
+        self.advance(run_date)
 
     def _position(self, name: str) -> tuple[int, bool]:
         marks = [mark for marks in (self._offsets, *self._runs.values()) for mark in marks if mark.file_name == name]
         return max((mark.last_row for mark in marks), default=0), any(mark.completed for mark in marks)
-
-    def _save(self, advanced: Collection[str]) -> None:
-        ranges = [(run_date, *astuple(taken)) for run_date, run in self._runs.items() for taken in run]
-        self._range_table.replace(self._range_table.frame(ranges))
-        now = datetime.now(UTC)
-        self._offset_table.upsert(self._offset_table.frame((name, *self._position(name), now) for name in advanced))

@@ -63,7 +63,8 @@ class _RunLog:
 
     def record(self, status: Status) -> None:
         table = self.warehouse[RUNS]
-        table.replace(table.frame([(self.run_date, self.mode, status.value, datetime.now(UTC))]), run_date=[self.run_date])
+        row = (self.run_date, self.mode, status.value, datetime.now(UTC))
+        table.replace(table.frame([row]), run_date=[self.run_date])
 
     @contextmanager
     def recording_errors(self) -> Iterator[None]:

@@ -17,7 +17,7 @@ from funnelmart.functions.shop import CATEGORY_PROPERTY
 from funnelmart.functions.times import epoch_ms_to_date
 from funnelmart.functions.values import among
 from funnelmart.jobs.rules import LENIENT, Rules
-from funnelmart.operators.joins import union_all
+from funnelmart.operators.joins import possible_matches, union_all
 from funnelmart.plans import checks, marts, staging
 from funnelmart.runtime import materialize, partition_values, run_together
 from funnelmart.schemas import (
@@ -71,17 +71,18 @@ def processed_batches(warehouse: Warehouse) -> set[date]:
     return warehouse[STG_EVENTS].dates("ingestion_date") | warehouse[REJECTED_EVENTS].dates("ingestion_date")
 
 
-def staged_copies(warehouse: Warehouse, arrived: DataFrame, batches: Collection[date], days: Days) -> list[DataFrame]:
-    """The staged events of ``batches`` that rows arriving for ``days`` may repeat, as raw rows.
+def with_staged_copies(warehouse: Warehouse, arrived: DataFrame, batches: Collection[date], days: Days) -> DataFrame:
+    """Raw rows that ``arrived`` for ``days``, together with the staged events of ``batches`` that they may repeat.
 
-    Only late rows can repeat one, so the search leaves out the days that those batches do not have.
+    History is searched once, and only for the late rows: those of a day that the batches have.
     """
     staged = warehouse[STG_EVENTS]
     known_days = staged.dates("event_date", ingestion_date=batches, event_date=days)
     if not known_days:
-        return []
+        return arrived
     history = staging.as_raw_events(staged.read(ingestion_date=batches, event_date=known_days))
-    return [staging.also_in(history, arrived.where(among(epoch_ms_to_date("timestamp"), known_days)))]
+    late = arrived.where(among(epoch_ms_to_date("timestamp"), known_days))
+    return arrived.unionByName(materialize(possible_matches(history, late, staging.event_identity()), "staged-copies"))
 
 
 def stage_events(
@@ -112,8 +113,7 @@ def stage_events(
     if later:
         arrived = arrived.unionByName(raw.read(ingestion_date=later).where(among(day, days)))
         settled = [rejected.read(ingestion_date=later).where(~among(day, days))]
-    earlier = [materialize(copies, "staged-copies") for copies in staged_copies(warehouse, arrived, others - later, days)]
-    contest = union_all([arrived, *earlier])
+    contest = with_staged_copies(warehouse, arrived, others - later, days)
 
     rewritten = [*batches, *later]
     is_rewritten = F.col("ingestion_date") >= first
@@ -145,7 +145,8 @@ def restate_days(warehouse: Warehouse, days: Days) -> None:
         restate_fact(warehouse, FACT_DAILY_EVENTS, events, days)
         warehouse[DIM_DATE].insert_missing(marts.dim_date(warehouse[FACT_DAILY_EVENTS].read(date_key=days)))
 
-    run_together(warehouse.spark, daily_fact_and_calendar, partial(restate_fact, warehouse, FACT_ITEM_DAILY, events, days))
+    item_fact = partial(restate_fact, warehouse, FACT_ITEM_DAILY, events, days)
+    run_together(warehouse.spark, daily_fact_and_calendar, item_fact)
 
 
 def stage_properties(warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT) -> None:

@@ -73,7 +73,8 @@ class Categorizer:
 
     def predict(self, items: DataFrame) -> DataFrame:
         """Add ``predicted_category_id``. A title without a known word gets the largest category."""
-        votes = join_hot(items.select("item_id", _words()), join_hot(self.words, self.categories, ["category_id"]), ["word"])
+        evidence = join_hot(self.words, self.categories, ["category_id"])
+        votes = join_hot(items.select("item_id", _words()), evidence, ["word"])
         scores = votes.groupBy("item_id", "category_id").agg((F.sum("evidence") + F.max("prior")).alias("score"))
         best = first_per_key(scores, ["item_id"], [F.desc("score"), "category_id"])
         largest = self.categories.orderBy(F.desc("prior"), "category_id").limit(1).select("category_id").scalar()

@@ -45,7 +45,8 @@ class Recommender:
             totals = pairs.groupBy("item_id").agg(F.sum("weight").alias("total"))
             strongest = top_per_key(pairs, ["item_id"], [F.desc("weight"), "other_item_id"], links_per_item)
             chance = (F.col("weight") / (F.col("total") + _SHRINKAGE)).alias("chance")
-            return store(strongest.join(totals, "item_id").select("item_id", "other_item_id", chance), f"{folder}/links")
+            weighed = strongest.join(totals, "item_id").select("item_id", "other_item_id", chance)
+            return store(weighed, f"{folder}/links")
 
         def popularity() -> DataFrame:
             audiences = histories(events).groupBy("item_id").count()

@@ -44,7 +44,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _links_in_lanes(edges: DataFrame, damping: float, lane_size: int) -> DataFrame:
     """Edges with the ``share`` of a score that they carry. A hub's edges are spread over several lanes."""
-    senders = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / lane_size).alias("lanes"))
+    lanes = F.ceil(F.count("*") / lane_size).alias("lanes")
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("total"), lanes)
     hubs = senders.where(F.col("lanes") > 1).select(F.col("source").alias("target"), F.col("lanes").alias("hub_lanes"))
     return join_hot(join_hot(edges, senders, ["source"]), hubs, ["target"], "left").select(
         "source",

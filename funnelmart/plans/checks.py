@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmart.functions.shop import event_key
+from funnelmart.functions.shop import FUNNEL, event_key
 from funnelmart.functions.values import any_of
 from funnelmart.operators.joins import union_all, union_series
 from funnelmart.plans import staging
@@ -91,6 +91,24 @@ def fact_daily_populated(staged: DataFrame, fact_days: DataFrame) -> DataFrame:
     return _expecting_none(counts)
 
 
+def facts_agree(daily: DataFrame, item_daily: DataFrame) -> DataFrame:
+    """Per day and funnel stage, whether both facts hold the same number of events and of items.
+
+    They are written one beside the other, so a job that died between the two leaves them apart.
+    """
+    key = list(FACT_DAILY_EVENTS.key)
+    stages = item_daily.withColumnsRenamed(FUNNEL).unpivot("date_key", list(FUNNEL.values()), "event_type", "n")
+    by_item = stages.where(F.col("n") > 0).groupBy(*key)
+    compared = (
+        daily.where(F.col("event_type").isin(*FUNNEL.values()))
+        .withColumnsRenamed({"total_events": "daily_events", "unique_items": "daily_items"})
+        .join(by_item.agg(F.sum("n").alias("item_events"), F.count("*").alias("item_rows")), key, "full")
+        .select(*key, "daily_events", "item_events", "daily_items", "item_rows")
+        .fillna(0)
+    )
+    return compared.withColumn("passed", F.expr("daily_events = item_events AND daily_items = item_rows"))
+
+
 def primary_key(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts the candidates, those with a null in ``key``, and the keys held by several."""
     has_null = any_of(F.col(column).isNull() for column in key)

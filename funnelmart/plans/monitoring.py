@@ -30,6 +30,29 @@ def load_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def late_event_profile(events: DataFrame) -> DataFrame:
+    """Per batch, the countable events that fell on days which an earlier batch had reported.
+
+    ``recounted_events`` is what the touched days held after the batch, all of which a load reads.
+    """
+    by_batch = Window.partitionBy("event_date").orderBy("ingestion_date")
+    is_late = F.col("so_far") > F.col("count")
+    return (
+        events.groupBy("ingestion_date", "event_date")
+        .count()
+        .withColumn("so_far", F.sum("count").over(by_batch))
+        .groupBy("ingestion_date")
+        .agg(
+            F.sum("count").alias("n_events"),
+            F.sum(F.when(is_late, F.col("count")).otherwise(0)).alias("late_events"),
+            F.count_if(~is_late).alias("new_days"),
+            F.count_if(is_late).alias("reopened_days"),
+            F.min(F.when(is_late, F.col("event_date"))).alias("oldest_reopened_day"),
+            F.sum("so_far").alias("recounted_events"),
+        )
+    )
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     """One row per value of a raw table, with texts and numbers in columns of their own."""
 

@@ -19,37 +19,41 @@ DAILY_SKETCH_BITS = 14
 MONTHLY_SKETCH_BITS = 16
 DWELL_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
+_MERGE_LANES = 256
+
 
 def _visitor() -> Column:
     """The visitor as a number, because the sketches would skip an empty text."""
     return F.when(F.col("visitor_id").isNotNull(), F.xxhash64("visitor_id"))
 
 
+def _merge_lane() -> Column:
+    """A grouping key that spreads the merging of a group's partial sketches, one per input split, over tasks."""
+    return F.pmod(F.spark_partition_id(), _MERGE_LANES)
+
+
 def daily_uniques(events: DataFrame) -> DataFrame:
     """Estimated distinct visitors and items per day and event type.
 
     A theta sketch depends on the set of values alone, so repeats and row order change no estimate.
     """
-
-    def distinct(values: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(values, DAILY_SKETCH_BITS))
-
+    counted = {"approx_visitors": _visitor(), "approx_items": F.col("item_id")}
+    partial = (F.theta_sketch_agg(values, DAILY_SKETCH_BITS).alias(name) for name, values in counted.items())
+    merged = (F.theta_sketch_estimate(F.theta_union_agg(name, DAILY_SKETCH_BITS)).alias(name) for name in counted)
     return (
         countable(events)
-        .groupBy(F.col("event_date").alias("date_key"), "event_type")
-        .agg(
-            F.count("*").alias("raw_rows"),
-            distinct(_visitor()).alias("approx_visitors"),
-            distinct(F.col("item_id")).alias("approx_items"),
-        )
+        .groupBy(F.col("event_date").alias("date_key"), "event_type", _merge_lane())
+        .agg(F.count("*").alias("raw_rows"), *partial)
+        .groupBy("date_key", "event_type")
+        .agg(F.sum("raw_rows").alias("raw_rows"), *merged)
     )
 
 
 def visitor_sketches(events: DataFrame) -> DataFrame:
-    """A mergeable HyperLogLog ``sketch`` of the visitors of each day and event type."""
+    """A few HyperLogLog sketches of the visitors of each day and event type, for ``merge_visitor_sketches``."""
     typed = identified(events).where(all_present("event_type"))
-    by_day = typed.groupBy(F.col("event_date").alias("date_key"), "event_type")
-    return by_day.agg(F.hll_sketch_agg(_visitor(), DAILY_SKETCH_BITS).alias("sketch"))
+    by_day = typed.groupBy(F.col("event_date").alias("date_key"), "event_type", _merge_lane().alias("lane"))
+    return by_day.agg(F.hll_sketch_agg(_visitor(), DAILY_SKETCH_BITS).alias("sketch")).drop("lane")
 
 
 def merge_visitor_sketches(sketches: DataFrame) -> DataFrame:
@@ -76,8 +80,10 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     """For every two months, the estimated visitors of either and of both. Only sketches are paired."""
     audiences = (
         identified(events)
-        .groupBy(F.trunc("event_date", "month").alias("month"))
+        .groupBy(F.trunc("event_date", "month").alias("month"), _merge_lane())
         .agg(F.theta_sketch_agg(_visitor(), MONTHLY_SKETCH_BITS).alias("sketch"))
+        .groupBy("month")
+        .agg(F.theta_union_agg("sketch", MONTHLY_SKETCH_BITS).alias("sketch"))
     )
     months = materialize(audiences, "monthly-audiences")
     from_here_on = F.sequence("month_a", months.agg(F.max("month")).scalar(), F.expr("INTERVAL 1 MONTH"))
@@ -103,10 +109,14 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
     counters = math.ceil(3.5 / (error / 2))
 
     def frequent(column: str) -> DataFrame:
-        top = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(1 / (share - error))), F.lit(counters))
+        partial = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
+        merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(1 / (share - error))))
         return (
             events.where(all_present(column))
-            .agg(top.alias("top"), F.count("*").alias("total_rows"))
+            .groupBy(_merge_lane())
+            .agg(partial.alias("sketch"), F.count("*").alias("total_rows"))
+            .agg(top.alias("top"), F.sum("total_rows").alias("total_rows"))
             .select(F.inline("top"), "total_rows")
             .where(F.col("count") >= F.col("total_rows") * cutoff)
             .select(F.col("item").cast("string").alias("id"), F.col("count").alias("approx_rows"), "total_rows")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelmart.functions.shop import FUNNEL, event_key, normalize_event_type, transaction_key
 from funnelmart.functions.times import epoch_ms_to_date, epoch_ms_to_timestamp
 from funnelmart.functions.values import all_present
-from funnelmart.operators.joins import count_up
+from funnelmart.operators.joins import count_up, possible_matches
 from funnelmart.operators.ranking import first_per_key
 from funnelmart.schemas import RAW_EVENTS
 
@@ -50,12 +50,6 @@ def as_raw_events(staged: DataFrame) -> DataFrame:
     return in_raw_order.toDF(*RAW_EVENTS.schema.names)
 
 
-def also_in(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ``known`` raw events that ``arrived`` may repeat, so that a small batch shuffles no history."""
-    digest = F.xxhash64(*event_identity()).alias("_digest")
-    return known.select("*", digest).join(arrived.select(digest).distinct(), "_digest", "left_semi").drop("_digest")
-
-
 def dedup_events(raw_events: DataFrame) -> DataFrame:
     """The one raw row that is kept of each event."""
     return first_per_key(raw_events, event_identity(), _event_precedence())
@@ -111,6 +105,12 @@ def with_defect(rows: DataFrame, defect: Column) -> DataFrame:
     return rows.withColumn("reason", defect).where(F.col("reason").isNotNull())
 
 
+def uncountable_events(raw_events: DataFrame) -> DataFrame:
+    """The kept rows that the facts cannot hold, with the ``reason``. Only events with a defective row are ranked."""
+    suspects = possible_matches(raw_events, with_defect(raw_events, event_defect()), event_identity())
+    return with_defect(dedup_events(suspects), event_defect())
+
+
 def rejected_events(raw_events: DataFrame) -> DataFrame:
     """Every raw row that does not reach the facts, unchanged, with the ``reason``.
 
@@ -119,9 +119,8 @@ def rejected_events(raw_events: DataFrame) -> DataFrame:
     """
     variants = raw_events.groupBy(*raw_events.columns).agg(F.count("*").alias("copies"))
     contest = Window.partitionBy(*event_identity()).orderBy(*_event_precedence(), F.asc_nulls_last("event"))
-    ranked = variants.withColumns(
-        {"wins": (F.row_number().over(contest) == 1).cast("long"), "first_batch": F.first("ingestion_date").over(contest)}
-    )
+    wins = (F.row_number().over(contest) == 1).cast("long")
+    ranked = variants.withColumns({"wins": wins, "first_batch": F.first("ingestion_date").over(contest)})
     in_first_batch = F.col("ingestion_date") == F.col("first_batch")
     repeat = F.when(in_first_batch, "repeat_in_batch").otherwise("repeat_of_earlier_batch")
     fates = F.array(

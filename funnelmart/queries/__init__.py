@@ -1,6 +1,9 @@
-"""Ready-made queries over an extract. Each takes ``(spark, folder)`` and returns a DataFrame.
+"""Ready-made queries. Each takes ``(spark, folder)`` and returns a DataFrame.
 
-Reports are derived from the raw tables on the fly. Queries about loading run the real jobs in a
-fresh warehouse below ``spark.checkpoint.dir`` and return what those stored. A ``<NAME>_SQL``
-constant beside a query states the same result for DuckDB, and the tests compare the two.
+Reports and models accept a warehouse, whose stored tables they read, or an extract, from whose raw
+tables they derive the same on the fly. The queries in ``loading``, ``tables``, ``runs``, ``streams``
+and ``steps`` take an extract: they rehearse the real jobs in a fresh warehouse below
+``spark.checkpoint.dir`` and return what those stored.
+
+A ``<NAME>_SQL`` constant beside a query states the same result for DuckDB; the tests compare the two.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.plans import affinity
 from funnelmart.queries.shared_sql import SHOP
-from funnelmart.queries.shop import Shop
+from funnelmart.queries.shop import open_shop
 
 _BASKETS = f"""{SHOP},
 baskets AS (
@@ -14,7 +14,8 @@ baskets AS (
 pairs AS (
     SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS pair_orders, a.n_orders AS orders_a,
            b.n_orders AS orders_b
-    FROM baskets a JOIN baskets b USING (transaction_id) WHERE a.item_id <> b.item_id GROUP BY ALL HAVING count(*) > 1)"""
+    FROM baskets a JOIN baskets b USING (transaction_id) WHERE a.item_id <> b.item_id
+    GROUP BY ALL HAVING count(*) > 1)"""
 
 ITEMS_BOUGHT_TOGETHER_SQL = f"""
 WITH {_BASKETS}
@@ -25,7 +26,7 @@ FROM pairs WHERE item_a < item_b"""
 
 def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of items that share at least two orders."""
-    return affinity.bought_together(Shop(spark, folder).event_rows)
+    return affinity.bought_together(open_shop(spark, folder).event_rows)
 
 
 ITEM_PURCHASE_CLUSTERS_SQL = f"""
@@ -38,7 +39,7 @@ FROM reached GROUP BY item_id"""
 
 def item_purchase_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The families of items that repeated joint purchases connect."""
-    return affinity.purchase_clusters(Shop(spark, folder).event_rows)
+    return affinity.purchase_clusters(open_shop(spark, folder).event_rows)
 
 
 _STEPS = f"""{SHOP},
@@ -60,7 +61,7 @@ FROM steps QUALIFY position <= 5"""
 
 def next_viewed_items(spark: SparkSession, folder: str) -> DataFrame:
     """For each item, the five that visitors most often view next."""
-    return affinity.next_viewed(Shop(spark, folder).event_rows)
+    return affinity.next_viewed(open_shop(spark, folder).event_rows)
 
 
 _PAGERANK_ITERATIONS = ",".join(
@@ -81,7 +82,7 @@ SELECT * FROM scores_20"""
 
 def item_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Each viewed item's centrality in visitors' browsing paths."""
-    return affinity.item_pagerank(Shop(spark, folder).event_rows)
+    return affinity.item_pagerank(open_shop(spark, folder).event_rows)
 
 
 SIMILAR_ITEMS_BY_AUDIENCE_SQL = """
@@ -97,4 +98,4 @@ GROUP BY a.itemid, b.itemid, a.size, b.size HAVING 10 * count(*) >= 3 * (a.size
 
 def similar_items_by_audience(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of items that largely the same visitors look at."""
-    return affinity.similar_by_audience(Shop(spark, folder).event_rows)
+    return affinity.similar_by_audience(open_shop(spark, folder).event_rows)

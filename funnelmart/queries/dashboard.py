@@ -7,7 +7,7 @@ from funnelmart.jobs import publish
 from funnelmart.plans import dashboard
 from funnelmart.plans.dashboard import Selection
 from funnelmart.queries.shared_sql import FUNNEL_COUNTS, IN_PERIOD, LABEL, SHOP
-from funnelmart.queries.shop import Shop
+from funnelmart.queries.shop import open_shop
 from funnelmart.runtime import scratch_folder
 
 OPENING = Selection()
@@ -27,7 +27,7 @@ _OPENING = f"WITH {_selected('view', '')}\n"
 
 
 def _panel(name: str, spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.PANELS[name](Shop(spark, folder, OPENING.period), OPENING)
+    return dashboard.PANELS[name](open_shop(spark, folder, OPENING.period), OPENING)
 
 
 EVENTS_BY_DAY_SQL = _OPENING + "SELECT time, metric, count(*) AS total_events FROM of_types GROUP BY ALL ORDER BY ALL"
@@ -137,7 +137,7 @@ EVENT_TYPE_VALUES_SQL = _OPENING + "SELECT event_type FROM counted GROUP BY ALL
 
 def event_type_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every event type, over all time."""
-    return dashboard.event_type_values(Shop(spark, folder))
+    return dashboard.event_type_values(open_shop(spark, folder))
 
 
 PARENT_CATEGORY_VALUES_SQL = _OPENING + f"SELECT DISTINCT {LABEL} AS parent_category FROM items ORDER BY ALL"
@@ -145,7 +145,7 @@ PARENT_CATEGORY_VALUES_SQL = _OPENING + f"SELECT DISTINCT {LABEL} AS parent_cate
 
 def parent_category_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every parent category label in the item dimension."""
-    return dashboard.parent_category_values(Shop(spark, folder))
+    return dashboard.parent_category_values(open_shop(spark, folder))
 
 
 MART_COVERAGE_SQL = f"""
@@ -154,7 +154,7 @@ WITH {SHOP} SELECT min(date_key) AS first_day, max(date_key) AS last_day, count(
 
 def mart_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The first day, last day and row count of the daily fact."""
-    return dashboard.mart_coverage(Shop(spark, folder))
+    return dashboard.mart_coverage(open_shop(spark, folder))
 
 
 _SERIES = {
@@ -181,5 +181,5 @@ WITH {_selected("addtocart|transaction", "1")} SELECT * FROM ({_STACKED}) AS sta
 
 def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection = CARTS_AND_SALES_UNDER_1) -> DataFrame:
     """All panels and filter lists for one ``selection``, written from stored marts and then stacked."""
-    warehouse = Shop(spark, folder).warehouse(*publish.DASHBOARD_MARTS)
+    warehouse = open_shop(spark, folder).warehouse(*publish.DASHBOARD_MARTS)
     return dashboard.stack_panels(publish.refresh_dashboard(warehouse, selection, scratch_folder(spark, "dashboard")))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from funnelmart.functions import shop, times, values
 from funnelmart.plans.marts import category_rows
 from funnelmart.queries.shared_sql import LABEL, SHOP, integer
-from funnelmart.queries.shop import Shop
+from funnelmart.queries.shop import open_shop
 
 _SHOP = f"WITH {SHOP}, days AS (SELECT date_key, count(*) AS n_rows FROM event_rows GROUP BY ALL)\n"
 
 
 def _days(spark: SparkSession, folder: str) -> DataFrame:
-    by_day = Shop(spark, folder).event_rows.groupBy(F.col("event_date").alias("date_key"))
+    by_day = open_shop(spark, folder).event_rows.groupBy(F.col("event_date").alias("date_key"))
     return by_day.agg(F.count("*").alias("n_rows"))
 
 
@@ -21,18 +21,19 @@ NORMALIZE_EVENT_TYPE_SQL = "SELECT event, count(*) AS n_rows, lower(event) AS ev
 
 def normalize_event_type(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of an event type, how often it occurs and what it is staged as."""
-    spellings = Shop(spark, folder).raw_events.groupBy("event").agg(F.count("*").alias("n_rows"))
+    spellings = open_shop(spark, folder).raw_events.groupBy("event").agg(F.count("*").alias("n_rows"))
     return spellings.withColumn("event_type", shop.normalize_event_type("event"))
 
 
 EVENT_KEY_SQL = """
-SELECT *, md5(concat(timestamp || '::', visitorid || '::', itemid || '::', transactionid)) AS event_id FROM raw_events"""
+SELECT *, md5(concat(timestamp || '::', visitorid || '::', itemid || '::', transactionid)) AS event_id
+FROM raw_events"""
 
 
 def event_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw event row with the id that leads to it from the staging table."""
     event_id = shop.event_key("timestamp", "visitorid", "itemid", "transactionid")
-    return Shop(spark, folder).raw_events.withColumn("event_id", event_id)
+    return open_shop(spark, folder).raw_events.withColumn("event_id", event_id)
 
 
 FILL_DEFAULT_SQL = """
@@ -41,7 +42,7 @@ SELECT transactionid, count(*) AS n_rows, ifnull(transactionid, '') AS transacti
 
 def fill_default(spark: SparkSession, folder: str) -> DataFrame:
     """Every order number, missing ones included, as it enters an event's identity."""
-    numbers = Shop(spark, folder).raw_events.groupBy("transactionid").agg(F.count("*").alias("n_rows"))
+    numbers = open_shop(spark, folder).raw_events.groupBy("transactionid").agg(F.count("*").alias("n_rows"))
     return numbers.withColumn("transaction_key", shop.transaction_key("transactionid"))
 
 
@@ -50,7 +51,7 @@ EPOCH_MS_TO_TIMESTAMP_SQL = _SHOP + "SELECT ms AS event_ms, event_ts FROM event_
 
 def epoch_ms_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw event's milliseconds and its UTC time."""
-    return Shop(spark, folder).event_rows.select("event_ms", "event_ts")
+    return open_shop(spark, folder).event_rows.select("event_ms", "event_ts")
 
 
 EPOCH_MS_TO_DATE_SQL = _SHOP + "SELECT ms AS event_ms, date_key AS event_date FROM event_rows"
@@ -58,16 +59,17 @@ EPOCH_MS_TO_DATE_SQL = _SHOP + "SELECT ms AS event_ms, date_key AS event_date FR
 
 def epoch_ms_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw event's milliseconds and its UTC day."""
-    return Shop(spark, folder).event_rows.select("event_ms", "event_date")
+    return open_shop(spark, folder).event_rows.select("event_ms", "event_date")
 
 
 TEXT_TO_ID_SQL = f"""{_SHOP}
-SELECT value, count(*) AS n_rows, {integer("value")} AS category_id FROM changes WHERE property = 'categoryid' GROUP BY ALL"""
+SELECT value, count(*) AS n_rows, {integer("value")} AS category_id
+FROM changes WHERE property = 'categoryid' GROUP BY ALL"""
 
 
 def text_to_id(spark: SparkSession, folder: str) -> DataFrame:
     """Every text that was sent as a category, and the id that it is read as."""
-    texts = category_rows(Shop(spark, folder).property_changes).groupBy("value").agg(F.count("*").alias("n_rows"))
+    texts = category_rows(open_shop(spark, folder).property_changes).groupBy("value").agg(F.count("*").alias("n_rows"))
     return texts.withColumn("category_id", values.text_to_id("value"))
 
 
@@ -82,7 +84,8 @@ def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     return _days(spark, folder).withColumns(times.calendar_parts("date_key"))
 
 
-CALENDAR_NAMES_SQL = _SHOP + "SELECT *, strftime(date_key, '%b') AS month_name, strftime(date_key, '%a') AS day_name FROM days"
+CALENDAR_NAMES_SQL = f"""{_SHOP}
+SELECT *, strftime(date_key, '%b') AS month_name, strftime(date_key, '%a') AS day_name FROM days"""
 
 
 def calendar_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +106,8 @@ CATEGORY_LABEL_SQL = _SHOP + f"SELECT item_id, parent_category_id, {LABEL} AS pa
 
 def category_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's parent category and the label under which the dashboard lists it."""
-    return Shop(spark, folder).dim_item.select("item_id", "parent_category_id", shop.category_label("parent_category_id"))
+    label = shop.category_label("parent_category_id")
+    return open_shop(spark, folder).dim_item.select("item_id", "parent_category_id", label)
 
 
 SAFE_RATIO_SQL = _SHOP + "SELECT *, if(views = 0, 0, 100 * transactions / views) AS conversion_pct FROM item_days"
@@ -112,4 +116,4 @@ SAFE_RATIO_SQL = _SHOP + "SELECT *, if(views = 0, 0, 100 * transactions / views)
 def safe_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """The item fact with each row's conversion in percent, which is 0 without views."""
     conversion = values.safe_ratio("transactions", "views", scale=100)
-    return Shop(spark, folder).fact_item_daily.withColumn("conversion_pct", conversion)
+    return open_shop(spark, folder).fact_item_daily.withColumn("conversion_pct", conversion)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from funnelmart.jobs import ingest
 from funnelmart.operators.joins import union_all, union_series
-from funnelmart.plans import monitoring
 from funnelmart.queries.shared_sql import DELIVERY
 from funnelmart.queries.shop import DELIVERY_DATE, Shop
 from funnelmart.schemas import (
@@ -113,7 +112,7 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     warehouse = shop.warehouse(INGESTION_STATE)
     load = ingest.load_next_chunk(warehouse, shop.unpack_delivery(INCREMENTAL_SOURCES), DELIVERY_DATE)
-    taken = warehouse[LOAD_RANGES].read().select("file_name", (F.col("last_row") - F.col("start_row")).alias("lines_taken"))
+    taken = warehouse[LOAD_RANGES].read().selectExpr("file_name", "last_row - start_row AS lines_taken")
     loaded = union_all(load.records.values()).groupBy("file_name").agg(
         F.count("*").alias("rows_loaded"), F.max("timestamp").alias("max_timestamp")
     )
@@ -137,19 +136,3 @@ def replace_batch(spark: SparkSession, folder: str) -> DataFrame:
     table = shop.warehouse(RAW_EVENTS)[RAW_EVENTS]
     ingest.replace_batches(table, shop.table("resent_events"))
     return table.read()
-
-
-LOAD_AUDIT_SQL = """
-WITH stored AS (
-    SELECT ingestion_date, 'raw_events' AS held_by FROM raw_events
-    UNION ALL SELECT ingestion_date, 'raw_item_properties' FROM raw_item_properties
-    UNION ALL SELECT ingestion_date, 'raw_category_tree' FROM raw_category_tree)
-SELECT ingestion_date, table_name, count(*) FILTER (held_by = table_name) AS n_rows, count(*) AS batch_rows
-FROM (SELECT *, unnest(['raw_events', 'raw_item_properties', 'raw_category_tree']) AS table_name FROM stored)
-GROUP BY ingestion_date, table_name"""
-
-
-def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that each raw table holds for each batch."""
-    shop = Shop(spark, folder)
-    return monitoring.load_audit({spec.label: shop.table(spec.label) for spec in RAW_TABLES})

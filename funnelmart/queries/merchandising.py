@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart.functions.times import Period
 from funnelmart.plans import catalog, categories, merchandising
 from funnelmart.plans.dashboard import DEFAULT_PERIOD
 from funnelmart.queries.shared_sql import FUNNEL_COUNTS, IN_PERIOD, LABEL, SHOP, integer, price
-from funnelmart.queries.shop import Shop
-from funnelmart.runtime import materialize
+from funnelmart.queries.shop import open_shop
+from funnelmart.schemas import ITEM_CATALOG, ITEM_PROPERTY_HISTORY
 
 KPIS_BY_PARENT_SELECTION_SQL = f"""
 WITH {SHOP},
@@ -20,10 +21,10 @@ LEFT JOIN per_label ON if(match_mode = 'exact', parent_category = selection, con
 GROUP BY selection, match_mode"""
 
 
-def kpis_by_parent_selection(spark: SparkSession, folder: str) -> DataFrame:
+def kpis_by_parent_selection(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The dashboard's three totals, precomputed for every entry of the parent filter."""
-    shop = Shop(spark, folder, DEFAULT_PERIOD)
-    return merchandising.kpis_by_parent_selection(shop.item_activity, shop.dim_item, DEFAULT_PERIOD)
+    shop = open_shop(spark, folder, period)
+    return merchandising.kpis_by_parent_selection(shop.item_activity, shop.dim_item, period)
 
 
 PARENT_MONTH_CUBE_SQL = f"""
@@ -36,7 +37,7 @@ GROUP BY CUBE (label, period) HAVING count(*) > 0"""
 
 def parent_month_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel by parent category and month, with all subtotals."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return merchandising.parent_month_cube(shop.item_activity, shop.dim_item)
 
 
@@ -49,10 +50,10 @@ FROM (SELECT parent_category, item_id, {FUNNEL_COUNTS} FROM labelled WHERE date_
 WHERE views > 0 QUALIFY position <= 10"""
 
 
-def top_items_per_parent(spark: SparkSession, folder: str) -> DataFrame:
+def top_items_per_parent(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The ten best-selling viewed items of every parent category."""
-    shop = Shop(spark, folder, DEFAULT_PERIOD)
-    return merchandising.top_items_per_parent(shop.item_activity, shop.dim_item, DEFAULT_PERIOD)
+    shop = open_shop(spark, folder, period)
+    return merchandising.top_items_per_parent(shop.item_activity, shop.dim_item, period)
 
 
 ITEM_WEEKLY_MOVERS_SQL = f"""
@@ -70,13 +71,14 @@ FROM gains WHERE gain > 0 QUALIFY position <= 10"""
 
 def item_weekly_movers(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's ten items whose views rose most."""
-    return merchandising.weekly_movers(Shop(spark, folder).item_activity)
+    return merchandising.weekly_movers(open_shop(spark, folder).item_activity)
 
 
 ITEM_ABC_CLASSES_SQL = f"""
 WITH {SHOP},
 ranked AS (
-    SELECT *, row_number() OVER best AS position, sum(transactions) OVER best AS so_far, sum(transactions) OVER () AS sold
+    SELECT *, row_number() OVER best AS position, sum(transactions) OVER best AS so_far,
+           sum(transactions) OVER () AS sold
     FROM (SELECT item_id, {FUNNEL_COUNTS} FROM counted GROUP BY ALL)
     WINDOW best AS (ORDER BY transactions DESC, item_id))
 SELECT item_id, transactions, position, if(sold > 0, so_far / sold, 0) AS cumulative_share,
@@ -87,7 +89,7 @@ FROM ranked"""
 
 def item_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """All items ranked by sales, in the classes that make 80%, the next 15% and the rest."""
-    return merchandising.abc_classes(Shop(spark, folder).item_activity)
+    return merchandising.abc_classes(open_shop(spark, folder).item_activity)
 
 
 ITEM_CATALOG_WIDE_SQL = f"""
@@ -102,8 +104,9 @@ FROM current_values GROUP BY item_id"""
 
 
 def item_catalog_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """The written catalogue: one typed row per item."""
-    return materialize(catalog.catalog_wide(Shop(spark, folder).stg_item_properties), "item-catalog")
+    """The rebuilt catalogue: one typed row per item, made of its current properties."""
+    shop = open_shop(spark, folder)
+    return shop.rebuild(ITEM_CATALOG, catalog.catalog_wide(shop.stg_item_properties))
 
 
 _POINTS = """
@@ -122,8 +125,9 @@ FROM starts WINDOW versions AS (PARTITION BY item_id, property ORDER BY ms)"""
 
 
 def item_property_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The written history: every version of every property with its validity interval."""
-    return materialize(catalog.property_history(Shop(spark, folder).property_changes), "property-history")
+    """The rebuilt history that staging discards: every version of every property with its validity interval."""
+    shop = open_shop(spark, folder)
+    return shop.rebuild(ITEM_PROPERTY_HISTORY, catalog.property_history(shop.property_changes))
 
 
 def _as_of(name: str) -> str:
@@ -142,7 +146,7 @@ FROM valued LEFT JOIN tree ON category_id = {integer("value")} GROUP BY ALL"""
 
 def parent_funnel_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly funnel by the parent category that each item had when the event happened."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return catalog.parent_funnel_as_of(shop.funnel_events, shop.property_changes, shop.stg_category_tree)
 
 
@@ -155,7 +159,7 @@ FROM valued WHERE event_type = 'transaction' AND transaction_id <> '' GROUP BY t
 
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders valued at the prices in force at the time of sale."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return catalog.order_revenue(shop.funnel_events, shop.property_changes)
 
 
@@ -169,14 +173,15 @@ FROM valued WHERE event_type = 'view' GROUP BY item_id HAVING unavailable_views
 
 def out_of_stock_views(spark: SparkSession, folder: str) -> DataFrame:
     """The views that each item had while it was unavailable."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return catalog.out_of_stock_views(shop.funnel_events, shop.property_changes)
 
 
 _ABOVE = """
 above(category_id, ancestor) AS (
     SELECT category_id, category_id FROM tree
-    UNION SELECT above.category_id, parent_id FROM above JOIN tree ON tree.category_id = ancestor AND parent_id NOTNULL)"""
+    UNION SELECT above.category_id, parent_id
+          FROM above JOIN tree ON tree.category_id = ancestor AND parent_id NOTNULL)"""
 
 CATEGORY_PATHS_SQL = f"""
 WITH RECURSIVE {SHOP}, {_ABOVE},
@@ -193,7 +198,7 @@ FROM tree LEFT JOIN rooted USING (category_id)"""
 
 def category_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every category's root, depth and path, with cycles and missing parents marked."""
-    return categories.category_paths(Shop(spark, folder).stg_category_tree)
+    return categories.category_paths(open_shop(spark, folder).stg_category_tree)
 
 
 CATEGORY_SUBTREE_FUNNEL_SQL = f"""
@@ -206,5 +211,5 @@ WHERE ancestor IN (SELECT category_id FROM tree) GROUP BY ancestor"""
 
 def category_subtree_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel of each category including everything below it."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return categories.subtree_funnel(shop.funnel_events, shop.dim_item, shop.stg_category_tree)

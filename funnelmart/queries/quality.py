@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmart.functions.times import Period
 from funnelmart.plans import checks, monitoring, staging
 from funnelmart.plans.dashboard import DEFAULT_PERIOD
 from funnelmart.queries.shared_sql import FUNNEL_COUNTS, IN_PERIOD, SHOP
-from funnelmart.queries.shop import Shop
+from funnelmart.queries.shop import open_shop
 from funnelmart.runtime import materialize
-from funnelmart.schemas import RAW_TABLES, REJECTED_EVENTS, STG_EVENTS, STRING
+from funnelmart.schemas import RAW_TABLES, STG_EVENTS, STRING
 
 _BATCH_EVENTS = """
 batch_events AS (SELECT DISTINCT ingestion_date, ms, visitor_id, item_id, coalesce(transaction_id, '') AS txn
@@ -25,7 +26,7 @@ GROUP BY ingestion_date"""
 
 def dq_event_counts_match(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the rows in the stored staging table against the distinct events in the raw one."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return checks.event_counts_match(shop.raw_events, shop.warehouse(STG_EVENTS)[STG_EVENTS].read())
 
 
@@ -38,7 +39,7 @@ FROM batches LEFT JOIN staged ON staged.ingestion_date = batches.ingestion_date
 
 def dq_event_ts_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the staged events without a time."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return checks.for_every_batch(shop.raw_events, checks.event_ts_not_null(shop.stg_events))
 
 
@@ -55,7 +56,7 @@ FROM batches LEFT JOIN days ON batch = ingestion_date GROUP BY ingestion_date"""
 
 def dq_fact_daily_populated(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch, the days that it touched and that the daily fact lacked before and after it."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     by_day = shop.stg_events.groupBy("ingestion_date", "event_date")
     days = materialize(by_day.agg(F.bool_or(staging.is_countable()).alias("counted")), "batch-days")
     counted = days.where("counted").groupBy(F.col("event_date").alias("date_key"))
@@ -74,7 +75,8 @@ candidate_keys AS (
     UNION ALL SELECT 'dim_date', date_key IS NULL, 1 FROM event_rows GROUP BY date_key
     UNION ALL SELECT 'fact_daily_events', date_key IS NULL OR event_type IS NULL, 1
               FROM event_rows GROUP BY date_key, event_type
-    UNION ALL SELECT 'fact_item_daily', date_key IS NULL OR item_id IS NULL, 1 FROM event_rows GROUP BY date_key, item_id
+    UNION ALL SELECT 'fact_item_daily', date_key IS NULL OR item_id IS NULL, 1
+              FROM event_rows GROUP BY date_key, item_id
     UNION ALL SELECT unnest(['stg_events', 'stg_category_tree', 'stg_item_properties', 'dim_date', 'fact_daily_events',
                              'fact_item_daily']), true, 0)
 SELECT table_name, sum(n)::BIGINT AS candidate_rows, (sum(n) FILTER (has_null))::BIGINT AS null_key_rows,
@@ -84,30 +86,10 @@ FROM candidate_keys GROUP BY table_name"""
 
 def dq_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, the null and repeated keys that the raw layer would bring."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return checks.warehouse_keys(shop.raw_events, shop.raw_item_properties, shop.raw_category_tree)
 
 
-EVENT_QUARANTINE_SQL = """
-SELECT *, CASE WHEN ingestion_date > first(ingestion_date) OVER copies THEN 'repeat_of_earlier_batch'
-               WHEN row_number() OVER copies > 1 THEN 'repeat_in_batch'
-               WHEN timestamp IS NULL THEN 'null_timestamp'
-               WHEN event IS NULL THEN 'null_type'
-               WHEN itemid IS NULL THEN 'null_item' END AS reason
-FROM raw_events
-WINDOW copies AS (PARTITION BY timestamp, visitorid, itemid, coalesce(transactionid, '')
-                  ORDER BY ingestion_date, lower(event) NULLS LAST, transactionid NULLS LAST, event NULLS LAST)
-QUALIFY reason IS NOT NULL"""
-
-
-def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored quarantine: every raw event row that does not reach the facts, with the reason."""
-    shop = Shop(spark, folder)
-    quarantine = shop.warehouse()[REJECTED_EVENTS]
-    quarantine.replace(staging.rejected_events(shop.raw_events))
-    return quarantine.read()
-
-
 DQ_UNCATEGORIZED_CAUSES_SQL = f"""
 WITH {SHOP}
 SELECT CASE WHEN item_id NOT IN (SELECT item_id FROM items) THEN 'no_dimension_row'
@@ -120,7 +102,7 @@ FROM counted LEFT JOIN items USING (item_id) GROUP BY cause"""
 
 def dq_uncategorized_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic by the reason for which its items have no parent category."""
-    shop = Shop(spark, folder)
+    shop = open_shop(spark, folder)
     return monitoring.uncategorized_causes(shop.item_activity, shop.dim_item, shop.stg_category_tree)
 
 
@@ -133,7 +115,7 @@ FROM current_values d JOIN newest_values f USING (item_id, property) WHERE d.val
 
 def dq_stale_properties(spark: SparkSession, folder: str) -> DataFrame:
     """The properties whose current value depends on whether they were loaded daily or in full."""
-    return monitoring.stale_properties(Shop(spark, folder).raw_item_properties)
+    return monitoring.stale_properties(open_shop(spark, folder).raw_item_properties)
 
 
 DQ_RAW_COLUMN_PROFILE_SQL = "\nUNION ALL".join(
@@ -152,8 +134,7 @@ GROUP BY ingestion_date"""
 
 def dq_raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every raw column in every batch."""
-    shop = Shop(spark, folder)
-    return monitoring.column_profile({spec.label: shop.table(spec.label) for spec in RAW_TABLES})
+    return monitoring.column_profile(open_shop(spark, folder).raw_tables)
 
 
 DQ_DAILY_VOLUME_ANOMALIES_SQL = f"""
@@ -172,6 +153,50 @@ SELECT date_key, event_type, n AS total_events, baseline_mean, baseline_stddev,
 FROM series WHERE date_key {IN_PERIOD}"""
 
 
-def dq_daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Outages and surges of each funnel stage in the dashboard's time range."""
-    return monitoring.daily_volume_anomalies(Shop(spark, folder).fact_daily_events, DEFAULT_PERIOD)
+def dq_daily_volume_anomalies(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Outages and surges of each funnel stage, judged against the week before each day."""
+    return monitoring.daily_volume_anomalies(open_shop(spark, folder).fact_daily_events, period)
+
+
+LOAD_AUDIT_SQL = """
+WITH stored AS (
+    SELECT ingestion_date, 'raw_events' AS held_by FROM raw_events
+    UNION ALL SELECT ingestion_date, 'raw_item_properties' FROM raw_item_properties
+    UNION ALL SELECT ingestion_date, 'raw_category_tree' FROM raw_category_tree)
+SELECT ingestion_date, table_name, count(*) FILTER (held_by = table_name) AS n_rows, count(*) AS batch_rows
+FROM (SELECT *, unnest(['raw_events', 'raw_item_properties', 'raw_category_tree']) AS table_name FROM stored)
+GROUP BY ingestion_date, table_name"""
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that each raw table holds for each batch."""
+    return monitoring.load_audit(open_shop(spark, folder).raw_tables)
+
+
+DQ_FACTS_AGREE_SQL = f"""
+WITH {SHOP}
+SELECT date_key, event_type, count(*) AS daily_events, count(*) AS item_events,
+       count(DISTINCT item_id) AS daily_items, count(DISTINCT item_id) AS item_rows, true AS passed
+FROM counted WHERE event_type IN ('view', 'addtocart', 'transaction') GROUP BY ALL"""
+
+
+def dq_facts_agree(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and funnel stage, whether the two facts that the dashboard mixes count the same."""
+    shop = open_shop(spark, folder)
+    return checks.facts_agree(shop.fact_daily_events, shop.fact_item_daily)
+
+
+LATE_EVENT_PROFILE_SQL = f"""
+WITH {SHOP},
+days AS (
+    SELECT ingestion_date, date_key, count(*) AS n, sum(n) OVER by_batch AS so_far, so_far > n AS is_late
+    FROM counted GROUP BY ingestion_date, date_key WINDOW by_batch AS (PARTITION BY date_key ORDER BY ingestion_date))
+SELECT ingestion_date, sum(n)::BIGINT AS n_events, sum(if(is_late, n, 0))::BIGINT AS late_events,
+       count(*) FILTER (NOT is_late) AS new_days, count(*) FILTER (is_late) AS reopened_days,
+       min(date_key) FILTER (is_late) AS oldest_reopened_day, sum(so_far)::BIGINT AS recounted_events
+FROM days GROUP BY ALL"""
+
+
+def late_event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, how much of the already reported past it reopened, and what restating that took."""
+    return monitoring.late_event_profile(open_shop(spark, folder).funnel_events)

@@ -89,6 +89,8 @@ def _is_bad(name: str) -> str:
     return f"{_field(name)} IS NOT NULL AND {integer(_field(name))} IS NULL"
 
 
+_INTEGER_FIELDS = ("timestamp", "itemid", "categoryid", "parentid")
+_TEXT_FIELDS = ("visitorid", "event", "transactionid", "property", "value")
 _QUOTED_OR_PLAIN_FIELD = '("(?:[^"]|"")*"|[^,]*),'
 
 DELIVERY = f"""
@@ -103,15 +105,17 @@ split_lines AS (
     FROM numbered_lines),
 records AS (
     SELECT file_name, record_no, line,
-           {", ".join(f"{integer(_field(name))} AS {name}" for name in ("timestamp", "itemid", "categoryid", "parentid"))},
-           {", ".join(f"{_field(name)} AS {name}" for name in ("visitorid", "event", "transactionid", "property", "value"))},
+           {", ".join(f"{integer(_field(name))} AS {name}" for name in _INTEGER_FIELDS)},
+           {", ".join(f"{_field(name)} AS {name}" for name in _TEXT_FIELDS)},
            if(file_name = 'category_tree',
               CASE WHEN {_is_bad("categoryid")} THEN 'categoryid' WHEN {_is_bad("parentid")} THEN 'parentid' END,
-              CASE WHEN {_is_bad("timestamp")} THEN 'timestamp' WHEN {_is_bad("itemid")} THEN 'itemid' END) AS bad_column
+              CASE WHEN {_is_bad("timestamp")} THEN 'timestamp' WHEN {_is_bad("itemid")} THEN 'itemid' END
+           ) AS bad_column
     FROM split_lines),
 delivered AS (SELECT *, DATE '2016-03-01' AS ingestion_date FROM records WHERE bad_column IS NULL),
 delivered_events AS (
-    SELECT timestamp, visitorid, event, itemid, transactionid, ingestion_date FROM delivered WHERE file_name = 'events'),
+    SELECT timestamp, visitorid, event, itemid, transactionid, ingestion_date
+    FROM delivered WHERE file_name = 'events'),
 delivered_properties AS (SELECT * FROM delivered WHERE file_name LIKE 'item_properties%'),
 delivered_tree AS (SELECT * FROM delivered WHERE file_name = 'category_tree'),
 file_lengths AS (

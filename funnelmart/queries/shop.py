@@ -1,10 +1,11 @@
-"""What the queries start from: an extract seen as staged tables and marts, or copied into a warehouse."""
+"""What the queries start from: a shop's tables, derived from an extract or read from a warehouse."""
 
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelmart import schemas
 from funnelmart.functions.times import Period
 from funnelmart.plans import marts, staging
 from funnelmart.runtime import run_together, scratch_folder
@@ -43,6 +44,11 @@ class Shop(Extract):
         """The category tree as it was loaded."""
         return self.table("raw_category_tree")
 
+    @property
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The three raw tables by name."""
+        return {spec.label: getattr(self, spec.label) for spec in schemas.RAW_TABLES}
+
     @cached_property
     def raw_ingestion_state(self) -> DataFrame:
         """The saved offsets of the CSV delivery."""
@@ -108,3 +114,42 @@ class Shop(Extract):
         warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
         run_together(self.spark, *(partial(warehouse[spec].replace, getattr(self, spec.label)) for spec in tables))
         return warehouse
+
+    def rebuild(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of a warehouse table, and return them as stored."""
+        table = self.warehouse()[spec]
+        table.replace(rows)
+        return table.read()
+
+
+def _stored(spec: TableSpec) -> cached_property:
+    return cached_property(lambda shop: shop.warehouse()[spec].read())
+
+
+class StoredShop(Shop):
+    """The same tables as the warehouse in ``folder`` holds them, so that nothing is staged again."""
+
+    raw_events = _stored(schemas.RAW_EVENTS)
+    raw_item_properties = _stored(schemas.RAW_ITEM_PROPERTIES)
+    raw_category_tree = _stored(schemas.RAW_CATEGORY_TREE)
+    stg_events = _stored(schemas.STG_EVENTS)
+    stg_item_properties = _stored(schemas.STG_ITEM_PROPERTIES)
+    stg_category_tree = _stored(schemas.STG_CATEGORY_TREE)
+    dim_item = _stored(schemas.DIM_ITEM)
+    fact_daily_events = _stored(schemas.FACT_DAILY_EVENTS)
+    fact_item_daily = _stored(schemas.FACT_ITEM_DAILY)
+    item_activity = _stored(schemas.FACT_ITEM_DAILY)
+
+    @property
+    def funnel_events(self) -> DataFrame:
+        """The countable events, which are free of repeats already."""
+        return self.events
+
+    def warehouse(self, *tables: TableSpec) -> Warehouse:
+        """The warehouse itself, which holds all ``tables``."""
+        return Warehouse(self.spark, self.folder)
+
+
+def open_shop(spark: SparkSession, folder: str, period: Period | None = None) -> Shop:
+    """The tables in ``folder``, which is either a warehouse or an extract."""
+    return StoredShop(spark, folder) if Warehouse(spark, folder).exists() else Shop(spark, folder, period)

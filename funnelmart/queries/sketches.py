@@ -3,37 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmart.functions.times import Period
 from funnelmart.jobs.sketches import VISITOR_SKETCHES, add_to_visitor_sketches
 from funnelmart.plans import sketches
 from funnelmart.plans.dashboard import DEFAULT_PERIOD
-from funnelmart.queries.shop import Shop
+from funnelmart.queries.shop import open_shop
 from funnelmart.runtime import partition_values
 
 
 def approx_daily_uniques(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct visitors and items per day and event type, straight from raw events."""
-    return sketches.daily_uniques(Shop(spark, folder).event_rows)
+    return sketches.daily_uniques(open_shop(spark, folder).event_rows)
 
 
-def visitor_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct visitors per week, month and the dashboard's range, from daily sketches merged batch by batch."""
-    shop = Shop(spark, folder)
+def visitor_sketch_rollup(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Distinct visitors per week, month and ``period``, from daily sketches merged batch by batch."""
+    shop = open_shop(spark, folder)
     warehouse = shop.warehouse()
     for batch in sorted(partition_values(shop.raw_events, "ingestion_date")):
         add_to_visitor_sketches(warehouse, shop.raw_events.where(F.col("ingestion_date") == batch))
-    return sketches.visitors_by_period(warehouse[VISITOR_SKETCHES].read(), DEFAULT_PERIOD)
+    return sketches.visitors_by_period(warehouse[VISITOR_SKETCHES].read(), period)
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated visitors that any two months have in common."""
-    return sketches.audience_overlap(Shop(spark, folder).event_rows)
+    return sketches.audience_overlap(open_shop(spark, folder).event_rows)
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """The items and visitors that hold at least half a percent of the raw rows."""
-    return sketches.heavy_hitters(Shop(spark, folder).event_rows)
+    return sketches.heavy_hitters(open_shop(spark, folder).event_rows)
 
 
 def approx_dwell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly median and tail of the time between a visitor's actions."""
-    return sketches.dwell_quantiles(Shop(spark, folder).event_rows)
+    return sketches.dwell_quantiles(open_shop(spark, folder).event_rows)

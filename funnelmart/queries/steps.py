@@ -95,7 +95,8 @@ def insert_missing(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-PROJECT_AND_STAMP_SQL = f"{_SHOP} SELECT * REPLACE (DATE '2016-03-01' AS ingestion_date) FROM ({_SELECT_EVENTS} FROM event_rows)"
+PROJECT_AND_STAMP_SQL = f"""{_SHOP}
+SELECT * REPLACE (DATE '2016-03-01' AS ingestion_date) FROM ({_SELECT_EVENTS} FROM event_rows)"""
 
 
 def project_and_stamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +180,8 @@ def join_parent_category(spark: SparkSession, folder: str) -> DataFrame:
     return Shop(spark, folder).dim_item.drop("updated_at")
 
 
-JOIN_ITEM_DIMENSION_SQL = _SHOP + f"SELECT item_days.*, {LABEL} AS parent_category FROM item_days LEFT JOIN items USING (item_id)"
+JOIN_ITEM_DIMENSION_SQL = f"""{_SHOP}
+SELECT item_days.*, {LABEL} AS parent_category FROM item_days LEFT JOIN items USING (item_id)"""
 
 
 def join_item_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +190,8 @@ def join_item_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return marts.with_label(shop.fact_item_daily, shop.dim_item)
 
 
-JOIN_MISSING_DAYS_SQL = _SHOP + "SELECT DISTINCT ingestion_date, date_key FROM staged ANTI JOIN type_days USING (date_key)"
+JOIN_MISSING_DAYS_SQL = f"""{_SHOP}
+SELECT DISTINCT ingestion_date, date_key FROM staged ANTI JOIN type_days USING (date_key)"""
 
 
 def join_missing_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +257,8 @@ def sum_by(spark: SparkSession, folder: str) -> DataFrame:
     return marts.item_totals(Shop(spark, folder).item_activity)
 
 
-AGGREGATE_GLOBAL_SQL = _SHOP + f"SELECT min(date_key) AS first_day, max(date_key) AS last_day, {FUNNEL_COUNTS} FROM counted"
+AGGREGATE_GLOBAL_SQL = f"""{_SHOP}
+SELECT min(date_key) AS first_day, max(date_key) AS last_day, {FUNNEL_COUNTS} FROM counted"""
 
 
 def aggregate_global(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,24 @@ def stg_events(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse[STG_EVENTS].read().drop("event_ms")
 
 
+EVENT_QUARANTINE_SQL = """
+SELECT *, CASE WHEN ingestion_date > first(ingestion_date) OVER copies THEN 'repeat_of_earlier_batch'
+               WHEN row_number() OVER copies > 1 THEN 'repeat_in_batch'
+               WHEN timestamp IS NULL THEN 'null_timestamp'
+               WHEN event IS NULL THEN 'null_type'
+               WHEN itemid IS NULL THEN 'null_item' END AS reason
+FROM raw_events
+WINDOW copies AS (PARTITION BY timestamp, visitorid, itemid, coalesce(transactionid, '')
+                  ORDER BY ingestion_date, lower(event) NULLS LAST, transactionid NULLS LAST, event NULLS LAST)
+QUALIFY reason IS NOT NULL"""
+
+
+def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored quarantine: every raw event row that does not reach the facts, with the reason."""
+    shop = Shop(spark, folder)
+    return shop.rebuild(REJECTED_EVENTS, staging.rejected_events(shop.raw_events))
+
+
 def _merged_properties(shop: Shop, policy: PropertyPolicy) -> DataFrame:
     warehouse = shop.warehouse(RAW_ITEM_PROPERTIES)
     for batch in warehouse[RAW_ITEM_PROPERTIES].batches():
@@ -126,11 +144,10 @@ def dim_item(spark: SparkSession, folder: str) -> DataFrame:
 def _stored_fact(shop: Shop, fact: TableSpec) -> DataFrame:
     """Write one fact from all batches at once, and quarantine the events that it cannot count."""
     warehouse = shop.warehouse()
-    defective = staging.with_defect(staging.dedup_events(shop.raw_events), staging.event_defect())
     run_together(
         shop.spark,
         partial(warehouse[fact].replace, transform.FACTS[fact](shop.events)),
-        partial(warehouse[REJECTED_EVENTS].replace, defective),
+        partial(warehouse[REJECTED_EVENTS].replace, staging.uncountable_events(shop.raw_events)),
     )
     return warehouse[fact].read()
 

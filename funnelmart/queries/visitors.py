@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart.plans import conversion, visitors
 from funnelmart.queries.shared_sql import FUNNEL_COUNTS, SHOP, sessioned
-from funnelmart.queries.shop import Shop
-from funnelmart.runtime import materialize
+from funnelmart.queries.shop import open_shop
+from funnelmart.schemas import DIM_VISITOR
 
 _VISITS = f"""{SHOP},
 known AS (FROM counted WHERE visitor_id IS NOT NULL),
@@ -23,7 +23,7 @@ FROM (SELECT *, unnest(['week', 'month', 'quarter', 'year']) AS grain FROM count
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Events and exact distinct visitors and items per week, month, quarter and year."""
-    return visitors.calendar_rollup(Shop(spark, folder).events)
+    return visitors.calendar_rollup(open_shop(spark, folder).events)
 
 
 VISITOR_PROFILES_SQL = f"""
@@ -36,8 +36,9 @@ FROM known GROUP BY visitor_id"""
 
 
 def visitor_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The written visitor dimension."""
-    return materialize(visitors.profiles(Shop(spark, folder).funnel_events), "visitor-profiles")
+    """The rebuilt visitor dimension: each visitor's lifetime activity, orders and recency."""
+    shop = open_shop(spark, folder)
+    return shop.rebuild(DIM_VISITOR, visitors.profiles(shop.funnel_events))
 
 
 VISITOR_SESSIONS_SQL = f"""
@@ -49,7 +50,7 @@ FROM sessioned GROUP BY ALL"""
 
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every visit with its funnel."""
-    return visitors.sessions(Shop(spark, folder).funnel_events)
+    return visitors.sessions(open_shop(spark, folder).funnel_events)
 
 
 ORDERED_FUNNEL_SQL = f"""
@@ -67,7 +68,7 @@ FROM with_sale GROUP BY ALL"""
 
 def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the visitor-item pairs that were viewed, then carted, then bought."""
-    return conversion.ordered_funnel(Shop(spark, folder).funnel_events)
+    return conversion.ordered_funnel(open_shop(spark, folder).funnel_events)
 
 
 CART_ABANDONMENT_SQL = f"""
@@ -83,7 +84,7 @@ FROM carts GROUP BY item_id"""
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Per item, the cart adds that no sale followed within a day."""
-    return conversion.cart_abandonment(Shop(spark, folder).funnel_events)
+    return conversion.cart_abandonment(open_shop(spark, folder).funnel_events)
 
 
 COHORT_RETENTION_SQL = f"""
@@ -97,7 +98,7 @@ FROM members JOIN cohorts USING (cohort_week) GROUP BY cohort_week, weeks_since,
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly retention of each week's new visitors."""
-    return visitors.cohort_retention(Shop(spark, folder).event_rows)
+    return visitors.cohort_retention(open_shop(spark, folder).event_rows)
 
 
 ROLLING_ACTIVE_VISITORS_SQL = f"""
@@ -111,21 +112,22 @@ FROM (SELECT DISTINCT date_key AS day FROM active) JOIN active a ON a.date_key B
 
 def rolling_active_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active visitors."""
-    return visitors.rolling_active(Shop(spark, folder).event_rows)
+    return visitors.rolling_active(open_shop(spark, folder).event_rows)
 
 
 CRAWLER_DETECTION_SQL = f"""
 WITH {_VISITS}
 SELECT visitor_id, count(*) AS n_events, count(DISTINCT item_id) AS n_items, max(burst) AS peak_per_minute,
        peak_per_minute >= 20 AS is_crawler
-FROM (SELECT *, count(*) OVER (PARTITION BY visitor_id ORDER BY ms RANGE BETWEEN CURRENT ROW AND 59999 FOLLOWING) AS burst
+FROM (SELECT *,
+             count(*) OVER (PARTITION BY visitor_id ORDER BY ms RANGE BETWEEN CURRENT ROW AND 59999 FOLLOWING) AS burst
       FROM known)
 GROUP BY visitor_id"""
 
 
 def crawler_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Every visitor's fastest minute, with a flag for those too fast for a person."""
-    return visitors.crawlers(Shop(spark, folder).funnel_events)
+    return visitors.crawlers(open_shop(spark, folder).funnel_events)
 
 
 SMOOTHED_ITEM_CONVERSION_SQL = f"""
@@ -143,4 +145,4 @@ SELECT rates.*, s AS prior_strength, (buyers + s * m) / (visitors + s) AS smooth
 
 def smoothed_item_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's conversion, smoothed with a prior learned from the catalogue."""
-    return conversion.smoothed_item_conversion(Shop(spark, folder).event_rows)
+    return conversion.smoothed_item_conversion(open_shop(spark, folder).event_rows)

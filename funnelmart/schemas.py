@@ -10,6 +10,7 @@ BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 INT = T.IntegerType()
+PRICE = T.DecimalType(12, 2)
 SMALLINT = T.ShortType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
@@ -163,6 +164,44 @@ FACT_ITEM_DAILY = TableSpec(
     files=Files.REBALANCED,
 )
 
+DIM_VISITOR = TableSpec(
+    "dm",
+    "dim_visitor",
+    columns(
+        visitor_id=STRING,
+        first_day=DATE,
+        last_day=DATE,
+        active_days=BIGINT,
+        n_items=BIGINT,
+        views=BIGINT,
+        add_to_cart=BIGINT,
+        transactions=BIGINT,
+        n_orders=BIGINT,
+        last_purchase_day=DATE,
+    ),
+    key=("visitor_id",),
+)
+ITEM_CATALOG = TableSpec(
+    "dm",
+    "item_catalog",
+    columns(
+        item_id=BIGINT,
+        title=STRING,
+        brand=STRING,
+        category_id=BIGINT,
+        price=PRICE,
+        available=BOOLEAN,
+        n_properties=BIGINT,
+    ),
+    key=("item_id",),
+)
+ITEM_PROPERTY_HISTORY = TableSpec(
+    "dm",
+    "item_property_history",
+    columns(item_id=BIGINT, property=STRING, version=BIGINT, value=STRING, valid_from_ms=BIGINT, valid_to_ms=BIGINT),
+    key=("item_id", "property", "version"),
+)
+
 LANDED_LINES = TableSpec(
     "landing",
     "lines",
@@ -224,6 +263,8 @@ TABLE_SIZES = TableSpec(
 RAW_TABLES = (RAW_EVENTS, RAW_ITEM_PROPERTIES, RAW_CATEGORY_TREE)
 STAGING_TABLES = (STG_EVENTS, STG_ITEM_PROPERTIES, STG_CATEGORY_TREE)
 MART_TABLES = (DIM_DATE, DIM_ITEM, FACT_DAILY_EVENTS, FACT_ITEM_DAILY)
+# Loads do not touch these. Each is rebuilt by the report that it holds.
+REPORT_TABLES = (DIM_VISITOR, ITEM_CATALOG, ITEM_PROPERTY_HISTORY)
 QUARANTINE_TABLES = (REJECTED_LINES, REJECTED_EVENTS, REJECTED_PROPERTIES, REJECTED_CATEGORIES, UNREADABLE_CATEGORIES)
 BOOKKEEPING_TABLES = (INGESTION_STATE, LANDED_LINES, LANDED_FILES, LOAD_RANGES, RUNS, CHECK_RESULTS, TABLE_SIZES)
-ALL_TABLES = (*RAW_TABLES, *STAGING_TABLES, *MART_TABLES, *QUARANTINE_TABLES, *BOOKKEEPING_TABLES)
+ALL_TABLES = (*RAW_TABLES, *STAGING_TABLES, *MART_TABLES, *REPORT_TABLES, *QUARANTINE_TABLES, *BOOKKEEPING_TABLES)

@@ -40,7 +40,10 @@ class Source:
 
 # The files that are loaded, each named <name>.csv. Any other file in a delivery is ignored.
 EVENTS = Source("events", RAW_EVENTS)
-PROPERTIES = (Source("item_properties_part1", RAW_ITEM_PROPERTIES), Source("item_properties_part2", RAW_ITEM_PROPERTIES))
+PROPERTIES = (
+    Source("item_properties_part1", RAW_ITEM_PROPERTIES),
+    Source("item_properties_part2", RAW_ITEM_PROPERTIES),
+)
 CATEGORY_TREE = Source("category_tree", RAW_CATEGORY_TREE, static=True)
 SOURCES = (EVENTS, *PROPERTIES, CATEGORY_TREE)
 INCREMENTAL_SOURCES = tuple(source for source in SOURCES if not source.static)

@@ -17,6 +17,9 @@ from funnelmart.sources import files
 
 _SPLIT = columns(piece=STRING, split_start=BIGINT, split_length=BIGINT, task=INT)
 
+# A record of more characters than this is taken for the text between two stray quotes.
+LONGEST_RECORD = 2**26
+
 
 @dataclass(frozen=True)
 class NumberedLines:
@@ -71,6 +74,9 @@ def join_quoted_lines(lines: NumberedLines) -> NumberedLines:
         raise DeliveryError("a quoted field is never closed")
     starts_record = ((F.col("quotes") - own_quotes) % 2 == 0).cast("int")
     grouped, totals = global_running_sums(counted, in_order, {"records": starts_record})
+    lengths = grouped.groupBy("records").agg(F.min("line_no").alias("start"), F.sum(F.length("line") + 1).alias("n"))
+    if runaway := lengths.where(F.col("n") > LONGEST_RECORD).head():
+        raise DeliveryError(f"the quote that opens on line {runaway.start + 1} is not closed in time")
     text = F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     records = grouped.groupBy("records").agg(text.alias("line"))
     in_file_order = records.select((F.col("records") - 1).alias("line_no"), "line").orderBy("line_no")

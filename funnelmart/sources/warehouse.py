@@ -170,6 +170,10 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def exists(self) -> bool:
+        """Whether the folder holds any of the three layers."""
+        return bool(files.find(self.spark, self.root, "{raw,stg,dm}"))
+
     def create_tables(self) -> "Warehouse":
         """Create the layers and their empty tables where they are missing."""
         present = set(files.find(self.spark, self.root, "*/*"))

@@ -7,8 +7,9 @@ from tests.extracts import awkward_tables, write_extract
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that every test also shows that the time zone does not matter."""
+    """A session that retries a failed task, and lies far from UTC to show that the time zone does not matter."""
     settings = {
+        "spark.master": "local[8,2]",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",

@@ -88,6 +88,11 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_rows(actual, expected)
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def data_files(table: Table, folder: str = "") -> set[Path]:
     """The Parquet files of a table, or of one of its folders. A rewrite gives them new names."""
     return set(Path(table.path, folder).rglob("part-*"))

@@ -23,8 +23,8 @@ def parse(spark, source, header, lines):
     return records.select(*source.fields, "bad_column")
 
 
-def read_events(spark, folder):
-    (file,) = open_delivery(spark, str(folder), [EVENTS])
+def read_events(spark, folder, multiline=False):
+    (file,) = open_delivery(spark, str(folder), [EVENTS], multiline)
     return file.parse(file.lines().rows).select("record_no", *EVENTS.fields)
 
 
@@ -66,10 +66,11 @@ def test_the_first_faulty_integer_is_named(spark):
 
 TEXTS = st.text(st.sampled_from(list('ab ,"\\\t#;\'é😀\r\x00')), max_size=8)
 NUMBERS = st.none() | st.integers(-(2**63), 2**63 - 1)
+QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
 @settings(max_examples=30, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(NUMBERS, NUMBERS, TEXTS, TEXTS), min_size=20), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(st.lists(st.tuples(NUMBERS, NUMBERS, TEXTS, TEXTS), min_size=20), QUOTING)
 def test_written_records_are_read_back_unchanged(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting, lineterminator="\n").writerows(records)
@@ -83,6 +84,25 @@ def test_windows_line_ends_and_byte_order_mark(spark, tmp_path):
     assert_rows(read_events(spark, tmp_path), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_fields_span_lines_splits_and_tasks(spark, configure, tmp_path, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = ["plain", "two\nlines", '"\n\n"', "a,\r\nb\n", "\n" * 80]
+    records = [(n, texts[n % 5], "view", n, texts[n % 3]) for n in range(1, 200)]
+    with open(tmp_path / "events.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([EVENTS.fields, *records])
+    assert_rows(read_events(spark, tmp_path, multiline=True), [(record[0], *record) for record in records])
+
+
+@pytest.mark.parametrize(("last_line", "message"), [("", "never closed"), ('3,c",view,4,', "opens on line 2")])
+def test_stray_quotes_fail_a_multiline_read_only(spark, monkeypatch, tmp_path, last_line, message):
+    monkeypatch.setattr("funnelmart.sources.lines.LONGEST_RECORD", 100)
+    (tmp_path / "events.csv").write_text("\n".join([HEADER, '1,a",view,2,', *["2,b,view,3,"] * 20, last_line, ""]))
+    with pytest.raises(DeliveryError, match=message):
+        read_events(spark, tmp_path, multiline=True)
+    assert read_events(spark, tmp_path).count() == 22
+
+
 def test_compressed_pieces_after_an_empty_one(spark, tmp_path):
     pieces = tmp_path / "events.csv"
     pieces.mkdir()

@@ -10,7 +10,7 @@ from funnelmart.errors import DataQualityError
 from funnelmart.functions.times import Period
 from funnelmart.jobs import publish, runs
 from funnelmart.jobs.rules import Rules
-from funnelmart.plans import dashboard
+from funnelmart.plans import checks, dashboard, monitoring
 from funnelmart.schemas import DIM_DATE, DIM_ITEM, FACT_DAILY_EVENTS, FACT_ITEM_DAILY, RUNS, STG_EVENTS
 from funnelmart.sources.jdbc import Database, embedded_database
 from funnelmart.sources.warehouse import Warehouse
@@ -44,7 +44,11 @@ TABLES = {
     ],
 }
 PANELS = {
-    "events_by_day": [(T1, "addtocart", 1), (T1, "transaction", 1), (T1, "view", 4), (T2, "view", 1), (T3, "transaction", 1)],
+    "events_by_day": [
+        *[(T1, "addtocart", 1), (T1, "transaction", 1), (T1, "view", 4)],
+        (T2, "view", 1),
+        (T3, "transaction", 1),
+    ],
     "unique_visitors_by_day": [(T1, "view", 2), (T2, "view", 1)],
     "event_type_distribution": [("view", 5), ("transaction", 2), ("addtocart", 1)],
     "total_views": [(T3, 5)],
@@ -55,7 +59,11 @@ PANELS = {
         *[(T2, "add_to_cart", 0), (T2, "transactions", 0), (T2, "views", 1)],
         *[(T3, "add_to_cart", 0), (T3, "transactions", 1), (T3, "views", 0)],
     ],
-    "top_selling_items": [(T1, 10, "21", 2, 1, 1, 0.5), (T1, 20, "1", 2, 0, 0, 0.0), (T2, 30, "UNCATEGORIZED", 1, 0, 0, 0.0)],
+    "top_selling_items": [
+        (T1, 10, "21", 2, 1, 1, 0.5),
+        (T1, 20, "1", 2, 0, 0, 0.0),
+        (T2, 30, "UNCATEGORIZED", 1, 0, 0, 0.0),
+    ],
     "lowest_conversion_items": [(T1, "20", 0.0), (T2, "30", 0.0), (T1, "10", 0.5)],
     "visitors_and_item_reach": [
         *[(T1, "unique_items", 2), (T1, "unique_visitors", 1)],
@@ -94,7 +102,9 @@ def test_panel(marts, name):
     assert tuples(dashboard.PANELS[name](marts, SELECTION)) == PANELS[name]
 
 
-@pytest.mark.parametrize(("parent", "exact", "total"), [("1", False, (T1, 4)), ("1", True, (T1, 2)), ("7", False, (None, None))])
+@pytest.mark.parametrize(
+    ("parent", "exact", "total"), [("1", False, (T1, 4)), ("1", True, (T1, 2)), ("7", False, (None, None))]
+)
 def test_parent_selection(marts, parent, exact, total):
     assert tuples(dashboard.total(marts, replace(SELECTION, parents=[parent], exact=exact), "views")) == [total]
 
@@ -107,6 +117,18 @@ def test_coverage(marts):
     assert tuples(dashboard.mart_coverage(marts)) == [(JUNE_1, JUNE_3, 5)]
 
 
+def test_the_second_batch_reopens_one_day(built):
+    expected = [(FIRST, 6, 0, 2, 0, None, 6), (SECOND, 2, 1, 1, 1, JUNE_1, 7)]
+    assert_rows(monitoring.late_event_profile(built[STG_EVENTS].read()), expected)
+
+
+def test_rows_lost_from_either_fact_make_them_disagree(marts):
+    daily = marts.fact_daily_events.where(marts.fact_daily_events.date_key != JUNE_3)
+    compared = checks.facts_agree(daily, marts.item_activity.where("item_id NOT IN (20, 30)"))
+    expected = [(JUNE_1, "view", 4, 2, 2, 1), (JUNE_2, "view", 1, 0, 1, 0), (JUNE_3, "transaction", 0, 1, 0, 1)]
+    assert_rows(compared.where("NOT passed").drop("passed"), expected)
+
+
 def test_refresh_writes_every_panel_and_overwrites_nothing(spark, built, tmp_path):
     publish.refresh_dashboard(built, SELECTION, str(tmp_path))
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

@@ -128,6 +128,7 @@ def undisturbed(spark, tmp_path_factory):
     ("written", "restarted"),
     [
         (RAW_EVENTS, True),
+        (RAW_EVENTS, False),
         (LOAD_RANGES, True),
         (LOAD_RANGES, False),
         (STG_EVENTS, True),
@@ -150,4 +151,4 @@ def test_repeating_an_old_date_rewinds_nothing(warehouse, undisturbed):
     for day in (DAY_1, DAY_2, DAY_1):
         runs.run_daily(warehouse, folder, day, chunk_size=2)
     assert_same_tables(warehouse, expected, [*RAW_TABLES, *STAGING_TABLES, *MART_TABLES])
-    assert_rows(warehouse[INGESTION_STATE].read().drop("updated_at"), expected[INGESTION_STATE].read().drop("updated_at"))
+    assert_rows(*(built[INGESTION_STATE].read().drop("updated_at") for built in (warehouse, expected)))

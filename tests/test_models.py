@@ -35,7 +35,8 @@ def test_no_data_gives_no_rows(spark, empty_extract, query):
 
 def test_every_visitor_gets_ten_unseen_items_or_all_that_are_left(spark, awkward_extract):
     seen = defaultdict(set)
-    sql = f"SELECT visitorid, itemid FROM raw_events WHERE timestamp < {HOLDOUT_MS} AND visitorid NOTNULL AND itemid NOTNULL"
+    sql = f"""SELECT visitorid, itemid FROM raw_events
+              WHERE timestamp < {HOLDOUT_MS} AND visitorid NOTNULL AND itemid NOTNULL"""
     for visitor, item in tuples(run_sql(sql, awkward_extract)):
         seen[visitor].add(item)
     catalogue = set().union(*seen.values())
@@ -103,7 +104,8 @@ def test_as_many_segments_are_used_as_there_are_behaviours(spark, n_behaviours):
 
 def test_stored_categorizer_ignores_case_and_always_answers(spark, tmp_path):
     known = [(1, "red shoe", 7), (2, "blue shoe", 7), (3, "Große Tasse", 8)]
-    categorizer.Categorizer.train(small_frame(spark, known, "item_id INT, title STRING, category_id INT"), str(tmp_path))
+    items = small_frame(spark, known, "item_id INT, title STRING, category_id INT")
+    categorizer.Categorizer.train(items, str(tmp_path))
     asked = small_frame(spark, enumerate(["GROSSE", "große", "Shoe!", "unheard of", "?"]), "item_id INT, title STRING")
     predicted = categorizer.Categorizer.load(spark, str(tmp_path)).predict(asked)
     assert_rows(predicted.drop("title"), enumerate([8, 8, 7, 7, 7]))

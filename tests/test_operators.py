@@ -48,7 +48,8 @@ def test_count_up_spreads_a_long_run_over_tasks(spark):
 
 def test_running_sums_include_ties(spark):
     rows = points(1)
-    summed = ranking.running_sums(small_frame(spark, rows, POINT), ["key"], "t", F.floor(F.col("t") / 7), {"s": F.col("v")})
+    band = F.floor(F.col("t") / 7)
+    summed = ranking.running_sums(small_frame(spark, rows, POINT), ["key"], "t", band, {"s": F.col("v")})
     expected = [(key, t, sum(v for k, u, v in rows if k == key and u <= t)) for key, t, _ in rows]
     assert_rows(summed.select("key", "t", "s"), expected)
 
@@ -58,7 +59,8 @@ def test_global_running_sums_continue_across_ranges(spark, configure):
     rows = spark.range(500).withColumn("v", F.col("id") % 7)
     summed, totals = ranking.global_running_sums(rows, [F.desc("v"), F.col("id")], {"n": F.lit(1), "s": F.col("v")})
     order = sorted(range(500), key=lambda i: (-(i % 7), i))
-    assert_rows(summed.select("id", "n", "s"), zip(order, itertools.count(1), itertools.accumulate(i % 7 for i in order)))
+    expected = zip(order, itertools.count(1), itertools.accumulate(i % 7 for i in order))
+    assert_rows(summed.select("id", "n", "s"), expected)
     assert totals == {"n": 500, "s": sum(i % 7 for i in order)}
 
 
@@ -89,13 +91,16 @@ def test_next_time_includes_both_ends_of_its_reach(spark):
         (key, t, v, min((u for k, u, w in rows if k == key and w == 1 and 0 <= u - t <= 6), default=None))
         for key, t, v in rows
     ]
-    assert_rows(timeline.next_time_where(small_frame(spark, rows, POINT), ["key"], "t", F.col("v") == 1, 6, "n"), expected)
+    frame = small_frame(spark, rows, POINT)
+    assert_rows(timeline.next_time_where(frame, ["key"], "t", F.col("v") == 1, 6, "n"), expected)
 
 
 @pytest.mark.parametrize("span", [1, 4, 30])
 def test_peak_rate(spark, span):
     rows = points(6) + [(f"pair{t}", t + gap, 0) for t in range(-40, 40) for gap in (0, span - t % 2)]
-    expected = [(key, max(sum(t <= u < t + span for u, _ in group) for t, _ in group)) for key, group in by_key(rows).items()]
+    expected = [
+        (key, max(sum(t <= u < t + span for u, _ in group) for t, _ in group)) for key, group in by_key(rows).items()
+    ]
     assert_rows(timeline.peak_rate(small_frame(spark, rows, POINT), "key", "t", span), expected)
 
 

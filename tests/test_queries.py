@@ -1,11 +1,20 @@
 """Every ready-made query against the DuckDB statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from funnelmart.jobs import runs, transform
 from funnelmart.queries import streams
-from tests.support import assert_matches_sql, queries_with_sql, run_sql, sample_extract, tuples
+from funnelmart.queries.index import REPORTS
+from funnelmart.queries.shop import Shop
+from funnelmart.schemas import RAW_TABLES
+from tests.support import assert_matches_sql, physical_plan, queries_with_sql, run_sql, sample_extract, tuples
 
 QUERIES = queries_with_sql()
+EXTRACTS = ["sample", "awkward", "empty"]
+CASES = [(name, source) for source in EXTRACTS for name in QUERIES]
+CASES += [(name, "warehouse") for name in REPORTS if name in QUERIES]
 ORDERED = [
     "events_by_day",
     "unique_visitors_by_day",
@@ -19,17 +28,39 @@ ORDERED = [
     "parent_category_values",
     "sort_by",
 ]
+SLOW_OPERATORS = ["EvalPython", "CartesianProduct", "NestedLoopJoin"]
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def extract(request):
-    return sample_extract("sf0.001") if request.param == "sample" else request.getfixturevalue(f"{request.param}_extract")
+@pytest.fixture(scope="module")
+def extracts(awkward_extract, empty_extract):
+    return {"sample": sample_extract("sf0.001"), "awkward": awkward_extract, "empty": empty_extract}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, extract, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, extract), sql, extract)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, extracts):
+    """The selected cases, running a few at a time, because one query on small data leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = dict(extracts)
+    if any(case["source"] == "warehouse" for case in selected):
+        warehouse = Shop(spark, extracts["awkward"]).warehouse(*RAW_TABLES)
+        transform.apply_batches(warehouse, runs.raw_batches(warehouse))
+        folders["warehouse"] = warehouse.root
+
+    def compare(name, source):
+        query, sql = QUERIES[name]
+        result = query(spark, folders[source])
+        plan = physical_plan(result)
+        assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+        assert_matches_sql(result, sql, extracts.get(source, extracts["awkward"]))
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["source"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "source"), CASES)
+def test_query_matches_its_sql(comparisons, name, source):
+    comparisons[name, source].result()
 
 
 @pytest.mark.parametrize("name", ORDERED)
@@ -38,8 +69,9 @@ def test_rows_come_in_the_order_shown(spark, awkward_extract, name):
     assert tuples(query(spark, awkward_extract)) == tuples(run_sql(sql, awkward_extract))
 
 
-def test_stream_emits_each_event_once_with_one_of_its_types(spark, extract):
-    emitted = streams.stream_dedup_events(spark, extract)
-    assert_matches_sql(emitted.drop("event_type"), streams.STREAM_DEDUP_EVENTS_KEYS_SQL, extract)
+@pytest.mark.parametrize("source", EXTRACTS)
+def test_stream_emits_each_event_once_with_one_of_its_types(spark, extracts, source):
+    emitted = streams.stream_dedup_events(spark, extracts[source])
+    assert_matches_sql(emitted.drop("event_type"), streams.STREAM_DEDUP_EVENTS_KEYS_SQL, extracts[source])
     sent = "SELECT timestamp, visitorid, itemid, coalesce(transactionid, ''), lower(event) FROM raw_events"
-    assert set(tuples(emitted)) <= set(tuples(run_sql(sent, extract)))
+    assert set(tuples(emitted)) <= set(tuples(run_sql(sent, extracts[source])))

@@ -49,7 +49,8 @@ def assert_counts_close(estimated, truth):
     assert estimated.keys() == truth.keys()
     for key, (count, *estimates) in estimated.items():
         assert count == truth[key][0]
-        assert all(abs(got - wanted) <= 0.05 * wanted + 3 for got, wanted in zip(estimates, truth[key][1:], strict=True))
+        for got, wanted in zip(estimates, truth[key][1:], strict=True):
+            assert abs(got - wanted) <= 0.05 * wanted + 3
 
 
 def test_daily_uniques(spark, extract):
@@ -88,7 +89,8 @@ def test_audience_overlap(spark, extract):
 
 def test_heavy_hitters(spark, extract):
     sql = """SELECT kind, id, count(*), (sum(count(*)) OVER (PARTITION BY kind))::BIGINT
-             FROM (SELECT unnest(['item', 'visitor']) AS kind, unnest([item_id::VARCHAR, visitor_id]) AS id FROM event_rows)
+             FROM (SELECT unnest(['item', 'visitor']) AS kind, unnest([item_id::VARCHAR, visitor_id]) AS id
+                   FROM event_rows)
              WHERE id NOTNULL GROUP BY kind, id"""
     truth = exact(sql, extract, 2)
     estimated = keyed(sketches.approx_heavy_hitters(spark, extract), 2)

@@ -54,7 +54,8 @@ def test_batches_in_any_order_and_repeated_equal_one_pass(warehouse, fresh, poli
 
 
 def test_facts_do_not_depend_on_how_distinct_events_are_batched(warehouse, fresh):
-    distinct = list({(ms, who, item, txn or ""): (ms, who, kind, item, txn) for ms, who, kind, item, txn, _ in AWKWARD["raw_events"]}.values())
+    sent = AWKWARD["raw_events"]
+    distinct = {(ms, who, item, txn or ""): (ms, who, kind, item, txn) for ms, who, kind, item, txn, _ in sent}.values()
     rng = random.Random(0)
     runs.backfill(load_raw(fresh, [(*event, FIRST) for event in distinct], []))
     runs.backfill(load_raw(warehouse, [(*event, rng.choice(BATCHES)) for event in distinct], []))
@@ -87,7 +88,8 @@ def test_a_withdrawn_batch_empties_its_days_even_after_a_crash(warehouse):
 
 def test_only_reparenting_carries_a_new_tree_to_unchanged_items(warehouse):
     transform.apply_item_batches(load_raw(warehouse), [FIRST])
-    corrections.load_tree_edition(warehouse, warehouse[RAW_CATEGORY_TREE].frame([(200, 1, SECOND), (100, None, SECOND)]))
+    edition = warehouse[RAW_CATEGORY_TREE].frame([(200, 1, SECOND), (100, None, SECOND)])
+    corrections.load_tree_edition(warehouse, edition)
     transform.apply_item_batches(warehouse, [SECOND])
     before = {row.item_id: row for row in warehouse[DIM_ITEM].read().collect()}
     assert (before[10].parent_category_id, before[20].parent_category_id) == (21, None)
@@ -96,9 +98,10 @@ def test_only_reparenting_carries_a_new_tree_to_unchanged_items(warehouse):
     assert_rows(warehouse[DIM_ITEM].read(), (before | {10: (10, 200, 1, before[10].updated_at)}).values())
 
 
+COLLIDING_IDS = [(1, None, "view", 5, None, FIRST), (1, "5", "view", None, None, FIRST)]
 FLAWS = {
     "event id is repeated": ({"events": [*EVENTS, (*EVENTS[0][:-1], SECOND)]}, REJECTED_EVENTS, 3),
-    "event id is": ({"events": [(1, None, "view", 5, None, FIRST), (1, "5", "view", None, None, FIRST)]}, REJECTED_EVENTS, 1),
+    "event id is": ({"events": COLLIDING_IDS}, REJECTED_EVENTS, 1),
     "lacks its time": ({"events": [(None, "u", "view", 5, None, FIRST)]}, REJECTED_EVENTS, 1),
     "has no key": ({"properties": [*PROPERTIES, (1, None, "price", "5", FIRST)]}, REJECTED_PROPERTIES, 1),
     "not an integer": ({"properties": [(1, 5, "categoryid", "1.5", FIRST)]}, UNREADABLE_CATEGORIES, 1),

@@ -3,6 +3,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from funnelmart.runtime import LoopState, run_together, scratch_folder
@@ -51,6 +52,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(fact):
     assert data_files(fact) == before
 
 
+def test_tasks_that_are_lost_halfway_leave_no_trace(spark, warehouse):
+    @F.udf("long")
+    def lose_first_attempt(item_id):
+        if item_id % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+        return item_id
+
+    table = warehouse[DIM_ITEM]
+    empty_fields = {field.name: F.lit(None).cast(field.dataType) for field in DIM_ITEM.schema}
+    rows = spark.range(2000, numPartitions=4).withColumns(empty_fields | {"item_id": lose_first_attempt("id")})
+    table.replace(rows)
+    assert_rows(table.read().select("item_id"), spark.range(2000))
+
+
 def test_a_scoped_read_lists_only_its_partitions(fact):
     assert len(fact.read(date_key=[MON, date(2020, 1, 1)]).inputFiles()) == 1
     assert fact.read(date_key=[]).isEmpty()
