@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from funnelmart.errors import DataQualityError, DeliveryError
 from funnelmart.functions.times import Period
 from funnelmart.jobs import corrections, ingest, publish, runs
 from funnelmart.jobs.rules import Rules
@@ -36,6 +38,10 @@ STREAMS = {
 Arguments = argparse.Namespace
 
 
+def _settings(lines: Iterable[str]) -> dict[str, str]:
+    return dict(line.split("=", 1) for line in lines if line.strip())
+
+
 def _rules(args: Arguments) -> Rules:
     return Rules(args.strict, PropertyPolicy(args.property_policy), args.multiline)
 
@@ -127,7 +133,7 @@ def _train(warehouse: Warehouse, args: Arguments) -> int:
 def _publish(warehouse: Warehouse, args: Arguments) -> int:
     """Copy the dashboard's marts to a relational database."""
     lines = args.options_file.read_text().splitlines() if args.options_file else []
-    database = Database(args.url, dict(line.split("=", 1) for line in lines if line.strip()), args.connections)
+    database = Database(args.url, _settings(lines), args.connections)
     for table, n_rows in publish.publish_marts(warehouse, database, args.prefix).items():
         print(f"{table}: {n_rows} rows")
     return 0
@@ -145,6 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelmart", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of a cluster")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
     day = date.fromisoformat
 
@@ -219,8 +226,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and return the exit code."""
+    """Run one job and return the exit code: 1 if a check failed, 2 if the input was refused."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("funnelmart").setLevel(logging.INFO)
-    return args.job(Warehouse(spark or build_session(args.cores), args.warehouse), args)
+    warehouse = Warehouse(spark or build_session(args.cores, _settings(args.conf)), args.warehouse)
+    try:
+        return args.job(warehouse, args)
+    except (DataQualityError, DeliveryError, FileNotFoundError) as refusal:
+        print(f"funnelmart: {refusal}", file=sys.stderr)
+        return 2

@@ -61,9 +61,10 @@ def _forbid(rows: DataFrame, what: str) -> None:
         raise DataQualityError(f"{what}, such as {found.asDict()}")
 
 
-def _forbid_repeated_event_ids(arrived: DataFrame, other_batches: DataFrame) -> None:
+def _forbid_doubtful_events(arrived: DataFrame, other_batches: DataFrame) -> None:
     candidates = checks.event_ids_per_batch(arrived).union(other_batches.select("event_id"))
     _forbid(candidates.groupBy("event_id").count().where(F.col("count") > 1), "an event id is repeated")
+    _forbid(staging.uncountable_events(arrived), "an event lacks its time, type or item")
 
 
 def processed_batches(warehouse: Warehouse) -> set[date]:
@@ -104,10 +105,10 @@ def stage_events(
         raise ValueError(f"{first} lies before the staged batch {max(without_raw)}, whose raw rows were replaced")
 
     arrived = raw.read(ingestion_date=batches)
-    if rules.strict:
-        _forbid_repeated_event_ids(arrived, staged.read(ingestion_date=others))
     day = epoch_ms_to_date("timestamp")
     days = partition_values(arrived, day) | staged.dates("event_date", ingestion_date=batches)
+    if rules.strict:
+        _forbid_doubtful_events(arrived, staged.read(ingestion_date=others, event_date=days | {None}))
 
     settled = []
     if later:
@@ -227,11 +228,7 @@ def apply_event_batches(
     warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT, upcoming: Collection[date] = ()
 ) -> None:
     """Stage the events of some batches and restate the days that they touch."""
-    days = stage_events(warehouse, batches, rules, upcoming)
-    if rules.strict:
-        staged = warehouse[STG_EVENTS].read(ingestion_date=batches)
-        _forbid(staged.where(~staging.is_countable()), "an event lacks its time, type or item")
-    restate_days(warehouse, days)
+    restate_days(warehouse, stage_events(warehouse, batches, rules, upcoming))
 
 
 def apply_item_batches(warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT) -> None:

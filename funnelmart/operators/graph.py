@@ -73,7 +73,8 @@ def pagerank(
 
     state = LoopState("pagerank")
     every_lane = F.explode(F.sequence(F.lit(0), F.col("target_lanes") - 1)).alias("lane")
-    with cached(_links_in_lanes(edges, damping, lane_size).repartition("source", "lane")) as links:
+    lane = ["source", "lane"]
+    with cached(_links_in_lanes(edges, damping, lane_size).repartition(*lane).sortWithinPartitions(*lane)) as links:
         sending = links.withColumn("inflow", F.lit(0.0))
         for _ in range(iterations):
             flowed = Observation()
@@ -82,7 +83,7 @@ def pagerank(
             measured = received.observe(flowed, F.sum("inflow").alias("total"))
             inflows = state.save(measured.select(F.col("target").alias("source"), every_lane, "inflow"))
             base = (1 - flowed.get["total"]) / n_nodes
-            sending = links.join(inflows, ["source", "lane"], "left")
+            sending = links.join(inflows, lane, "left")
     scored = nodes.join(inflows.where(F.col("lane") == 0).withColumnRenamed("source", "node"), "node", "left")
     return scored.select("node", (F.coalesce("inflow", F.lit(0.0)) + base).alias("score"))
 

@@ -25,13 +25,22 @@ def missing_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], "left_anti")
 
 
+def _filter_by_key_hash(stored: DataFrame, arrived: DataFrame, keys: Sequence[Column | str], how: str) -> DataFrame:
+    digest = F.xxhash64(*keys).alias("_digest")
+    return stored.select("*", digest).join(arrived.select(digest).distinct(), "_digest", how).drop("_digest")
+
+
 def possible_matches(stored: DataFrame, arrived: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The ``stored`` rows whose key has the hash of one in ``arrived``: all true matches, and hardly another.
 
     The hashes of a small arrival are broadcast, so it shuffles nothing of a large store.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
-    return stored.select("*", digest).join(arrived.select(digest).distinct(), "_digest", "left_semi").drop("_digest")
+    return _filter_by_key_hash(stored, arrived, keys, "left_semi")
+
+
+def non_matches(stored: DataFrame, arrived: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The ``stored`` rows that ``possible_matches`` leaves out."""
+    return _filter_by_key_hash(stored, arrived, keys, "left_anti")
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

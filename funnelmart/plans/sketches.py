@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from funnelmart.functions.shop import SESSION_GAP_MS
 from funnelmart.functions.times import Period, calendar_periods, epoch_ms_to_date
 from funnelmart.functions.values import all_present
-from funnelmart.operators.joins import union_series
 from funnelmart.operators.timeline import followers
 from funnelmart.plans.staging import countable
 from funnelmart.plans.visitors import identified
@@ -108,21 +107,23 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
     cutoff = share - error / 2
     counters = math.ceil(3.5 / (error / 2))
 
-    def frequent(column: str) -> DataFrame:
+    def frequent(kind: str, column: str) -> DataFrame:
         partial = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
         merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
         top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(1 / (share - error))))
+        # The merge is grouped, because an ungrouped one fails on a partition without sketches.
         return (
             events.where(all_present(column))
             .groupBy(_merge_lane())
             .agg(partial.alias("sketch"), F.count("*").alias("total_rows"))
+            .groupBy(F.lit(kind).alias("kind"))
             .agg(top.alias("top"), F.sum("total_rows").alias("total_rows"))
-            .select(F.inline("top"), "total_rows")
-            .where(F.col("count") >= F.col("total_rows") * cutoff)
-            .select(F.col("item").cast("string").alias("id"), F.col("count").alias("approx_rows"), "total_rows")
+            .select("kind", F.inline("top").alias("id", "approx_rows"), "total_rows")
+            .where(F.col("approx_rows") >= F.col("total_rows") * cutoff)
+            .withColumn("id", F.col("id").cast("string"))
         )
 
-    return union_series({"item": frequent("item_id"), "visitor": frequent("visitor_id")}, "kind")
+    return frequent("item", "item_id").union(frequent("visitor", "visitor_id"))
 
 
 def dwell_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.errors import DeliveryError
@@ -22,6 +22,9 @@ from funnelmart.sources.lines import NumberedLines, first_line, join_quoted_line
 
 # Inner quotes are doubled, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
+_FIELD = '(?:"[^"]*+")*+[^,]*+'
+# Spark's parser fails the whole job on a line with more fields than this.
+_MAX_FIELDS = 20_480
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,19 @@ def bind_header(source: Source, header: str) -> dict[str, int]:
     return {field: names.index(field) for field in source.fields}
 
 
+def _without_excess_fields(line: Column, n_fields: int) -> Column:
+    """A line that the parser accepts: one that could hold too many fields loses those that no column needs."""
+    needed = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{n_fields - 1}}}", 0)
+    return F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(needed)
+
+
 def parse_records(lines: DataFrame, source: Source, header: str) -> DataFrame:
     """Add the typed fields of each ``line``, and ``bad_column``: the first faulty field, or null."""
     positions = bind_header(source, header)
-    layout = ", ".join(f"_{position} STRING" for position in range(max(positions.values()) + 1))
+    layout = [f"_{position} STRING" for position in range(max(positions.values()) + 1)]
+    fields = F.from_csv(_without_excess_fields(F.col("line"), len(layout)), ", ".join(layout), _DIALECT)
     # Behind a generator the line is parsed once; a projection would be repeated in each filter.
-    split = lines.select("*", F.inline(F.array(F.from_csv("line", layout, _DIALECT))))
+    split = lines.select("*", F.inline(F.array(fields)))
 
     texts = {field: F.col(f"_{position}") for field, position in positions.items()}
     numbers = {field: text_to_id(texts[field]) for field in texts if source.table.schema[field].dataType == BIGINT}

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from its file system's scheme on."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -36,8 +42,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     # The listing crosses to Python as one text, "{path,path}", instead of one call per path.
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
     listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    prefix = system.makeQualified(_locate(spark, folder)[1]).toString()
-    return f",{listing[1:-1]}".split(f",{prefix}/")[1:]
+    return f",{listing[1:-1]}".split(f",{absolute(spark, folder)}/")[1:]
 
 
 def pieces(spark: SparkSession, path: str) -> list[str]:

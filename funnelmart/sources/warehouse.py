@@ -57,7 +57,8 @@ class Table:
 
     def dates(self, column: str, **scope: Collection) -> set[date | None]:
         """The values of a date partition column that hold rows, or once did, without reading any."""
-        return self._dates_in(self._find(scope), column)
+        depth = 1 + max(map(self._partition_by.index, [column, *scope]))
+        return self._dates_in(self._find(scope, depth=depth), column)
 
     def batches(self, **scope: Collection) -> list[date]:
         """The ingestion dates that hold rows now, oldest first."""
@@ -85,9 +86,13 @@ class Table:
         self._write(joins.upsert(self._neighbours(rows), rows, self.spec.key), "overwrite")
 
     def merge(self, rows: DataFrame, precedence: Sequence[Column]) -> None:
-        """Keep the first of each key's stored and new rows in the order of ``precedence``."""
-        contenders = self._neighbours(rows).unionByName(rows)
-        self._write(first_per_key(contenders, self.spec.key, precedence), "overwrite")
+        """Keep the first of each key's stored and new rows in the order of ``precedence``.
+
+        Only the keys that ``rows`` have are ranked; the other stored rows are copied.
+        """
+        stored, key = self._neighbours(rows), self.spec.key
+        winners = first_per_key(joins.possible_matches(stored, rows, key).unionByName(rows), key, precedence)
+        self._write(joins.non_matches(stored, rows, key).unionByName(winners), "overwrite")
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Stored files are left alone."""
@@ -96,7 +101,7 @@ class Table:
     def register(self) -> None:
         """Make the table known to Spark SQL as ``<layer>.<name>``, with its current partitions."""
         name = f"{self.spec.layer}.{self.spec.name}"
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        location = files.absolute(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.spec.layer} LOCATION '{location.rpartition('/')[0]}'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema.toDDL()}) USING parquet "
@@ -122,7 +127,8 @@ class Table:
         outer = self._partition_by[0]
         return self.read(**{outer: partition_values(self._with_layout(rows), outer)})
 
-    def _find(self, scope: dict[str, Collection], suffix: str = "") -> list[str]:
+    def _find(self, scope: dict[str, Collection], suffix: str = "", depth: int | None = None) -> list[str]:
+        """The partition folders in scope, down to ``depth`` levels, or what matches ``suffix`` inside them."""
         if unknown := set(scope) - set(self._partition_by):
             raise ValueError(f"{self.spec.label} is not partitioned by {sorted(unknown)}")
         if any(not values for values in scope.values()):
@@ -131,7 +137,7 @@ class Table:
             column: "{" + ",".join(_NULL_PARTITION if value is None else str(value) for value in values) + "}"
             for column, values in scope.items()
         }
-        pattern = "/".join(f"{column}={choices.get(column, '*')}" for column in self._partition_by)
+        pattern = "/".join(f"{column}={choices.get(column, '*')}" for column in self._partition_by[:depth])
         return files.find(self.spark, self.path, pattern + suffix)
 
     def _dates_in(self, paths: Iterable[str], column: str) -> set[date | None]:

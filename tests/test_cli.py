@@ -1,19 +1,22 @@
 """The command line, from a first load to a query."""
 
+import os
+
 import pytest
 
 from funnelmart.cli import main
-from funnelmart.schemas import ALL_TABLES, DIM_ITEM, FACT_ITEM_DAILY
+from funnelmart.jobs import transform
+from funnelmart.schemas import ALL_TABLES, DIM_ITEM, DIM_VISITOR, FACT_ITEM_DAILY
 from funnelmart.sources.jdbc import embedded_database
 from funnelmart.streaming.live import SESSIONS
 from tests.extracts import write_delivery, write_table
-from tests.golden import EVENTS, FIRST, SECOND, load_raw
+from tests.golden import EVENTS, FIRST, JUNE_2, SECOND, load_raw
 from tests.support import assert_rows
 
 
 @pytest.fixture
 def run(spark, warehouse):
-    yield lambda *args: main(["--warehouse", warehouse.root, *map(str, args)], spark)
+    yield lambda *args: main(["--warehouse", os.path.relpath(warehouse.root), *map(str, args)], spark)
     for spec in ALL_TABLES:
         if spark.catalog.databaseExists(spec.layer):
             spark.sql(f"DROP TABLE IF EXISTS {spec.layer}.{spec.name}")
@@ -44,6 +47,11 @@ def test_a_failed_check_sets_the_exit_code(run, tmp_path, capsys):
     assert "2025-03-02 event_counts_match FAILED: 0, expected 2" in capsys.readouterr().out
 
 
+def test_refused_input_is_reported_in_one_line(run, tmp_path, capsys):
+    assert run("full", write_delivery(tmp_path / "in", 2, bad=[2]), "--strict") == 2
+    assert "funnelmart: record 2 of events has a bad itemid\n" in capsys.readouterr().err
+
+
 def test_a_daily_load_needs_its_date(run, tmp_path):
     with pytest.raises(SystemExit):
         run("daily", tmp_path)
@@ -64,3 +72,18 @@ def test_backfill_correct_stream_and_publish(spark, run, warehouse, tmp_path):
     with embedded_database(spark) as database:
         assert run("publish", database.url, "--prefix", "dm.", "--options-file", tmp_path / "options") == 0
         assert database.count(spark, "dm.fact_item_daily") == 1
+
+
+def test_reports_and_models_read_the_stored_tables(spark, run, warehouse, tmp_path):
+    transform.apply_batches(load_raw(warehouse), [FIRST])
+    assert run("report", "top_items_per_parent", tmp_path / "top", "--period", JUNE_2, JUNE_2) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "top")), [("UNCATEGORIZED", 1, 30, 1, 0, 0, 0.0)])
+
+    assert run("report", "visitor_profiles", tmp_path / "visitors") == 0
+    assert_rows(warehouse[DIM_VISITOR].read().select("visitor_id", "views"), [("u1", 2), ("u2", 0), ("u3", 2)])
+    with pytest.raises(SystemExit, match="takes no --period"):
+        run("report", "visitor_profiles", tmp_path / "refused", "--period", JUNE_2, JUNE_2)
+
+    assert run("train", "forecast_parent_views", tmp_path / "model", "--holdout", JUNE_2) == 0
+    forecasts = spark.read.parquet(str(tmp_path / "model" / "forecasts"))
+    assert_rows(forecasts.groupBy("parent_category").count(), [("21", 14)])

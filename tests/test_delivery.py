@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import itertools
 
 import pytest
 from hypothesis import given, settings
@@ -58,6 +59,18 @@ def test_fields_bind_by_name(spark):
     )
 
 
+def test_a_long_value_stays_whole_and_any_number_of_extra_fields_is_dropped(spark):
+    value = 'a "b",' * 50_000
+    lines = ['1,2,text,"' + value.replace('"', '""') + '"' + ",x" * 50_000, "3,4" + "," * 50_000]
+    parsed = parse(spark, PROPERTIES[0], "timestamp,itemid,property,value", lines)
+    assert_rows(parsed, [(1, 2, "text", value, None), (3, 4, None, None, None)])
+
+
+def test_broken_quoting_fails_no_load_and_loses_no_line(spark):
+    lines = ["".join(signs) for signs in itertools.product('",1 \r', repeat=6)]
+    assert len(parse(spark, EVENTS, HEADER, lines).collect()) == len(lines)
+
+
 def test_the_first_faulty_integer_is_named(spark):
     lines = [HEADER, "1.43e12,v,view,1,", "1,v,view,12x,", f"1,v,view,{2**63},", " ,v,view,1,"]
     faults = parse(spark, EVENTS, HEADER, lines).select("bad_column")

@@ -87,7 +87,9 @@ def test_audience_overlap(spark, extract):
         assert max(abs(either - union), abs(both - len(audiences[a] & audiences[b]))) <= 0.03 * union + 3
 
 
-def test_heavy_hitters(spark, extract):
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_heavy_hitters(spark, configure, extract, coalesced):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": coalesced})
     sql = """SELECT kind, id, count(*), (sum(count(*)) OVER (PARTITION BY kind))::BIGINT
              FROM (SELECT unnest(['item', 'visitor']) AS kind, unnest([item_id::VARCHAR, visitor_id]) AS id
                    FROM event_rows)
