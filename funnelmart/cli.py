@@ -17,7 +17,7 @@ from funnelmart.jobs.rules import Rules
 from funnelmart.plans.dashboard import DEFAULT_PERIOD, Selection
 from funnelmart.plans.staging import PropertyPolicy
 from funnelmart.queries.index import MODELS, REPORTS
-from funnelmart.schemas import RAW_CATEGORY_TREE, RAW_EVENTS, REJECTED_LINES
+from funnelmart.schemas import ALL_TABLES, RAW_CATEGORY_TREE, RAW_EVENTS, REJECTED_LINES
 from funnelmart.session import build_session
 from funnelmart.sources.delivery import CATEGORY_TREE
 from funnelmart.sources.jdbc import Database
@@ -35,6 +35,8 @@ STREAMS = {
     "cart-outcomes": live.stream_cart_outcomes,
 }
 
+TABLES = (*ALL_TABLES, *loading.TABLES, *live.TABLES)
+
 Arguments = argparse.Namespace
 
 
@@ -141,7 +143,7 @@ def _publish(warehouse: Warehouse, args: Arguments) -> int:
 
 def _sql(warehouse: Warehouse, args: Arguments) -> int:
     """Run Spark SQL over the tables, named like dm.fact_daily_events."""
-    warehouse.register()
+    warehouse.register([spec for spec in TABLES if spec.name in args.statement.lower()])
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
     return 0
 

@@ -1,10 +1,11 @@
 """Carrying raw batches through staging into the marts.
 
 Each step takes any number of batches and gives the same tables as if it had taken them one by one.
-Its work depends on the batches and on the days that they touch, not on the length of history.
+The work on events depends on the days that the batches touch, not on the length of history.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from datetime import date
 from functools import partial
@@ -19,7 +20,7 @@ from funnelmart.functions.values import among
 from funnelmart.jobs.rules import LENIENT, Rules
 from funnelmart.operators.joins import possible_matches, union_all
 from funnelmart.plans import checks, marts, staging
-from funnelmart.runtime import materialize, partition_values, run_together
+from funnelmart.runtime import materialized, partition_values, run_together
 from funnelmart.schemas import (
     CHECK_RESULTS,
     DIM_DATE,
@@ -72,7 +73,8 @@ def processed_batches(warehouse: Warehouse) -> set[date]:
     return warehouse[STG_EVENTS].dates("ingestion_date") | warehouse[REJECTED_EVENTS].dates("ingestion_date")
 
 
-def with_staged_copies(warehouse: Warehouse, arrived: DataFrame, batches: Collection[date], days: Days) -> DataFrame:
+@contextmanager
+def contenders(warehouse: Warehouse, arrived: DataFrame, batches: Collection[date], days: Days) -> Iterator[DataFrame]:
     """Raw rows that ``arrived`` for ``days``, together with the staged events of ``batches`` that they may repeat.
 
     History is searched once, and only for the late rows: those of a day that the batches have.
@@ -80,10 +82,12 @@ def with_staged_copies(warehouse: Warehouse, arrived: DataFrame, batches: Collec
     staged = warehouse[STG_EVENTS]
     known_days = staged.dates("event_date", ingestion_date=batches, event_date=days)
     if not known_days:
-        return arrived
+        yield arrived
+        return
     history = staging.as_raw_events(staged.read(ingestion_date=batches, event_date=known_days))
     late = arrived.where(among(epoch_ms_to_date("timestamp"), known_days))
-    return arrived.unionByName(materialize(possible_matches(history, late, staging.event_identity()), "staged-copies"))
+    with materialized(possible_matches(history, late, staging.event_identity()), "staged-copies") as copies:
+        yield arrived.unionByName(copies)
 
 
 def stage_events(
@@ -114,17 +118,17 @@ def stage_events(
     if later:
         arrived = arrived.unionByName(raw.read(ingestion_date=later).where(among(day, days)))
         settled = [rejected.read(ingestion_date=later).where(~among(day, days))]
-    contest = with_staged_copies(warehouse, arrived, others - later, days)
 
     rewritten = [*batches, *later]
     is_rewritten = F.col("ingestion_date") >= first
-    winners = staging.staged_events(contest).where(is_rewritten)
-    losers = union_all([staging.rejected_events(contest).where(is_rewritten), *settled])
-    run_together(
-        warehouse.spark,
-        partial(staged.replace, winners, ingestion_date=rewritten, event_date=days),
-        partial(rejected.replace, losers, ingestion_date=rewritten),
-    )
+    with contenders(warehouse, arrived, others - later, days) as contest:
+        winners = staging.staged_events(contest).where(is_rewritten)
+        losers = union_all([staging.rejected_events(contest).where(is_rewritten), *settled])
+        run_together(
+            warehouse.spark,
+            partial(staged.replace, winners, ingestion_date=rewritten, event_date=days),
+            partial(rejected.replace, losers, ingestion_date=rewritten),
+        )
     return staged.dates("event_date", ingestion_date=batches)
 
 

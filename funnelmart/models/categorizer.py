@@ -48,18 +48,20 @@ class Categorizer:
     categories: DataFrame
 
     @classmethod
-    def train(cls, items: DataFrame, folder: str, own_share: float = 0.3) -> "Categorizer":
+    def train(cls, items: DataFrame, folder: str, own_share: float = 0.3, min_lift: float = 8) -> "Categorizer":
         """Learn from items with ``title`` and ``category_id``, and store the model in a new ``folder``.
 
         A category draws ``own_share`` of its words from its own titles and the rest from all titles.
-        A word that it never had is then no evidence either way and needs no row.
+        A word is evidence only for the categories that use it ``min_lift`` times as often as all do, or
+        that have one in ``min_lift`` of its uses. So a word that is everywhere does not vote for all.
         """
         counts = materialize(items.select("category_id", _words()).groupBy("category_id", "word").count(), "words")
         all_words = counts.agg(F.sum("count")).scalar()
         per_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
         per_category = counts.groupBy("category_id").agg(F.sum("count").alias("of_category"))
         lift = F.col("count") / F.col("of_category") * all_words / F.col("of_word")
-        words = join_hot(counts.join(per_word, "word"), per_category, ["category_id"]).select(
+        measured = join_hot(counts.join(per_word, "word"), per_category, ["category_id"])
+        words = measured.where((lift >= min_lift) | (F.col("count") * min_lift >= F.col("of_word"))).select(
             "word", "category_id", _points(F.log1p(lift * own_share / (1 - own_share))).alias("evidence")
         )
         categories = items.groupBy("category_id").agg(_points(F.log(F.count("*"))).alias("prior"))

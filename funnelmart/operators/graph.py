@@ -61,10 +61,13 @@ def pagerank(
 ) -> DataFrame:
     """The ``score`` of each ``node`` over ``(source, target, weight)`` edges; scores sum to 1.
 
-    A node without outgoing edges passes its score to all nodes alike. Only what flows along edges
-    is stored per node: the remainder is the same for all and follows from the sum being 1. The
-    edges are partitioned once, and each iteration moves the scores to them.
+    A node without outgoing edges passes its score to all nodes alike. So a score is what flows in
+    along edges plus a base that is the same for all and follows from the sum being 1. Flows are
+    counted in multiples of the base, which lets every iteration run the same compiled code. The
+    edges are partitioned once, and each iteration moves the flows to them.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("the damping must be at least 0 and below 1")
     n_nodes = nodes.count()
     edges = materialize(edges, "edges")
     base = 1 / max(n_nodes, 1)
@@ -72,20 +75,22 @@ def pagerank(
         return nodes.select("node", F.lit(base).alias("score"))
 
     state = LoopState("pagerank")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("target_lanes") - 1)).alias("lane")
     lane = ["source", "lane"]
+    inflow = F.coalesce("inflow", F.lit(0.0))
+    received = F.sum(F.col("share") * (inflow + 1)).alias("inflow")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("target_lanes") - 1)).alias("lane")
     with cached(_links_in_lanes(edges, damping, lane_size).repartition(*lane).sortWithinPartitions(*lane)) as links:
         sending = links.withColumn("inflow", F.lit(0.0))
         for _ in range(iterations):
             flowed = Observation()
-            sent = F.col("share") * (F.coalesce("inflow", F.lit(0.0)) + base)
-            received = sending.groupBy("target", "target_lanes").agg(F.sum(sent).alias("inflow"))
-            measured = received.observe(flowed, F.sum("inflow").alias("total"))
-            inflows = state.save(measured.select(F.col("target").alias("source"), every_lane, "inflow"))
-            base = (1 - flowed.get["total"]) / n_nodes
+            by_target = sending.groupBy("target", "target_lanes").agg(received)
+            flows = by_target.observe(flowed, F.sum("inflow").alias("all"))
+            saved = state.save(flows.select(F.col("target").alias("source"), every_lane, "inflow"))
+            old_base, base = base, (1 - base * flowed.get["all"]) / n_nodes
+            inflows = saved.withColumn("inflow", F.col("inflow") * (old_base / base))
             sending = links.join(inflows, lane, "left")
     scored = nodes.join(inflows.where(F.col("lane") == 0).withColumnRenamed("source", "node"), "node", "left")
-    return scored.select("node", (F.coalesce("inflow", F.lit(0.0)) + base).alias("score"))
+    return scored.select("node", ((inflow + 1) * base).alias("score"))
 
 
 def ancestry(parents: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from funnelmart.operators.joins import join_hot
 from funnelmart.runtime import materialize
 
 _SETS_PER_TILE = 256
+_PROBED_PART = 8
 
 
 def _shared_elements(members: DataFrame) -> DataFrame:
@@ -63,8 +64,10 @@ def sets_sharing_twice(rows: DataFrame, set_id: str, element: str) -> DataFrame:
 def similar_sets(rows: DataFrame, set_id: str, element: str, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All ``set_a < set_b`` of at least ``min_size`` whose ``jaccard`` reaches ``threshold``, with ``shared``.
 
-    Candidates must also pass a positional bound (Xiao et al., 2008) and a bound from 64-bit set
-    signatures (Sandes, Teodoro and Melo, 2020) before their overlap is counted. None loses a pair.
+    Prefixes are lengthened so that a pair must show an eighth of its overlap in them (Wang, Li and
+    Feng, 2012), which two large sets do not do by chance. Candidates must also pass a positional
+    bound (Xiao et al., 2008) and a bound from 64-bit set signatures (Sandes, Teodoro and Melo, 2020)
+    before their overlap is counted. None of this loses a pair.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -72,6 +75,12 @@ def similar_sets(rows: DataFrame, set_id: str, element: str, threshold: Fraction
     def enough(overlap: Column, both_sizes: Column) -> Column:
         return overlap * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
 
+    def least_overlap(both_sizes: Column) -> Column:
+        return F.ceil(both_sizes * threshold.numerator / (threshold.numerator + threshold.denominator))
+
+    def unprobed(overlap: Column) -> Column:
+        return overlap - F.floor(overlap / _PROBED_PART)
+
     named = rows.select(F.col(set_id).alias("set"), F.col(element).alias("element"))
     sets = named.groupBy("set").agg(
         F.count("*").alias("size"), F.bit_xor(F.expr("shiftleft(1L, pmod(hash(element), 64))")).alias("signature")
@@ -82,21 +91,20 @@ def similar_sets(rows: DataFrame, set_id: str, element: str, threshold: Fraction
     # set's distinct spreads, of which there are at most the square root of twice the input's rows.
     commoner_first = Window.partitionBy("set").orderBy(F.desc("spread"))
     ladder = members.groupBy("set", "spread").count().withColumn("rest", F.sum("count").over(commoner_first))
-    prefixes = (
-        join_hot(members, ladder, ["set", "spread"])
-        .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .drop("spread", "count")
-    )
+    in_prefix = F.col("rest") >= unprobed(F.ceil(F.col("size") * threshold.numerator / threshold.denominator))
+    prefixes = join_hot(members, ladder, ["set", "spread"]).where(in_prefix).drop("spread", "count")
 
     both_sizes = F.col("a.size") + F.col("b.size")
     a_is_smaller = F.struct("a.size", "a.set") < F.struct("b.size", "b.set")
     known_differences = F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature")))
+    needed = least_overlap(F.col("both_sizes"))
     candidates = (
-        _meet(prefixes, enough(F.col("rest"), F.col("size") * 2))
-        .where(enough(F.least("a.rest", "b.rest"), both_sizes))
+        _meet(prefixes, F.col("rest") >= unprobed(least_overlap(F.col("size") * 2)))
+        .where(F.least("a.rest", "b.rest") >= unprobed(least_overlap(both_sizes)))
         .where(enough(both_sizes - known_differences, both_sizes * 2) & a_is_smaller)
-        .select(F.col("a.set").alias("smaller"), F.col("b.set").alias("set"), both_sizes.alias("both_sizes"))
-        .distinct()
+        .groupBy(F.col("a.set").alias("smaller"), F.col("b.set").alias("set"), both_sizes.alias("both_sizes"))
+        .count()
+        .where(F.col("count") > needed - unprobed(needed))
     )
     asked = join_hot(candidates, members.select(F.col("set").alias("smaller"), "element"), ["smaller"])
     return (

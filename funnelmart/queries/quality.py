@@ -25,9 +25,10 @@ GROUP BY ingestion_date"""
 
 
 def dq_event_counts_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Per batch, the rows in the stored staging table against the distinct events in the raw one."""
+    """Per raw batch, the rows in the stored staging table against the distinct events in the raw one."""
     shop = open_shop(spark, folder)
-    return checks.event_counts_match(shop.raw_events, shop.warehouse(STG_EVENTS)[STG_EVENTS].read())
+    staged = shop.warehouse(STG_EVENTS)[STG_EVENTS].read()
+    return checks.event_counts_match(shop.raw_events, staged).where(F.col("expected") > 0)
 
 
 DQ_EVENT_TS_NOT_NULL_SQL = f"""

@@ -151,5 +151,9 @@ class StoredShop(Shop):
 
 
 def open_shop(spark: SparkSession, folder: str, period: Period | None = None) -> Shop:
-    """The tables in ``folder``, which is either a warehouse or an extract."""
-    return StoredShop(spark, folder) if Warehouse(spark, folder).exists() else Shop(spark, folder, period)
+    """The tables in ``folder``, which holds an extract or else a warehouse."""
+    if Extract(spark, folder).exists():
+        return Shop(spark, folder, period)
+    if Warehouse(spark, folder).exists():
+        return StoredShop(spark, folder)
+    raise FileNotFoundError(f"{folder} holds neither an extract nor a warehouse")

@@ -46,6 +46,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the duration of a block, so that a step which runs for ever leaves nothing behind."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield store(rows, folder)
+    finally:
+        files.remove(rows.sparkSession, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors, partitioned as they are, for the duration of a block."""

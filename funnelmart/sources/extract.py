@@ -25,7 +25,11 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = str(folder)
+
+    def exists(self) -> bool:
+        """Whether the folder holds any table."""
+        return bool(files.find(self.spark, self.folder, "*.parquet"))
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""

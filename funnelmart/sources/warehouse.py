@@ -171,7 +171,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
@@ -180,16 +180,16 @@ class Warehouse:
         """Whether the folder holds any of the three layers."""
         return bool(files.find(self.spark, self.root, "{raw,stg,dm}"))
 
-    def create_tables(self) -> "Warehouse":
+    def create_tables(self, specs: Collection[TableSpec] = ALL_TABLES) -> "Warehouse":
         """Create the layers and their empty tables where they are missing."""
         present = set(files.find(self.spark, self.root, "*/*"))
-        for spec in ALL_TABLES:
+        for spec in specs:
             if f"{spec.layer}/{spec.name}" not in present:
                 files.make_folder(self.spark, self[spec].path)
         return self
 
-    def register(self) -> None:
+    def register(self, specs: Collection[TableSpec] = ALL_TABLES) -> None:
         """Let Spark SQL query the tables by names such as ``dm.fact_daily_events``."""
-        self.create_tables()
-        for spec in ALL_TABLES:
+        self.create_tables(specs)
+        for spec in specs:
             self[spec].register()

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from funnelmart.cli import main
+from funnelmart.cli import TABLES, main
 from funnelmart.jobs import transform
-from funnelmart.schemas import ALL_TABLES, DIM_ITEM, DIM_VISITOR, FACT_ITEM_DAILY
+from funnelmart.schemas import DIM_ITEM, DIM_VISITOR, FACT_ITEM_DAILY
 from funnelmart.sources.jdbc import embedded_database
 from funnelmart.streaming.live import SESSIONS
 from tests.extracts import write_delivery, write_table
@@ -17,7 +17,7 @@ from tests.support import assert_rows
 @pytest.fixture
 def run(spark, warehouse):
     yield lambda *args: main(["--warehouse", os.path.relpath(warehouse.root), *map(str, args)], spark)
-    for spec in ALL_TABLES:
+    for spec in TABLES:
         if spark.catalog.databaseExists(spec.layer):
             spark.sql(f"DROP TABLE IF EXISTS {spec.layer}.{spec.name}")
 
@@ -48,6 +48,8 @@ def test_a_failed_check_sets_the_exit_code(run, tmp_path, capsys):
 
 
 def test_refused_input_is_reported_in_one_line(run, tmp_path, capsys):
+    assert run("report", "load_audit", tmp_path / "audit") == 2
+    assert "neither an extract nor a warehouse" in capsys.readouterr().err
     assert run("full", write_delivery(tmp_path / "in", 2, bad=[2]), "--strict") == 2
     assert "funnelmart: record 2 of events has a bad itemid\n" in capsys.readouterr().err
 
@@ -67,6 +69,7 @@ def test_backfill_correct_stream_and_publish(spark, run, warehouse, tmp_path):
     assert run("correct", inbox, "--withdraw", SECOND) == 0
     assert run("stream", "sessions", inbox) == 0
     assert_rows(warehouse[SESSIONS].read().select("visitor_id", "n_rows"), [("u1", 3)])
+    assert run("sql", "SELECT assert_true(sum(n_rows) = 3) FROM stream.sessions") == 0
 
     (tmp_path / "options").write_text("batchsize=10\n")
     with embedded_database(spark) as database:

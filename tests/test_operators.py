@@ -162,6 +162,20 @@ def test_similar_sets_misses_no_pair(spark, threshold, min_size):
     assert_rows(overlap.similar_sets(memberships(spark, sets), "s", "e", threshold, min_size), expected)
 
 
+def test_large_sets_are_paired_even_if_they_share_only_their_commonest_elements(spark):
+    """Each set is the start of one list plus elements that it shares with a twin alone."""
+    rng = random.Random(13)
+    shapes = [(rng.randint(10, 70), rng.randint(0, 90)) for _ in range(60)] + [(30, 35), (30, 35)]
+    sets = {
+        2 * n + twin: {*range(common), *range(1000 * (n + 1), 1000 * (n + 1) + own)}
+        for n, (common, own) in enumerate(shapes)
+        for twin in (0, 1)
+    }
+    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2))
+    expected = [(a, b, both, both / either) for a, b, both, either in overlaps if 10 * both >= 3 * either]
+    assert_rows(overlap.similar_sets(memberships(spark, sets), "s", "e", Fraction(3, 10)), expected)
+
+
 def test_an_element_in_every_set_pairs_nothing_up(spark):
     """Pairing the 200,000 sets that hold element -1 would take twenty billion rows."""
     own = [F.col("s") * 4 + offset for offset in range(4)]
