@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialize`` for the duration of a block, so that a step which runs for ever leaves nothing behind."""
+    """``materialize`` for the duration of a block, so that a step repeated for every batch leaves nothing behind."""
     folder = scratch_folder(rows.sparkSession, label)
     try:
         yield store(rows, folder)
