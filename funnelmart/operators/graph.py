@@ -39,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not _only_stars(links):
         links = state.save(_small_star(_large_star(links).distinct()).distinct())
     centres = links.select(F.col("high").alias("node"), "low")
-    return nodes.join(centres, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
+    return nodes.join(centres, "node", "left").withColumn("component", F.coalesce("low", "node")).drop("low")
 
 
 def _links_in_lanes(edges: DataFrame, damping: float, lane_size: int) -> DataFrame:

@@ -46,14 +46,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, label))
 
 
+class Scratch:
+    """Tables that are needed only within a ``with`` block, in a fresh folder that goes when the block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        files.remove(self._spark, self._folder)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` until the block ends."""
+        return store(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``materialize`` for the duration of a block, so that a step repeated for every batch leaves nothing behind."""
-    folder = scratch_folder(rows.sparkSession, label)
-    try:
-        yield store(rows, folder)
-    finally:
-        files.remove(rows.sparkSession, folder)
+    with Scratch(rows.sparkSession, label) as scratch:
+        yield scratch.save(rows)
 
 
 @contextmanager
