@@ -7,6 +7,7 @@ cost under a character model of the corpus. All costs are negative natural logar
 """
 
 import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -147,8 +148,9 @@ def _spans(texts: pa.Array) -> Words:
     """Lower-cased words, with marks outside ASCII as dots, and each run of spaced-out characters as one word."""
     words = Words.of(texts)
     wide = pc.invert(pc.string_is_ascii(words.vocabulary))
-    folded = pc.utf8_lower(pc.utf8_normalize(words.vocabulary.filter(wide), "NFKC"))
-    dotted = pc.replace_substring_regex(folded, r"[^\x21-\x7e\pL\pM]", ".")
+    # Arrow's own normalization leaves accents apart from their letters.
+    folded = [unicodedata.normalize("NFKC", word).lower() for word in words.vocabulary.filter(wide).to_pylist()]
+    dotted = pc.replace_substring_regex(pa.array(folded, pa.string()), r"[^\x21-\x7e\pL\pM]", ".")
     vocabulary = pc.replace_with_mask(pc.ascii_lower(words.vocabulary), wide, dotted)
 
     single = pc.utf8_length(pc.ascii_trim(vocabulary, _PUNCTUATION)).to_numpy() <= 1

@@ -59,10 +59,11 @@ def _descend(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, penal
 
 
 def lasso_logistic(
-    features: np.ndarray, labels: np.ndarray, penalty: float, nonnegative: bool = False
+    features: np.ndarray, labels: np.ndarray, penalty: float, ridge: float = 0.0, nonnegative: bool = False
 ) -> tuple[float, np.ndarray]:
     """The intercept and the sparse weights that minimize the summed log loss plus ``penalty`` times their L1 norm.
 
+    A ``ridge`` on their squares keeps features that say the same from crowding each other out.
     Proximal Newton steps work on the features that have a weight and the few that most want one.
     Without examples of both labels only the intercept is set, to the smoothed log odds.
     """
@@ -74,7 +75,8 @@ def lasso_logistic(
 
     def objective(design: np.ndarray, point: np.ndarray) -> float:
         margin = design @ point
-        return float((np.logaddexp(0, margin) - labels * margin).sum() + penalty * np.abs(point[1:]).sum())
+        size = penalty * np.abs(point[1:]) + ridge / 2 * point[1:] ** 2
+        return float((np.logaddexp(0, margin) - labels * margin).sum() + size.sum())
 
     predicted = np.full(len(labels), sigmoid(intercept))
     for _ in range(_NEWTON_STEPS):
@@ -85,8 +87,10 @@ def lasso_logistic(
 
         design = np.column_stack([np.ones(len(labels)), features[:, active]])
         start = np.concatenate([[intercept], weights[active]])
-        hessian = (design.T * (predicted * (1 - predicted))) @ design + 1e-6 * np.eye(len(start))
-        point = _descend(hessian, (predicted - labels) @ design, start, penalty, 0.0 if nonnegative else -np.inf)
+        springs = np.append(0, np.full(len(active), ridge))
+        hessian = (design.T * (predicted * (1 - predicted))) @ design + np.diag(springs + 1e-6)
+        gradient = (predicted - labels) @ design + springs * start
+        point = _descend(hessian, gradient, start, penalty, 0.0 if nonnegative else -np.inf)
         before = objective(design, start)
         while (gain := before - objective(design, point)) < -1e-9:
             point = (point + start) / 2

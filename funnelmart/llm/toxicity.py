@@ -30,8 +30,13 @@ from funnelmart.llm.text import whole_text
 from funnelmart.runtime import materialized
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
-# A term is fully present if it makes up one word in this many.
-_FULL_DENSITY_WORDS = 150
+# In choosing terms, a text vouches fully for a term that is one of every so many of its words.
+_VOUCHING_WORDS = 150
+# A density counts hits per so many words. A shorter text counts as that long, so one stray hit is never dense.
+_DENSITY_WORDS, _FULL_DENSITY = 100, 2
+# Terms whose log likelihood ratio is below this may lean by chance, and are penalized more.
+_SURE_EVIDENCE = 10
+_RIDGE_PER_PENALTY = 0.1
 
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -43,25 +48,27 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
-def _presence(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and presence (0 to 1) of all terms in all texts, given each vocabulary entry's term number."""
+def _hits(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and count of all terms in all texts, given each vocabulary entry's term number."""
     running = numbers.fill_null(-1).to_numpy()[words.codes]
     places = np.flatnonzero(running >= 0)
-    pairs, counts = np.unique(owners_of(words.offsets)[places] << 32 | running[places], return_counts=True)
-    texts, terms = pairs >> 32, pairs & 0xFFFFFFFF
-    return texts, terms, np.minimum(counts * _FULL_DENSITY_WORDS / np.diff(words.offsets)[texts], 1)
+    texts = words.offsets.searchsorted(places, "right") - 1
+    pairs, counts = np.unique(texts << 32 | running[places], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _features(restored: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The presence of some terms as a sparse matrix: rows, columns and values."""
-    words = Words.of(restored)
-    parts = [_presence(words, pc.index_in(kind, terms)) for kind in _terms(words.vocabulary)]
-    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+def _densities(restored: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The density (0 to 1) of some terms as a sparse matrix: rows, columns and values."""
+    words, wanted = Words.of(restored), pa.array(terms, pa.string())
+    parts = [_hits(words, pc.index_in(kind, wanted)) for kind in _terms(words.vocabulary)]
+    rows, columns, counts = map(np.concatenate, zip(*parts, strict=True))
+    rates = counts / np.maximum(np.diff(words.offsets)[rows] / _DENSITY_WORDS, 1)
+    return rows, columns, np.minimum(rates / _FULL_DENSITY, 1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log odds of toxicity: the ``intercept`` plus each term's presence in the restored text times its weight."""
+    """Log odds of toxicity: the ``intercept`` plus each term's density in the restored text times its weight."""
 
     characters: CharacterModel
     intercept: float
@@ -69,21 +76,22 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        rows, columns, presence = _features(self.characters.restore(texts), pa.array(list(self.weights), pa.string()))
-        evidence = np.bincount(rows, presence * np.array(list(self.weights.values()))[columns], len(texts))
+        rows, columns, densities = _densities(self.characters.restore(texts), list(self.weights))
+        evidence = np.bincount(rows, densities * np.array(list(self.weights.values()))[columns], len(texts))
         return sigmoid(self.intercept + evidence)
 
 
-def _suspect_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms whose presence leans most towards toxic examples, by a likelihood ratio test."""
+def _suspect_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The terms that lean most towards toxic examples, with the log likelihood ratio of their leaning."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
             words, labels = Words.of(block["text"]), block["label"].to_numpy()
             for kind in map(pc.dictionary_encode, _terms(words.vocabulary)):
-                texts, terms, presence = _presence(words, kind.indices)
-                toxic = np.bincount(terms, presence * labels[texts], len(kind.dictionary))
-                yield {"term": kind.dictionary, "toxic": toxic, "all": np.bincount(terms, presence, len(toxic))}
+                texts, terms, counts = _hits(words, kind.indices)
+                votes = np.minimum(counts * _VOUCHING_WORDS / np.diff(words.offsets)[texts], 1)
+                toxic = np.bincount(terms, votes * labels[texts], len(kind.dictionary))
+                yield {"term": kind.dictionary, "toxic": toxic, "all": np.bincount(terms, votes, len(toxic))}
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when((observed > 0) & (expected > 0), observed * F.log(observed / expected)).otherwise(0.0)
@@ -92,33 +100,46 @@ def _suspect_terms(examples: DataFrame, limit: int) -> list[str]:
     ratio = surprise(toxic, total * base_rate) + surprise(total - toxic, total * (1 - base_rate))
     tallies = map_partitions(examples, tally, "term string, toxic double, all double").groupBy("term")
     leaning = tallies.agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("all")).where(toxic > total * base_rate)
-    return [row.term for row in leaning.orderBy(F.round(ratio, 6).desc(), "term").limit(limit).collect()]
+    return dict(leaning.select("term", F.round(ratio, 6).alias("ratio")).orderBy(F.desc("ratio"), "term").take(limit))
 
 
-def _feature_matrix(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The presence of the terms in each example, and the examples' labels."""
+def _density_matrix(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The density of the terms in each example, and the examples' labels."""
 
     def describe(texts: pa.Array) -> Columns:
-        rows, columns, presence = _features(texts, pa.array(terms, pa.string()))
+        rows, columns, densities = _densities(texts, terms)
         order = np.argsort(rows, kind="stable")
         offsets = np.searchsorted(rows[order], np.arange(len(texts) + 1))
-        return {"terms": list_array(columns[order], offsets), "presence": list_array(presence[order], offsets)}
+        return {"terms": list_array(columns[order], offsets), "densities": list_array(densities[order], offsets)}
 
-    schema = "doc_id long, label double, terms array<int>, presence array<float>"
+    schema = "doc_id long, label double, terms array<int>, densities array<float>"
     table = map_blocks(examples, describe, schema).toArrow().sort_by("doc_id")
     columns, offsets = list_parts(table["terms"].combine_chunks())
     matrix = np.zeros((len(table), len(terms)), np.float32, order="F")
-    matrix[owners_of(offsets), columns] = list_parts(table["presence"].combine_chunks())[0]
+    matrix[owners_of(offsets), columns] = list_parts(table["densities"].combine_chunks())[0]
     return matrix, table["label"].to_numpy()
 
 
+def _fit_terms(examples: DataFrame, max_terms: int, penalty: float) -> tuple[float, dict[str, float]]:
+    """The intercept and the weights, strongest first. Of terms that always occur together the longest stays."""
+    evidence = _suspect_terms(examples, max_terms)
+    terms = sorted(evidence, key=len)
+    matrix, labels = _density_matrix(examples, terms)
+    distinct = sorted({hash(matrix[:, place].tobytes()): place for place in range(len(terms))}.values())
+    trust = np.sqrt([min(evidence[terms[place]] / _SURE_EVIDENCE, 1) for place in distinct], dtype=np.float32)
+    ridge = penalty * _RIDGE_PER_PENALTY
+    intercept, weights = lasso_logistic(matrix[:, distinct] * trust, labels, penalty, ridge, nonnegative=True)
+    weighed = sorted(zip((weights * trust).tolist(), distinct, strict=True), reverse=True)
+    return intercept, {terms[place]: weight for weight, place in weighed if weight}
+
+
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, max_terms: int = 500, penalty: float = 0.3
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, max_terms: int = 500, penalty: float = 0.03
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 for toxic and 0 for clean).
 
     The character model is counted over all documents and sees no label. The classifier is fitted on
-    at most ``max_rows`` labelled documents, of which only the presence of ``max_terms`` terms is
+    at most ``max_rows`` labelled documents, of which only the densities of ``max_terms`` terms are
     collected. Labels of one kind give a constant score, and no labels give 0.5.
     """
     characters = train_character_model(docs)
@@ -129,10 +150,7 @@ def train_toxicity(
         "doc_id long, label double, text string",
     )
     with materialized(restored, "toxicity-examples") as examples:
-        terms = _suspect_terms(examples, max_terms)
-        intercept, weights = lasso_logistic(*_feature_matrix(examples, terms), penalty, nonnegative=True)
-    strongest = np.argsort(-weights, kind="stable")[: np.count_nonzero(weights)]
-    return ToxicityModel(characters, intercept, {terms[index]: float(weights[index]) for index in strongest})
+        return ToxicityModel(characters, *_fit_terms(examples, max_terms, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

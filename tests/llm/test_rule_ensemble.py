@@ -59,7 +59,7 @@ def test_the_lasso_meets_its_optimality_conditions(nonnegative):
     dice = np.random.default_rng(0)
     features = dice.random((600, 40))
     labels = (dice.random(600) < learning.sigmoid(6 * features[:, 0] - 6 * features[:, 1])).astype(float)
-    intercept, weights = learning.lasso_logistic(features, labels, 6.0, nonnegative)
+    intercept, weights = learning.lasso_logistic(features, labels, 6.0, nonnegative=nonnegative)
     pull = (labels - learning.sigmoid(intercept + features @ weights)) @ features
     assert np.allclose(pull[weights != 0], 6 * np.sign(weights[weights != 0]), atol=0.05)
     assert (pull if nonnegative else abs(pull)).max() < 6.05
