@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 from funnelmart.errors import DataQualityError, DeliveryError
 from funnelmart.functions.times import Period
-from funnelmart.jobs import corrections, ingest, publish, runs
+from funnelmart.jobs import audit, corrections, ingest, maintenance, publish, runs
 from funnelmart.jobs.rules import Rules
 from funnelmart.plans.dashboard import DEFAULT_PERIOD, Selection
 from funnelmart.plans.staging import PropertyPolicy
 from funnelmart.queries.index import MODELS, REPORTS
-from funnelmart.schemas import ALL_TABLES, RAW_CATEGORY_TREE, RAW_EVENTS, REJECTED_LINES
+from funnelmart.runtime import release_scratch
+from funnelmart.schemas import RAW_CATEGORY_TREE, RAW_EVENTS, REJECTED_LINES
 from funnelmart.session import build_session
 from funnelmart.sources.delivery import CATEGORY_TREE
 from funnelmart.sources.jdbc import Database
@@ -28,6 +29,7 @@ from funnelmart.streaming.inbox import Inbox
 STREAMS = {
     "events": loading.stream_events,
     "properties": loading.stream_properties,
+    "event-log": loading.stream_event_log,
     "unique-events": loading.stream_unique_events,
     "parent-funnel": live.stream_parent_funnel,
     "view-counts": live.stream_view_counts,
@@ -35,8 +37,6 @@ STREAMS = {
     "cart-outcomes": live.stream_cart_outcomes,
 }
 
-TABLES = (*ALL_TABLES, *loading.TABLES, *live.TABLES)
-
 Arguments = argparse.Namespace
 
 
@@ -88,6 +88,31 @@ def _correct(warehouse: Warehouse, args: Arguments) -> int:
     return 0
 
 
+def _retract(warehouse: Warehouse, args: Arguments) -> int:
+    """Undo a batch, and restore what it overwrote or hid."""
+    corrections.retract_batch(warehouse, args.date, _rules(args))
+    return 0
+
+
+def _erase(warehouse: Warehouse, args: Arguments) -> int:
+    """Remove visitors from all tables and restate their days."""
+    maintenance.erase_visitors(warehouse, warehouse.spark.read.parquet(args.requests))
+    return 0
+
+
+def _audit(warehouse: Warehouse, args: Arguments) -> int:
+    """Compare staging and marts with what the raw layer implies."""
+    summary = audit.audit(warehouse, _rules(args))
+    summary.show()
+    return int(not summary.where("NOT passed").isEmpty())
+
+
+def _compact(warehouse: Warehouse, args: Arguments) -> int:
+    """Merge the small pieces that streams and upserts have left."""
+    maintenance.compact(warehouse)
+    return 0
+
+
 def _tree(warehouse: Warehouse, args: Arguments) -> int:
     """Load a delivery's category tree alone and apply it to all items."""
     edition = ingest.scan(warehouse, args.source, args.date, [CATEGORY_TREE], _rules(args))[RAW_CATEGORY_TREE]
@@ -143,7 +168,7 @@ def _publish(warehouse: Warehouse, args: Arguments) -> int:
 
 def _sql(warehouse: Warehouse, args: Arguments) -> int:
     """Run Spark SQL over the tables, named like dm.fact_daily_events."""
-    warehouse.register([spec for spec in TABLES if spec.name in args.statement.lower()])
+    warehouse.register([spec for spec in maintenance.EVERY_TABLE if spec.name in args.statement.lower()])
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
     return 0
 
@@ -191,6 +216,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("events", help="Parquet files of raw events; each ingestion_date in them replaces that batch")
     option("--withdraw", type=day, nargs="+", default=[], help="batch dates to replace with nothing")
 
+    command(_retract, rules)("date", type=day, help="the batch date")
+    command(_erase)("requests", help="Parquet files with a visitorid column")
+    command(_audit, rules)
+    command(_compact)
+
     option = command(_stream)
     option("name", choices=STREAMS)
     option("inbox", help="the folder into which files with the raw table's columns arrive")
@@ -238,3 +268,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (DataQualityError, DeliveryError, FileNotFoundError) as refusal:
         print(f"funnelmart: {refusal}", file=sys.stderr)
         return 2
+    finally:
+        if spark is None:
+            release_scratch(warehouse.spark)

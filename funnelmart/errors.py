@@ -7,3 +7,7 @@ class DeliveryError(ValueError):
 
 class DataQualityError(RuntimeError):
     """A strict job met rows that it would otherwise have set aside, or a failed check."""
+
+
+class KeyViolation(DataQualityError):
+    """A table refused a write with a null or repeated key, and is unchanged."""

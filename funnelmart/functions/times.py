@@ -1,17 +1,21 @@
 """Epoch milliseconds and calendar days. Nothing here depends on the session's time zone."""
 
+import heapq
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelmart.functions.values import as_column
+from funnelmart.functions.values import among, any_of, as_column
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_PUSHED_RANGES = 8
 _EPOCH = date(1970, 1, 1)
 _DAY_SECONDS = DAY_MS // 1000
 _FIRST_SECOND = (date.min - _EPOCH).days * _DAY_SECONDS
@@ -39,10 +43,14 @@ class Period:
         return as_column(ms).between(midnight_ms(self.first_day) - 999, midnight_ms(self.last_day) + DAY_MS - 1)
 
 
+def in_calendar(ms: Column | str) -> Column:
+    """Whether a time lies in the years 1 to 9999. Any other comes from a broken clock and has no day."""
+    return as_column(ms).between(_FIRST_SECOND * 1000 - 999, _LAST_SECOND * 1000 + 999)
+
+
 def _epoch_seconds(ms: Column | str) -> Column:
-    """Whole seconds, cut toward zero. Absurd clocks are held to the years 1 to 9999, not failed."""
-    seconds = F.call_function("div", as_column(ms), F.lit(1000))
-    return F.when(seconds < _FIRST_SECOND, _FIRST_SECOND).when(seconds > _LAST_SECOND, _LAST_SECOND).otherwise(seconds)
+    """Whole seconds, cut toward zero; null outside the calendar."""
+    return F.when(in_calendar(ms), F.call_function("div", as_column(ms), F.lit(1000)))
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
@@ -55,6 +63,20 @@ def epoch_ms_to_date(ms: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_epoch_seconds(ms) / _DAY_SECONDS).cast("int"))
 
 
+def on_days(ms: Column | str, days: Collection[date | None]) -> Column:
+    """Whether a time falls on one of some days, where ``None`` stands for having no day.
+
+    The test includes a few ranges that cover the days, so that Parquet can skip by the milliseconds.
+    """
+    known = sorted(day for day in days if day is not None)
+    gaps = sorted(heapq.nlargest(_PUSHED_RANGES - 1, pairwise(known), key=lambda gap: gap[1] - gap[0]))
+    ends = [*known[:1], *(day for gap in gaps for day in gap), *known[-1:]]
+    covering = [Period(first, last).may_contain_ms(ms) for first, last in zip(ends[::2], ends[1::2], strict=True)]
+    if None in days:
+        covering.append(as_column(ms).isNull() | ~in_calendar(ms))
+    return any_of(covering) & among(epoch_ms_to_date(ms), days)
+
+
 def time_slice(ms: Column | str, width_ms: int) -> Column:
     """The number of the ``width_ms`` long slice that holds a time; slice 0 starts at the epoch."""
     ms = as_column(ms)

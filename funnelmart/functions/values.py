@@ -27,9 +27,10 @@ def all_present(*names: str) -> Column:
 
 
 def among(column: Column | str, values: Collection) -> Column:
-    """Like ``isin``, but ``None`` matches nulls and the answer is never null."""
-    known = [value for value in values if value is not None]
-    return F.when(as_column(column).isNull(), None in values).otherwise(as_column(column).isin(known))
+    """Like ``isin``, but ``None`` matches nulls and the answer is never null. Parquet can skip by it."""
+    column = as_column(column)
+    listed = column.isin([value for value in values if value is not None])
+    return column.isNull() | listed if None in values else column.isNotNull() & listed
 
 
 def text_to_id(text: Column | str) -> Column:

@@ -1,26 +1,28 @@
 """Loading a CSV delivery into the raw layer, whole or one chunk a day.
 
-Headers and records are checked before a raw table is touched, so a delivery that fails leaves the
-raw layer and the offsets as they were.
+A load commits its raw tables, its offsets and a reset in one transaction, so a load that fails
+leaves them all as they were and can simply be run again.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.errors import DeliveryError
-from funnelmart.jobs.ledger import Ledger, LineRange
+from funnelmart.jobs.ledger import Ledger, LineRange, last_full_load
 from funnelmart.jobs.rules import LENIENT, Rules
 from funnelmart.operators.joins import union_all
 from funnelmart.plans.staging import stamp
-from funnelmart.runtime import partition_values, run_together, small_frame
+from funnelmart.runtime import Scratch, cached, partition_values, run_together, small_frame
 from funnelmart.schemas import (
     BIGINT,
+    FULL_LOADS,
     LANDED_FILES,
     LANDED_LINES,
     RAW_TABLES,
@@ -38,8 +40,10 @@ from funnelmart.sources.delivery import (
     good_records_by_table,
     open_delivery,
 )
-from funnelmart.sources.lines import NumberedLines
-from funnelmart.sources.warehouse import Table, Warehouse
+from funnelmart.sources.lines import KEEP_IN_SCRATCH, Keep, NumberedLines
+from funnelmart.sources.tables import MAIN_SHARD, Table
+from funnelmart.sources.transaction import Transaction
+from funnelmart.sources.warehouse import Warehouse
 
 DEFAULT_CHUNK_SIZE = 150_000
 
@@ -48,13 +52,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """The lines that a load took, its good records by raw table, and the rows stored in each table it wrote."""
+    """The lines that a load took, and the rows that it stored in each table."""
 
     ranges: list[LineRange]
-    records: dict[TableSpec, DataFrame]
     rows: dict[str, int]
 
 
+@dataclass(frozen=True)
+class ChunkLoad(Load):
+    """A daily load, with its good records by raw table as they are read from the landed lines."""
+
+    records: dict[TableSpec, DataFrame]
+
+
 def check_chunk_size(chunk_size: int) -> None:
     """Reject a chunk size with which a load could make no progress."""
     if chunk_size < 1:
@@ -78,25 +88,32 @@ def replace_batches(table: Table, rows: DataFrame, batches: Collection[date] = (
 
 
 def _read_whole(
-    warehouse: Warehouse, folder: str, sources: Collection[Source], rules: Rules
+    warehouse: Warehouse, folder: str, sources: Collection[Source], rules: Rules, keep: Keep = KEEP_IN_SCRATCH
 ) -> dict[CsvFile, NumberedLines]:
     found = open_delivery(warehouse.spark, folder, sources, rules.multiline)
-    return dict(zip(found, run_together(warehouse.spark, *(file.lines for file in found)), strict=True))
+    return dict(zip(found, run_together(warehouse.spark, *(partial(file.lines, keep) for file in found)), strict=True))
 
 
-def _sort_out(
+@contextmanager
+def _sorted_out(
     warehouse: Warehouse, lines: Mapping[CsvFile, DataFrame], batch: date, strict: bool
-) -> dict[TableSpec, DataFrame]:
-    """Quarantine the bad records among ``lines`` and return the good ones by raw table."""
-    records = {file.source: stamp(file.parse(rows), batch) for file, rows in lines.items()}
-    if not records:
-        return {}
-    quarantine = warehouse[REJECTED_LINES]
-    scope = {"ingestion_date": [batch], "file_name": [source.name for source in records]}
-    quarantine.replace(bad_records(union_all(records.values())), **scope)
-    if strict and (bad := quarantine.read(**scope).orderBy("file_name", "record_no").head()):
-        raise DeliveryError(f"record {bad.record_no} of {bad.file_name} has a bad {bad.bad_column}")
-    return good_records_by_table(records)
+) -> Iterator[dict[TableSpec, DataFrame]]:
+    """Parse ``lines`` once, quarantine the bad records, and give the good ones by raw table."""
+    if not lines:
+        yield {}
+        return
+    if_bad = F.when(F.col("bad_column").isNotNull(), F.col("line"))
+    with ExitStack() as caches:
+        records = {
+            file.source: stamp(caches.enter_context(cached(file.parse(rows).withColumn("line", if_bad))), batch)
+            for file, rows in lines.items()
+        }
+        quarantine = warehouse[REJECTED_LINES]
+        scope = {"ingestion_date": [batch], "file_name": [source.name for source in records]}
+        quarantine.replace(bad_records(union_all(records.values())), **scope)
+        if strict and (bad := quarantine.read(**scope).orderBy("file_name", "record_no").head()):
+            raise DeliveryError(f"record {bad.record_no} of {bad.file_name} has a bad {bad.bad_column}")
+        yield good_records_by_table(records)
 
 
 def _for_all_tables(warehouse: Warehouse, good: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
@@ -113,19 +130,40 @@ def scan(
     Under strict rules a bad record fails the scan. A table none of whose files is there has no rows.
     """
     lines = {file: numbered.rows for file, numbered in _read_whole(warehouse, folder, sources, rules).items()}
-    return _for_all_tables(warehouse, _sort_out(warehouse, lines, batch, rules.strict))
+    with _sorted_out(warehouse, lines, batch, rules.strict) as good:
+        return _for_all_tables(warehouse, good)
 
 
-def _store(warehouse: Warehouse, good: Mapping[TableSpec, DataFrame], batch: date, **scope) -> dict[str, int]:
-    """Replace ``scope`` of each raw table once, and count what the table then holds for the batch."""
+def _commit(
+    warehouse: Warehouse,
+    good: Mapping[TableSpec, DataFrame],
+    replaced: Callable[[Table], set[str]],
+    *bookkeeping: Callable[[Transaction], object],
+) -> dict[str, int]:
+    """Put the records in place of each raw table's ``replaced`` folders, together with the bookkeeping."""
+    with warehouse.transaction() as transaction:
 
-    def write(spec: TableSpec) -> tuple[str, int]:
-        warehouse[spec].replace(good[spec], **scope)
-        n_rows = warehouse[spec].read(ingestion_date=[batch]).count()
-        log.info("%s holds %d rows for %s", spec.label, n_rows, batch)
-        return spec.label, n_rows
+        def write(spec: TableSpec) -> tuple[str, int]:
+            return spec.label, transaction.replace(spec, good[spec], replaced(warehouse[spec])).count()
 
-    return dict(run_together(warehouse.spark, *(partial(write, spec) for spec in good)))
+        writes = [*(partial(write, spec) for spec in good), *(partial(step, transaction) for step in bookkeeping)]
+        rows = dict(run_together(warehouse.spark, *writes)[: len(good)])
+    log.info("loaded %s", rows)
+    return rows
+
+
+def _superseded(batch: date, table: Table) -> set[str]:
+    """The folders that a full load replaces: all but those that streams added to its own date."""
+    if not table.spec.appendable:
+        return table.folders()
+    streamed = table.folders(ingestion_date=[batch]) - table.folders(ingestion_date=[batch], shard=[MAIN_SHARD])
+    return table.folders() - streamed
+
+
+def _note_full_load(warehouse: Warehouse, batch: date, tables: Collection[TableSpec], transaction: Transaction) -> None:
+    labels, history = [spec.label for spec in tables], warehouse[FULL_LOADS]
+    entries = history.frame((label, batch, datetime.now(UTC)) for label in labels)
+    transaction.replace(FULL_LOADS, entries, history.folders(table_name=labels, run_date=[batch]))
 
 
 def load_full(
@@ -135,59 +173,62 @@ def load_full(
 
     The files are marked as consumed, so that daily loads do not bring their lines again.
     """
-    numbered = _read_whole(warehouse, folder, INCREMENTAL_SOURCES if skip_static else SOURCES, rules)
-    good = _sort_out(warehouse, {file: lines.rows for file, lines in numbered.items()}, batch, rules.strict)
-    empty = run_together(warehouse.spark, *(rows.isEmpty for rows in good.values()))
-    filled = {spec: good[spec] for spec, is_empty in zip(good, empty, strict=True) if not is_empty}
-    rows = _store(warehouse, filled, batch)
+    spark, sources = warehouse.recover().spark, INCREMENTAL_SOURCES if skip_static else SOURCES
+    with Scratch(spark, "lines") as scratch:
+        numbered = _read_whole(warehouse, folder, sources, rules, scratch.save)
+        ranges = [LineRange(file.source.name, 0, numbered[file].count, True) for file in numbered]
+        ranges = [taken for taken, file in zip(ranges, numbered, strict=True) if not file.source.static]
 
-    ranges = [LineRange(file.source.name, 0, numbered[file].count, True) for file in numbered if not file.source.static]
-    if ranges:
-        Ledger(warehouse).start_over(batch, ranges)
-    return Load(ranges, _for_all_tables(warehouse, good), rows)
+        def consume_files(transaction: Transaction) -> None:
+            if ranges:
+                ledger = Ledger(warehouse)
+                ledger.start_over()
+                ledger.save(transaction, batch, ranges)
+
+        with _sorted_out(warehouse, {file: numbered[file].rows for file in numbered}, batch, rules.strict) as good:
+            empty = run_together(spark, *(rows.isEmpty for rows in good.values()))
+            filled = {spec: good[spec] for spec, is_empty in zip(good, empty, strict=True) if not is_empty}
+            note = partial(_note_full_load, warehouse, batch, filled)
+            return Load(ranges, _commit(warehouse, filled, partial(_superseded, batch), consume_files, note))
 
 
 def land(warehouse: Warehouse, delivered: Collection[CsvFile]) -> dict[str, int]:
-    """Store the files' numbered lines, unless they are stored and unchanged, and give each file's length.
+    """Store the files' numbered lines and give each file's length. Pieces that are stored and unchanged are not read.
 
     Lines are stored in order, so a later chunk is found through Parquet's statistics instead of by
     reading everything before it.
     """
     spark, catalogue = warehouse.spark, warehouse[LANDED_FILES]
-    known = {(row.file_name, row.fingerprint): row.n_lines for row in catalogue.read().collect()}
-    editions = {(file.source.name, file.edition()): file for file in delivered}
-
-    def store_lines(name: str, edition: str) -> tuple[str, str, int]:
-        lines = editions[name, edition].lines()
-        warehouse[LANDED_LINES].replace(lines.rows, file_name=[name])
-        return name, edition, lines.count
-
-    if landed := run_together(spark, *(partial(store_lines, *key) for key in editions if key not in known)):
-        catalogue.upsert(catalogue.frame(landed))
-        known |= {(name, edition): n_lines for name, edition, n_lines in landed}
-    return {name: known[name, edition] for name, edition in editions}
+    known = {row.file_name: row for row in catalogue.read().collect()}
+
+    def store_new_lines(file: CsvFile) -> tuple:
+        name, editions = file.source.name, file.editions()
+        before = known.get(name)
+        done, n_lines = (before.n_pieces, before.n_lines) if before and before.fingerprint in editions else (0, 0)
+        if done < len(file.pieces):
+            with Scratch(spark, "lines") as scratch:
+                lines = file.lines(scratch.save, done, n_lines)
+                scope = {"file_name": [name], "first_piece": [done]} if done else {"file_name": [name]}
+                warehouse[LANDED_LINES].replace(lines.rows.withColumn("first_piece", F.lit(done)), **scope)
+                n_lines = lines.count
+        return name, file.header, len(file.pieces), editions[-1], n_lines
+
+    landed = {entry[0]: entry for entry in run_together(spark, *(partial(store_new_lines, file) for file in delivered))}
+    if any(known.get(name) != entry for name, entry in landed.items()):
+        catalogue.replace(catalogue.frame((known | landed).values()))
+    return {name: entry[-1] for name, entry in landed.items()}
 
 
 def landed_chunk(warehouse: Warehouse, taken: LineRange) -> DataFrame:
     """The landed lines of one range."""
-    lines = warehouse[LANDED_LINES].read(file_name=[taken.file_name])
+    lines = warehouse[LANDED_LINES].read(file_name=[taken.file_name]).drop("first_piece")
     return lines.where(F.col("record_no").between(taken.start_row + 1, taken.last_row))
 
 
-def _load_chunk(
-    warehouse: Warehouse, ledger: Ledger, delivered: Mapping[str, CsvFile], batch: date, chunk_size: int, rules: Rules
-) -> Load:
-    wanted = ledger.wanted(batch, delivered)
-    if gone := wanted - delivered.keys():
-        raise DeliveryError(f"the load of {batch} cannot be repeated without {', '.join(sorted(gone))}")
-    ranges = ledger.plan(batch, delivered, land(warehouse, [delivered[name] for name in wanted]), chunk_size)
-    chunks = {delivered[taken.file_name]: landed_chunk(warehouse, taken) for taken in ranges if taken.n_lines}
-    good = _sort_out(warehouse, chunks, batch, rules.strict)
-
-    ledger.claim(batch, ranges)
-    rows = _store(warehouse, good, batch, ingestion_date=[batch])
-    ledger.advance(batch)
-    return Load(ranges, _for_all_tables(warehouse, good), rows)
+def check_not_superseded(warehouse: Warehouse, batch: date) -> None:
+    """Refuse a date whose lines and raw rows a later full load has replaced, since it cannot be repeated."""
+    if batch < (full_load := last_full_load(warehouse)):
+        raise DeliveryError(f"{batch} cannot be loaded, because the full load of {full_load} has superseded it")
 
 
 def load_next_chunk(
@@ -197,18 +238,30 @@ def load_next_chunk(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     reset: bool = False,
     rules: Rules = LENIENT,
-) -> Load:
-    """Make the next ``chunk_size`` lines of each unfinished file the raw batch of a date.
+) -> ChunkLoad:
+    """Make the next ``chunk_size`` lines of each unfinished file the raw batch of a date, beside its streamed rows.
 
-    A date that was loaded before takes its own lines again, not the next chunk, and an interrupted
-    load of another date is completed on the way. ``reset`` forgets all offsets first.
+    A date that was loaded before takes its own lines again, not the next chunk. ``reset`` forgets
+    all offsets first.
     """
     check_chunk_size(chunk_size)
-    found = open_delivery(warehouse.spark, folder, INCREMENTAL_SOURCES, rules.multiline)
+    check_not_superseded(warehouse.recover(), batch)
+    opening = partial(open_delivery, warehouse.spark, folder, INCREMENTAL_SOURCES, rules.multiline)
+    found, ledger = run_together(warehouse.spark, opening, partial(Ledger, warehouse))
     delivered = {file.source.name: file for file in found}
-    ledger = Ledger(warehouse)
     if reset:
         ledger.reset()
-    for interrupted in sorted(ledger.interrupted() - {batch}):
-        _load_chunk(warehouse, ledger, delivered, interrupted, chunk_size, rules)
-    return _load_chunk(warehouse, ledger, delivered, batch, chunk_size, rules)
+
+    wanted = ledger.wanted(batch, delivered)
+    if gone := wanted - delivered.keys():
+        raise DeliveryError(f"the load of {batch} cannot be repeated without {', '.join(sorted(gone))}")
+    ranges = ledger.plan(batch, delivered, land(warehouse, [delivered[name] for name in wanted]), chunk_size)
+    chunks = {delivered[taken.file_name]: landed_chunk(warehouse, taken) for taken in ranges if taken.n_lines}
+    with _sorted_out(warehouse, chunks, batch, rules.strict) as good:
+        rows = _commit(
+            warehouse,
+            good,
+            lambda table: table.folders(ingestion_date=[batch], shard=[MAIN_SHARD]),
+            lambda transaction: ledger.save(transaction, batch, ranges),
+        )
+    return ChunkLoad(ranges, rows, _for_all_tables(warehouse, good))

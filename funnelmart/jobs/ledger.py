@@ -3,12 +3,15 @@
 from collections.abc import Collection, Mapping
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from funnelmart.functions.values import among
 from funnelmart.runtime import run_together
-from funnelmart.schemas import INGESTION_STATE, LOAD_RANGES
+from funnelmart.schemas import FULL_LOADS, INGESTION_STATE, LOAD_RANGES, RAW_EVENTS, RAW_ITEM_PROPERTIES, TableSpec
 from funnelmart.sources.delivery import INCREMENTAL_SOURCES
+from funnelmart.sources.transaction import Transaction
 from funnelmart.sources.warehouse import Warehouse
 
 
@@ -27,36 +30,37 @@ class LineRange:
         return self.last_row - self.start_row
 
 
+def last_full_load(warehouse: Warehouse, tables: Collection[TableSpec] = (RAW_EVENTS, RAW_ITEM_PROPERTIES)) -> date:
+    """When a full load last replaced one of some raw tables. Earlier batches live on in staging alone."""
+    return max(warehouse[FULL_LOADS].dates("run_date", table_name=[spec.label for spec in tables]), default=date.min)
+
+
 class Ledger:
     """The saved offsets and line ranges: a few rows per run, read once when a load starts.
 
-    A load claims its ranges, writes its rows and then advances the offsets. A range beyond the offsets
-    marks a load that was interrupted, so no stop between these writes loses or doubles a line.
+    Changes are only noted here, and are saved in the transaction that also holds the loaded rows.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._offset_table = warehouse[INGESTION_STATE]
-        self._range_table = warehouse[LOAD_RANGES]
+        self._warehouse = warehouse
+        self._stored_offsets = warehouse[INGESTION_STATE].read()
         known_files = F.col("file_name").isin([source.name for source in INCREMENTAL_SOURCES])
         offsets, ranges = run_together(
-            warehouse.spark, self._offset_table.read().where(known_files).collect, self._range_table.read().collect
+            warehouse.spark, self._stored_offsets.where(known_files).collect, warehouse[LOAD_RANGES].read().collect
         )
         self._offsets = [LineRange(row.file_name, 0, max(row.last_row or 0, 0), bool(row.completed)) for row in offsets]
         self._runs: dict[date, list[LineRange]] = {}
         for run_date, *line_range in ranges:
             self._runs.setdefault(run_date, []).append(LineRange(*line_range))
 
-    def reset(self) -> None:
-        """Forget all progress, so that every file is read from its start again."""
-        for table in (self._offset_table, self._range_table):
-            table.replace(table.frame([]))
+    def start_over(self) -> None:
+        """Forget all earlier runs, as a full load does."""
         self._offsets, self._runs = [], {}
 
-    def interrupted(self) -> set[date]:
-        """The dates that claimed lines but did not get as far as advancing the offsets."""
-        saved = {offset.file_name: offset.last_row for offset in self._offsets}
-        claimed = ((run_date, taken) for run_date, run in self._runs.items() for taken in run)
-        return {run_date for run_date, taken in claimed if taken.last_row > saved.get(taken.file_name, 0)}
+    def reset(self) -> None:
+        """Forget all progress, so that every file is read from its start again."""
+        self.start_over()
+        self._stored_offsets = self._stored_offsets.limit(0)
 
     def wanted(self, run_date: date, names: Collection[str]) -> set[str]:
         """The files that a run has to read: those that it read before, or else the unfinished ``names``."""
@@ -77,24 +81,19 @@ class Ledger:
             chunks.append(LineRange(name, offset, last_row, completed or last_row >= n_lines[name]))
         return chunks
 
-    def claim(self, run_date: date, ranges: Collection[LineRange]) -> None:
-        """Record the lines that belong to a date from now on."""
+    def save(self, transaction: Transaction, run_date: date, ranges: Collection[LineRange]) -> None:
+        """Record a date's lines and move the offsets past them. Files that were completed before keep theirs."""
         self._runs[run_date] = list(ranges)
         claimed = [(day, *astuple(taken)) for day, run in self._runs.items() for taken in run]
-        self._range_table.replace(self._range_table.frame(claimed))
-
-    def advance(self, run_date: date) -> None:
-        """Move the offsets past a date's stored lines. Those of files that were completed before stay as they are."""
-        finished = {offset.file_name for offset in self._offsets if offset.completed}
-        names = {taken.file_name for taken in self._runs[run_date]} - finished
+        names = {taken.file_name for taken in ranges} - {mark.file_name for mark in self._offsets if mark.completed}
         now = datetime.now(UTC)
-        self._offset_table.upsert(self._offset_table.frame((name, *self._position(name), now) for name in names))
-
-    def start_over(self, run_date: date, ranges: Collection[LineRange]) -> None:
-        """Record a full load, which supersedes all earlier runs and has consumed its files to the end."""
-        self._offsets, self._runs = [], {}
-        self.claim(run_date, ranges)
-        self.advance(run_date)
+        moved = self._warehouse[INGESTION_STATE].frame((name, *self._position(name), now) for name in names)
+        offsets = self._stored_offsets.where(~among("file_name", names)).union(moved).coalesce(1)
+        run_together(
+            self._warehouse.spark,
+            partial(transaction.replace, LOAD_RANGES, self._warehouse[LOAD_RANGES].frame(claimed)),
+            partial(transaction.replace, INGESTION_STATE, offsets),
+        )
 
     def _position(self, name: str) -> tuple[int, bool]:
         marks = [mark for marks in (self._offsets, *self._runs.values()) for mark in marks if mark.file_name == name]

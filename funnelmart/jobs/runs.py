@@ -3,6 +3,7 @@
 A failed check does not undo or stop anything. It is recorded, and the report says that the run failed.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from funnelmart.errors import DataQualityError
 from funnelmart.jobs import ingest, transform
 from funnelmart.jobs.ingest import DEFAULT_CHUNK_SIZE, Load
 from funnelmart.jobs.rules import LENIENT, Rules
@@ -29,6 +31,8 @@ from funnelmart.schemas import (
 )
 from funnelmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Status(StrEnum):
     """Where a run stands. One that was killed stays ``RUNNING``."""
@@ -81,7 +85,7 @@ class _RunLog:
 
 
 def _begin(warehouse: Warehouse, run_date: date, mode: str) -> _RunLog:
-    run = _RunLog(warehouse.create_tables(), run_date, mode)
+    run = _RunLog(warehouse.recover().create_tables(), run_date, mode)
     run.record(Status.RUNNING)
     return run
 
@@ -115,6 +119,7 @@ def start_daily(
     rules: Rules = LENIENT,
 ) -> Load:
     """The first half of ``run_daily``: open the run and write its raw batch."""
+    ingest.check_not_superseded(warehouse, run_date)
     with _begin(warehouse, run_date, "daily").recording_errors():
         return ingest.load_next_chunk(warehouse, source_dir, run_date, chunk_size, reset, rules)
 
@@ -136,14 +141,19 @@ def run_daily(
     """Load each file's next chunk as the batch of a date and update what it touches.
 
     Running a date again repeats its own lines. A run that stopped halfway and was not restarted is
-    completed by the next one.
+    completed by the next one; if strict rules refuse it again, that is recorded and holds up no other date.
     """
     load = start_daily(warehouse, source_dir, run_date, chunk_size, reset, rules)
     reports = {}
     for batch in sorted(unfinished_runs(warehouse) | {run_date}):
         run = _RunLog(warehouse, batch, "daily")
-        with run.recording_errors():
-            reports[batch] = run.finish(load.rows, transform.apply_batches(warehouse, [batch], rules))
+        try:
+            with run.recording_errors():
+                reports[batch] = run.finish(load.rows, transform.apply_batches(warehouse, [batch], rules))
+        except DataQualityError as refusal:
+            if batch == run_date:
+                raise
+            log.warning("the batch of %s is still refused: %s", batch, refusal)
     return reports[run_date]
 
 
@@ -167,7 +177,7 @@ def backfill(
 
     Where the states in between are of no interest, ``transform.apply_batches`` gets there in one pass.
     """
-    batches = [batch for batch in raw_batches(warehouse.create_tables()) if first <= batch <= last]
+    batches = [batch for batch in raw_batches(warehouse.recover().create_tables()) if first <= batch <= last]
     reports = []
     for index, batch in enumerate(batches):
         run = _begin(warehouse, batch, "backfill")

@@ -4,8 +4,7 @@ Each step takes any number of batches and gives the same tables as if it had tak
 The work on events depends on the days that the batches touch, not on the length of history.
 """
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import astuple, dataclass
 from datetime import date
 from functools import partial
@@ -15,12 +14,12 @@ from pyspark.sql import functions as F
 
 from funnelmart.errors import DataQualityError
 from funnelmart.functions.shop import CATEGORY_PROPERTY
-from funnelmart.functions.times import epoch_ms_to_date
-from funnelmart.functions.values import among
+from funnelmart.functions.times import epoch_ms_to_date, on_days
+from funnelmart.jobs.ledger import last_full_load
 from funnelmart.jobs.rules import LENIENT, Rules
 from funnelmart.operators.joins import possible_matches, union_all
 from funnelmart.plans import checks, marts, staging
-from funnelmart.runtime import materialized, partition_values, run_together
+from funnelmart.runtime import cached, partition_values, run_together, small_frame
 from funnelmart.schemas import (
     CHECK_RESULTS,
     DIM_DATE,
@@ -37,6 +36,7 @@ from funnelmart.schemas import (
     STG_EVENTS,
     STG_ITEM_PROPERTIES,
     UNREADABLE_CATEGORIES,
+    VACATED_DAYS,
     TableSpec,
 )
 from funnelmart.sources.warehouse import Warehouse
@@ -73,21 +73,34 @@ def processed_batches(warehouse: Warehouse) -> set[date]:
     return warehouse[STG_EVENTS].dates("ingestion_date") | warehouse[REJECTED_EVENTS].dates("ingestion_date")
 
 
-@contextmanager
-def contenders(warehouse: Warehouse, arrived: DataFrame, batches: Collection[date], days: Days) -> Iterator[DataFrame]:
-    """Raw rows that ``arrived`` for ``days``, together with the staged events of ``batches`` that they may repeat.
+def event_history(warehouse: Warehouse, **scope: Collection[date]) -> DataFrame:
+    """Every event row that the warehouse has taken, repeats included, in the raw columns.
 
-    History is searched once, and only for the late rows: those of a day that the batches have.
+    Batches whose raw rows a full load has replaced are put together again from staging and quarantine.
     """
-    staged = warehouse[STG_EVENTS]
-    known_days = staged.dates("event_date", ingestion_date=batches, event_date=days)
-    if not known_days:
-        yield arrived
-        return
-    history = staging.as_raw_events(staged.read(ingestion_date=batches, event_date=known_days))
-    late = arrived.where(among(epoch_ms_to_date("timestamp"), known_days))
-    with materialized(possible_matches(history, late, staging.event_identity()), "staged-copies") as copies:
-        yield arrived.unionByName(copies)
+    raw, since = warehouse[RAW_EVENTS].read(**scope), last_full_load(warehouse, [RAW_EVENTS])
+    older = {batch for batch in scope.get("ingestion_date", processed_batches(warehouse)) if batch < since}
+    if not older:
+        return raw
+    repeats = warehouse[REJECTED_EVENTS].read(ingestion_date=older).where(F.col("reason").startswith("repeat"))
+    staged = staging.as_raw_events(warehouse[STG_EVENTS].read(ingestion_date=older))
+    return union_all([raw.where(F.col("ingestion_date") >= since), staged, repeats.drop("reason")])
+
+
+def day_sizes(raw_events: DataFrame) -> dict[date | None, int]:
+    """The number of rows on each day. The calendar bounds the number of days."""
+    return dict(raw_events.groupBy(epoch_ms_to_date("timestamp")).count().collect())
+
+
+def _vacated_days(warehouse: Warehouse, batches: Collection[date], days: Days) -> Days:
+    """The days that the batches once had beyond ``days``. They are saved first, so that no crash forgets them."""
+    record, staged = warehouse[VACATED_DAYS], warehouse[STG_EVENTS]
+    if staged.days(ingestion_date=batches) - days:
+        held = staged.read(ingestion_date=batches).select(*VACATED_DAYS.schema.names)
+        record.replace(record.read(ingestion_date=batches).union(held).distinct(), ingestion_date=batches)
+    if not record.folders(ingestion_date=batches):
+        return set()
+    return partition_values(record.read(ingestion_date=batches), "event_date")
 
 
 def stage_events(
@@ -109,27 +122,28 @@ def stage_events(
         raise ValueError(f"{first} lies before the staged batch {max(without_raw)}, whose raw rows were replaced")
 
     arrived = raw.read(ingestion_date=batches)
-    day = epoch_ms_to_date("timestamp")
-    days = partition_values(arrived, day) | staged.dates("event_date", ingestion_date=batches)
+    sizes = day_sizes(arrived)
+    days = set(sizes) | _vacated_days(warehouse, batches, set(sizes))
     if rules.strict:
         _forbid_doubtful_events(arrived, staged.read(ingestion_date=others, event_date=days | {None}))
 
-    settled = []
+    settled, scope = [], {"ingestion_date": [*batches, *later]}
     if later:
-        arrived = arrived.unionByName(raw.read(ingestion_date=later).where(among(day, days)))
-        settled = [rejected.read(ingestion_date=later).where(~among(day, days))]
-
-    rewritten = [*batches, *later]
-    is_rewritten = F.col("ingestion_date") >= first
-    with contenders(warehouse, arrived, others - later, days) as contest:
-        winners = staging.staged_events(contest).where(is_rewritten)
-        losers = union_all([staging.rejected_events(contest).where(is_rewritten), *settled])
+        arrived = arrived.unionByName(raw.read(ingestion_date=later).where(on_days("timestamp", days)))
+        settled = [rejected.read(ingestion_date=later).where(~on_days("timestamp", days))]
+        sizes, scope["event_date"] = day_sizes(arrived), days
+    if earlier := others - later:
+        history = staging.as_raw_events(staged.read(ingestion_date=earlier, event_date=days))
+        arrived = arrived.unionByName(possible_matches(history, arrived, staging.event_identity()))
+
+    with cached(staging.judged_events(arrived).where(F.col("ingestion_date") >= first)) as judged:
+        losers = union_all([staging.losers(judged), *settled])
         run_together(
             warehouse.spark,
-            partial(staged.replace, winners, ingestion_date=rewritten, event_date=days),
-            partial(rejected.replace, losers, ingestion_date=rewritten),
+            partial(staged.expecting(sizes).replace, staging.winners(judged), **scope),
+            partial(rejected.replace, losers, ingestion_date=scope["ingestion_date"]),
         )
-    return staged.dates("event_date", ingestion_date=batches)
+    return days
 
 
 def restate_fact(warehouse: Warehouse, fact: TableSpec, events: DataFrame, days: Days) -> None:
@@ -142,28 +156,36 @@ def events_on(warehouse: Warehouse, days: Days) -> DataFrame:
     return staging.countable(warehouse[STG_EVENTS].read(event_date=days))
 
 
-def restate_days(warehouse: Warehouse, days: Days) -> None:
-    """Bring the calendar and both facts up to date for some days and leave all others untouched."""
-    events = events_on(warehouse, days)
+def restate_days(warehouse: Warehouse, days: Days, events: DataFrame | None = None) -> None:
+    """Bring the calendar and both facts up to date for some days, by default from the staged ``events``."""
+    events = events_on(warehouse, days) if events is None else events
 
     def daily_fact_and_calendar() -> None:
         restate_fact(warehouse, FACT_DAILY_EVENTS, events, days)
-        warehouse[DIM_DATE].insert_missing(marts.dim_date(warehouse[FACT_DAILY_EVENTS].read(date_key=days)))
+        calendar = warehouse[DIM_DATE]
+        filled = warehouse[FACT_DAILY_EVENTS].filled("date_key", date_key=days)
+        if new_days := filled - {day for (day,) in calendar.read().select("date_key").collect()}:
+            calendar.insert_missing(marts.dim_date(small_frame(warehouse.spark, zip(new_days), "date_key DATE")))
 
     item_fact = partial(restate_fact, warehouse, FACT_ITEM_DAILY, events, days)
     run_together(warehouse.spark, daily_fact_and_calendar, item_fact)
 
 
 def stage_properties(warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT) -> None:
-    """Merge batches into the current properties. Replaying an old batch cannot undo a newer one."""
-    arrived = warehouse[RAW_ITEM_PROPERTIES].read(ingestion_date=batches)
+    """Merge batches into the current properties.
+
+    A batch overwrites what an earlier delivery of the same date stored, so a correction takes
+    effect. Replaying an old batch cannot undo a newer one.
+    """
+    arrived, policy = warehouse[RAW_ITEM_PROPERTIES].read(ingestion_date=batches), rules.property_policy
     keyless = staging.with_defect(arrived, staging.property_defect())
     if rules.strict:
         _forbid(keyless, "a property row has no key")
     changes = staging.normalize_properties(arrived)
+    rivals = policy.may_beat(min(batches, default=date.max)) & ~F.col("ingestion_date").isin(list(batches))
     run_together(
         warehouse.spark,
-        partial(warehouse[STG_ITEM_PROPERTIES].merge, changes, rules.property_policy.precedence()),
+        partial(warehouse[STG_ITEM_PROPERTIES].merge, changes, policy.precedence(), rivals),
         partial(warehouse[REJECTED_PROPERTIES].replace, keyless, ingestion_date=batches),
     )
 
@@ -182,9 +204,10 @@ def stage_tree(warehouse: Warehouse, rules: Rules = LENIENT) -> None:
     )
 
 
-def staged_categories(warehouse: Warehouse) -> DataFrame:
-    """Each item's current category row, read without the other properties."""
-    return warehouse[STG_ITEM_PROPERTIES].read_shard(CATEGORY_PROPERTY)
+def staged_categories(warehouse: Warehouse, raw_properties: DataFrame) -> DataFrame:
+    """The current category rows of the items that have one among some raw rows."""
+    recategorized = marts.category_rows(staging.normalize_properties(raw_properties))
+    return warehouse[STG_ITEM_PROPERTIES].read_shard(CATEGORY_PROPERTY, recategorized)
 
 
 def upsert_items(warehouse: Warehouse, categories: DataFrame) -> None:
@@ -194,7 +217,8 @@ def upsert_items(warehouse: Warehouse, categories: DataFrame) -> None:
 
 def update_dim_item(warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT) -> None:
     """Upsert the items whose category came with these batches. Others keep their parent as it was."""
-    arrived = staged_categories(warehouse).where(F.col("ingestion_date").isin(list(batches)))
+    current = staged_categories(warehouse, warehouse[RAW_ITEM_PROPERTIES].read(ingestion_date=batches))
+    arrived = current.where(F.col("ingestion_date").isin(list(batches)))
     unreadable = marts.unreadable_categories(arrived)
     if rules.strict:
         _forbid(unreadable, "a category is not an integer")
@@ -205,11 +229,14 @@ def update_dim_item(warehouse: Warehouse, batches: Collection[date], rules: Rule
     )
 
 
-def check_batches(warehouse: Warehouse, batches: Collection[date]) -> list[CheckResult]:
-    """Run the three checks on the stored tables and record the results. An empty batch passes."""
+def check_batches(warehouse: Warehouse, batches: Collection[date], days: Days | None = None) -> list[CheckResult]:
+    """Run the three checks on the stored tables and record the results. An empty batch passes.
+
+    ``days`` must include all that the batches touch, and saves looking them up.
+    """
     raw = warehouse[RAW_EVENTS].read(ingestion_date=batches)
     staged = warehouse[STG_EVENTS].read(ingestion_date=batches)
-    fact = warehouse[FACT_DAILY_EVENTS].read(date_key=warehouse[STG_EVENTS].dates("event_date", ingestion_date=batches))
+    fact = warehouse[FACT_DAILY_EVENTS].read(date_key=days or warehouse[STG_EVENTS].days(ingestion_date=batches))
     fact_days = fact.select("date_key", F.lit(min(batches)).alias("since")).distinct()
     plans = {
         "event_counts_match": checks.event_counts_match(raw, staged),
@@ -230,9 +257,15 @@ def check_batches(warehouse: Warehouse, batches: Collection[date]) -> list[Check
 
 def apply_event_batches(
     warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT, upcoming: Collection[date] = ()
-) -> None:
-    """Stage the events of some batches and restate the days that they touch."""
-    restate_days(warehouse, stage_events(warehouse, batches, rules, upcoming))
+) -> Days:
+    """Stage the events of some batches, and restate and return the days that they touch.
+
+    A batch whose raw events a full load has replaced keeps its staged ones.
+    """
+    since = last_full_load(warehouse, [RAW_EVENTS])
+    days = stage_events(warehouse, [batch for batch in batches if batch >= since], rules, upcoming)
+    restate_days(warehouse, days)
+    return days
 
 
 def apply_item_batches(warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT) -> None:
@@ -251,8 +284,7 @@ def apply_batches(
         return []
 
     def events() -> list[CheckResult]:
-        apply_event_batches(warehouse, batches, rules, upcoming)
-        return check_batches(warehouse, batches)
+        return check_batches(warehouse, batches, apply_event_batches(warehouse, batches, rules, upcoming))
 
     results, _ = run_together(warehouse.spark, events, partial(apply_item_batches, warehouse, batches, rules))
     return results

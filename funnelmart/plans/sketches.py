@@ -10,7 +10,7 @@ from funnelmart.functions.times import Period, calendar_periods, epoch_ms_to_dat
 from funnelmart.functions.values import all_present
 from funnelmart.operators.timeline import followers
 from funnelmart.plans.staging import countable
-from funnelmart.plans.visitors import identified
+from funnelmart.plans.visitors import dated
 from funnelmart.runtime import materialize
 
 # Base-2 logarithms of sketch sizes. The standard error is about 0.8% at 14 and 0.4% at 16.
@@ -50,7 +50,7 @@ def daily_uniques(events: DataFrame) -> DataFrame:
 
 def visitor_sketches(events: DataFrame) -> DataFrame:
     """A few HyperLogLog sketches of the visitors of each day and event type, for ``merge_visitor_sketches``."""
-    typed = identified(events).where(all_present("event_type"))
+    typed = dated(events).where(all_present("event_type"))
     by_day = typed.groupBy(F.col("event_date").alias("date_key"), "event_type", _merge_lane().alias("lane"))
     return by_day.agg(F.hll_sketch_agg(_visitor(), DAILY_SKETCH_BITS).alias("sketch")).drop("lane")
 
@@ -78,7 +78,7 @@ def visitors_by_period(sketches: DataFrame, period: Period) -> DataFrame:
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For every two months, the estimated visitors of either and of both. Only sketches are paired."""
     audiences = (
-        identified(events)
+        dated(events)
         .groupBy(F.trunc("event_date", "month").alias("month"), _merge_lane())
         .agg(F.theta_sketch_agg(_visitor(), MONTHLY_SKETCH_BITS).alias("sketch"))
         .groupBy("month")
@@ -128,7 +128,7 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.001)
 
 def dwell_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Monthly quantiles of the time between a visitor's actions within a visit, to ``1 / accuracy`` in rank."""
-    moments = identified(events).select("visitor_id", "event_ms").distinct()
+    moments = dated(events).select("visitor_id", "event_ms").distinct()
     gap = F.col("next.event_ms") - F.col("event_ms")
     quantiles = F.percentile_approx(gap, list(DWELL_QUANTILES.values()), accuracy)
     return (

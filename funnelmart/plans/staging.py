@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.functions.shop import FUNNEL, event_key, normalize_event_type, transaction_key
-from funnelmart.functions.times import epoch_ms_to_date, epoch_ms_to_timestamp
+from funnelmart.functions.times import epoch_ms_to_date, epoch_ms_to_timestamp, in_calendar
 from funnelmart.functions.values import all_present
 from funnelmart.operators.joins import count_up, possible_matches
 from funnelmart.operators.ranking import first_per_key
@@ -61,8 +61,8 @@ def staged_events(raw_events: DataFrame) -> DataFrame:
 
 
 def is_countable() -> Column:
-    """Whether the facts can hold a staged event: it needs a time, a type and an item."""
-    return all_present("event_ms", "event_type", "item_id")
+    """Whether the facts can hold a staged event: it needs a day, a type and an item."""
+    return all_present("event_ms", "event_type", "item_id") & in_calendar("event_ms")
 
 
 def countable(staged: DataFrame) -> DataFrame:
@@ -97,6 +97,7 @@ def event_defect() -> Column:
         F.when(F.col("timestamp").isNull(), "null_timestamp")
         .when(F.col("event").isNull(), "null_type")
         .when(F.col("itemid").isNull(), "null_item")
+        .when(~in_calendar("timestamp"), "clock_out_of_range")
     )
 
 
@@ -111,24 +112,38 @@ def uncountable_events(raw_events: DataFrame) -> DataFrame:
     return with_defect(dedup_events(suspects), event_defect())
 
 
-def rejected_events(raw_events: DataFrame) -> DataFrame:
-    """Every raw row that does not reach the facts, unchanged, with the ``reason``.
+def judged_events(raw_events: DataFrame) -> DataFrame:
+    """Each distinct raw row with its ``copies``, whether one of them ``wins``, and its event's ``first_batch``.
 
-    Equal rows are counted first and written out again last, so an event that was sent a billion
-    times is ranked as one row.
+    This one ranking gives both the ``winners`` and the ``losers``. Equal rows are counted first, so
+    an event that was sent a billion times is ranked as one row.
     """
-    variants = raw_events.groupBy(*raw_events.columns).agg(F.count("*").alias("copies"))
+    variants = raw_events.groupBy(*RAW_EVENTS.schema.names).agg(F.count("*").alias("copies"))
     contest = Window.partitionBy(*event_identity()).orderBy(*_event_precedence(), F.asc_nulls_last("event"))
-    wins = (F.row_number().over(contest) == 1).cast("long")
-    ranked = variants.withColumns({"wins": wins, "first_batch": F.first("ingestion_date").over(contest)})
-    in_first_batch = F.col("ingestion_date") == F.col("first_batch")
+    wins = F.row_number().over(contest) == 1
+    return variants.withColumns({"wins": wins, "first_batch": F.first("ingestion_date").over(contest)})
+
+
+def winners(judged: DataFrame) -> DataFrame:
+    """The staged events among judged rows."""
+    return normalize_events(judged.where("wins"))
+
+
+def losers(judged: DataFrame) -> DataFrame:
+    """The judged rows that do not reach the facts, each as often as it was sent, with the ``reason``."""
+    wins, in_first_batch = F.col("wins").cast("long"), F.col("ingestion_date") == F.col("first_batch")
     repeat = F.when(in_first_batch, "repeat_in_batch").otherwise("repeat_of_earlier_batch")
     fates = F.array(
-        F.struct(repeat.alias("reason"), (F.col("copies") - F.col("wins")).alias("n_rows")),
-        F.struct(event_defect().alias("reason"), F.col("wins").alias("n_rows")),
+        F.struct(repeat.alias("reason"), (F.col("copies") - wins).alias("n_rows")),
+        F.struct(event_defect().alias("reason"), wins.alias("n_rows")),
     )
-    rejected = ranked.select(*raw_events.columns, F.inline(fates)).where(F.col("reason").isNotNull())
-    return count_up(rejected, F.col("n_rows"), "copy").select(*raw_events.columns, "reason")
+    rejected = judged.select(*RAW_EVENTS.schema.names, F.inline(fates)).where(F.col("reason").isNotNull())
+    return count_up(rejected, F.col("n_rows"), "copy").select(*RAW_EVENTS.schema.names, "reason")
+
+
+def rejected_events(raw_events: DataFrame) -> DataFrame:
+    """Every raw row that does not reach the facts, unchanged, with the ``reason``."""
+    return losers(judged_events(raw_events))
 
 
 class PropertyPolicy(Enum):
@@ -144,6 +159,10 @@ class PropertyPolicy(Enum):
             return [F.desc("ingestion_date"), *newest]
         return [*newest, F.asc("ingestion_date")]
 
+    def may_beat(self, batch: date) -> Column:
+        """Whether a stored row could stay current against a row of ``batch``. Parquet skips the others."""
+        return F.col("ingestion_date") >= batch if self is PropertyPolicy.LAST_BATCH else F.lit(True)
+
 
 def property_defect() -> Column:
     """Why a raw property row has no key, or null."""
@@ -152,7 +171,12 @@ def property_defect() -> Column:
 
 def normalize_properties(raw_properties: DataFrame) -> DataFrame:
     """The whole change log, less rows without item or property, in the columns of the staging table."""
-    return raw_properties.where(all_present("itemid", "property")).select(
+    return as_staged_properties(raw_properties.where(all_present("itemid", "property")))
+
+
+def as_staged_properties(raw_properties: DataFrame) -> DataFrame:
+    """Raw property rows as they are, in the columns of the staging table."""
+    return raw_properties.select(
         F.col("itemid").alias("item_id"),
         "property",
         "value",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmart.functions.values import any_of
 from funnelmart.jobs import ingest
 from funnelmart.operators.joins import union_all, union_series
 from funnelmart.queries.shared_sql import DELIVERY
@@ -25,7 +26,7 @@ SCAN_EVENTS_CSV_SQL = f"WITH {DELIVERY} SELECT * EXCLUDE ingestion_date FROM del
 def scan_events_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The good records of the events file, typed by header name."""
     shop = Shop(spark, folder)
-    good = ingest.scan(shop.warehouse(), shop.unpack_delivery([EVENTS]), DELIVERY_DATE, [EVENTS])
+    good = ingest.scan(shop.warehouse(), shop.unpack_delivery([EVENTS]), DELIVERY_DATE, [EVENTS], shop.rules)
     return good[RAW_EVENTS].select(*EVENTS.fields)
 
 
@@ -36,7 +37,7 @@ WITH {DELIVERY} SELECT file_name, timestamp, itemid, property, value, ingestion_
 def scan_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The good records of both property files as one batch, each file read by its own header."""
     shop = Shop(spark, folder)
-    good = ingest.scan(shop.warehouse(), shop.unpack_delivery(PROPERTIES), DELIVERY_DATE, PROPERTIES)
+    good = ingest.scan(shop.warehouse(), shop.unpack_delivery(PROPERTIES), DELIVERY_DATE, PROPERTIES, shop.rules)
     return good[RAW_ITEM_PROPERTIES].select("file_name", *RAW_ITEM_PROPERTIES.schema.names)
 
 
@@ -47,7 +48,7 @@ def csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every record that would fail a strict load, with its place in its file and the column at fault."""
     shop = Shop(spark, folder)
     warehouse = shop.warehouse()
-    ingest.scan(warehouse, shop.unpack_delivery(), DELIVERY_DATE)
+    ingest.scan(warehouse, shop.unpack_delivery(), DELIVERY_DATE, rules=shop.rules)
     return warehouse[REJECTED_LINES].read().drop("ingestion_date")
 
 
@@ -68,7 +69,8 @@ def load_full(spark: SparkSession, folder: str) -> DataFrame:
     """What the raw tables hold after a full load that skips the static file has replaced them."""
     shop = Shop(spark, folder)
     warehouse = shop.warehouse(*RAW_TABLES)
-    ingest.load_full(warehouse, shop.unpack_delivery(INCREMENTAL_SOURCES), DELIVERY_DATE, skip_static=True)
+    delivery = shop.unpack_delivery(INCREMENTAL_SOURCES)
+    ingest.load_full(warehouse, delivery, DELIVERY_DATE, skip_static=True, rules=shop.rules)
     id_columns = {RAW_EVENTS: "itemid", RAW_ITEM_PROPERTIES: "itemid", RAW_CATEGORY_TREE: "categoryid"}
     stored = {spec.label: warehouse[spec].read().withColumnRenamed(name, "id") for spec, name in id_columns.items()}
     return (
@@ -88,8 +90,11 @@ def ingest_chunk(spark: SparkSession, folder: str) -> DataFrame:
     """The landed lines of the incremental files, each with its record number and its daily chunk."""
     shop = Shop(spark, folder)
     warehouse = shop.warehouse()
-    ingest.land(warehouse, open_delivery(spark, shop.unpack_delivery(INCREMENTAL_SOURCES), INCREMENTAL_SOURCES))
-    return warehouse[LANDED_LINES].read().select("file_name", "record_no", ingest.chunk_number(), "at_end", "line")
+    delivery = shop.unpack_delivery(INCREMENTAL_SOURCES)
+    lengths = ingest.land(warehouse, open_delivery(spark, delivery, INCREMENTAL_SOURCES, shop.rules.multiline))
+    ends = ((F.col("file_name") == name) & (F.col("record_no") == length) for name, length in lengths.items())
+    at_end = any_of(ends).alias("at_end")
+    return warehouse[LANDED_LINES].read().select("file_name", "record_no", ingest.chunk_number(), at_end, "line")
 
 
 RESUME_INGEST_SQL = f"""
@@ -111,7 +116,7 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The saved offsets after one daily load from the extract's own, with what was taken of each file."""
     shop = Shop(spark, folder)
     warehouse = shop.warehouse(INGESTION_STATE)
-    load = ingest.load_next_chunk(warehouse, shop.unpack_delivery(INCREMENTAL_SOURCES), DELIVERY_DATE)
+    load = ingest.load_next_chunk(warehouse, shop.unpack_delivery(INCREMENTAL_SOURCES), DELIVERY_DATE, rules=shop.rules)
     taken = warehouse[LOAD_RANGES].read().selectExpr("file_name", "last_row - start_row AS lines_taken")
     loaded = union_all(load.records.values()).groupBy("file_name").agg(
         F.count("*").alias("rows_loaded"), F.max("timestamp").alias("max_timestamp")

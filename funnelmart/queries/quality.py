@@ -61,8 +61,9 @@ def dq_fact_daily_populated(spark: SparkSession, folder: str) -> DataFrame:
     by_day = shop.stg_events.groupBy("ingestion_date", "event_date")
     days = materialize(by_day.agg(F.bool_or(staging.is_countable()).alias("counted")), "batch-days")
     counted = days.where("counted").groupBy(F.col("event_date").alias("date_key"))
-    results = checks.fact_daily_populated(days, counted.agg(F.min("ingestion_date").alias("since")))
-    return checks.for_every_batch(shop.raw_events, results)
+    due = counted.agg(F.min("ingestion_date").alias("since"))
+    fact_days = due.join(shop.fact_daily_events, "date_key", "left_semi")
+    return checks.for_every_batch(shop.raw_events, checks.fact_daily_populated(days, fact_days))
 
 
 DQ_PRIMARY_KEY_SQL = f"""

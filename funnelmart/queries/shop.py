@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelmart import schemas
 from funnelmart.functions.times import Period
+from funnelmart.jobs import transform
+from funnelmart.jobs.rules import Rules
 from funnelmart.plans import marts, staging
 from funnelmart.runtime import run_together, scratch_folder
 from funnelmart.schemas import TableSpec
-from funnelmart.session import fit_to_machine
 from funnelmart.sources.extract import Extract
 from funnelmart.sources.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ class Shop(Extract):
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period | None = None):
-        super().__init__(fit_to_machine(spark), folder)
+        super().__init__(spark, folder)
         self._period = period
 
     @cached_property
@@ -54,6 +55,11 @@ class Shop(Extract):
         """The saved offsets of the CSV delivery."""
         return self.table("ingestion_state")
 
+    @cached_property
+    def rules(self) -> Rules:
+        """How the CSV delivery has to be read."""
+        return Rules(multiline=self.has_line_breaks())
+
     @cached_property
     def event_rows(self) -> DataFrame:
         """All raw event rows, normalized but not deduplicated."""
@@ -140,6 +146,11 @@ class StoredShop(Shop):
     fact_item_daily = _stored(schemas.FACT_ITEM_DAILY)
     item_activity = _stored(schemas.FACT_ITEM_DAILY)
 
+    @cached_property
+    def event_rows(self) -> DataFrame:
+        """The rows of all batches that the facts cover, also of those that the raw layer no longer has."""
+        return staging.normalize_events(transform.event_history(self.warehouse()))
+
     @property
     def funnel_events(self) -> DataFrame:
         """The countable events, which are free of repeats already."""

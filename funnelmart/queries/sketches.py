@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.times import Period
-from funnelmart.jobs.sketches import VISITOR_SKETCHES, add_to_visitor_sketches
+from funnelmart.jobs.sketches import VISITOR_SKETCHES, add_to_visitor_sketches, refresh_visitor_sketches
 from funnelmart.plans import sketches
 from funnelmart.plans.dashboard import DEFAULT_PERIOD
-from funnelmart.queries.shop import open_shop
+from funnelmart.queries.shop import StoredShop, open_shop
 from funnelmart.runtime import partition_values
 
 
@@ -20,8 +20,11 @@ def visitor_sketch_rollup(spark: SparkSession, folder: str, period: Period = DEF
     """Distinct visitors per week, month and ``period``, from daily sketches merged batch by batch."""
     shop = open_shop(spark, folder)
     warehouse = shop.warehouse()
-    for batch in sorted(partition_values(shop.raw_events, "ingestion_date")):
-        add_to_visitor_sketches(warehouse, shop.raw_events.where(F.col("ingestion_date") == batch))
+    if isinstance(shop, StoredShop):
+        refresh_visitor_sketches(warehouse)
+    else:
+        for batch in sorted(partition_values(shop.raw_events, "ingestion_date")):
+            add_to_visitor_sketches(warehouse, shop.raw_events.where(F.col("ingestion_date") == batch))
     return sketches.visitors_by_period(warehouse[VISITOR_SKETCHES].read(), period)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.functions.shop import CART_ADD, FUNNEL, UNCATEGORIZED, VIEW, category_label, funnel_counts, is_type
+from funnelmart.functions.times import on_days
 from funnelmart.functions.values import matches_selection
-from funnelmart.jobs import ingest
+from funnelmart.jobs import ingest, transform
 from funnelmart.operators import joins
 from funnelmart.plans import checks, marts, staging
 from funnelmart.plans.dashboard import DEFAULT_PERIOD
@@ -48,7 +49,7 @@ FROM delivered"""
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The good records of the whole delivery, each with its place in its file."""
     shop = Shop(spark, folder)
-    good = ingest.scan(shop.warehouse(), shop.unpack_delivery(), DELIVERY_DATE)
+    good = ingest.scan(shop.warehouse(), shop.unpack_delivery(), DELIVERY_DATE, rules=shop.rules)
     records = (good[spec].select("file_name", "record_no", *spec.schema.names) for spec in RAW_TABLES)
     return joins.union_all(records).drop("ingestion_date")
 
@@ -158,9 +159,13 @@ IMPACTED_DAYS_SQL = _SHOP + "SELECT * FROM latest_days"
 
 
 def impacted_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The days that the latest batch touches."""
-    shop = Shop(spark, folder)
-    return shop.stg_events.where(_in_latest_batch(shop.raw_events)).select("event_date").distinct()
+    """The days that the latest batch touches. Of history, only the copies of its events are ranked."""
+    raw = Shop(spark, folder).raw_events
+    is_latest = F.col("ingestion_date") == raw.agg(F.max("ingestion_date")).head()[0]
+    arrived = raw.where(is_latest)
+    history = raw.where(~is_latest & on_days("timestamp", transform.day_sizes(arrived)))
+    contest = arrived.unionByName(joins.possible_matches(history, arrived, staging.event_identity()))
+    return staging.staged_events(contest).where(is_latest).select("event_date").distinct()
 
 
 JOIN_IMPACTED_DAYS_SQL = f"{_SHOP} {_SELECT_EVENTS} FROM staged WHERE date_key IN (FROM latest_days)"
@@ -169,7 +174,8 @@ JOIN_IMPACTED_DAYS_SQL = f"{_SHOP} {_SELECT_EVENTS} FROM staged WHERE date_key I
 def join_impacted_days(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all batches on the days that the latest one touches: what restating it reads."""
     days = partition_values(impacted_days(spark, folder), "event_date") - {None}
-    return Shop(spark, folder).stg_events.where(F.col("event_date").isin(days)).select(*_EVENT_COLUMNS)
+    on_those_days = Shop(spark, folder).raw_events.where(on_days("timestamp", days))
+    return staging.staged_events(on_those_days).select(*_EVENT_COLUMNS)
 
 
 JOIN_PARENT_CATEGORY_SQL = _SHOP + "SELECT item_id, category_id, parent_category_id FROM items"

@@ -1,5 +1,6 @@
 """Helpers for jobs that take more than one Spark action."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,17 +19,33 @@ from funnelmart.sources import files
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Tells this process's scratch tables from those of others that share the folder.
+_PROCESS = uuid.uuid4().hex
+
+
+def _scratch_root(spark: SparkSession) -> str | None:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return shared and f"{shared.rstrip('/')}/funnelmart/{_PROCESS}"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder below ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
+    """Name a fresh folder below ``spark.checkpoint.dir``, which every executor can reach.
+
+    A local session without that setting gets a temporary folder, which ends with the process.
+    """
+    if not _scratch_root(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="funnelmart-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/funnelmart/{label}-{uuid.uuid4().hex}"
+        temporary = tempfile.TemporaryDirectory(prefix="funnelmart-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        spark.sparkContext.setCheckpointDir(temporary.name)
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch tables that this process made. Results that were not written elsewhere go with them."""
+    if root := _scratch_root(spark):
+        files.remove(spark, root)
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:

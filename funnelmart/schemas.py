@@ -30,13 +30,24 @@ class Files(Enum):
     ONE_PER_PARTITION = auto()  # for partitions that do not grow with traffic
 
 
+class Layout(Enum):
+    """How a table keeps its rows in folders."""
+
+    PLAIN = auto()  # a folder per partition
+    COMMITTED = auto()  # the same, changed together with other tables
+    UPSERTED = auto()  # a folder per write, of which a key's latest counts
+    DATED = auto()  # per batch, a folder for each busy day and one for all others
+    LOG = auto()  # a folder per micro-batch, until they are merged
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """One table, stored as Parquet in ``<warehouse>/<layer>/<name>``.
 
-    A table without ``partition_by`` is split into shards instead: one for each group of values of
-    ``shard_by`` that ``own_shards`` lists, and a main shard for all other rows. The partitions of an
-    ``appendable`` table have shards too, so that a stream can add to one without rewriting it.
+    If the ``key`` is ``enforced``, a write with a null or a repeat in it is refused. An upserted table
+    is split into shards: one for each group of values of ``shard_by`` that ``own_shards`` lists, and
+    a main shard for all other rows. The partitions of an ``appendable`` table have shards too, so
+    that a stream can add to one without rewriting it.
     """
 
     layer: str
@@ -48,6 +59,8 @@ class TableSpec:
     own_shards: tuple[tuple[str, ...], ...] = ()
     appendable: bool = False
     files: Files = Files.AS_THEY_COME
+    layout: Layout = Layout.PLAIN
+    enforced: bool = False
 
     @property
     def label(self) -> str:
@@ -63,6 +76,7 @@ RAW_EVENTS = TableSpec(
     columns(timestamp=BIGINT, visitorid=STRING, event=STRING, itemid=BIGINT, transactionid=STRING, ingestion_date=DATE),
     partition_by=BY_BATCH,
     appendable=True,
+    layout=Layout.COMMITTED,
 )
 RAW_ITEM_PROPERTIES = TableSpec(
     "raw",
@@ -70,18 +84,21 @@ RAW_ITEM_PROPERTIES = TableSpec(
     columns(timestamp=BIGINT, itemid=BIGINT, property=STRING, value=STRING, ingestion_date=DATE),
     partition_by=BY_BATCH,
     appendable=True,
+    layout=Layout.COMMITTED,
 )
 RAW_CATEGORY_TREE = TableSpec(
     "raw",
     "category_tree",
     columns(categoryid=BIGINT, parentid=BIGINT, ingestion_date=DATE),
     partition_by=BY_BATCH,
+    layout=Layout.COMMITTED,
 )
 INGESTION_STATE = TableSpec(
     "raw",
     "ingestion_state",
     columns(file_name=STRING, last_row=BIGINT, completed=BOOLEAN, updated_at=TIMESTAMP),
     key=("file_name",),
+    layout=Layout.COMMITTED,
 )
 
 STG_EVENTS = TableSpec(
@@ -100,10 +117,9 @@ STG_EVENTS = TableSpec(
     ),
     key=("event_id",),
     partition_by=("ingestion_date", "event_date"),
-    files=Files.REBALANCED,
+    layout=Layout.DATED,
 )
-# Sharded by property, so that a run of price changes does not rewrite descriptions and the item
-# dimension reads the categories alone.
+# Sharded by property, so that the item dimension reads the categories alone.
 STG_ITEM_PROPERTIES = TableSpec(
     "stg",
     "item_properties",
@@ -118,12 +134,15 @@ STG_ITEM_PROPERTIES = TableSpec(
     key=("item_id", "property"),
     shard_by="property",
     own_shards=(("categoryid",), ("price", "available")),
+    layout=Layout.UPSERTED,
+    enforced=True,
 )
 STG_CATEGORY_TREE = TableSpec(
     "stg",
     "category_tree",
     columns(category_id=BIGINT, parent_id=BIGINT, ingestion_date=DATE),
     key=("category_id",),
+    enforced=True,
 )
 
 DIM_DATE = TableSpec(
@@ -140,12 +159,15 @@ DIM_DATE = TableSpec(
         day_name=STRING,
     ),
     key=("date_key",),
+    enforced=True,
 )
 DIM_ITEM = TableSpec(
     "dm",
     "dim_item",
     columns(item_id=BIGINT, category_id=BIGINT, parent_category_id=BIGINT, updated_at=TIMESTAMP_NTZ),
     key=("item_id",),
+    layout=Layout.UPSERTED,
+    enforced=True,
 )
 FACT_DAILY_EVENTS = TableSpec(
     "dm",
@@ -154,6 +176,7 @@ FACT_DAILY_EVENTS = TableSpec(
     key=("date_key", "event_type"),
     partition_by=("date_key",),
     files=Files.ONE_PER_PARTITION,
+    enforced=True,
 )
 FACT_ITEM_DAILY = TableSpec(
     "dm",
@@ -162,6 +185,7 @@ FACT_ITEM_DAILY = TableSpec(
     key=("date_key", "item_id"),
     partition_by=("date_key",),
     files=Files.REBALANCED,
+    enforced=True,
 )
 
 DIM_VISITOR = TableSpec(
@@ -180,6 +204,7 @@ DIM_VISITOR = TableSpec(
         last_purchase_day=DATE,
     ),
     key=("visitor_id",),
+    enforced=True,
 )
 ITEM_CATALOG = TableSpec(
     "dm",
@@ -205,13 +230,13 @@ ITEM_PROPERTY_HISTORY = TableSpec(
 LANDED_LINES = TableSpec(
     "landing",
     "lines",
-    columns(file_name=STRING, record_no=BIGINT, at_end=BOOLEAN, line=STRING),
-    partition_by=("file_name",),
+    columns(file_name=STRING, record_no=BIGINT, line=STRING, first_piece=INT),
+    partition_by=("file_name", "first_piece"),
 )
 LANDED_FILES = TableSpec(
     "landing",
     "files",
-    columns(file_name=STRING, fingerprint=STRING, n_lines=BIGINT),
+    columns(file_name=STRING, header=STRING, n_pieces=INT, fingerprint=STRING, n_lines=BIGINT),
     key=("file_name",),
 )
 
@@ -237,6 +262,23 @@ LOAD_RANGES = TableSpec(
     "load_ranges",
     columns(run_date=DATE, file_name=STRING, start_row=BIGINT, last_row=BIGINT, completed=BOOLEAN),
     key=("run_date", "file_name"),
+    layout=Layout.COMMITTED,
+)
+FULL_LOADS = TableSpec(
+    "ops",
+    "full_loads",
+    columns(table_name=STRING, run_date=DATE, loaded_at=TIMESTAMP),
+    key=("table_name", "run_date"),
+    partition_by=("table_name", "run_date"),
+    layout=Layout.COMMITTED,
+)
+# The days that a batch had before it was corrected. They are restated with it from then on.
+VACATED_DAYS = TableSpec("ops", "vacated_days", columns(ingestion_date=DATE, event_date=DATE), partition_by=BY_BATCH)
+AUDIT_FINDINGS = TableSpec(
+    "ops",
+    "audit_findings",
+    columns(table_name=STRING, finding=STRING, n_rows=BIGINT, row=STRING),
+    partition_by=("table_name",),
 )
 RUNS = TableSpec(
     "ops",
@@ -266,5 +308,16 @@ MART_TABLES = (DIM_DATE, DIM_ITEM, FACT_DAILY_EVENTS, FACT_ITEM_DAILY)
 # Loads do not touch these. Each is rebuilt by the report that it holds.
 REPORT_TABLES = (DIM_VISITOR, ITEM_CATALOG, ITEM_PROPERTY_HISTORY)
 QUARANTINE_TABLES = (REJECTED_LINES, REJECTED_EVENTS, REJECTED_PROPERTIES, REJECTED_CATEGORIES, UNREADABLE_CATEGORIES)
-BOOKKEEPING_TABLES = (INGESTION_STATE, LANDED_LINES, LANDED_FILES, LOAD_RANGES, RUNS, CHECK_RESULTS, TABLE_SIZES)
+BOOKKEEPING_TABLES = (
+    INGESTION_STATE,
+    LANDED_LINES,
+    LANDED_FILES,
+    LOAD_RANGES,
+    FULL_LOADS,
+    VACATED_DAYS,
+    RUNS,
+    CHECK_RESULTS,
+    TABLE_SIZES,
+    AUDIT_FINDINGS,
+)
 ALL_TABLES = (*RAW_TABLES, *STAGING_TABLES, *MART_TABLES, *REPORT_TABLES, *QUARANTINE_TABLES, *BOOKKEEPING_TABLES)

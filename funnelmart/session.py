@@ -24,7 +24,7 @@ SINGLE_MACHINE_SETTINGS = {
 }
 
 
-def fit_to_machine(spark: SparkSession) -> SparkSession:
+def _fit_to_machine(spark: SparkSession) -> SparkSession:
     """Give a local session those ``SINGLE_MACHINE_SETTINGS`` that it has not set. A cluster's is left alone."""
     if spark.sparkContext.master.startswith("local"):
         for key, value in SINGLE_MACHINE_SETTINGS.items():
@@ -38,4 +38,4 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("funnelmart").config(map=SETTINGS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-    return fit_to_machine(builder.config(map=dict(settings or {})).getOrCreate())
+    return _fit_to_machine(builder.config(map=dict(settings or {})).getOrCreate())

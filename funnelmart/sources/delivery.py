@@ -5,6 +5,7 @@ ones are dropped and text is left as it is. A record is bad only if an integer f
 """
 
 import csv
+import hashlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,13 +19,10 @@ from funnelmart.operators.joins import union_all
 from funnelmart.runtime import run_together
 from funnelmart.schemas import BIGINT, RAW_CATEGORY_TREE, RAW_EVENTS, RAW_ITEM_PROPERTIES, TableSpec
 from funnelmart.sources import files
-from funnelmart.sources.lines import NumberedLines, first_line, join_quoted_lines, number_lines
+from funnelmart.sources.lines import KEEP_IN_SCRATCH, Keep, NumberedLines, first_line, join_quoted_lines, number_lines
 
-# Inner quotes are doubled, and a backslash is plain text.
-_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
-_FIELD = '(?:"[^"]*+")*+[^,]*+'
-# Spark's parser fails the whole job on a line with more fields than this.
-_MAX_FIELDS = 20_480
+# A field and its comma. Inner quotes are doubled, and a backslash is plain text.
+_FIELD = '((?:"[^"]*+")*+[^,]*+),'
 
 
 @dataclass(frozen=True)
@@ -60,21 +58,23 @@ def bind_header(source: Source, header: str) -> dict[str, int]:
     return {field: names.index(field) for field in source.fields}
 
 
-def _without_excess_fields(line: Column, n_fields: int) -> Column:
-    """A line that the parser accepts: one that could hold too many fields loses those that no column needs."""
-    needed = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{n_fields - 1}}}", 0)
-    return F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(needed)
+def split_fields(line: Column) -> Column:
+    """A record's fields as they are written."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def field_text(field: Column) -> Column:
+    """A field without its quoting; null if nothing is left."""
+    quoted = field.startswith('"') & field.endswith('"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
 def parse_records(lines: DataFrame, source: Source, header: str) -> DataFrame:
     """Add the typed fields of each ``line``, and ``bad_column``: the first faulty field, or null."""
-    positions = bind_header(source, header)
-    layout = [f"_{position} STRING" for position in range(max(positions.values()) + 1)]
-    fields = F.from_csv(_without_excess_fields(F.col("line"), len(layout)), ", ".join(layout), _DIALECT)
-    # Behind a generator the line is parsed once; a projection would be repeated in each filter.
-    split = lines.select("*", F.inline(F.array(fields)))
-
-    texts = {field: F.col(f"_{position}") for field, position in positions.items()}
+    # Behind a generator the line is split once; a projection would be repeated in each filter.
+    split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line")))))
+    texts = {field: field_text(F.get("_fields", place)) for field, place in bind_header(source, header).items()}
     numbers = {field: text_to_id(texts[field]) for field in texts if source.table.schema[field].dataType == BIGINT}
     faults = [F.when(texts[field].isNotNull() & number.isNull(), field) for field, number in numbers.items()]
     return split.select(
@@ -102,28 +102,33 @@ class CsvFile:
 
     spark: SparkSession
     source: Source
-    path: str
+    pieces: tuple[str, ...]
     header: str
     multiline: bool = False
 
-    def edition(self) -> str:
-        """A text that changes whenever the file's records may have changed."""
-        return files.fingerprint(self.spark, self.path) + (" multiline" if self.multiline else "")
+    def editions(self) -> list[str]:
+        """For the first 0, 1, ... pieces, a text that changes whenever their records may have changed."""
+        editions = ["multiline" if self.multiline else "lines"]
+        for piece in self.pieces:
+            editions.append(hashlib.sha256((editions[-1] + files.fingerprint(self.spark, piece)).encode()).hexdigest())
+        return editions
+
+    def lines(self, keep: Keep = KEEP_IN_SCRATCH, first_piece: int = 0, n_before: int = 0) -> NumberedLines:
+        """The lines below the header as ``(file_name, record_no, line)``, numbered from 1, and the last number.
 
-    def lines(self) -> NumberedLines:
-        """The lines below the header as ``(file_name, record_no, at_end, line)``, numbered from 1."""
-        numbered = number_lines(self.spark, self.path)
+        Reading can start at a later ``first_piece``, given the number of records before it.
+        """
+        numbered = number_lines(self.spark, list(self.pieces[first_piece:]), keep)
         if self.multiline:
             numbered = join_quoted_lines(numbered)
-        n_records = numbered.count - 1
+        first_number = n_before + 1 if first_piece else 0
         line = F.regexp_replace("line", r"\r\z", "") if self.header.endswith("\r") else F.col("line")
-        rows = numbered.rows.where(F.col("line_no") > 0).select(
+        rows = numbered.rows.select(
             F.lit(self.source.name).alias("file_name"),
-            F.col("line_no").alias("record_no"),
-            (F.col("line_no") == n_records).alias("at_end"),
+            (F.col("line_no") + first_number).alias("record_no"),
             line.alias("line"),
         )
-        return NumberedLines(rows, n_records)
+        return NumberedLines(rows.where(F.col("record_no") > 0), first_number + numbered.count - 1)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Parse lines of this file by its header."""
@@ -139,10 +144,10 @@ def open_delivery(
 
     def open_file(source: Source) -> CsvFile | None:
         path = f"{folder}/{source.name}.csv"
-        header = first_line(spark, path) if files.exists(spark, path) else None
-        if header is None:
+        pieces = tuple(files.pieces(spark, path)) if files.exists(spark, path) else ()
+        if (header := first_line(spark, pieces)) is None:
             return None
         bind_header(source, header)
-        return CsvFile(spark, source, path, header, multiline)
+        return CsvFile(spark, source, pieces, header, multiline)
 
     return [file for file in run_together(spark, *(partial(open_file, source) for source in sources)) if file]

@@ -17,11 +17,12 @@ SCHEMAS = {
     "ingestion_state": INGESTION_STATE.schema,
     "csv_files": columns(file_name=STRING, header=STRING),
     "csv_lines": columns(line_id=BIGINT, file_name=STRING, line=STRING),
+    "erasure_requests": columns(request_id=BIGINT, visitorid=STRING),
 }
 
 
 class Extract:
-    """The raw tables, a corrected batch, saved offsets and a CSV delivery archived line by line."""
+    """The raw tables, a corrected batch, saved offsets, erasure requests and a CSV delivery archived by record."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,6 +42,10 @@ class Extract:
         found = self.table("csv_files").where(F.col("file_name").isin(list(by_name))).collect()
         return {by_name[name]: header for name, header in found}
 
+    def has_line_breaks(self) -> bool:
+        """Whether a record of the archived delivery spans lines, so that it has to be read that way."""
+        return not self.table("csv_lines").where(F.col("line").contains("\n")).isEmpty()
+
     def unpack_delivery(self, sources: Iterable[Source] = SOURCES) -> str:
         """Write the archived ``sources`` back as CSV files in a scratch folder, and name that folder.
 

@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system API, so that any path Spark can read will do."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +36,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(bytearray(content))
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(_java_class(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -64,10 +69,17 @@ def pieces(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in names]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file or folder grows or is replaced."""
+    """A text that changes when a file grows or is replaced."""
     system, location = _locate(spark, path)
-    return f"{system.getContentSummary(location).getLength()}@{system.getFileStatus(location).getModificationTime()}"
+    status = system.getFileStatus(location)
+    return f"{location.getName()}:{status.getLen()}@{status.getModificationTime()}"
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -78,6 +90,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data files to another folder: all at once if that is new, and not at all if they are gone."""
+    names = find(spark, source, "[!._]*")
+    if names and not exists(spark, target):
+        make_folder(spark, target.rpartition("/")[0])
+        move(spark, source, target)
+    else:
+        for name in names:
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def remove(spark: SparkSession, scratch: str) -> None:
     """Remove a scratch folder that the running job made for itself."""
     system, location = _locate(spark, scratch)

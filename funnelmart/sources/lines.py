@@ -1,25 +1,31 @@
 """Reading text files in parallel while knowing each line's exact position.
 
-A file is a single file or a folder of consecutive pieces. One pass counts the lines of every
-split; the running total of those counts then numbers the lines as they are read, without a shuffle.
+A file is a single file or several consecutive pieces. It is read once, and each line is stored with
+its split and its place there. The running total of the splits' sizes then numbers the stored lines
+without a shuffle, however the cluster has changed in between.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.errors import DeliveryError
 from funnelmart.operators.ranking import global_running_sums
-from funnelmart.runtime import lookup_frame
-from funnelmart.schemas import BIGINT, INT, STRING, columns
-from funnelmart.sources import files
+from funnelmart.runtime import lookup_frame, materialize
+from funnelmart.schemas import BIGINT, STRING, columns
 
-_SPLIT = columns(piece=STRING, split_start=BIGINT, split_length=BIGINT, task=INT)
+_SPLIT = columns(piece=STRING, split_start=BIGINT)
 
 # A record of more characters than this is taken for the text between two stray quotes.
 LONGEST_RECORD = 2**26
 
+# Stores rows and returns them as stored.
+Keep = Callable[[DataFrame], DataFrame]
+KEEP_IN_SCRATCH: Keep = partial(materialize, label="lines")
+
 
 @dataclass(frozen=True)
 class NumberedLines:
@@ -29,26 +35,26 @@ class NumberedLines:
     count: int
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
+def first_line(spark: SparkSession, pieces: Sequence[str]) -> str | None:
     """The text before a file's first line feed, or ``None`` if the file is empty."""
-    for piece in files.pieces(spark, path):
+    for piece in pieces:
         start = spark.read.text(piece, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
         if found := start.head():
             return found.value
     return None
 
 
-def number_lines(spark: SparkSession, path: str) -> NumberedLines:
+def number_lines(spark: SparkSession, paths: str | list[str], keep: Keep = KEEP_IN_SCRATCH) -> NumberedLines:
     """Number all lines of a file, empty ones included, however Spark divides the reading."""
-    scan = spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("piece"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("serial"),
+    stored = keep(
+        spark.read.text(paths, lineSep="\n").select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_name").alias("piece"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
     )
-    splits = scan.groupBy(*_SPLIT.names).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
+    splits = stored.groupBy(*_SPLIT.names).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
 
     count = 0
     shifts = []
@@ -56,9 +62,8 @@ def number_lines(spark: SparkSession, path: str) -> NumberedLines:
         shifts.append((*split[: len(_SPLIT)], count - split.first_serial))
         count += split.n_lines
 
-    shift = F.coalesce("shift", F.raise_error(f"{path} or its division into splits changed while it was read"))
-    shifted = scan.join(lookup_frame(spark, shifts, columns(_SPLIT, shift=BIGINT)), _SPLIT.names, "left")
-    return NumberedLines(shifted.select((F.col("serial") + shift).alias("line_no"), "line"), count)
+    shifted = stored.join(lookup_frame(spark, shifts, columns(_SPLIT, shift=BIGINT)), _SPLIT.names)
+    return NumberedLines(shifted.select((F.col("serial") + F.col("shift")).alias("line_no"), "line"), count)
 
 
 def join_quoted_lines(lines: NumberedLines) -> NumberedLines:

@@ -1,169 +1,22 @@
-"""The warehouse: partitioned Parquet tables below one folder.
+"""The warehouse: Parquet tables below one folder."""
 
-Every change is a dynamic partition overwrite. Spark swaps the new partitions in only after all
-tasks have succeeded, so a job may read the table that it rewrites, and lost executors or a failed
-job leave the table as it was. One writer at a time is assumed.
-"""
+from collections.abc import Collection
 
-from collections.abc import Collection, Iterable, Sequence
-from datetime import date
-from functools import partial
+from pyspark.sql import SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from funnelmart.operators import joins
-from funnelmart.operators.ranking import first_per_key
-from funnelmart.runtime import partition_values, run_together, small_frame
-from funnelmart.schemas import ALL_TABLES, STRING, Files, TableSpec, columns
+from funnelmart.schemas import ALL_TABLES, Layout, TableSpec
 from funnelmart.sources import files
+from funnelmart.sources.layouts import DatedTable, LogTable, UpsertedTable
+from funnelmart.sources.tables import Table
+from funnelmart.sources.transaction import CommittedTable, Transaction, complete_commits
 
-_SHARD = "shard"
-_MAIN_SHARD = "main"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Rows are narrow, so Parquet's default would put millions into one row group. Smaller groups let
-# several tasks share a file, and let a chunk of landed lines be read without its neighbours.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": "250000"}
-
-
-class Table:
-    """One stored table.
-
-    Methods take a scope as keyword arguments: ``read(date_key=days)`` lists and reads the folders
-    of those days alone. Without a scope they apply to the whole table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.path = f"{root}/{spec.layer}/{spec.name}"
-        sharded = spec.appendable or not spec.partition_by
-        self._partition_by = (*spec.partition_by, _SHARD) if sharded else spec.partition_by
-        self._stored_schema = columns(spec.schema, shard=STRING) if sharded else spec.schema
-
-    def read(self, **scope: Collection) -> DataFrame:
-        """The rows in scope; none if the table has not been written yet."""
-        return self._scan(scope).select(*self.spec.schema.names)
-
-    def read_shard(self, value: str) -> DataFrame:
-        """The rows whose ``shard_by`` column equals ``value``, read from the one shard that has them."""
-        wanted = (F.col(_SHARD) == self._shard_of(F.lit(value))) & (F.col(self.spec.shard_by) == value)
-        return self._scan({}).where(wanted).drop(_SHARD)
-
-    def read_appended(self) -> DataFrame:
-        """The rows that ``append`` added, each with its ``shard``."""
-        return self._scan({}).where(F.col(_SHARD) != _MAIN_SHARD)
-
-    def dates(self, column: str, **scope: Collection) -> set[date | None]:
-        """The values of a date partition column that hold rows, or once did, without reading any."""
-        depth = 1 + max(map(self._partition_by.index, [column, *scope]))
-        return self._dates_in(self._find(scope, depth=depth), column)
-
-    def batches(self, **scope: Collection) -> list[date]:
-        """The ingestion dates that hold rows now, oldest first."""
-        return sorted(self._dates_in(self._find(scope, "/part-*"), "ingestion_date"))
-
-    def frame(self, rows: Iterable[Sequence]) -> DataFrame:
-        """Bookkeeping rows, given in column order, as a DataFrame to write to this table."""
-        return small_frame(self.spark, rows, self.spec.schema).coalesce(1)
-
-    def replace(self, rows: DataFrame, **scope: Collection) -> None:
-        """Make ``rows``, which must lie in scope, all that the scope holds."""
-        old_files = set(self._find(scope, "/part-*"))
-        self._write(rows, "overwrite")
-        if old_files:
-            survivors = old_files.intersection(self._find(scope, "/part-*"))
-            without_new_rows = {name.rpartition("/")[0] for name in survivors}
-            run_together(self.spark, *(partial(self._write_empty, folder) for folder in without_new_rows))
-
-    def append(self, rows: DataFrame, shard: Column) -> None:
-        """Add ``rows`` to an appendable table as the named ``shard``. Adding a shard again replaces it."""
-        self._write(rows, "overwrite", shard)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and overwrite known ones. ``rows`` must hold each key once."""
-        self._write(joins.upsert(self._neighbours(rows), rows, self.spec.key), "overwrite")
-
-    def merge(self, rows: DataFrame, precedence: Sequence[Column]) -> None:
-        """Keep the first of each key's stored and new rows in the order of ``precedence``.
-
-        Only the keys that ``rows`` have are ranked; the other stored rows are copied.
-        """
-        stored, key = self._neighbours(rows), self.spec.key
-        winners = first_per_key(joins.possible_matches(stored, rows, key).unionByName(rows), key, precedence)
-        self._write(joins.non_matches(stored, rows, key).unionByName(winners), "overwrite")
-
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. Stored files are left alone."""
-        self._write(joins.missing_rows(self._neighbours(rows), rows, self.spec.key), "append")
-
-    def register(self) -> None:
-        """Make the table known to Spark SQL as ``<layer>.<name>``, with its current partitions."""
-        name = f"{self.spec.layer}.{self.spec.name}"
-        location = files.absolute(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.spec.layer} LOCATION '{location.rpartition('/')[0]}'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self._partition_by)}) LOCATION '{location}'"
-        )
-        self.spark.catalog.recoverPartitions(name)
-
-    def _shard_of(self, value: Column) -> Column:
-        own = (F.when(value.isin(*values), "-".join(values)) for values in self.spec.own_shards)
-        return F.coalesce(*own, F.lit(_MAIN_SHARD))
-
-    def _with_layout(self, rows: DataFrame, shard: Column | None = None) -> DataFrame:
-        if _SHARD not in self._partition_by:
-            return rows.select(*self.spec.schema.names)
-        if shard is None:
-            shard = self._shard_of(F.col(self.spec.shard_by)) if self.spec.shard_by else F.lit(_MAIN_SHARD)
-        return rows.select(*self.spec.schema.names, shard.alias(_SHARD))
-
-    def _neighbours(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        if not self.spec.partition_by and not self.spec.shard_by:
-            return self.read()
-        outer = self._partition_by[0]
-        return self.read(**{outer: partition_values(self._with_layout(rows), outer)})
-
-    def _find(self, scope: dict[str, Collection], suffix: str = "", depth: int | None = None) -> list[str]:
-        """The partition folders in scope, down to ``depth`` levels, or what matches ``suffix`` inside them."""
-        if unknown := set(scope) - set(self._partition_by):
-            raise ValueError(f"{self.spec.label} is not partitioned by {sorted(unknown)}")
-        if any(not values for values in scope.values()):
-            return []
-        choices = {
-            column: "{" + ",".join(_NULL_PARTITION if value is None else str(value) for value in values) + "}"
-            for column, values in scope.items()
-        }
-        pattern = "/".join(f"{column}={choices.get(column, '*')}" for column in self._partition_by[:depth])
-        return files.find(self.spark, self.path, pattern + suffix)
-
-    def _dates_in(self, paths: Iterable[str], column: str) -> set[date | None]:
-        level = self._partition_by.index(column)
-        texts = {path.split("/")[level].partition("=")[2] for path in paths}
-        return {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in texts}
-
-    def _scan(self, scope: dict[str, Collection]) -> DataFrame:
-        folders = self._find(scope)
-        if not folders:
-            return small_frame(self.spark, [], self._stored_schema)
-        paths = [f"{self.path}/{folder}" for folder in folders] if scope else [self.path]
-        return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*paths)
-
-    def _write(self, rows: DataFrame, mode: str, shard: Column | None = None) -> None:
-        rows = self._with_layout(rows, shard)
-        if self.spec.files is Files.ONE_PER_PARTITION:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
-        elif self.spec.files is Files.REBALANCED:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.mode(mode).options(**_WRITE_OPTIONS).partitionBy(*self._partition_by).parquet(self.path)
-
-    def _write_empty(self, folder: str) -> None:
-        """Overwrite one partition with no rows, which a dynamic overwrite cannot express."""
-        writer = small_frame(self.spark, [], self._stored_schema).write.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
+_TABLE_TYPES = {
+    Layout.PLAIN: Table,
+    Layout.COMMITTED: CommittedTable,
+    Layout.UPSERTED: UpsertedTable,
+    Layout.DATED: DatedTable,
+    Layout.LOG: LogTable,
+}
 
 
 class Warehouse:
@@ -174,12 +27,21 @@ class Warehouse:
         self.root = str(root).rstrip("/")
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        return _TABLE_TYPES[spec.layout](self.spark, self.root, spec)
 
     def exists(self) -> bool:
         """Whether the folder holds any of the three layers."""
         return bool(files.find(self.spark, self.root, "{raw,stg,dm}"))
 
+    def recover(self) -> "Warehouse":
+        """Complete a load that was stopped after its commit. A job that writes does this first."""
+        complete_commits(self.spark, self.root)
+        return self
+
+    def transaction(self) -> Transaction:
+        """Start writes that take effect together or not at all."""
+        return Transaction(self.spark, self.root)
+
     def create_tables(self, specs: Collection[TableSpec] = ALL_TABLES) -> "Warehouse":
         """Create the layers and their empty tables where they are missing."""
         present = set(files.find(self.spark, self.root, "*/*"))

@@ -119,6 +119,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("item_properties_part2", -4, False, None),
             ("gone", None, None, saved_at),
         ],
+        "erasure_requests": list(enumerate([None, "", "a", "a", "gäst", "crawler", "B", ".*", "nobody"])),
     }
 
 

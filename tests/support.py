@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame
 from funnelmart import queries
 from funnelmart.schemas import TableSpec
 from funnelmart.sources.extract import SCHEMAS
-from funnelmart.sources.warehouse import Table, Warehouse
+from funnelmart.sources.tables import Table
+from funnelmart.sources.warehouse import Warehouse
 
 
 def sample_extract(scale: str) -> str:
     """The folder of a sample extract, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from funnelmart.cli import TABLES, main
+from funnelmart.cli import main
 from funnelmart.jobs import transform
 from funnelmart.schemas import DIM_ITEM, DIM_VISITOR, FACT_ITEM_DAILY
 from funnelmart.sources.jdbc import embedded_database
@@ -17,9 +17,9 @@ from tests.support import assert_rows
 @pytest.fixture
 def run(spark, warehouse):
     yield lambda *args: main(["--warehouse", os.path.relpath(warehouse.root), *map(str, args)], spark)
-    for spec in TABLES:
-        if spark.catalog.databaseExists(spec.layer):
-            spark.sql(f"DROP TABLE IF EXISTS {spec.layer}.{spec.name}")
+    for layer in spark.catalog.listDatabases():
+        for table in spark.catalog.listTables(layer.name):
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {layer.name}.{table.name}")
 
 
 def test_daily_loads_a_new_tree_and_reports(spark, run, warehouse, tmp_path, capsys):
@@ -36,6 +36,10 @@ def test_daily_loads_a_new_tree_and_reports(spark, run, warehouse, tmp_path, cap
     assert run("sql", statement) == 0
     assert "views=3" in capsys.readouterr().out
 
+    assert run("sql", "SELECT assert_true(count(*) = 2) FROM dm.dim_item") == 0
+    assert run("sql", "SELECT assert_true(count(event_date) = 3) FROM stg.events") == 0
+    assert run("compact") == run("audit") == 0
+
     assert run("dashboard", tmp_path / "panels", "--first", "1970-01-01", "--parents", "2", "--exact") == 0
     assert spark.read.parquet(str(tmp_path / "panels" / "total_views")).head().value == 1
 
@@ -67,6 +71,7 @@ def test_backfill_correct_stream_and_publish(spark, run, warehouse, tmp_path):
     assert run("backfill", "--last", FIRST) == 0
     assert warehouse[FACT_ITEM_DAILY].read().count() == 3
     assert run("correct", inbox, "--withdraw", SECOND) == 0
+    assert run("retract", SECOND) == 0
     assert run("stream", "sessions", inbox) == 0
     assert_rows(warehouse[SESSIONS].read().select("visitor_id", "n_rows"), [("u1", 3)])
     assert run("sql", "SELECT assert_true(sum(n_rows) = 3) FROM stream.sessions") == 0
@@ -75,6 +80,8 @@ def test_backfill_correct_stream_and_publish(spark, run, warehouse, tmp_path):
     with embedded_database(spark) as database:
         assert run("publish", database.url, "--prefix", "dm.", "--options-file", tmp_path / "options") == 0
         assert database.count(spark, "dm.fact_item_daily") == 1
+    assert run("erase", inbox) == 0
+    assert warehouse[FACT_ITEM_DAILY].read().isEmpty()
 
 
 def test_reports_and_models_read_the_stored_tables(spark, run, warehouse, tmp_path):

@@ -38,6 +38,14 @@ def test_line_numbers_do_not_depend_on_splits(spark, configure, tmp_path, split_
     assert_rows(numbered.rows, enumerate(LINES))
 
 
+def test_line_numbers_survive_a_change_of_parallelism(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "30000"})
+    (tmp_path / "file").write_text("\n".join(LINES))
+    numbered = number_lines(spark, str(tmp_path / "file"))
+    configure({"spark.sql.files.maxPartitionBytes": "40000"})
+    assert_rows(numbered.rows, enumerate(LINES))
+
+
 def test_pieces_are_read_in_numeric_order(spark, tmp_path):
     for piece in range(30):
         (tmp_path / f"part-{piece}").write_text("".join(f"{line}\n" for line in LINES[piece * 100 :][:100]))
@@ -46,7 +54,7 @@ def test_pieces_are_read_in_numeric_order(spark, tmp_path):
 
 
 def test_fields_bind_by_name(spark):
-    lines = ['x,7,"a, ""b""", 5 ,VIEW,c\\', "x,7", "x,7,,5,view,,spare", "", 'x,"","",+5,"",""']
+    lines = ['x,7,"a, ""b""", 5 ,VIEW,c\\', "x,7", "x,7,,5,view,,spare", "", 'x,"","",+5,"",""', ",,a\uffffb"]
     assert_rows(
         parse(spark, EVENTS, 'note,itemid,"visitorid",timestamp,event,transactionid', lines),
         [
@@ -55,6 +63,7 @@ def test_fields_bind_by_name(spark):
             (5, None, "view", 7, None, None),
             (None,) * 6,
             (5, None, None, None, None, None),
+            (None, "a\uffffb", None, None, None, None),
         ],
     )
 
@@ -77,7 +86,7 @@ def test_the_first_faulty_integer_is_named(spark):
     assert_rows(faults, [("timestamp",)] * 3 + [("itemid",)] * 2)
 
 
-TEXTS = st.text(st.sampled_from(list('ab ,"\\\t#;\'é😀\r\x00')), max_size=8)
+TEXTS = st.text(st.sampled_from(list('ab ,"\\\t#;\'é😀\r\x00\uffff')), max_size=8)
 NUMBERS = st.none() | st.integers(-(2**63), 2**63 - 1)
 QUOTING = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 

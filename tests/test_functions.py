@@ -20,8 +20,10 @@ def test_times_are_utc_and_cut_toward_zero(spark):
         1433203200000: datetime(2015, 6, 2),
         -999: datetime(1970, 1, 1),
         -1999: datetime(1969, 12, 31, 23, 59, 59),
-        2**63 - 1: datetime(9999, 12, 31, 23, 59, 59),
-        -(2**63): datetime(1, 1, 1),
+        253402300799999: datetime(9999, 12, 31, 23, 59, 59),
+        253402300800000: None,
+        -62135596800999: datetime(1, 1, 1),
+        -(2**63): None,
         None: None,
     }
     assert mapped(spark, cases, "BIGINT", times.epoch_ms_to_timestamp("x")) == cases

@@ -1,14 +1,19 @@
 """Full and daily loads from CSV files. All records, the broken ones included, are made up."""
 
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from funnelmart.errors import DeliveryError
-from funnelmart.jobs import ingest, runs
+from funnelmart.errors import DataQualityError, DeliveryError
+from funnelmart.jobs import ingest, runs, transform
 from funnelmart.jobs.ledger import LineRange
 from funnelmart.jobs.rules import Rules
+from funnelmart.plans.staging import PropertyPolicy
+from funnelmart.queries.shop import open_shop
 from funnelmart.schemas import (
+    DIM_ITEM,
     FACT_ITEM_DAILY,
     INGESTION_STATE,
     LANDED_LINES,
@@ -24,10 +29,12 @@ from funnelmart.schemas import (
     STG_EVENTS,
     STG_ITEM_PROPERTIES,
 )
+from funnelmart.sources.delivery import EVENTS, open_delivery
 from funnelmart.sources.warehouse import Warehouse
+from funnelmart.streaming import loading
 from tests.extracts import write_delivery
 from tests.golden import load_raw
-from tests.support import assert_rows, assert_same_tables, crash_after_write, data_files
+from tests.support import Crash, assert_rows, assert_same_tables, crash_after_write, data_files
 
 DAY_1, DAY_2, DAY_3 = DATES = [date(2025, 3, day) for day in (1, 2, 3)]
 
@@ -128,9 +135,7 @@ def undisturbed(spark, tmp_path_factory):
     ("written", "restarted"),
     [
         (RAW_EVENTS, True),
-        (RAW_EVENTS, False),
         (LOAD_RANGES, True),
-        (LOAD_RANGES, False),
         (STG_EVENTS, True),
         (STG_ITEM_PROPERTIES, False),
     ],
@@ -146,6 +151,82 @@ def test_a_crash_loses_and_doubles_nothing(warehouse, undisturbed, written, rest
     assert not runs.unfinished_runs(warehouse)
 
 
+@pytest.mark.parametrize("step", ["transaction.empty_partitions", "files.move_into"])
+def test_a_load_stopped_after_its_commit_is_seen_whole_and_completed_by_the_next(warehouse, undisturbed, step):
+    expected, folder = undisturbed
+    runs.run_daily(warehouse, folder, DAY_1, chunk_size=2)
+    with mock.patch(f"funnelmart.sources.{step}", side_effect=Crash), pytest.raises(Crash):
+        runs.run_daily(warehouse, folder, DAY_2, chunk_size=2)
+    assert_same_tables(warehouse, expected, [*RAW_TABLES, LOAD_RANGES])
+    runs.run_daily(warehouse, folder, DAY_3, chunk_size=2)
+    assert_same_tables(warehouse, expected, [*RAW_TABLES, *STAGING_TABLES, *MART_TABLES])
+
+
+def test_a_failure_at_any_write_leaves_raw_tables_and_offsets_as_they_were(warehouse, tmp_path):
+    folder, tables = write_delivery(tmp_path / "in", 5), [*RAW_TABLES, INGESTION_STATE, LOAD_RANGES]
+    ingest.load_next_chunk(load_raw(warehouse), folder, DAY_1, chunk_size=2)
+    before = [data_files(warehouse[spec]) for spec in tables]
+    for written in tables:
+        with crash_after_write(written):
+            ingest.load_full(warehouse, folder, DAY_2)
+        if written is not RAW_CATEGORY_TREE:
+            with crash_after_write(written):
+                ingest.load_next_chunk(warehouse, folder, DAY_1, reset=True)
+        assert [data_files(warehouse[spec]) for spec in tables] == before
+    assert not list(Path(warehouse.root, "_pending").iterdir())
+
+
+def total_views(warehouse):
+    return warehouse[FACT_ITEM_DAILY].read().groupBy().sum("views").head()[0]
+
+
+@pytest.mark.parametrize("policy", PropertyPolicy)
+def test_a_delivery_corrected_on_the_same_day_reaches_the_item_dimension(warehouse, tmp_path, policy):
+    folder = write_delivery(tmp_path / "in", 0)
+    for category in (10, 11):
+        lines = f"itemid,value,property,timestamp\n2,{category},categoryid,5"
+        Path(folder, "item_properties_part2.csv").write_text(lines)
+        runs.run_full(warehouse, folder, DAY_1, rules=Rules(property_policy=policy))
+    assert_rows(warehouse[DIM_ITEM].read().where("item_id = 2").drop("updated_at"), [(2, 11, 2)])
+
+
+def test_what_a_full_load_superseded_is_neither_lost_nor_left_out_of_reports(spark, warehouse, tmp_path):
+    folder = write_delivery(tmp_path / "in", 3)
+    runs.run_daily(warehouse, folder, DAY_1, chunk_size=2)
+    runs.run_full(warehouse, write_delivery(tmp_path / "other", 3, bad=[1, 2]), DAY_2)
+    with pytest.raises(DeliveryError, match="superseded"):
+        runs.run_daily(warehouse, folder, DAY_1)
+    transform.apply_event_batches(warehouse, [DAY_1])
+    assert total_views(warehouse) == open_shop(spark, warehouse.root).event_rows.count() == 3
+
+
+@pytest.mark.parametrize("run", [runs.run_full, runs.run_daily])
+def test_a_load_keeps_what_was_streamed_on_its_date(warehouse, tmp_path, run):
+    streamed = warehouse[RAW_EVENTS].frame([(ms, "s", "view", 1, None, DAY_1) for ms in (1, 2)])
+    loading.ingest_events(warehouse, streamed, 0)
+    assert run(warehouse, write_delivery(tmp_path / "in", 1), DAY_1).status == runs.Status.SUCCEEDED
+    assert total_views(warehouse) == 3
+
+
+def test_a_refused_strict_batch_does_not_block_later_dates(warehouse, tmp_path):
+    folder, strict = write_delivery(tmp_path / "in", 4), Rules(strict=True)
+    with pytest.raises(DataQualityError, match="has no key"):
+        runs.run_daily(warehouse, folder, DAY_1, 2, rules=strict)
+    runs.run_daily(warehouse, folder, DAY_2, 2, rules=strict)
+    assert_rows(warehouse[RUNS].read().select("run_date", "status"), [(DAY_1, "error"), (DAY_2, "succeeded")])
+
+
+def test_an_added_piece_is_landed_alone(spark, warehouse, tmp_path):
+    (tmp_path / "events.csv").mkdir()
+    landed = []
+    for number, text in enumerate([f"{','.join(EVENTS.fields)}\na\nb\n", "c\n"]):
+        (tmp_path / "events.csv" / f"part-{number}").write_text(text)
+        assert ingest.land(warehouse, open_delivery(spark, str(tmp_path))) == {"events": 2 + number}
+        landed.append(data_files(warehouse[LANDED_LINES]))
+    assert landed[0] < landed[1]
+    assert_rows(warehouse[LANDED_LINES].read().select("record_no", "line"), enumerate("abc", 1))
+
+
 def test_repeating_an_old_date_rewinds_nothing(warehouse, undisturbed):
     expected, folder = undisturbed
     for day in (DAY_1, DAY_2, DAY_1):

@@ -2,14 +2,26 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from funnelmart.errors import KeyViolation
+from funnelmart.jobs import transform
 from funnelmart.runtime import LoopState, run_together, scratch_folder
-from funnelmart.schemas import ALL_TABLES, DIM_ITEM, FACT_ITEM_DAILY, STG_EVENTS, STG_ITEM_PROPERTIES
+from funnelmart.schemas import (
+    ALL_TABLES,
+    DIM_ITEM,
+    FACT_ITEM_DAILY,
+    RAW_ITEM_PROPERTIES,
+    STG_CATEGORY_TREE,
+    STG_EVENTS,
+    STG_ITEM_PROPERTIES,
+)
+from funnelmart.sources import layouts
 from funnelmart.sources.warehouse import Warehouse
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, crash_after_write, data_files, physical_plan
 
 MON, TUE, WED = (date(2015, 6, day) for day in (1, 2, 3))
 
@@ -73,23 +85,68 @@ def test_a_scoped_read_lists_only_its_partitions(fact):
         fact.read(item_id=[1])
 
 
-def test_rows_without_a_day_have_a_partition_too(warehouse):
+def test_rows_without_a_day_are_found_too(warehouse):
     table = warehouse[STG_EVENTS]
     table.replace(table.frame([(name, *[None] * 5, day, WED, None) for name, day in (("a", None), ("b", MON))]))
-    assert table.dates("event_date") == {None, MON}
+    assert table.days() == {None, MON}
     assert_rows(table.read(event_date=[None]).select("event_id", "event_date"), [("a", None)])
 
 
-def test_upsert_rewrites_only_the_shards_that_it_touches(warehouse):
+def test_an_upsert_rewrites_no_stored_file(warehouse):
     table = warehouse[STG_ITEM_PROPERTIES]
     table.upsert(table.frame([(1, "description", "long", None, 0, MON), (1, "price", "5", None, 0, MON)]))
     before = data_files(table)
     table.upsert(table.frame([(1, "price", None, None, 0, TUE), (2, "price", "7", None, 0, TUE)]))
-    assert len(before & data_files(table)) == 1
+    assert before < data_files(table)
     assert_rows(table.read_shard("price").select("item_id", "value"), [(1, None), (2, "7")])
     assert table.read().count() == 3
 
 
+def test_a_small_batch_writes_no_more_into_a_larger_table(spark, tmp_path):
+    written = []
+    for n_items in (3000, 30_000):
+        warehouse = Warehouse(spark, str(tmp_path / str(n_items)))
+        batch = F.when(F.col("id") == n_items, TUE).otherwise(MON)
+        rows = spark.range(n_items + 1).select("id", F.col("id") % n_items, F.lit("categoryid"), F.lit("1"), batch)
+        warehouse[RAW_ITEM_PROPERTIES].replace(rows.toDF(*RAW_ITEM_PROPERTIES.schema.names))
+        states = []
+        for day in (MON, TUE):
+            transform.apply_item_batches(warehouse, [day])
+            states.append(data_files(warehouse[STG_ITEM_PROPERTIES]) | data_files(warehouse[DIM_ITEM]))
+        written.append(sum(pq.read_metadata(path).num_rows for path in states[1] - states[0]))
+    assert written == [2, 2]
+
+
+def test_small_editions_are_folded_without_the_large_one(warehouse, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_EDITIONS", 2)
+    table, expected = warehouse[DIM_ITEM], {n: n**3 for n in range(5000)}
+    table.upsert(table.frame((*pair, None, None) for pair in expected.items()))
+    large = data_files(table)
+    for step in range(4):
+        expected[step % 3] = -step
+        table.upsert(table.frame([(step % 3, -step, None, None)]))
+    assert large < data_files(table) and len(data_files(table)) == 2
+    with crash_after_write(DIM_ITEM):
+        table.compact()
+    table.compact()
+    assert_rows(table.read().select("item_id", "category_id"), expected.items())
+    assert "Window" not in physical_plan(table.read())
+
+
+@pytest.mark.parametrize("write", ["upsert", "insert_missing", "replace"])
+@pytest.mark.parametrize("spec", [DIM_ITEM, STG_CATEGORY_TREE], ids=lambda spec: spec.label)
+def test_null_and_repeated_keys_are_refused_whole(warehouse, spec, write):
+    def rows(*keys):
+        return table.frame((key, *[None] * (len(spec.schema) - 1)) for key in keys)
+
+    table = warehouse[spec]
+    table.upsert(rows(1))
+    for fault, keys in (("null", [2, None]), ("repeated", [2, 1, 1])):
+        with pytest.raises(KeyViolation, match=f"{spec.label} refuses a {fault} key"):
+            getattr(table, write)(rows(*keys))
+    assert_rows(table.read(), rows(1))
+
+
 def test_insert_missing_keeps_stored_rows(warehouse):
     table = warehouse[DIM_ITEM]
     table.insert_missing(table.frame([(1, 10, None, None)]))
