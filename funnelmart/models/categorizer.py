@@ -1,7 +1,7 @@
 """Proposing an item's category from its title, with multinomial naive Bayes.
 
-The model is two sparse tables, and prediction is a join on words. A dense matrix of categories by
-vocabulary, as Spark ML would build, has to fit in one process.
+The model is two sparse tables, whereas a dense matrix of categories by vocabulary, as Spark ML would
+build, has to fit in one process. A category is passed over only where a bound proves that it cannot win.
 """
 
 from dataclasses import dataclass
@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmart.operators.joins import join_hot
-from funnelmart.operators.ranking import first_per_key
-from funnelmart.runtime import materialize, run_together, store
+from funnelmart.operators.scoring import best_targets
+from funnelmart.runtime import materialized, run_together, store
 
 HOLDOUT_EVERY = 5
 
-# Log-odds are kept as integers, so that their sums do not depend on the order of addition.
-_POINTS_PER_NAT = 1_000_000
-
 
 def titled_items(catalog: DataFrame) -> DataFrame:
     """The items with a title and their ``role``: ``unlabelled``, every fifth id ``test``, else ``train``."""
@@ -30,43 +27,41 @@ def titled_items(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("title") != "").select("item_id", "title", "category_id", role.alias("role"))
 
 
-def _words() -> Column:
-    """One row per distinct word of the title. Lowering and then raising the case also unites ß with ss."""
+def _wording() -> Column:
+    """The title's distinct words as one text. Lowering and then raising the case also unites ß with ss."""
     words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.explode(F.array_distinct(F.transform(words, F.upper))).alias("word")
+    return F.array_join(F.sort_array(F.array_distinct(F.transform(words, F.upper))), " ").alias("query")
 
 
-def _points(nats: Column) -> Column:
-    return F.floor(nats * _POINTS_PER_NAT)
+def _words(wording: Column | str) -> Column:
+    return F.explode(F.array_remove(F.split(wording, " "), "")).alias("word")
 
 
 @dataclass(frozen=True)
 class Categorizer:
-    """The ``evidence`` that each word gives for the categories that it was seen in, and their ``prior``."""
+    """The ``evidence`` that each word gives for every category that it was seen in, and their ``prior``."""
 
     words: DataFrame
     categories: DataFrame
 
     @classmethod
-    def train(cls, items: DataFrame, folder: str, own_share: float = 0.3, min_lift: float = 8) -> "Categorizer":
+    def train(cls, items: DataFrame, folder: str, own_share: float = 0.3) -> "Categorizer":
         """Learn from items with ``title`` and ``category_id``, and store the model in a new ``folder``.
 
         A category draws ``own_share`` of its words from its own titles and the rest from all titles.
-        A word is evidence only for the categories that use it ``min_lift`` times as often as all do, or
-        that have one in ``min_lift`` of its uses. So a word that is everywhere does not vote for all.
         """
-        counts = materialize(items.select("category_id", _words()).groupBy("category_id", "word").count(), "words")
-        all_words = counts.agg(F.sum("count")).scalar()
-        per_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
-        per_category = counts.groupBy("category_id").agg(F.sum("count").alias("of_category"))
-        lift = F.col("count") / F.col("of_category") * all_words / F.col("of_word")
-        measured = join_hot(counts.join(per_word, "word"), per_category, ["category_id"])
-        words = measured.where((lift >= min_lift) | (F.col("count") * min_lift >= F.col("of_word"))).select(
-            "word", "category_id", _points(F.log1p(lift * own_share / (1 - own_share))).alias("evidence")
-        )
-        categories = items.groupBy("category_id").agg(_points(F.log(F.count("*"))).alias("prior"))
-        writes = [partial(store, words, f"{folder}/words"), partial(store, categories, f"{folder}/categories")]
-        return cls(*run_together(items.sparkSession, *writes))
+        uses = items.select("category_id", _words(_wording()))
+        with materialized(uses.groupBy("category_id", "word").count(), "words") as counts:
+            all_words = counts.agg(F.sum("count")).scalar()
+            per_word = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
+            per_category = counts.groupBy("category_id").agg(F.sum("count").alias("of_category"))
+            lift = F.col("count") / F.col("of_category") * all_words / F.col("of_word")
+            words = join_hot(counts.join(per_word, "word"), per_category, ["category_id"]).select(
+                "word", "category_id", F.log1p(lift * own_share / (1 - own_share)).alias("evidence")
+            )
+            categories = items.groupBy("category_id").agg(F.log(F.count("*")).alias("prior"))
+            writes = [partial(store, words, f"{folder}/words"), partial(store, categories, f"{folder}/categories")]
+            return cls(*run_together(items.sparkSession, *writes))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Categorizer":
@@ -74,14 +69,20 @@ class Categorizer:
         return cls(spark.read.parquet(f"{folder}/words"), spark.read.parquet(f"{folder}/categories"))
 
     def predict(self, items: DataFrame) -> DataFrame:
-        """Add ``predicted_category_id``. A title without a known word gets the largest category."""
-        evidence = join_hot(self.words, self.categories, ["category_id"])
-        votes = join_hot(items.select("item_id", _words()), evidence, ["word"])
-        scores = votes.groupBy("item_id", "category_id").agg((F.sum("evidence") + F.max("prior")).alias("score"))
-        best = first_per_key(scores, ["item_id"], [F.desc("score"), "category_id"])
+        """Add ``predicted_category_id``. Titles with the same words are scored once.
+
+        A title without a known word gets the largest category.
+        """
+        worded = items.select("*", _wording())
+        asked = worded.select("query").distinct().select("query", _words("query"))
+        known = join_hot(asked, self.words.select("word").distinct(), ["word"]).select("query", "word")
+        # The empty word, which every title is given, carries the priors.
+        terms = known.union(known.select("query", F.lit("")).distinct()).toDF("query", "feature")
+        lists = self.words.union(self.categories.select(F.lit(""), "*")).toDF("feature", "target", "value")
+        best = best_targets(terms.withColumn("weight", F.lit(1)), lists, k=1, depth=8)
         largest = self.categories.orderBy(F.desc("prior"), "category_id").limit(1).select("category_id").scalar()
-        return items.join(best.select("item_id", F.col("category_id").alias("best")), "item_id", "left").select(
-            *items.columns, F.coalesce("best", largest).alias("predicted_category_id")
+        return join_hot(worded, best, ["query"], "left").select(
+            *items.columns, F.coalesce("target", largest).alias("predicted_category_id")
         )
 
 

@@ -1,7 +1,7 @@
 """Forecasting daily views per parent category, from the top down.
 
 Most categories are too small to show a weekly rhythm or a trend, but the shop as a whole is not.
-Its forecast is made from medians, which a surge or an outage does not move, and is then divided
+Its forecast is a robust fit to all its days, in which older ones weigh less, and is then divided
 among the categories by their recent shares.
 """
 
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from funnelmart.functions.values import safe_ratio
 from funnelmart.plans.marts import with_label
 
-HISTORY_WEEKS = 12
+FIT_HALF_LIFE_DAYS = 56
 SHARE_HALF_LIFE_DAYS = 28
 
+# A day that is off by more than this, as a logarithm, pulls no harder than one that is off by this much.
+_SURGE = 0.05
+_REFITS = 20
+
 
 def daily_views(item_daily: DataFrame, items: DataFrame) -> DataFrame:
     """The ``views`` of each ``parent_category`` on each ``date_key`` on which it had any."""
@@ -25,28 +29,33 @@ def daily_views(item_daily: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def extrapolate(totals: list[int], days: int) -> list[float]:
-    """Continue a daily series: weekday factors times a line through the weeks' levels."""
-    n_weeks = len(totals) // 7
-    if n_weeks < 2:
-        return [float(np.mean(totals)) if totals else 0.0] * days
-    weeks = np.reshape(totals[-7 * n_weeks :], (n_weeks, 7)).astype(float)
-    busy_weeks = weeks[weeks.any(axis=1)]
-    factors = np.median(busy_weeks / busy_weeks.mean(axis=1, keepdims=True), axis=0) if len(busy_weeks) else np.zeros(7)
-    if not factors.any():
-        return [float(weeks.mean())] * days
-    levels = np.median(weeks[:, factors > 0] / factors[factors > 0], axis=1)
-    half = n_weeks // 2
-    slope = np.median(levels[half:] - levels[:-half]) / half
-    first_level = np.median(levels - slope * np.arange(n_weeks))
-    ahead = np.arange(days)
-    return np.maximum((first_level + slope * (n_weeks + ahead // 7)) * factors[ahead % 7], 0).tolist()
+    """Continue a daily series by its level, weekday factors and growth, fitted with Huber's loss on logarithms.
+
+    A day without any view is taken for an outage. The curve is scaled down only if such days are the
+    rule, or for as long as they have lasted by now.
+    """
+    series, ahead = np.array(totals, float), np.arange(days)
+    weights = 0.5 ** (np.arange(len(series))[::-1] / FIT_HALF_LIFE_DAYS)
+    busy = np.flatnonzero(series)
+    if len(busy) < 14:
+        return [float(np.average(series, weights=weights)) if totals else 0.0] * days
+
+    design = np.column_stack([np.ones(len(busy)), (busy - busy[-1]) / 365, np.eye(7)[busy % 7]])
+    observed, recency = np.log(series[busy]), 0.5 ** ((busy[-1] - busy) / FIT_HALF_LIFE_DAYS)
+    trust, restraint = recency, np.diag([0.0] + [0.01] * 8)
+    for _ in range(_REFITS):
+        fit = np.linalg.solve((design.T * trust) @ design + restraint, (design.T * trust) @ observed)
+        trust = recency * _SURGE / np.maximum(np.abs(observed - design @ fit), _SURGE)
+    level, growth, weekdays = fit[0], fit[1], fit[2:]
+    curve = np.exp(level + growth * (ahead + 1) / 365 + weekdays[(len(series) + ahead) % 7])
+    return (curve / np.median(np.diff(busy)) * weights[busy[-1]]).tolist()
 
 
 def forecast(views: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """``predicted_views`` for ``days`` from ``first_day`` on, for each category viewed before it."""
     age = F.datediff(F.lit(first_day), "date_key")
     past = views.where(age > 0)
-    by_age = dict(past.where(age <= HISTORY_WEEKS * 7).groupBy(age).agg(F.sum("views")).collect())
+    by_age = dict(past.groupBy(age).agg(F.sum("views")).collect())
     totals = extrapolate([by_age.get(n, 0) for n in range(max(by_age, default=0), 0, -1)], days)
 
     weights = past.groupBy("parent_category").agg(

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.functions.shop import CART_ADD, SALE, SESSION_GAP_MS, is_type
-from funnelmart.functions.times import HOUR_MS, time_slice
+from funnelmart.functions.times import time_slice
 from funnelmart.functions.values import all_present
 from funnelmart.operators.joins import union_all
 from funnelmart.operators.ranking import running_sums
+from funnelmart.operators.timeline import SHORT_SLICE_MS, SHORT_SLICES_PER_LONG
 from funnelmart.plans.conversion import PAIR, cart_outcomes
 from funnelmart.runtime import materialize
 
@@ -34,7 +35,8 @@ def _counts_at_carts(events: DataFrame, key: str, lags_ms: dict[str, int]) -> Da
         "at_ms", F.col("cart_ms") - F.col("lag")
     )
     terms = {count: F.coalesce(f"is_{count}", F.lit(0)) for count in _COUNTS}
-    totals = running_sums(union_all([happened, readings]), [key], "at_ms", time_slice("at_ms", HOUR_MS), terms)
+    band = time_slice("at_ms", SHORT_SLICE_MS)
+    totals = running_sums(union_all([happened, readings]), [key], "at_ms", band, terms, SHORT_SLICES_PER_LONG)
     return (
         totals.where(F.col("lag").isNotNull())
         .groupBy(*CART)

@@ -1,27 +1,26 @@
 """Recommending items that a visitor has not touched yet.
 
-The model is item-to-item: each item keeps the items that were most often browsed next to it. A
-visitor's score for an item is the mean over the visitor's own items of the chance of moving on to
-it, plus its share of all traffic. Scoring is a join along the model's links, so its cost grows with
-visitors' histories and not with visitors times items. ``events`` may hold repeats.
+The model is item-to-item: each item keeps all items that were browsed with it. A visitor's score
+for an item is the mean over the visitor's own items of the chance of moving on to it, plus its share
+of all traffic. The best items are exact, yet a bestseller's long list is read only as deep as it can
+matter to a visitor, so the cost does not grow with visitors times items. ``events`` may hold repeats.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmart.operators.joins import count_up, join_hot, union_all, union_series
-from funnelmart.operators.ranking import global_running_sums, top_per_key
+from funnelmart.operators.joins import join_hot, union_series
+from funnelmart.operators.ranking import global_running_sums
+from funnelmart.operators.scoring import best_targets
 from funnelmart.plans.affinity import browsed_together, touches
 from funnelmart.plans.conversion import PAIR
-from funnelmart.runtime import run_together, store
+from funnelmart.runtime import materialized, run_together, store
 
 # Imagined moves to nowhere that are added to each item, so that one chance pairing counts for little.
 _SHRINKAGE = 10
-# Scores are added as integers, so that the sums do not depend on the order of addition.
-_POINTS_PER_UNIT = 10**15
 
 
 def histories(events: DataFrame) -> DataFrame:
@@ -37,16 +36,15 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def train(cls, events: DataFrame, folder: str, links_per_item: int = 10) -> "Recommender":
+    def train(cls, events: DataFrame, folder: str) -> "Recommender":
         """Learn a model and store it in a new ``folder``."""
 
         def links() -> DataFrame:
-            pairs = browsed_together(events)
-            totals = pairs.groupBy("item_id").agg(F.sum("weight").alias("total"))
-            strongest = top_per_key(pairs, ["item_id"], [F.desc("weight"), "other_item_id"], links_per_item)
-            chance = (F.col("weight") / (F.col("total") + _SHRINKAGE)).alias("chance")
-            weighed = strongest.join(totals, "item_id").select("item_id", "other_item_id", chance)
-            return store(weighed, f"{folder}/links")
+            with materialized(browsed_together(events), "browsed-together") as pairs:
+                totals = pairs.groupBy("item_id").agg(F.sum("weight").alias("total"))
+                chance = (F.col("weight") / (F.col("total") + _SHRINKAGE)).alias("chance")
+                weighed = join_hot(pairs, totals, ["item_id"]).select("item_id", "other_item_id", chance)
+                return store(weighed, f"{folder}/links")
 
         def popularity() -> DataFrame:
             audiences = histories(events).groupBy("item_id").count()
@@ -64,40 +62,32 @@ class Recommender:
 
     def recommend(self, seen: DataFrame, k: int = 10) -> DataFrame:
         """For each visitor in the ``histories`` given as ``seen``, the ``k`` best items outside them."""
-        sizes = _history_sizes(seen)
-        linked = join_hot(join_hot(seen, sizes, ["visitor_id"]), self.links, ["item_id"]).select(
-            "visitor_id", F.col("other_item_id").alias("item_id"), (F.col("chance") / F.col("n_seen")).alias("score")
-        )
-        return _best_unseen(union_all([linked, self._popular_candidates(seen, k)]), seen, k)
+        sizes = seen.groupBy("visitor_id").count()
+        own = join_hot(seen, sizes, ["visitor_id"]).select("visitor_id", F.xxhash64("item_id"), 1 / F.col("count"))
+        links = self.links.select(F.xxhash64("item_id"), "other_item_id", "chance")
+        return _best_unseen(_asking_everyone(seen).union(own), self._everyones_list().union(links), seen, k)
 
     def most_popular(self, seen: DataFrame, k: int = 10) -> DataFrame:
         """The baseline to beat: for each visitor, the ``k`` unseen items with the most visitors."""
-        return _best_unseen(self._popular_candidates(seen, k), seen, k)
-
-    def _popular_candidates(self, seen: DataFrame, k: int) -> DataFrame:
-        """For each visitor, so much of the top of the popularity list that ``k`` of it are unseen."""
-        ranked = join_hot(join_hot(seen, _history_sizes(seen), ["visitor_id"]), self.popularity, ["item_id"])
-        in_the_way = F.count_if(F.col("rank") <= F.col("n_seen") + k)
-        depths = ranked.groupBy("visitor_id").agg((in_the_way + k).alias("depth"))
-        offered = join_hot(count_up(depths, F.col("depth"), "rank"), self.popularity, ["rank"])
-        return offered.select(*PAIR, F.col("share").alias("score"))
-
-
-def _history_sizes(seen: DataFrame) -> DataFrame:
-    return seen.groupBy("visitor_id").agg(F.count("*").alias("n_seen"))
-
-
-def _best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Add up each candidate's scores and keep the best. Seen pairs ride along in the same shuffle as vetoes."""
-    points = F.floor(F.col("score") * _POINTS_PER_UNIT)
-    scored = (
-        union_all([candidates, seen])
-        .groupBy(*PAIR)
-        .agg((F.sum(points) / _POINTS_PER_UNIT).alias("score"), F.bool_or(points.isNull()).alias("is_seen"))
-        .where(~F.col("is_seen"))
-    )
-    best = top_per_key(scored, ["visitor_id"], [F.desc("score"), "item_id"], k)
-    return best.select("visitor_id", "position", "item_id", "score")
+        return _best_unseen(_asking_everyone(seen), self._everyones_list(), seen, k)
+
+    def _everyones_list(self) -> DataFrame:
+        return self.popularity.select(_everyone(), "item_id", "share")
+
+
+def _everyone() -> Column:
+    """The name of the popularity list, beside the hashed ids that name the items' lists."""
+    return F.xxhash64(F.lit("everyone"))
+
+
+def _asking_everyone(seen: DataFrame) -> DataFrame:
+    return seen.select("visitor_id", _everyone(), F.lit(1.0)).distinct()
+
+
+def _best_unseen(terms: DataFrame, lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    terms, lists = terms.toDF("query", "feature", "weight"), lists.toDF("feature", "target", "value")
+    best = best_targets(terms, lists, k, seen.select(*PAIR).toDF("query", "target"))
+    return best.toDF("visitor_id", "position", "item_id", "score")
 
 
 def count_hits(lists: Mapping[str, DataFrame], later_events: DataFrame) -> DataFrame:

@@ -61,6 +61,37 @@ def sets_sharing_twice(rows: DataFrame, set_id: str, element: str) -> DataFrame:
     )
 
 
+def links_of_sets_sharing_twice(rows: DataFrame, set_id: str, element: str) -> DataFrame:
+    """``(source, target)`` links that connect the same sets as ``sets_sharing_twice``, without listing its pairs.
+
+    Equal sets are linked to the smallest of them, which stands for all. Two sets with two common
+    elements form a cycle of four, and each cycle is found from its corner with the most neighbours
+    (Chiba and Nishizeki, 1985). If that is an element, all sets that it shares with the opposite one
+    are linked as a star. So two bulk orders cost as much as they are long.
+    """
+    members = _shared_elements(rows.select(F.col(set_id).alias("set"), F.col(element).alias("element")))
+    contents = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (0, 1))).alias("contents")
+    sets = members.groupBy("set").agg(F.count("*").alias("size"), contents).where(F.col("size") > 1)
+    smallest = sets.groupBy("contents").agg(F.min("set").alias("twin"))
+    twins = materialize(join_hot(sets, smallest, ["contents"]).drop("contents"), "twin-sets")
+    top = _shared_elements(join_hot(members.drop("spread"), twins.where("set = twin").drop("twin"), ["set"]))
+    other = top.toDF(*(f"other_{name}" for name in top.columns))
+
+    from_sets = join_hot(top.where("size >= spread"), other.withColumnRenamed("other_element", "element"), ["element"])
+    pairs = from_sets.where(F.struct("size", "set") > F.struct("other_size", "other_set")).groupBy("set", "other_set")
+
+    corners = ["element", "other_element"]
+    from_elements = join_hot(top.where("spread > size"), other.withColumnRenamed("other_set", "set"), ["set"])
+    between = from_elements.where(F.struct("spread", "element") > F.struct("other_spread", "other_element"))
+    centres = between.groupBy(*corners).agg(F.min("set").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    return (
+        twins.select("set", "twin")
+        .union(pairs.count().where("count > 1").drop("count"))
+        .union(join_hot(between, centres, corners).select("set", "centre"))
+        .toDF("source", "target")
+    )
+
+
 def similar_sets(rows: DataFrame, set_id: str, element: str, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All ``set_a < set_b`` of at least ``min_size`` whose ``jaccard`` reaches ``threshold``, with ``shared``.
 

@@ -29,17 +29,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: str, band: Column, sums: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: str, band: Column, sums: Mapping[str, Column], coarser: int = 0
 ) -> DataFrame:
     """Add, for each non-null key, the ``sums`` over all its rows up to and including each ``order`` value.
 
     ``band`` must never decrease as ``order`` grows. Rows are summed within their band, and only one
     total per band meets the rest of its key, so the bands decide how finely a hot key is split.
+    Where bands are very many, their totals are summed in groups of ``coarser`` bands in turn.
     """
     banded = rows.withColumn("_band", band)
     totals = banded.groupBy(*keys, "_band").agg(*(F.sum(term).alias(name) for name, term in sums.items()))
-    earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums})
+    if coarser:
+        own = {name: F.col(f"_own_{name}") for name in sums}
+        bands = totals.toDF(*keys, "_fine", *(f"_own_{name}" for name in sums))
+        summed = running_sums(bands, keys, "_fine", F.floor(F.col("_fine") / coarser), own)
+        before = ((F.col(name) - term).alias(name) for name, term in own.items())
+        carried = summed.select(*keys, F.col("_fine").alias("_band"), *before)
+    else:
+        earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums})
     within = Window.partitionBy(*keys, "_band").orderBy(order)
     return (
         banded.join(carried, [*keys, "_band"])

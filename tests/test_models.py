@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.times import midnight_ms
 from funnelmart.models import categorizer, embeddings, forecast, propensity, recommender, segments
+from funnelmart.plans import affinity
 from funnelmart.queries import models, streams, visitors
 from funnelmart.queries.shop import Shop
 from funnelmart.runtime import small_frame
@@ -111,6 +112,24 @@ def test_stored_categorizer_ignores_case_and_always_answers(spark, tmp_path):
     assert_rows(predicted.drop("title"), enumerate([8, 8, 7, 7, 7]))
 
 
+def test_a_word_that_many_categories_use_still_decides(spark, tmp_path):
+    known = [("shoe", category) for category in [*range(1, 10), 4]] + [("mug", 20)] * 3
+    items = small_frame(spark, known, "title STRING, category_id INT")
+    predicted = categorizer.Categorizer.train(items, str(tmp_path), own_share=0.9).predict(items)
+    assert_rows(predicted.drop("category_id").distinct(), [("shoe", 4), ("mug", 20)])
+
+
+def test_items_far_apart_in_a_visit_are_related(spark):
+    visit = small_frame(spark, [("v", n, n) for n in range(50)], "visitor_id STRING, event_ms BIGINT, item_id BIGINT")
+    assert_rows(affinity.browsed_together(visit).where("item_id = 0").select("other_item_id"), zip(range(1, 50)))
+
+
+def test_every_day_of_history_affects_the_forecast():
+    steady = [1000] * 200
+    assert forecast.extrapolate([1040, *steady[1:]], 14) != pytest.approx(forecast.extrapolate(steady, 14), rel=1e-6)
+    assert min(forecast.extrapolate([1000] * 30 + [0] * 110, 14)) > 10
+
+
 def test_most_test_items_get_their_category(spark):
     predicted = models.predict_item_category(spark, sample_extract("sf0.01"))
     assert categorizer.evaluate(predicted).where("role = 'test'").head().accuracy >= 0.55
@@ -154,7 +173,7 @@ def test_every_touched_item_has_one_row_and_vectors_have_unit_length(spark, awkw
     learned = models.item_embeddings(spark, awkward_extract)
     sql = "SELECT DISTINCT itemid FROM raw_events WHERE itemid NOTNULL AND visitorid NOTNULL AND timestamp NOTNULL"
     assert_rows(learned.select("item_id"), run_sql(sql, awkward_extract))
-    vectors = [row.embedding for row in learned.collect() if row.embedding]
+    vectors = [row.embedding for row in learned.collect()]
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
 
 

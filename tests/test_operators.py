@@ -3,13 +3,13 @@
 import itertools
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart.operators import graph, joins, overlap, ranking, timeline
+from funnelmart.operators import graph, joins, overlap, ranking, scoring, timeline
 from funnelmart.runtime import small_frame
 from tests.support import assert_rows, tuples
 
@@ -71,18 +71,72 @@ def test_exact_median(spark):
     assert_rows(medians, expected)
 
 
-@pytest.mark.parametrize(("reach", "depth"), [(1, 1), (3, 2), (1000, 3)])
-def test_followers_are_found_across_slices(spark, reach, depth):
+@pytest.mark.parametrize("reach", [1, 3, 1000])
+def test_followers_are_found_across_slices(spark, reach):
     rows = list(set(points(4)))
     expected = [
-        (key, *ordered[i], distance, *ordered[i + distance])
-        for key, ordered in ((key, sorted(group)) for key, group in by_key(rows).items())
-        for distance in range(1, depth + 1)
-        for i in range(len(ordered) - distance)
-        if ordered[i + distance][0] - ordered[i][0] <= reach
+        (key, *one, *other)
+        for key, group in by_key(rows).items()
+        for one, other in itertools.pairwise(sorted(group))
+        if other[0] - one[0] <= reach
     ]
-    found = timeline.followers(small_frame(spark, rows, POINT), "key", "t", reach, depth)
-    assert_rows(found.select("key", "t", "v", "distance", "next.*"), expected)
+    found = timeline.followers(small_frame(spark, rows, POINT), "key", "t", reach)
+    assert_rows(found.select("key", "t", "v", "next.*"), expected)
+
+
+def test_running_sums_are_the_same_through_coarser_bands(spark):
+    rows, band, sums = small_frame(spark, points(4), POINT), F.floor(F.col("t") / 3), {"s": F.col("v")}
+    nested, flat = (ranking.running_sums(rows, ["key"], "t", band, sums, coarser) for coarser in (7, 0))
+    assert_rows(nested, flat)
+
+
+@pytest.mark.parametrize(("k", "depth"), [(1, 1), (4, 3)])
+def test_best_targets_equal_scoring_every_pair(spark, k, depth):
+    rng = random.Random(k)
+    lists = [(f, t, float(rng.choice([0, 1, 1, 2, 30]))) for f in range(12) for t in rng.sample(range(40), 1 + 3 * f)]
+    terms = [(q, f, float(rng.randint(1, 2))) for q in range(60) for f in rng.sample(range(13), 1 + q % 5)]
+    barred = {(rng.randrange(60), rng.randrange(40)) for _ in range(400)}
+    scores = defaultdict(Counter)
+    for (query, feature, weight), (listed, target, value) in itertools.product(terms, lists):
+        if feature == listed and (query, target) not in barred:
+            scores[query][target] += weight * value
+    expected = [
+        (query, position, *scored)
+        for query, own in scores.items()
+        for position, scored in enumerate(sorted(own.items(), key=lambda item: (-item[1], item[0]))[:k], 1)
+    ]
+    best = scoring.best_targets(
+        small_frame(spark, terms, "query INT, feature INT, weight DOUBLE"),
+        small_frame(spark, lists, "feature INT, target INT, value DOUBLE"),
+        k,
+        small_frame(spark, barred, "query INT, target INT"),
+        depth,
+    )
+    assert_rows(best, expected)
+
+
+def families(links):
+    family = {}
+    for link in links:
+        united = frozenset().union(*(family.get(node, [node]) for node in link))
+        family |= dict.fromkeys(united, united)
+    return {members for members in family.values() if len(members) > 1}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_sparse_links_connect_what_all_pairs_connect(spark, seed):
+    rng = random.Random(seed)
+    sets = {n: {int(rng.paretovariate(0.35)) % 150 for _ in range(rng.choice([1, 2, 2, 3, 6]))} for n in range(150)}
+    sets |= {200 + n: {300 + n // 2, 400 + n // 2, 500 + n // 3} for n in range(20)}
+    pairs = [(a, b) for a, b in itertools.combinations(sets, 2) if len(sets[a] & sets[b]) > 1]
+    rows = small_frame(spark, [(n, element) for n in sets for element in sets[n]], "s INT, e INT")
+    assert families(tuples(overlap.links_of_sets_sharing_twice(rows, "s", "e"))) == families(pairs)
+
+
+def test_two_bulk_orders_are_linked_in_linear_size(spark):
+    orders = F.array(F.lit(-1), F.lit(-2), F.col("id"), F.col("id") + 1)
+    links = overlap.links_of_sets_sharing_twice(spark.range(100_000).withColumn("e", F.explode(orders)), "id", "e")
+    assert links.count() < 1_000_000 and links.where("target = 0").select("source").distinct().count() == 100_000
 
 
 def test_next_time_includes_both_ends_of_its_reach(spark):
@@ -111,7 +165,8 @@ def test_a_span_inside_a_longer_one_does_not_end_the_session(spark):
 
 
 @pytest.mark.parametrize("slice_ms", [1, 9, 10_000])
-def test_as_of_join(spark, slice_ms):
+def test_as_of_join(spark, monkeypatch, slice_ms):
+    monkeypatch.setattr(timeline, "SHORT_SLICES_PER_LONG", 5)
     asked = [row[:2] for row in points(7)] + [("never changed", 0)]
     changes = one_per_time(points(8, count=80, values=(1, 2, None)))
     expected = [

@@ -2,17 +2,21 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart.functions.times import Period, midnight_ms
+from funnelmart.functions.times import DAY_MS, Period, midnight_ms
 from funnelmart.jobs import publish, transform
 from funnelmart.operators import joins, ranking, timeline
 from funnelmart.plans import dashboard, staging
 from funnelmart.queries import dashboard as panels
+from funnelmart.queries import steps
 from funnelmart.queries.shop import Shop
 from funnelmart.schemas import FACT_ITEM_DAILY, RAW_EVENTS, STG_EVENTS
+from funnelmart.sources import layouts
+from funnelmart.sources.tables import Table
 from tests.golden import FIRST, JUNE_1, JUNE_2, SECOND, load_raw
 from tests.support import assert_rows, data_files, physical_plan
 
@@ -39,11 +43,20 @@ def largest_share(rows):
     return max(size.n for size in sizes) / sum(size.n for size in sizes)
 
 
+def in_a_burst(rows):
+    """The rows with times that all lie within five seconds."""
+    return rows.withColumn("ms", F.floor(F.col("id") / 16)).where("key = 0")
+
+
 SPLITTING = {
     "join": lambda rows: joins.join_hot(rows, rows.groupBy("key").count(), ["key"]),
     "followers": lambda rows: timeline.followers(rows, "key", "id", 10),
     "next_time": lambda rows: timeline.next_time_where(rows, ["key"], "id", F.col("payload") > 0, 100, "next"),
     "as_of": lambda rows: timeline.join_as_of(rows.drop("payload"), rows, "key", "id", "payload", 100),
+    "followers_in_a_burst": lambda rows: timeline.followers(in_a_burst(rows), "key", "ms", DAY_MS),
+    "next_time_in_a_burst": lambda rows: timeline.next_time_where(
+        in_a_burst(rows), ["key"], "ms", F.col("payload") > 0, DAY_MS, "next"
+    ),
     "versions": lambda rows: timeline.value_versions(rows, ["key"], "id", "payload", 100),
     "running_sums": lambda rows: ranking.running_sums(rows, ["key"], "id", F.floor(F.col("id") / 100), {"n": F.lit(1)}),
 }
@@ -98,8 +111,33 @@ def test_a_total_reads_one_column_of_the_selected_days_and_no_dimension(warehous
     assert re.search(f"PartitionFilters: .*>= {JUNE_2}.*<= {JUNE_2}", plan)
 
 
-def test_restating_a_day_opens_only_its_files(warehouse):
+def test_restating_a_day_opens_no_other_busy_day(warehouse, monkeypatch):
+    monkeypatch.setattr(layouts, "OWN_FOLDER_ROWS", 1)
     transform.stage_events(load_raw(warehouse), [FIRST, SECOND])
     opened = transform.events_on(warehouse, {JUNE_1}).inputFiles()
-    assert all(f"event_date={JUNE_1}" in path for path in opened)
+    assert all(f"own_day={JUNE_1}" in path for path in opened)
     assert 0 < len(opened) < len(data_files(warehouse[STG_EVENTS]))
+
+
+def test_scattered_clocks_share_one_staging_file(warehouse):
+    scattered = [(n * 400 * DAY_MS, "v", "view", 1, None, FIRST) for n in range(600)]
+    days = transform.stage_events(load_raw(warehouse, scattered), [FIRST])
+    assert len(days) == transform.events_on(warehouse, days).count() == 600
+    assert len(data_files(warehouse[STG_EVENTS])) == 1
+
+
+def test_staging_and_quarantine_are_written_from_one_ranking(warehouse):
+    load_raw(warehouse)
+    plans = []
+
+    def note_plan(table, rows, mode):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString().partition("InMemoryRelation"))
+
+    with mock.patch.object(Table, "_write", note_plan):
+        transform.stage_events(warehouse, [FIRST])
+    assert [("Window" in own, "Window" in shared) for own, _, shared in plans] == [(False, True)] * 2
+
+
+def test_the_impacted_days_are_pushed_into_the_scan(spark, awkward_extract):
+    plan = physical_plan(steps.join_impacted_days(spark, awkward_extract), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)
