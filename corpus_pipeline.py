@@ -11,27 +11,43 @@ from funnelmart.runtime import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a rule ensemble, fitted to the folder's labels, takes for good. Without labels all stay."""
+    """Keep what a rule ensemble, fitted to the folder's labels, takes for good.
+
+    A null text is judged like an empty one, and repeated rows stay or go together. Without labels all stay.
+    """
     return rule_ensemble.keep_good(docs, queries.quality_model(spark, docs, sf_dir), queries.THRESHOLD)
 
 
 def drop_rule_failures(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the standard policy of quality rules accepts. Null and empty texts go."""
+    """Keep what the standard policy of quality rules accepts.
+
+    Null and empty texts go, a value exactly at a limit passes, and repeated rows stay or go together.
+    """
     return rule_ledger.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of copies, near copies and repeated rows."""
+    """Keep one document of each group of copies, near copies and repeated rows.
+
+    It has the smallest id; a null id counts as the largest, and a hash of the text breaks ties.
+    """
     return chosen_path.keep_one_per_class(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and languages and repeat small ones. A null source is a source of its own."""
+    """Thin out large sources and languages and repeat small ones.
+
+    Null sources are one source, a null language is predicted like any other, texts without words
+    go, and repeated rows are drawn alike.
+    """
     return queries.flattened_mixture(docs).draw(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row, with its token ids, a place in a training sequence. Every copy gets its own."""
+    """Give each piece of each row, with its token ids, a place in a training sequence.
+
+    Every copy of a row gets its own places, and a null or empty text is the end id alone.
+    """
     return packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
