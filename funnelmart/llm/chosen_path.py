@@ -4,7 +4,7 @@
 2. All sets start in one bucket. A bucket samples 1 / threshold of the embedding's places on
    average, and for each, the sets that share their token there form a child bucket. So a similar
    pair stays together on about one path, and a dissimilar pair soon parts on all.
-3. Splitting goes on until a bucket is small, or so uniform that splitting no longer saves work.
+3. Splitting goes on until a bucket is small, or its sets are so alike that they would not part.
    These leaves are compared by brute force, a large one in tiles that are shared among tasks.
 4. Independent runs repeat until a pair right at the threshold is found with the target recall.
 
@@ -46,6 +46,8 @@ TOKENS = 128
 
 _SPLITS_PER_SHUFFLE = 4
 _EXPECTED_DEPTH = 2 * _SPLITS_PER_SHUFFLE
+# A bucket is not split if its mean similarity reaches this part of the threshold. It is estimated from so many tokens.
+_DENSE, _PROBED_TOKENS = 0.7, 48
 _SHINGLES_PER_BLOCK = 1 << 20
 _COLUMNS_PER_PRODUCT = 4096
 _TILES_PER_BATCH = 256
@@ -131,34 +133,44 @@ def _buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
     sizes = members.groupBy("path").agg(
         F.count("*").alias("n"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("set")).alias("leaf")
     )
-    # Splitting multiplies the buckets, so it saves comparisons only if they shrink by the root of that factor.
-    shrank = F.col("n") < settings.threshold ** (_SPLITS_PER_SHUFFLE / 2) * F.col("parent_n")
     blocks = F.ceil(F.greatest(F.col("n") / settings.bucket_size, F.col("shingles") / _SHINGLES_PER_BLOCK))
-    return join_hot(members.drop("size"), sizes.where(F.col("n") > 1), ["path"]).select(
-        "set",
-        "path",
-        "leaf",
-        "n",
-        F.least(blocks, "n").alias("blocks"),
-        ((F.col("n") > settings.bucket_size) & shrank).alias("open"),
-    )
+    shared = join_hot(members.select("set", "path"), sizes.where(F.col("n") > 1), ["path"])
+    return shared.select("set", "path", "leaf", "n", F.least(blocks, "n").alias("blocks"))
+
+
+def _loose_paths(members: DataFrame, threshold: float) -> DataFrame:
+    """The buckets whose sets are dissimilar on average, so that splitting them saves comparisons.
+
+    If each token is given a random sign, the mean product of two sets' signs is their similarity.
+    The mean over all pairs follows from the square of the sum, so no pair is formed.
+    """
+    signs = (F.signum(F.xxhash64(F.substring("tokens", 2 * place + 1, 2))) for place in range(_PROBED_TOKENS))
+    sums = members.groupBy("path").agg(F.count("*").alias("n"), F.array(*map(F.sum, signs)).alias("sums"))
+    squares = F.aggregate("sums", F.lit(0.0), lambda total, value: total + value * value) / _PROBED_TOKENS
+    return sums.where((squares / F.col("n") - 1) / (F.col("n") - 1) < _DENSE * threshold).select("path")
+
+
+def _levels(members: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> Iterator[DataFrame]:
+    """Split recursively, and give the members of the leaves that each shuffle produces."""
+    level = scratch.save(_buckets(_split(members, settings.threshold), settings))
+    is_large = F.col("n") > settings.bucket_size
+    large = level.where(is_large)
+    if large.isEmpty() or (loose := scratch.save(_loose_paths(large.join(sets, "set"), settings.threshold))).isEmpty():
+        yield level
+    else:
+        yield level.where(~is_large).unionByName(join_hot(large, loose, ["path"], "left_anti"))
+        yield from _levels(join_hot(large, loose, ["path"], "left_semi").join(sets, "set"), sets, settings, scratch)
 
 
 def _leaves(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """Split recursively, in as many runs as the deepest leaf calls for. Gives each set's leaves, largest first."""
+    """Each set's leaves, largest first, from as many runs as the deepest leaf calls for."""
     sets = sets.where(F.col("size") > 0).select("set", "size", "tokens")
     found, runs, deepest = [], 0, _EXPECTED_DEPTH
     while runs < (needed := settings.runs_needed(deepest)):
         roots = F.array(*(F.xxhash64(F.lit(settings.seed), F.lit(run)) for run in range(runs, needed)))
-        members = sets.select("*", F.explode(roots).alias("path"), F.lit(math.inf).alias("parent_n"))
-        for depth in count(_SPLITS_PER_SHUFFLE, _SPLITS_PER_SHUFFLE):
-            level = scratch.save(_buckets(_split(members, settings.threshold), settings))
-            found.append(level.where(~F.col("open")))
-            deepest = max(deepest, depth)
-            if level.where("open").isEmpty():
-                break
-            members = level.where("open").select("set", "path", F.col("n").alias("parent_n")).join(sets, "set")
-        runs = needed
+        levels = list(_levels(sets.withColumn("path", F.explode(roots)), sets, settings, scratch))
+        found += levels
+        runs, deepest = needed, max(deepest, len(levels) * _SPLITS_PER_SHUFFLE)
     leaves = F.sort_array(F.collect_set(F.struct("n", "leaf", "blocks")), asc=False)
     return union_all(found).groupBy("set").agg(leaves.alias("leaves"))
 
