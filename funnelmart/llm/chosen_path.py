@@ -21,7 +21,7 @@ from itertools import batched, count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.blocks import (
@@ -51,6 +51,7 @@ _DENSE, _PROBED_TOKENS = 0.7, 48
 _SHINGLES_PER_BLOCK = 1 << 20
 _COLUMNS_PER_PRODUCT = 4096
 _TILES_PER_BATCH = 256
+_BITMAP_WORDS = 1 << 22
 _PERMUTATIONS = np.random.default_rng(0).integers(0, 1 << 32, TOKENS, np.uint32) | 1
 _LEFT, _RIGHT = 1, 2
 
@@ -265,9 +266,17 @@ def _map_tiles(
     return map_partitions(seats.repartition(partitions, "tile").sortWithinPartitions("tile"), run, schema)
 
 
-def _fetch(docs: DataFrame, wanted: DataFrame, column: Column) -> DataFrame:
-    """Add a ``column`` of the documents to rows with distinct row keys."""
-    return first_per_key(wanted.join(docs.select(*row_key(), column), list(ROW_KEY)), ROW_KEY, ["text_key"])
+def _possibly_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most unwanted rows before they are shuffled, by a broadcast bitmap of a fixed largest size."""
+    word = F.pmod(F.shiftright("text_key", 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(text_key & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    return rows.select("*", word).join(bitmap, "word").where(bit.bitwiseAND(F.col("bits")) != 0).drop("word", "bits")
+
+
+def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join one of the ``rows`` to each ``wanted`` row key."""
+    return first_per_key(wanted.join(rows, list(ROW_KEY)), ROW_KEY, ["text_key"])
 
 
 def _links(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -288,7 +297,8 @@ def _links(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Sc
     )
     travels = promising.groupBy("set").agg(F.collect_list(F.struct(*seat)).alias("seats"))
     wanted = scratch.save(travels.join(sets.select("set", "copies", "first.id_key", "first.text_key"), "set"))
-    texts = _fetch(docs, wanted, whole_text().alias("text")).select("set", "copies", "text", F.inline("seats"))
+    likely = _possibly_wanted(docs.select(*row_key(), whole_text().alias("text")), wanted)
+    texts = _fetch(likely, wanted).select("set", "copies", "text", F.inline("seats"))
     schema = "set long, partners long, anchor long"
     return scratch.save(_map_tiles(texts, lambda tile: _confirmed(tile, threshold), schema, with_shingles))
 
@@ -339,4 +349,4 @@ def keep_one_per_class(docs: DataFrame, settings: JoinSettings | None = None) ->
     """One row of each class, with all its columns: one with the smallest ``doc_id``, once even if it is repeated."""
     leads = (F.col("id_key") == F.col("leader.id_key")) & (F.col("text_key") == F.col("leader.text_key"))
     leaders = _classify(docs, settings or JoinSettings()).where(leads).select(*ROW_KEY).distinct()
-    return _fetch(docs, leaders, F.struct("*").alias("row")).select("row.*")
+    return _fetch(docs.select(*row_key(), F.struct("*").alias("row")), leaders).select("row.*")
