@@ -1,5 +1,6 @@
 """Tables whose folders are arranged so that a small change costs little, however large they are."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
@@ -64,9 +65,13 @@ class UpsertedTable(Table):
             self._fold(editions)
 
     def _fold(self, editions: list[int]) -> None:
+        """The result takes the first one's number once that is free, so that folders are used again."""
         folded = self._laid_out(self._current(self._scan({"edition": editions})))
         self._write(self._arranged(folded), "overwrite")
         self._drop(editions)
+        for folder in self._find({"edition": [editions[-1] + 1]}):
+            shard = folder.partition("/")[2]
+            files.move_into(self.spark, f"{self.path}/{folder}", f"{self.path}/edition={editions[0]}/{shard}")
 
     def _drop(self, editions: list[int]) -> None:
         """Oldest first, so that a stop on the way never uncovers an overwritten row."""
@@ -131,6 +136,13 @@ class DatedTable(Table):
         """Add rows in new files."""
         self._write(self._arranged(self._laid_out(rows)), "append")
 
+    def compact(self) -> None:
+        """Write each batch again whose files come from several writes, as their names show."""
+        for batch in self.batches():
+            names = self._find({"ingestion_date": [batch]}, DATA_FILES)
+            if len({re.search(r"/part-\d+-([^.]+)", name)[1] for name in names}) > 1:
+                self.replace(self.read(ingestion_date=[batch]), ingestion_date=[batch])
+
     def _levels(self) -> StructType:
         return columns(ingestion_date=DATE, own_day=DATE)
 

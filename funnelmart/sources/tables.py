@@ -130,6 +130,9 @@ class Table:
         if folders:
             self._swap(match(self._open(folders), "left_anti"), their_files)
 
+    def compact(self) -> None:
+        """Merge the pieces that many small writes have left. Plain partitions are written whole and have none."""
+
     def register(self) -> None:
         """Make the table known to Spark SQL as ``<layer>.<name>``, with its current partitions."""
         name = f"{self.spec.layer}.{self.spec.name}"

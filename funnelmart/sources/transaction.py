@@ -8,13 +8,15 @@ next job completes what is left to do.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelmart.schemas import RAW_EVENTS, TableSpec
 from funnelmart.sources import files
-from funnelmart.sources.tables import Scope, Table, empty_partitions
+from funnelmart.sources.tables import MAIN_SHARD, SHARD, Scope, Table, empty_partitions
 
 _PENDING = "_pending"
 # The names that the record takes in turn.
@@ -54,6 +56,21 @@ def empty_abandoned_writes(spark: SparkSession, root: str) -> None:
 class CommittedTable(Table):
     """A table that transactions write. It shows a committed change whole, even before that is in place."""
 
+    def compact(self) -> None:
+        """Merge the shards, named ``<stream>@<micro-batch>``, that each stream has added to each batch.
+
+        The last one stays apart, because its micro-batch may be replayed.
+        """
+        streams = defaultdict(dict)
+        for folder in self.folders() if self.spec.appendable else ():
+            stream, _, micro_batch = folder.partition("@")
+            streams[stream][int(micro_batch or 0)] = folder
+        for shards in streams.values():
+            settled = [folder for _, folder in sorted(shards.items())[:-1]]
+            if len(settled) > 1:
+                with Transaction(self.spark, self.root) as transaction:
+                    transaction.replace(self.spec, self._open(settled), settled, self._value_in(settled[-1], SHARD))
+
     def _scan(self, scope: Scope) -> DataFrame:
         for folder, state in _unfinished(self.spark, self.root):
             old = _record(self.spark, folder, state)["old"] if state == _COMMITTED else []
@@ -74,10 +91,12 @@ class Transaction:
     def __enter__(self) -> "Transaction":
         return self
 
-    def replace(self, spec: TableSpec, rows: DataFrame, folders: Collection[str] | None = None) -> DataFrame:
+    def replace(
+        self, spec: TableSpec, rows: DataFrame, folders: Collection[str] | None = None, shard: str = MAIN_SHARD
+    ) -> DataFrame:
         """Have ``rows`` take the place of some ``folders`` of a table, by default all, and return them as written."""
         aside = Table(self._spark, self._folder, spec)
-        aside.replace(rows)
+        aside.append(rows, F.lit(shard))
         old = Table(self._spark, self._root, spec).folders() if folders is None else folders
         for kind, names in (("old", old), ("new", aside.folders())):
             self._partitions[kind].extend([f"{spec.layer}/{spec.name}/{name}" for name in names])

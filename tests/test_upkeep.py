@@ -18,6 +18,7 @@ from funnelmart.schemas import (
     RAW_EVENTS,
     REJECTED_EVENTS,
     STAGING_TABLES,
+    STG_EVENTS,
     STG_ITEM_PROPERTIES,
 )
 from funnelmart.sources.jdbc import embedded_database
@@ -110,6 +111,17 @@ def test_compaction_changes_no_row_when_stopped_repeated_or_followed_by_a_replay
     assert data_files(log) == files and len(files) == (3 if spec.partition_by else 1)
 
 
+def test_streamed_raw_and_staged_events_are_compacted_and_survive_a_replay(warehouse):
+    raw = warehouse[RAW_EVENTS]
+    for micro_batch in range(3):
+        loading.ingest_events(warehouse, raw.frame(EVENTS[micro_batch:8:3]), micro_batch)
+    maintenance.compact(warehouse)
+    assert (len(raw.folders()), len(data_files(warehouse[STG_EVENTS]))) == (2, 1)
+    loading.ingest_events(warehouse, raw.frame(EVENTS[2:8:3]), 2)
+    assert_rows(raw.read(), EVENTS[:8])
+    assert audit.audit(warehouse).where("NOT passed").isEmpty()
+
+
 def test_sketches_read_a_batch_once_and_forget_a_withdrawn_one(warehouse):
     def visitors():
         sketches.refresh_visitor_sketches(warehouse)
