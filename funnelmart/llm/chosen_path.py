@@ -261,9 +261,10 @@ def _map_tiles(
         results = map(step, sorted_groups(prepare(batches), "tile"))
         return map(pa.concat_batches, batched(results, _TILES_PER_BATCH))
 
-    # Tiles are small to shuffle and costly to compare, so Spark must not merge their partitions.
+    # Tiles are small to shuffle and costly to compare, so Spark must not merge their partitions. Ranges,
+    # unlike hashes, are drawn by the rows in them, which keeps two large tiles out of one task.
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_partitions(seats.repartition(partitions, "tile").sortWithinPartitions("tile"), run, schema)
+    return map_partitions(seats.repartitionByRange(partitions, "tile").sortWithinPartitions("tile"), run, schema)
 
 
 def _possibly_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
