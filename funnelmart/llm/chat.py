@@ -132,7 +132,7 @@ def format_conversations(
     numbers. An ordinary conversation is one segment. An endless one is shared among tasks, and its
     segments in order make its whole text. A row has:
 
-    * ``n_turns`` and the ``text``;
+    * the conversation's ``n_segments``, and its own ``n_turns`` and ``text``;
     * ``loss_spans``: the ``start`` (code points from 0) and ``length`` of each text of ``trained_role``;
     * ``attachments``: the ``kind``, ``uri``, ``start``, ``length`` and ``n_tokens`` of each placeholder, in order;
     * ``expanded_tokens``: markers, estimated text tokens and expanded attachments together.
@@ -144,9 +144,9 @@ def format_conversations(
     """
     visitor = visitor or PartVisitor()
     role, parts = F.col("role"), F.col("parts")
+    segment = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(2**63 - 1))
     flattened = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(2**63 - 1)).alias("segment"),
+        F.struct("conv_id", segment.alias("segment")).alias("key"),
         "turn",
         F.coalesce(role, F.lit("")).alias("role"),
         F.transform(F.coalesce(parts, F.array()), lambda part: visitor.visit(part)).alias("parts"),
@@ -155,7 +155,7 @@ def format_conversations(
     head = F.concat(F.lit(OPEN), escape(role), F.lit(SAYS))
     body = F.array_join(parts["rendered"], "\n")
     text = F.concat(head, body, F.lit(CLOSE))
-    order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", body, "parts")
+    order = Window.partitionBy("key").orderBy("turn", "role", body, "parts")
     before = F.coalesce(F.sum(F.length(text)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     numbered = flattened.withColumns({"place": F.row_number().over(order), "first": before + F.length(head)})
 
@@ -168,13 +168,15 @@ def format_conversations(
         _fields(attachments, "kind", "uri", "start", "length", "n_tokens").alias("attachments"),
     )
     tokens = F.aggregate(parts["n_tokens"], visitor.text_tokens(role) + _MARKERS_PER_TURN, lambda total, n: total + n)
+    siblings = F.count("*").over(Window.partitionBy("key.conv_id"))
     return (
         numbered.withColumn("parts", _placed(parts, F.col("first")))
-        .groupBy("conv_id", "segment")
+        .groupBy("key")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(tokens).alias("expanded_tokens"))
+        .join(flattened.select("key").distinct().withColumn("n_segments", siblings), "key", "left")
         .select(
-            "conv_id",
-            "segment",
+            "key.*",
+            "n_segments",
             F.size("turns").cast("long").alias("n_turns"),
             F.array_join("turns.text", "").alias("text"),
             F.flatten("turns.loss_spans").alias("loss_spans"),
