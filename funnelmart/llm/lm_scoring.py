@@ -23,7 +23,7 @@ COMMON_EVENTS = 1_000_000
 _COUNTS_PER_FLUSH = 1_000_000
 _BANDS_PER_DOUBLING = 4
 
-# The events of a block of texts, and each text's offset among them. Every text has at least one.
+# The events of a block of texts, as numbers or dictionary-encoded, and each text's offset. Every text has an event.
 Events = Callable[[Words], tuple[pa.Array, np.ndarray]]
 
 
@@ -44,6 +44,13 @@ def _lower_words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_lower(texts))
 
 
+def _counted(events: pa.Array) -> pa.Table:
+    if isinstance(events, pa.DictionaryArray):
+        counts = np.bincount(events.indices, minlength=len(events.dictionary))
+        return pa.table({"event": events.dictionary, "n": counts}).filter(counts > 0)
+    return pa.table(list(np.unique(events, return_counts=True)), ["event", "n"])
+
+
 def _added_up(tables: list[pa.Table]) -> pa.Table:
     totals = pa.concat_tables(tables).group_by("event", use_threads=False).aggregate([("n", "sum")])
     return totals.select(["event", "n_sum"]).rename_columns(["event", "n"])
@@ -55,8 +62,7 @@ def count_events(docs: DataFrame, events: Events, event_type: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held: list[pa.Table] = []
         for block in text_blocks(batches):
-            counts = pc.value_counts(events(_lower_words(block["text"]))[0])
-            held.append(pa.table({"event": counts.field("values"), "n": counts.field("counts")}))
+            held.append(_counted(events(_lower_words(block["text"]))[0]))
             if sum(map(len, held)) > 2 * _COUNTS_PER_FLUSH:
                 held = [_added_up(held)]
                 if len(held[0]) > _COUNTS_PER_FLUSH:
@@ -68,6 +74,14 @@ def count_events(docs: DataFrame, events: Events, event_type: str) -> DataFrame:
     return partial.groupBy("event").agg(F.sum("n").alias("n"))
 
 
+def _prices(events: pa.Array, common: pa.Table) -> np.ndarray:
+    """The price of each event, or NaN if it is not a common one."""
+    if isinstance(events, pa.DictionaryArray):
+        return _prices(events.dictionary, common)[events.indices]
+    places = pc.index_in(events, common["event"].cast(events.type)).fill_null(-1).to_numpy()
+    return np.append(common["log10_p"].to_numpy(), np.nan)[places]
+
+
 def _common(seen: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` of the most frequent events. A histogram of the counts finds the cut without a sort."""
     band = F.floor(F.log2("n") * _BANDS_PER_DOUBLING)
@@ -96,10 +110,11 @@ def score_documents(
         words, columns = _lower_words(texts), {}
         for number, (events_of, common) in enumerate(lookups):
             events, offsets = events_of(words)
-            places = pc.index_in(events, common.value["event"].cast(events.type)).fill_null(-1).to_numpy()
-            prices, rare = np.append(common.value["log10_p"].to_numpy(), 0.0), np.flatnonzero(places < 0)
+            prices = _prices(events, common.value)
+            rare = np.flatnonzero(np.isnan(prices))
+            prices[rare] = 0
             columns[f"n_{number}"] = np.diff(offsets)
-            columns[f"sum_{number}"] = np.add.reduceat(prices[places], offsets[:-1])
+            columns[f"sum_{number}"] = np.add.reduceat(prices, offsets[:-1])
             columns[f"rare_{number}"] = list_array(events.take(rare), np.searchsorted(rare, offsets))
         return columns
 

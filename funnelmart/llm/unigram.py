@@ -19,7 +19,7 @@ _LONGEST_COMMON_WORD = 48
 
 def _tokens(words: Words) -> tuple[pa.Array, np.ndarray]:
     codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
-    tokens = pa.concat_arrays([words.vocabulary, pa.array([_END])]).take(codes)
+    tokens = pa.DictionaryArray.from_arrays(codes, pa.concat_arrays([words.vocabulary, pa.array([_END])]))
     return tokens, words.offsets + np.arange(len(words.offsets))
 
 
