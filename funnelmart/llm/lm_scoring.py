@@ -18,7 +18,7 @@ from funnelmart.llm.blocks import Columns, Words, list_array, map_blocks, map_pa
 from funnelmart.llm.text import whole_text
 from funnelmart.runtime import materialize
 
-COMMON_EVENTS = 1_000_000
+COMMON_EVENTS = 500_000
 
 _COUNTS_PER_FLUSH = 1_000_000
 _BANDS_PER_DOUBLING = 4
@@ -53,6 +53,7 @@ def _counted(events: pa.Array) -> pa.Table:
 
 def _added_up(tables: list[pa.Table]) -> pa.Table:
     totals = pa.concat_tables(tables).group_by("event", use_threads=False).aggregate([("n", "sum")])
+    pa.default_memory_pool().release_unused()
     return totals.select(["event", "n_sum"]).rename_columns(["event", "n"])
 
 
@@ -79,6 +80,8 @@ def _prices(events: pa.Array, common: pa.Table) -> np.ndarray:
     if isinstance(events, pa.DictionaryArray):
         return _prices(events.dictionary, common)[events.indices]
     places = pc.index_in(events, common["event"].cast(events.type)).fill_null(-1).to_numpy()
+    # Arrow would keep the memory of its hash table, which numpy cannot use.
+    pa.default_memory_pool().release_unused()
     return np.append(common["log10_p"].to_numpy(), np.nan)[places]
 
 
