@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 10_000
+# Lanes are hashed to partitions, so it takes several for each to fill them evenly.
+_LANES_PER_PARTITION, _LEAST_LANE_ROWS = 16, 250
+_SKEW_JOIN_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,6 +51,23 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return missing_rows(updates, target, keys).unionByName(updates)
 
 
+def _salted(rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each frequent ``_route`` into lanes by their content, and repeat its lookup rows in each.
+
+    As many routes are broadcast as there are shuffle partitions. Any other has fewer rows than an average partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = rows.groupBy("_route").count().orderBy(F.desc("count"), "_route").limit(partitions)
+    needed = F.least(F.ceil(F.col("count") / _LEAST_LANE_ROWS), F.lit(_LANES_PER_PARTITION * partitions))
+    widths, lanes = F.broadcast(frequent.select("_route", needed.alias("_width"))), F.coalesce("_width", F.lit(1))
+    content = F.xxhash64(*(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(widths, "_route", "left").withColumn("_salt", lane).drop("_width")
+
+    return with_lane(rows, F.pmod(content, lanes)), with_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+
+
 def join_hot(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a few keys may be very frequent, to a ``lookup`` with few rows per key.
 
@@ -56,9 +76,15 @@ def join_hot(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     by ``keys`` breaks the first condition, and grouping by ``keys`` afterwards breaks the second.
     Joining on the hash of the keys as well gives the join a partitioning of its own, which meets
     both. A lookup that turns out small is still broadcast.
+
+    In a session without adaptive skew joins the frequent keys are salted, which costs a pass to
+    count them. ``how`` is an inner or a left join of any kind.
     """
     route = F.xxhash64(*keys).alias("_route")
-    return rows.select("*", route).join(lookup.select("*", route), ["_route", *keys], how).drop("_route")
+    rows, lookup, routing = rows.select("*", route), lookup.select("*", route), ["_route"]
+    if any(rows.sparkSession.conf.get(setting).lower() != "true" for setting in _SKEW_JOIN_SETTINGS):
+        (rows, lookup), routing = _salted(rows, lookup), ["_route", "_salt"]
+    return rows.join(lookup, [*routing, *keys], how).drop(*routing)
 
 
 def count_up(rows: DataFrame, upto: Column, number: str) -> DataFrame:

@@ -67,6 +67,21 @@ def test_a_hot_key_is_shared_among_tasks(hot, operator):
     assert largest_share(SPLITTING[operator](hot)) < 0.25
 
 
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"])
+def test_a_hot_key_is_salted_where_spark_would_not_split_it(hot, configure, setting):
+    configure({setting: "false"})
+    assert largest_share(SPLITTING["join"](hot)) < 0.25
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(hot, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 > 0, F.col("key"))
+    rows = hot.where("id < 9000").select(key.alias("key"), "id", F.create_map("id", "payload").alias("extra"))
+    lookup = hot.where("id < 1200").select((F.col("id") % 600).alias("key"), "payload")
+    assert_rows(joins.join_hot(rows, lookup, ["key"], how).drop("extra"), rows.join(lookup, "key", how).drop("extra"))
+
+
 def test_a_plain_join_would_leave_the_hot_key_to_one_task(hot):
     assert largest_share(hot.join(hot.groupBy("key").count(), "key")) > 0.5
 
