@@ -1,8 +1,8 @@
 """Reading text files in parallel while knowing each line's exact position.
 
 A file is a single file or several consecutive pieces. It is read once, and each line is stored with
-its split and its place there. The running total of the splits' sizes then numbers the stored lines
-without a shuffle, however the cluster has changed in between.
+its split and its place there. The running total of the splits' sizes then numbers the stored lines,
+however the cluster has changed in between, and without a shuffle while the splits can be broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from funnelmart.errors import DeliveryError
 from funnelmart.operators.ranking import global_running_sums
-from funnelmart.runtime import lookup_frame, materialize
+from funnelmart.runtime import BROADCAST_ROW_LIMIT, lookup_frame, materialize
 from funnelmart.schemas import BIGINT, STRING, columns
 
 _SPLIT = columns(piece=STRING, split_start=BIGINT)
 
+# Up to this many splits, adding up their sizes is not worth a Spark job.
+COLLECTED_SPLITS = 10_000
+
 # A record of more characters than this is taken for the text between two stray quotes.
 LONGEST_RECORD = 2**26
 
@@ -44,6 +47,24 @@ def first_line(spark: SparkSession, pieces: Sequence[str]) -> str | None:
     return None
 
 
+def _shifts(splits: DataFrame) -> tuple[DataFrame, int]:
+    """Each split's ``shift`` from its serial numbers to line numbers, and the number of all lines."""
+    few = splits.limit(COLLECTED_SPLITS + 1).collect()
+    if len(few) > COLLECTED_SPLITS:
+        in_file_order = [F.length("piece"), F.col("piece"), F.col("split_start")]
+        ends, totals = global_running_sums(splits, in_file_order, {"end": F.col("n_lines")})
+        shift = F.col("end") - F.col("n_lines") - F.col("first_serial")
+        summed = ends.select(*_SPLIT.names, shift.alias("shift"))
+        return F.broadcast(summed) if summed.count() <= BROADCAST_ROW_LIMIT else summed, totals["end"]
+
+    count = 0
+    shifts = []
+    for split in sorted(few, key=lambda split: (len(split.piece), split.piece, split.split_start)):
+        shifts.append((*split[: len(_SPLIT)], count - split.first_serial))
+        count += split.n_lines
+    return lookup_frame(splits.sparkSession, shifts, columns(_SPLIT, shift=BIGINT)), count
+
+
 def number_lines(spark: SparkSession, paths: str | list[str], keep: Keep = KEEP_IN_SCRATCH) -> NumberedLines:
     """Number all lines of a file, empty ones included, however Spark divides the reading."""
     stored = keep(
@@ -55,14 +76,8 @@ def number_lines(spark: SparkSession, paths: str | list[str], keep: Keep = KEEP_
         )
     )
     splits = stored.groupBy(*_SPLIT.names).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
-
-    count = 0
-    shifts = []
-    for split in sorted(splits.collect(), key=lambda split: (len(split.piece), split.piece, split.split_start)):
-        shifts.append((*split[: len(_SPLIT)], count - split.first_serial))
-        count += split.n_lines
-
-    shifted = stored.join(lookup_frame(spark, shifts, columns(_SPLIT, shift=BIGINT)), _SPLIT.names)
+    shifts, count = _shifts(splits)
+    shifted = stored.join(shifts, _SPLIT.names)
     return NumberedLines(shifted.select((F.col("serial") + F.col("shift")).alias("line_no"), "line"), count)
 
 

@@ -100,6 +100,18 @@ def test_written_records_are_read_back_unchanged(spark, records, quoting):
     assert_rows(parsed, [(ms, item, name or None, value or None, None) for ms, item, name, value in records])
 
 
+@pytest.mark.parametrize("broadcast_rows", [2, 1000])
+def test_splits_too_many_to_collect_are_numbered_by_spark(spark, configure, tmp_path, monkeypatch, broadcast_rows):
+    configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("funnelmart.sources.lines.COLLECTED_SPLITS", 2)
+    monkeypatch.setattr("funnelmart.sources.lines.BROADCAST_ROW_LIMIT", broadcast_rows)
+    for number, piece in enumerate(itertools.batched(LINES, 250)):
+        (tmp_path / f"part-{number}").write_text("\n".join(piece) + "\n")
+    numbered = number_lines(spark, str(tmp_path))
+    assert numbered.count == len(LINES)
+    assert_rows(numbered.rows, list(enumerate(LINES)))
+
+
 def test_windows_line_ends_and_byte_order_mark(spark, tmp_path):
     (tmp_path / "events.csv").write_bytes(f"﻿{HEADER}\r\n1,v,view,2,t\r\n\r\n3,v,view,4,\r\n".encode())
     expected = [(1, 1, "v", "view", 2, "t"), (2, *[None] * 5), (3, 3, "v", "view", 4, None)]
