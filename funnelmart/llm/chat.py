@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.llm.text import let
+from funnelmart.operators.joins import count_up, join_hot
+from funnelmart.runtime import materialize
 
 PART = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 OPEN, SAYS, CLOSE = "<|turn|>", "<|says|>", "<|end|>\n"
@@ -120,6 +122,42 @@ def _fields(parts: Column, *names: str) -> Column:
     return F.transform(parts, lambda part: F.struct(*(part[name].alias(name) for name in names)))
 
 
+def _body() -> Column:
+    return F.array_join("parts.rendered", "\n")
+
+
+def _turn_order() -> list[Column | str]:
+    return ["turn", "role", _body(), "parts"]
+
+
+def _cut_crowds(turns: DataFrame, limit: int) -> DataFrame:
+    """Give each ``limit`` rows of a ``key`` that has more their own ``key.run``, which rises in turn order.
+
+    Equal rows are numbered first, so that a range sort can share even them among tasks. Its bounds
+    come from a sample, so the runs are stored before they are used twice.
+    """
+    crowded = turns.groupBy("key").count().where(F.col("count") > limit).select("key")
+    if crowded.isEmpty():
+        return turns
+    distinct = join_hot(turns, crowded, ["key"], "left_semi").groupBy(*turns.columns).count()
+    order = ["key", *_turn_order(), "copy"]
+    ordered = count_up(distinct, F.col("count"), "copy").repartitionByRange(*order).sortWithinPartitions(*order)
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(limit))
+    runs = materialize(ordered.select(*turns.columns, run.alias("run")), "crowded-turns")
+    cut = runs.withColumn("key", F.col("key").withField("run", F.col("run"))).drop("run")
+    return join_hot(turns, crowded, ["key"], "left_anti").unionByName(cut)
+
+
+def _segment_numbers(turns: DataFrame) -> DataFrame:
+    """Each ``key``'s number as a ``segment`` of its conversation, and that one's ``n_segments``."""
+    conversation = Window.partitionBy("key.conv_id")
+    numbers = {
+        "segment": F.row_number().over(conversation.orderBy("key")).cast("long") - 1,
+        "n_segments": F.count("*").over(conversation),
+    }
+    return turns.select("key").distinct().withColumns(numbers)
+
+
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor | None = None,
@@ -128,9 +166,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART``.
 
-    The result has a row per ``conv_id`` and ``segment``, which covers ``turns_per_segment`` turn
-    numbers. An ordinary conversation is one segment. An endless one is shared among tasks, and its
-    segments in order make its whole text. A row has:
+    The result has a row per ``conv_id`` and ``segment``, numbered from 0, with at most
+    ``turns_per_segment`` turns. An ordinary conversation is one segment. An endless one is shared
+    among tasks, even if all its turns have one number or none, and its segments in order make its
+    whole text. A row has:
 
     * the conversation's ``n_segments``, and its own ``n_turns`` and ``text``;
     * ``loss_spans``: the ``start`` (code points from 0) and ``length`` of each text of ``trained_role``;
@@ -144,18 +183,18 @@ def format_conversations(
     """
     visitor = visitor or PartVisitor()
     role, parts = F.col("role"), F.col("parts")
-    segment = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(2**63 - 1))
-    flattened = turns.select(
-        F.struct("conv_id", segment.alias("segment")).alias("key"),
+    band = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(2**63 - 1))
+    visited = turns.select(
+        F.struct("conv_id", band.alias("band"), F.lit(0).cast("long").alias("run")).alias("key"),
         "turn",
         F.coalesce(role, F.lit("")).alias("role"),
         F.transform(F.coalesce(parts, F.array()), lambda part: visitor.visit(part)).alias("parts"),
     )
+    flattened = _cut_crowds(visited, turns_per_segment)
 
     head = F.concat(F.lit(OPEN), escape(role), F.lit(SAYS))
-    body = F.array_join(parts["rendered"], "\n")
-    text = F.concat(head, body, F.lit(CLOSE))
-    order = Window.partitionBy("key").orderBy("turn", "role", body, "parts")
+    text = F.concat(head, _body(), F.lit(CLOSE))
+    order = Window.partitionBy("key").orderBy(*_turn_order())
     before = F.coalesce(F.sum(F.length(text)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     numbered = flattened.withColumns({"place": F.row_number().over(order), "first": before + F.length(head)})
 
@@ -168,14 +207,14 @@ def format_conversations(
         _fields(attachments, "kind", "uri", "start", "length", "n_tokens").alias("attachments"),
     )
     tokens = F.aggregate(parts["n_tokens"], visitor.text_tokens(role) + _MARKERS_PER_TURN, lambda total, n: total + n)
-    siblings = F.count("*").over(Window.partitionBy("key.conv_id"))
     return (
         numbered.withColumn("parts", _placed(parts, F.col("first")))
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(tokens).alias("expanded_tokens"))
-        .join(flattened.select("key").distinct().withColumn("n_segments", siblings), "key", "left")
+        .join(_segment_numbers(flattened), "key", "left")
         .select(
-            "key.*",
+            "key.conv_id",
+            "segment",
             "n_segments",
             F.size("turns").cast("long").alias("n_turns"),
             F.array_join("turns.text", "").alias("text"),

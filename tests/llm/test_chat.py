@@ -82,5 +82,22 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     }
 
 
+def test_crowds_of_tied_repeated_and_unnumbered_turns_are_cut_into_bounded_segments(spark):
+    tied = [(1, 3, "user", f"said {n:03}") for n in range(100)]
+    repeated = [(1, 4, "assistant", "again")] * 100
+    unnumbered = [(1, None, "user", f"late {n:03}") for n in range(100)]
+    rows = [(1, 0, "system", "first"), *tied, *repeated, (1, 20, "user", "between"), *unnumbered]
+    rows += [(None, 0, "assistant", "whose?")] * 40 + [(2, 0, "user", "short")]
+    turns = documents(spark, [(*row[:3], [text(row[3])]) for row in reversed(rows)], TURNS)
+
+    formatted = chat.format_conversations(turns, turns_per_segment=16)
+    assert formatted.agg(F.max("n_turns")).first()[0] <= 16
+    assert read_back(formatted) == read_back(chat.format_conversations(turns))
+    assert read_back(formatted)[1] == ([row[2:] for row in rows if row[0] == 1], ["again"] * 100)
+    numbers = formatted.groupBy("conv_id", "n_segments").agg(F.sort_array(F.collect_list("segment")))
+    assert all(list(segments) == list(range(n_segments)) for _, n_segments, segments in tuples(numbers))
+    assert not uses_python(physical_plan(formatted))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat.format_conversations(documents(spark, [], TURNS)).isEmpty()
