@@ -11,6 +11,9 @@
 A pair that meets in several leaves belongs to the first, so each link is counted once. Pairs exist
 only in the matrix of one tile, which returns a count and a neighbour for each of its sets. Links
 are confirmed on the full shingle sets, so none is false.
+
+Counting the links among n near copies takes n ** 2 steps. Deduplication needs only the classes, so
+it skips the tiles whose sets are connected already, and such a group costs it about n.
 """
 
 import math
@@ -21,7 +24,7 @@ from itertools import batched, count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmart.llm.blocks import (
@@ -49,6 +52,8 @@ _EXPECTED_DEPTH = 2 * _SPLITS_PER_SHUFFLE
 # A bucket is not split if its mean similarity reaches this part of the threshold. It is estimated from so many tokens.
 _DENSE, _PROBED_TOKENS = 0.7, 48
 _SHINGLES_PER_BLOCK = 1 << 20
+# A leaf of more blocks than this is wide. Its blocks are first connected along a tree with so many branches.
+_FEW_BLOCKS, _BRANCHES = 4, 8
 _COLUMNS_PER_PRODUCT = 4096
 _TILES_PER_BATCH = 256
 _BITMAP_WORDS = 1 << 22
@@ -129,14 +134,18 @@ def _split(members: DataFrame, threshold: float) -> DataFrame:
     return members.drop("branch", "tokens")
 
 
+def _blocks(n: Column, shingles: Column, settings: JoinSettings) -> Column:
+    """How many blocks ``n`` sets with so many ``shingles`` need, if two blocks are to fit into a task."""
+    return F.least(F.ceil(F.greatest(n / settings.bucket_size, shingles / _SHINGLES_PER_BLOCK)), n)
+
+
 def _buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """The members of buckets with two or more. A bucket's ``leaf`` name is the same wherever the same sets meet."""
     sizes = members.groupBy("path").agg(
         F.count("*").alias("n"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("set")).alias("leaf")
     )
-    blocks = F.ceil(F.greatest(F.col("n") / settings.bucket_size, F.col("shingles") / _SHINGLES_PER_BLOCK))
     shared = join_hot(members.select("set", "path"), sizes.where(F.col("n") > 1), ["path"])
-    return shared.select("set", "path", "leaf", "n", F.least(blocks, "n").alias("blocks"))
+    return shared.select("set", "path", "leaf", "n", _blocks(F.col("n"), F.col("shingles"), settings).alias("blocks"))
 
 
 def _loose_paths(members: DataFrame, threshold: float) -> DataFrame:
@@ -176,23 +185,55 @@ def _leaves(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFr
     return union_all(found).groupBy("set").agg(leaves.alias("leaves"))
 
 
-def _seats(sets: DataFrame) -> DataFrame:
-    """Seat each set on a ``side`` of a ``tile`` with each block of its leaves, and list its ``earlier`` leaves."""
-    leaf, partner = F.col("entry.leaf"), F.col("partner")
-    own = F.pmod(F.xxhash64("set", leaf), "entry.blocks")
-    return (
-        sets.select("*", F.posexplode("leaves").alias("place", "entry"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("entry.blocks") - 1)))
-        .withColumns(
-            {
-                "tile": F.xxhash64(leaf, F.least(own, partner), F.greatest(own, partner)),
-                "side": F.when(own < partner, _LEFT).when(own > partner, _RIGHT).otherwise(_LEFT | _RIGHT),
-                "earlier": F.slice("leaves.leaf", 1, F.col("place")),
-            }
-        )
+def _memberships(sets: DataFrame) -> DataFrame:
+    """Each set in each of its ``leaves``, with the ``block`` that it falls into and a list of its ``earlier`` ones."""
+    entries = sets.select("*", F.posexplode("leaves").alias("place", "entry"))
+    block = F.pmod(F.xxhash64("set", "entry.leaf"), "entry.blocks").alias("block")
+    earlier = F.slice("leaves.leaf", 1, F.col("place")).alias("earlier")
+    return entries.select(*sets.drop("leaves").columns, "entry.leaf", "entry.blocks", block, earlier)
+
+
+def _seats(members: DataFrame, partners: Column) -> DataFrame:
+    """Seat each member on a ``side`` of the ``tile`` in which its block meets each of the blocks ``partners``."""
+    own, partner = F.col("block"), F.col("partner")
+    return members.withColumn("partner", F.explode(partners)).withColumns(
+        {
+            "tile": F.xxhash64("leaf", F.least(own, partner), F.greatest(own, partner)),
+            "side": F.when(own < partner, _LEFT).when(own > partner, _RIGHT).otherwise(_LEFT | _RIGHT),
+        }
     )
 
 
+def _first_blocks(n: Column) -> Column:
+    return F.sequence(F.lit(0), n - 1)
+
+
+def _tree_seats(members: DataFrame) -> DataFrame:
+    """Seats at all tiles of a small leaf. A wide leaf's block meets only itself, its parent and its children."""
+    own, blocks = F.col("block"), F.col("blocks")
+    children = F.sequence(own * _BRANCHES + 1, (own + 1) * _BRANCHES)
+    family = F.concat(F.array(own, F.floor((own - 1) / _BRANCHES)), children)
+    existing = F.filter(family, lambda block: (block >= 0) & (block < blocks))
+    return _seats(members, F.when(blocks > _FEW_BLOCKS, existing).otherwise(_first_blocks(blocks)))
+
+
+def _leaves_with_strays(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The leaves of more than one ``component``: the ``main`` one, and the ``stray_blocks`` that all others need."""
+    parts = members.groupBy("leaf", "component").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
+    main = F.max(F.struct("n", "shingles", "component"))
+    blocks = _blocks(F.sum("n") - main["n"], F.sum("shingles") - main["shingles"], settings)
+    leaves = parts.groupBy("leaf").agg(main["component"].alias("main"), blocks.alias("stray_blocks"))
+    return leaves.where(F.col("stray_blocks") > 0)
+
+
+def _stray_seats(members: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Seats for every pair of some ``leaves`` but those within the main component. Strays take the first blocks."""
+    is_stray, stray_blocks = F.col("component") != F.col("main"), F.col("stray_blocks")
+    block = F.when(is_stray, F.pmod(F.xxhash64("set", "leaf"), stray_blocks)).otherwise(stray_blocks + F.col("block"))
+    reach = F.when(is_stray, stray_blocks + F.col("blocks")).otherwise(stray_blocks)
+    return _seats(join_hot(members, leaves, ["leaf"]).withColumn("block", block), _first_blocks(reach))
+
+
 def _overlaps(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many values each ``left`` list shares with each other ``right`` list, by products of incidence matrices."""
     values, offsets = list_parts(lists)
@@ -280,8 +321,8 @@ def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return first_per_key(wanted.join(rows, list(ROW_KEY)), ROW_KEY, ["text_key"])
 
 
-def _links(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """Compare the leaves by tokens, then exactly, so that a text travels only to tiles where it may have a link."""
+def _links(docs: DataFrame, sets: DataFrame, seats: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """Compare seated sets by tokens, then exactly, so that a text travels only to tiles where it may have a link."""
     threshold, width, least_agreement = settings.threshold, settings.width, settings.least_agreement()
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,9 +331,8 @@ def _links(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Sc
             yield block.drop_columns(["text"]).append_column("shingles", shingles)
 
     seat = ("tile", "side", "earlier")
-    seated = _seats(_leaves(sets, settings, scratch).join(sets, "set")).select("set", "size", "tokens", *seat)
     promising = _map_tiles(
-        seated,
+        seats.select("set", "size", "tokens", *seat),
         lambda tile: _promising(tile, threshold, least_agreement),
         "set long, tile long, side int, earlier array<long>",
     )
@@ -304,8 +344,43 @@ def _links(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Sc
     return scratch.save(_map_tiles(texts, lambda tile: _confirmed(tile, threshold), schema, with_shingles))
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Every row's ``doc_id``, ``n_links`` and the ``leader`` of its class, stored."""
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``set`` with its ``component`` and the ``partners`` that were counted for it."""
+    nodes = links.groupBy(F.col("set").alias("node")).agg(F.sum("partners").alias("partners"))
+    edges = links.select(F.col("set").alias("source"), F.col("anchor").alias("target"))
+    return connected_components(nodes, edges).withColumnRenamed("node", "set")
+
+
+def _connect_fully(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """The components from all tiles of all leaves, so that every link is counted."""
+    members = _memberships(_leaves(sets, settings, scratch).join(sets, "set"))
+    return _components(_links(docs, sets, _seats(members, _first_blocks(F.col("blocks"))), settings, scratch))
+
+
+def _connect_sparingly(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """The same components from fewer tiles, and so with only some links counted.
+
+    A tree of tiles connects most sets of a wide leaf. A link among those can change nothing, so only
+    the strays that are left over are then compared with the whole leaf.
+    """
+    leaves = scratch.save(_leaves(sets, settings, scratch))
+    found = _components(_links(docs, sets, _tree_seats(_memberships(leaves.join(sets, "set"))), settings, scratch))
+    wide = leaves.where(F.array_max("leaves.blocks") > _FEW_BLOCKS)
+    if wide.isEmpty():
+        return found
+
+    found = scratch.save(found)
+    placed = wide.join(found, "set", "left").select("set", "leaves", F.coalesce("component", "set").alias("component"))
+    members = _memberships(placed.join(sets, "set")).where(F.col("blocks") > _FEW_BLOCKS)
+    undecided = scratch.save(_leaves_with_strays(members, settings))
+    if undecided.isEmpty():
+        return found
+    more = _links(docs, sets, _stray_seats(members, undecided), settings, scratch)
+    return found if more.isEmpty() else _components(more.unionByName(found.withColumnRenamed("component", "anchor")))
+
+
+def _classify(docs: DataFrame, settings: JoinSettings, connect: Callable[..., DataFrame]) -> DataFrame:
+    """Every row's ``doc_id``, the ``leader`` of its class and the ``n_links`` that ``connect`` counts, stored."""
     with Scratch(docs.sparkSession, "chosen-path") as scratch:
         rows = scratch.save(_embedded_rows(docs, settings.width))
         sets = scratch.save(
@@ -315,11 +390,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
                 F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)).alias("first"),
             )
         )
-        links = _links(docs, sets, settings, scratch)
-
-        nodes = links.groupBy(F.col("set").alias("node")).agg(F.sum("partners").alias("partners"))
-        edges = links.select(F.col("set").alias("source"), F.col("anchor").alias("target"))
-        linked = connected_components(nodes, edges).withColumnRenamed("node", "set")
+        linked = connect(docs, sets, settings, scratch)
         members = scratch.save(linked.join(sets.select("set", "digest", "first"), "set"))
         leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
         led = join_hot(members, leaders, ["component"]).select("digest", "partners", "leader")
@@ -343,11 +414,14 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings | None = None
     give no rows.
     """
     class_id = F.when(~F.col("leader.unnamed"), F.col("leader.id_key")).alias("class_id")
-    return _classify(docs, settings or JoinSettings()).select("doc_id", class_id, "n_links")
+    return _classify(docs, settings or JoinSettings(), _connect_fully).select("doc_id", class_id, "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
-    """One row of each class, with all its columns: one with the smallest ``doc_id``, once even if it is repeated."""
+    """One row of each class, with all its columns: one with the smallest ``doc_id``, once even if it is repeated.
+
+    The classes are those of ``near_duplicate_classes``, found without comparing all pairs of a large one.
+    """
     leads = (F.col("id_key") == F.col("leader.id_key")) & (F.col("text_key") == F.col("leader.text_key"))
-    leaders = _classify(docs, settings or JoinSettings()).where(leads).select(*ROW_KEY).distinct()
+    leaders = _classify(docs, settings or JoinSettings(), _connect_sparingly).where(leads).select(*ROW_KEY).distinct()
     return _fetch(docs.select(*row_key(), F.struct("*").alias("row")), leaders).select("row.*")

@@ -1,7 +1,9 @@
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
+from funnelmart.llm import chosen_path
 from funnelmart.llm.chosen_path import JoinSettings, keep_one_per_class, near_duplicate_classes
 from tests.llm.corpus import ODD_ROWS, documents, edited, jaccard, prose, shingles
 from tests.support import assert_rows, tuples
@@ -46,6 +48,50 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert sorted(doc_id for (doc_id,) in tuples(kept.select("doc_id"))) == [-(2**63), 0, 1, 4, 5, 5, 9, 10, 2**63 - 1]
 
 
+def deduplicate_counting_seats(docs, settings):
+    """The ids that stay, and for each pass of comparisons how often a text was sent to a tile."""
+    compare, passes = chosen_path._links, []
+
+    def counting(docs, sets, seats, *rest):
+        passes.append(seats.count())
+        return compare(docs, sets, seats, *rest)
+
+    with mock.patch.object(chosen_path, "_links", counting):
+        kept = keep_one_per_class(docs, settings)
+    return sorted(doc_id for (doc_id,) in tuples(kept.select("doc_id"))), passes
+
+
+def in_one_leaf(blocks):
+    """Let all sets meet once, in one leaf, so that no other leaf can make up for a pair that it skips."""
+    leaves = f"array(named_struct('n', 0L, 'leaf', 0L, 'blocks', {blocks}L)) AS leaves"
+    return mock.patch.object(chosen_path, "_leaves", lambda sets, *_: sets.selectExpr("set", leaves))
+
+
+def test_deduplicating_a_large_group_seats_each_text_a_few_times(spark):
+    rows = [(n, f"{prose(1)} ending{n}") for n in range(4000)]
+    with in_one_leaf(blocks=200):
+        kept, passes = deduplicate_counting_seats(documents(spark, rows), JoinSettings(bucket_size=20))
+    assert kept == [0]
+    assert sum(passes) < 4 * len(rows)
+
+
+def test_deduplication_finds_the_links_that_the_tree_of_tiles_misses(spark):
+    rows, text = [(n, edited(prose(1), n, 1 + n % 4)) for n in range(160)], prose(1)
+    for step in range(20):
+        rows.append((1000 + step, text := edited(text, 1000 + step, 2)))
+    rows += [(2000 + n, edited(prose(10 + n // 2), n, 1)) for n in range(20)]
+    with in_one_leaf(blocks=40):
+        kept, passes = deduplicate_counting_seats(documents(spark, rows), JoinSettings(bucket_size=5))
+    assert kept == sorted({class_id for _, class_id, _ in all_pairs_classes(rows)})
+    assert len(passes) == 2
+
+
+def test_deduplication_over_many_wide_leaves_keeps_the_same_as_all_pairs(spark):
+    rows = [(n, edited(prose(1), n, 1 + n % 4)) for n in range(200)]
+    kept, _ = deduplicate_counting_seats(documents(spark, rows), JoinSettings(bucket_size=4, recall=0.9999))
+    assert kept == sorted({class_id for _, class_id, _ in all_pairs_classes(rows)})
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
