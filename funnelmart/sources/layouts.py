@@ -48,10 +48,15 @@ class UpsertedTable(Table):
             self._fold(editions[next(outweighed, -2) :])
 
     def merge(self, rows: DataFrame, precedence: Sequence[Column], rivals: Column) -> None:
-        """For each key of ``rows``, upsert the first in ``precedence`` of them and of the stored ``rivals``."""
+        """For each key of ``rows``, upsert the first in ``precedence`` of them and of the stored ``rivals``.
+
+        As a rule Parquet's statistics show that no rival is stored, and then ``rows`` are read and shuffled once.
+        """
         names, key = self.spec.schema.names, self.spec.key
-        stored = possible_matches(self._scan({}).where(rivals), rows, key)
-        self.upsert(first_per_key(rows.select(*names).union(stored.select(*names)), key, precedence))
+        contenders, stored = rows.select(*names), self._scan({}).where(rivals).select(*names)
+        if not stored.isEmpty():
+            contenders = contenders.union(possible_matches(stored, rows, key))
+        self.upsert(first_per_key(contenders, key, precedence))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds."""
