@@ -146,7 +146,7 @@ def _stored_fact(shop: Shop, fact: TableSpec) -> DataFrame:
     warehouse = shop.warehouse()
     run_together(
         shop.spark,
-        partial(warehouse[fact].replace, transform.FACTS[fact](shop.events)),
+        partial(warehouse[fact].replace, getattr(shop, fact.label)),
         partial(warehouse[REJECTED_EVENTS].replace, staging.uncountable_events(shop.raw_events)),
     )
     return warehouse[fact].read()
