@@ -8,10 +8,11 @@ own rate r, and projected gradient descent solves
     subject to  0 <= r <= max_rate
 
 from even rates, which it changes as little as it can. Everything runs in built-in Spark operations.
-A step is one pass without a shuffle, from which one total per group is collected.
+Domains are few, and a step collects one total for each. Sources can be as many as documents, so their
+tokens, targets and errors stay in a table that each step joins.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,9 +23,7 @@ from funnelmart.llm.domains import DomainClassifier
 from funnelmart.llm.learning import uniform
 from funnelmart.llm.text import ROW_KEY, row_key
 from funnelmart.operators.joins import join_hot
-from funnelmart.runtime import LoopState, materialize
-
-MAX_SOURCES = 200
+from funnelmart.runtime import LoopState, lookup_frame, materialize
 
 _MEMBERSHIP_DIGITS = 3
 
@@ -35,8 +34,8 @@ class Mix:
 
     ``domain_weights`` and ``source_weights`` are shares of its tokens; a group that they leave out
     gets none. Where they are not given, shares follow each group's tokens to the power
-    ``flattening``, and all but the ``MAX_SOURCES`` largest sources share one weight. The result has
-    ``size`` times the tokens of the input, and no document appears more than ``max_rate`` times.
+    ``flattening``, however many groups there are. The result has ``size`` times the tokens of the
+    input, and no document appears more than ``max_rate`` times.
     """
 
     domain_weights: Mapping[str, float] | None = None
@@ -50,10 +49,10 @@ class Mix:
 
 
 class Group(NamedTuple):
-    """A domain or a source, with its tokens in the input, as wanted, and as expected. No name stands for the rest."""
+    """A domain or a source, with its tokens in the input, as wanted, and as expected."""
 
     kind: str
-    name: str | None
+    name: str
     tokens: float
     target: float
     expected: float
@@ -61,10 +60,15 @@ class Group(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted ``rate`` of each distinct document, and how near the ``groups`` come to their targets."""
+    """The fitted ``rate`` of each distinct document, and how near domains and sources come to their targets.
+
+    ``groups`` has the domains and the sources that the mix names. ``sources`` has a row for every
+    ``source`` of the input, with its ``tokens``, ``target`` and ``expected``.
+    """
 
     rated: DataFrame
     groups: tuple[Group, ...]
+    sources: DataFrame
     seed: int
 
     def rates(self) -> DataFrame:
@@ -95,100 +99,139 @@ def _source() -> Column:
     return F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
 
 
-def _targets(
-    names: Sequence[str | None], tokens: Sequence[float], weights: Mapping[str, float] | None, mix: Mix
-) -> list[float]:
-    """Token targets of one kind of group. The weight of a group without tokens goes to the others."""
+def _tokens_per_share(tokens: float, shares: float, least_share: float, mix: Mix) -> float:
+    """What a share of 1 is worth, given the summed tokens and shares of one kind of group."""
+    if least_share < 0 or (tokens and not shares):
+        raise ValueError("weights must not be negative, and one must be on a group that has tokens")
+    return mix.size * tokens / shares if shares else 0.0
+
+
+def _domain_targets(names: Sequence[str], tokens: Sequence[float], mix: Mix) -> list[float]:
+    """Token targets of the domains. The weight of one without tokens goes to the others."""
+    weights = mix.domain_weights
     shares = [
         (have**mix.flattening if weights is None else weights.get(name, 0.0)) if have > 0 else 0.0
         for name, have in zip(names, tokens, strict=True)
     ]
-    if min(shares, default=0) < 0 or (any(tokens) and not any(shares)):
-        raise ValueError("weights must not be negative, and one must be on a group that has tokens")
-    return [share and mix.size * sum(tokens) * share / sum(shares) for share in shares]
+    worth = _tokens_per_share(sum(tokens), sum(shares), min(shares, default=0), mix)
+    return [share * worth for share in shares]
+
 
+def _source_targets(cells: DataFrame, mix: Mix) -> DataFrame:
+    """Every ``source`` with its ``tokens`` and ``target``. The weight of one without tokens goes to the others."""
+    sources, share = cells.groupBy("source").agg(F.sum("tokens").alias("tokens")), F.col("tokens") ** mix.flattening
+    if mix.source_weights is not None:
+        named = [(name, float(weight)) for name, weight in mix.source_weights.items()]
+        weights = lookup_frame(cells.sparkSession, named, "source string, weight double")
+        sources, share = sources.join(weights, "source", "left"), F.coalesce("weight", F.lit(0.0))
+    share = F.when(F.col("tokens") > 0, share).otherwise(0.0)
+    tokens, shares, least = (value or 0 for value in sources.agg(F.sum("tokens"), F.sum(share), F.min(share)).first())
+    target = share * _tokens_per_share(tokens, shares, least, mix)
+    return sources.select("source", F.col("tokens").cast("double"), target.alias("target"))
 
-def _save(state: LoopState, cells: DataFrame, n_groups: int) -> tuple[DataFrame, list[float]]:
-    """Store the cells, and on the way add up the tokens that their rates give each group."""
+
+def _save(state: LoopState, rows: DataFrame, measures: Iterable[Column]) -> tuple[DataFrame, list[float]]:
+    """Store the rows, and on the way take some aggregates of them, which are 0 without rows."""
     observed = Observation()
-    totals = (F.sum(F.col("rate") * F.col("tokens") * F.col("membership")[group]) for group in range(n_groups))
-    saved = state.save(cells.observe(observed, F.array(*totals).alias("totals")))
-    return saved, [total or 0.0 for total in observed.get["totals"]]
+    saved = state.save(rows.observe(observed, F.array(*measures).cast("array<double>").alias("measures")))
+    return saved, [measure or 0.0 for measure in observed.get["measures"]]
+
+
+def _domain_totals(n_domains: int) -> list[Column]:
+    """The tokens that the cells' rates give each domain."""
+    return [F.sum(F.col("rate") * F.col("tokens") * F.col("membership")[domain]) for domain in range(n_domains)]
+
+
+def _source_progress() -> list[Column]:
+    """The sources' greatest relative distances from their targets and from their earlier totals, and their loss."""
+    have, target, total = F.col("tokens"), F.col("target"), F.col("expected")
+    scale = F.when(target != 0, target).when(have != 0, have).otherwise(1.0)
+    distances = (F.max(F.abs(total - other) / scale) for other in (target, F.col("earlier")))
+    return [*distances, F.sum(F.when(have > 0, (total - target) ** 2 / have))]
 
 
 def _descend(
-    state: LoopState, cells: DataFrame, tokens: list[float], targets: list[float], mix: Mix
-) -> tuple[DataFrame, list[float]]:
+    state: LoopState, cells: DataFrame, sources: DataFrame, tokens: list[float], targets: list[float], mix: Mix
+) -> tuple[DataFrame, DataFrame, list[float]]:
     """Accelerated projected gradient steps from rates of 1, until the targets are met or nothing moves.
 
+    ``tokens`` and ``targets`` are those of the domains, whose totals are returned after the cells and the sources.
     A document's memberships add up to at most 2, which bounds the curvature, so steps of a half are safe.
     """
 
     def distance(these: Sequence[float], those: Sequence[float]) -> float:
         gaps = zip(these, those, tokens, targets, strict=True)
-        return max(abs(this - that) / (target or have or 1) for this, that, have, target in gaps)
+        return max((abs(this - that) / (target or have or 1) for this, that, have, target in gaps), default=0.0)
 
-    def loss(totals: Sequence[float]) -> float:
+    def domain_loss(totals: Sequence[float]) -> float:
         gaps = zip(totals, targets, tokens, strict=True)
         return sum((total - target) ** 2 / have for total, target, have in gaps if have)
 
-    totals, earlier, streak = tokens, tokens, 0
+    source_state = LoopState("mixing-sources")
+    unchanged = sources.withColumns(dict.fromkeys(("expected", "earlier"), F.col("tokens")))
+    sources, (source_gap, _, source_loss) = _save(source_state, unchanged, _source_progress())
+    totals, earlier, streak, loss = tokens, tokens, 0, domain_loss(tokens) + source_loss
     for _ in range(mix.max_steps):
-        if distance(totals, targets) <= mix.tolerance:
+        if max(distance(totals, targets), source_gap) <= mix.tolerance:
             break
         momentum = streak / (streak + 3)
         # Totals are linear in the rates, so those at the look-ahead point need no pass of their own.
         ahead = (now + momentum * (now - before) for now, before in zip(totals, earlier, strict=True))
         errors = [have and (total - target) / have for total, target, have in zip(ahead, targets, tokens, strict=True)]
-        pulls = F.zip_with("membership", F.array(*map(F.lit, errors)), lambda share, error: share * error)
-        slope = F.aggregate(pulls, F.lit(0.0), lambda total, pull: total + pull)
+        excess = F.col("expected") + momentum * (F.col("expected") - F.col("earlier")) - F.col("target")
+        source_error = F.when(F.col("tokens") > 0, excess / F.col("tokens")).otherwise(0.0).alias("source_error")
+        domain_errors = F.array(*map(F.lit, errors)).cast("array<double>")
+        pulls = F.zip_with("membership", domain_errors, lambda share, error: share * error)
+        slope = F.aggregate(pulls, F.col("source_error"), lambda total, pull: total + pull)
         moved = F.col("rate") + momentum * (F.col("rate") - F.col("earlier_rate")) - slope / 2
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mix.max_rate)))
 
-        stepped = cells.withColumns({"rate": projected, "earlier_rate": F.col("rate")})
-        earlier, (cells, totals) = totals, _save(state, stepped, len(tokens))
-        if not momentum and distance(totals, earlier) <= mix.tolerance / 100:
+        pulled = join_hot(cells, sources.select("source", source_error), ["source"])
+        stepped = pulled.withColumns({"rate": projected, "earlier_rate": F.col("rate")}).drop("source_error")
+        earlier, (cells, totals) = totals, _save(state, stepped, _domain_totals(len(tokens)))
+        reached = cells.groupBy("source").agg(F.sum(F.col("rate") * F.col("tokens")).alias("expected"))
+        updated = reached.join(sources.drop("earlier").withColumnRenamed("expected", "earlier"), "source")
+        sources, (source_gap, source_move, source_loss) = _save(source_state, updated, _source_progress())
+        if not momentum and max(distance(totals, earlier), source_move) <= mix.tolerance / 100:
             break
-        streak = streak + 1 if loss(totals) < (1 - 1e-6) * loss(earlier) else 0
-    return cells, totals
+        earlier_loss, loss = loss, domain_loss(totals) + source_loss
+        streak = streak + 1 if loss < (1 - 1e-6) * earlier_loss else 0
+    return cells, sources.select("source", "tokens", "target", "expected"), totals
+
+
+def _named_sources(sources: DataFrame, names: Sequence[str]) -> list[Group]:
+    """The groups of some sources. One that the input lacks has no tokens."""
+    if not names:
+        return []
+    wanted = lookup_frame(sources.sparkSession, [(name,) for name in names], "source string")
+    found = {name: totals for name, *totals in sources.join(wanted, "source", "left_semi").collect()}
+    return [Group("source", name, *found.get(name, (0.0, 0.0, 0.0))) for name in names]
 
 
 def fit_mixture(docs: DataFrame, classifier: DomainClassifier, mix: Mix | None = None) -> Mixture:
     """Fit a rate for every row of ``doc_id``, ``text`` and ``source``. Tokens are words.
 
-    Documents whose memberships agree to three digits get the same rate, and are fitted as one cell.
-    If the targets cannot be met within ``max_rate``, the rates come as near as they can, and the
-    result's ``groups`` show the gap. A null or empty text has no tokens and the rate 0, and a long
-    one is read whole. A null source is the source "". Repeated rows each count and are drawn alike,
-    as are rows without an id. Other columns are ignored, and no rows give no rows.
+    Documents of one source whose posteriors agree to three digits get the same rate, and are fitted
+    as one cell. If the targets cannot be met within ``max_rate``, the rates come as near as they can,
+    and the result's ``groups`` and ``sources`` show the gap. A null or empty text has no tokens and
+    the rate 0, and a long one is read whole. A null source is the source "". Repeated rows each count
+    and are drawn alike, as are rows without an id. Other columns are ignored, and no rows give no rows.
     """
     mix = mix or Mix()
     rows = materialize(classifier.posteriors(docs, _source()), "posteriors")
     weight = F.sum(F.col("n_tokens") * F.col("n_rows")).alias("tokens")
-    if mix.source_weights is None:
-        largest = rows.groupBy("source").agg(weight).orderBy(F.desc("tokens"), "source").take(MAX_SOURCES)
-        sources = sorted(row.source for row in largest)
-    else:
-        sources = sorted(mix.source_weights)
-
-    named = F.array(*map(F.lit, sources)).cast("array<string>")
-    in_source = F.transform(named, lambda name: name == F.col("source"))
-    membership = F.concat(
-        F.transform("posteriors", lambda posterior: F.round(posterior, _MEMBERSHIP_DIGITS)),
-        F.array_append(in_source, ~F.array_contains(named, F.col("source"))).cast("array<double>"),
-    )
+    membership = F.transform("posteriors", lambda posterior: F.round(posterior, _MEMBERSHIP_DIGITS))
     members = rows.withColumn("membership", membership).withColumn("cell", F.xxhash64("membership"))
     even = dict.fromkeys(("rate", "earlier_rate"), F.lit(1.0))
-    unchanged = members.groupBy("cell", "membership").agg(weight).withColumns(even)
+    unchanged = members.groupBy("source", "cell", "membership").agg(weight).withColumns(even)
 
-    state, n_domains = LoopState("mixing"), len(classifier.domains)
-    cells, tokens = _save(state, unchanged, n_domains + len(sources) + 1)
-    targets = _targets(classifier.domains, tokens[:n_domains], mix.domain_weights, mix)
-    targets += _targets([*sources, None], tokens[n_domains:], mix.source_weights, mix)
-    cells, expected = _descend(state, cells, tokens, targets, mix)
+    state, domains = LoopState("mixing"), classifier.domains
+    cells, tokens = _save(state, unchanged, _domain_totals(len(domains)))
+    targets = _domain_targets(domains, tokens, mix)
+    cells, sources, expected = _descend(state, cells, _source_targets(cells, mix), tokens, targets, mix)
 
-    names = [*(("domain", name) for name in classifier.domains), *(("source", name) for name in [*sources, None])]
-    groups = tuple(Group(*name, *totals) for name, *totals in zip(names, tokens, targets, expected, strict=True))
-    rated = join_hot(members.drop("membership"), cells.select("cell", "rate"), ["cell"])
+    groups = [Group("domain", *domain) for domain in zip(domains, tokens, targets, expected, strict=True)]
+    groups += _named_sources(sources, sorted(mix.source_weights or ()))
+    rated = join_hot(members.drop("membership"), cells.select("source", "cell", "rate"), ["source", "cell"])
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
-    return Mixture(rated.withColumn("rate", rate), groups, mix.seed)
+    return Mixture(rated.withColumn("rate", rate), tuple(groups), sources, mix.seed)

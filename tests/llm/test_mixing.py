@@ -3,7 +3,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart.llm import mixing
 from funnelmart.llm.domains import train_domain_classifier
 from funnelmart.llm.mixing import Mix, fit_mixture
 from tests.llm.corpus import ODD_ROWS, documents, prose, split, uses_python
@@ -62,8 +61,20 @@ def test_unreachable_targets_end_at_the_bounds(docs, classifier):
     assert rates["small"] == pytest.approx(1, abs=0.01) and 0 <= rates["hot"] < 0.1 and small.expected < small.target
 
 
-def test_odd_rows_and_sources_beyond_the_largest_get_rates(spark, classifier, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
+@pytest.mark.parametrize("sizes", [[20] * 1000, [400] * 10 + [*range(10, 300)]], ids=["equal", "unequal"])
+def test_each_of_many_sources_is_weighed_by_the_root_of_its_own_size(spark, classifier, sizes):
+    many = documents(spark, [(n, "kato " * size, f"site{n}", None) for n, size in enumerate(sizes)], SCHEMA)
+    mixture = fit_mixture(many, classifier, Mix(flattening=0.5))
+    scale = sum(sizes) / sum(size**0.5 for size in sizes)
+    rates = [rate for (rate,) in tuples(mixture.rates().orderBy("doc_id").select("rate"))]
+    assert rates == pytest.approx([min(scale / size**0.5, Mix.max_rate) for size in sizes], rel=0.005)
+    targets = {f"site{n}": scale * size**0.5 for n, size in enumerate(sizes)}
+    assert dict(tuples(mixture.sources.select("source", "target"))) == pytest.approx(targets)
+    reached = {f"site{n}": rates[n] * size for n, size in enumerate(sizes)}
+    assert dict(tuples(mixture.sources.select("source", "expected"))) == pytest.approx(reached)
+
+
+def test_odd_rows_and_sources_get_rates(spark, classifier):
     odd = documents(spark, [(*odd, [None, "a", "b"][len(odd[1] or "") % 3], None) for odd in ODD_ROWS], SCHEMA)
     mixture = fit_mixture(odd, classifier, Mix(flattening=1))
     expected = [(doc_id, len(split(text)), float(bool(split(text)))) for doc_id, text in ODD_ROWS]
