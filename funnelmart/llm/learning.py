@@ -1,5 +1,7 @@
 """What the classifiers share: folds, a bounded sample of labelled texts, and lasso logistic regression."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ MAX_LABELLED_ROWS = 20_000
 _NEW_FEATURES_PER_STEP = 32
 _NEWTON_STEPS = 100
 _SWEEPS = 30
+_COLUMNS_PER_BLOCK = 256
 
 
 def fold(folds: int) -> Column:
@@ -99,3 +102,90 @@ def lasso_logistic(
         if gain < 1e-6 * before:
             break
     return intercept, weights
+
+
+@dataclass(frozen=True)
+class SparseColumns:
+    """A matrix whose column ``j`` has the ``rows`` and ``values`` at ``offsets[j]:offsets[j + 1]``, at least one."""
+
+    rows: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+
+    def column(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and values of one column."""
+        part = slice(self.offsets[number], self.offsets[number + 1])
+        return self.rows[part], self.values[part]
+
+    def products(self, vector: np.ndarray) -> np.ndarray:
+        """Each column's dot product with ``vector``, in blocks so that the matrix is not copied whole."""
+        products = np.zeros(len(self.offsets) - 1)
+        for first in range(0, len(products), _COLUMNS_PER_BLOCK):
+            edges = self.offsets[first : first + _COLUMNS_PER_BLOCK + 1]
+            parts = vector[self.rows[edges[0] : edges[-1]]] * self.values[edges[0] : edges[-1]]
+            products[first : first + _COLUMNS_PER_BLOCK] = np.add.reduceat(parts, edges[:-1] - edges[0])
+        return products
+
+
+def _descend_sparse(
+    columns: list[tuple[np.ndarray, np.ndarray]],
+    curvature: np.ndarray,
+    residuals: np.ndarray,
+    start: np.ndarray,
+    penalty: float,
+    ridge: float,
+) -> np.ndarray:
+    """Like ``_descend`` with no weight below 0, but on the rows' residuals, so that it needs no Hessian."""
+    weights, residuals = start.tolist(), residuals.copy()
+    bent = [curvature[rows] * values for rows, values in columns]
+    diagonal = [float(bend @ values) + 1e-6 for bend, (_, values) in zip(bent, columns, strict=True)]
+    for _ in range(_SWEEPS):
+        for index, (rows, values) in enumerate(columns):
+            weight, pull = weights[index], float(residuals[rows] @ values)
+            if index:
+                step = max((pull - penalty - ridge * weight) / (diagonal[index] + ridge), -weight)
+            else:
+                step = pull / diagonal[index]
+            if step:
+                residuals[rows] -= step * bent[index]
+                weights[index] += step
+    return np.array(weights)
+
+
+def sparse_lasso_logistic(
+    features: SparseColumns, labels: np.ndarray, penalty: float, ridge: float = 0.0
+) -> tuple[float, np.ndarray]:
+    """``lasso_logistic`` without negative weights, in memory that grows with the entries of ``features`` alone.
+
+    The features with a weight may double at each step, and the steps go on while they gain, so any number can get one.
+    """
+    positives = float(labels.sum())
+    intercept = float(np.log((positives + 0.5) / (len(labels) - positives + 0.5)))
+    weights = np.zeros(len(features.offsets) - 1)
+    if positives in (0, len(labels)):
+        return intercept, weights
+
+    def objective(margin: np.ndarray, point: np.ndarray) -> float:
+        size = penalty * point[1:] + ridge / 2 * point[1:] ** 2
+        return float((np.logaddexp(0, margin) - labels * margin).sum() + size.sum())
+
+    margin = np.full(len(labels), intercept)
+    while True:
+        predicted, weighted = sigmoid(margin), np.flatnonzero(weights)
+        urge = np.where(weights == 0, features.products(labels - predicted), 0)
+        entering = np.argsort(-urge, kind="stable")[: max(_NEW_FEATURES_PER_STEP, len(weighted))]
+        active = np.concatenate([weighted, entering[urge[entering] > penalty]])
+
+        columns = [(np.arange(len(labels)), np.ones(len(labels)))]
+        columns += [(rows.astype(np.intp), values.astype(float)) for rows, values in map(features.column, active)]
+        start = np.concatenate([[intercept], weights[active]])
+        point = _descend_sparse(columns, predicted * (1 - predicted), labels - predicted, start, penalty, ridge)
+        reached, before = np.zeros(len(labels)), objective(margin, start)
+        for (rows, values), weight in zip(columns, point, strict=True):
+            reached[rows] += weight * values
+        while (gain := before - objective(reached, point)) < -1e-9:
+            point, reached = (point + start) / 2, (reached + margin) / 2
+
+        intercept, weights[active], margin = float(point[0]), point[1:], reached
+        if not gain > 1e-6 * before:
+            return intercept, weights

@@ -18,14 +18,13 @@ from funnelmart.llm.blocks import (
     Columns,
     Words,
     list_array,
-    list_parts,
     map_blocks,
     map_partitions,
-    owners_of,
+    offsets_of,
     text_blocks,
 )
 from funnelmart.llm.deobfuscation import CharacterModel, train_character_model
-from funnelmart.llm.learning import MAX_LABELLED_ROWS, labelled_sample, lasso_logistic, sigmoid
+from funnelmart.llm.learning import MAX_LABELLED_ROWS, SparseColumns, labelled_sample, sigmoid, sparse_lasso_logistic
 from funnelmart.llm.text import whole_text
 from funnelmart.runtime import materialized
 
@@ -81,8 +80,8 @@ class ToxicityModel:
         return sigmoid(self.intercept + evidence)
 
 
-def _suspect_terms(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The terms that lean most towards toxic examples, with the log likelihood ratio of their leaning."""
+def _suspect_terms(examples: DataFrame) -> dict[str, float]:
+    """All terms that lean towards toxic examples, with the log likelihood ratio of their leaning."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in text_blocks(batches):
@@ -100,10 +99,12 @@ def _suspect_terms(examples: DataFrame, limit: int) -> dict[str, float]:
     ratio = surprise(toxic, total * base_rate) + surprise(total - toxic, total * (1 - base_rate))
     tallies = map_partitions(examples, tally, "term string, toxic double, all double").groupBy("term")
     leaning = tallies.agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("all")).where(toxic > total * base_rate)
-    return dict(leaning.select("term", F.round(ratio, 6).alias("ratio")).orderBy(F.desc("ratio"), "term").take(limit))
+    table = leaning.select("term", F.round(ratio, 6).alias("ratio")).toArrow()
+    table = table.sort_by([("ratio", "descending"), ("term", "ascending")])
+    return dict(zip(table["term"].to_pylist(), table["ratio"].to_pylist(), strict=True))
 
 
-def _density_matrix(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _density_matrix(examples: DataFrame, terms: list[str]) -> tuple[SparseColumns, np.ndarray]:
     """The density of the terms in each example, and the examples' labels."""
 
     def describe(texts: pa.Array) -> Columns:
@@ -113,34 +114,46 @@ def _density_matrix(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray,
         return {"terms": list_array(columns[order], offsets), "densities": list_array(densities[order], offsets)}
 
     schema = "doc_id long, label double, terms array<int>, densities array<float>"
-    table = map_blocks(examples, describe, schema).toArrow().sort_by("doc_id")
-    columns, offsets = list_parts(table["terms"].combine_chunks())
-    matrix = np.zeros((len(table), len(terms)), np.float32, order="F")
-    matrix[owners_of(offsets), columns] = list_parts(table["densities"].combine_chunks())[0]
-    return matrix, table["label"].to_numpy()
-
-
-def _fit_terms(examples: DataFrame, max_terms: int, penalty: float) -> tuple[float, dict[str, float]]:
+    table = map_blocks(examples, describe, schema).toArrow()
+    sizes = np.zeros(len(terms), np.int64)
+    for listed in table["terms"]:
+        sizes[listed.values.to_numpy()] += 1
+
+    # The columns are filled an example at a time, since sorting the entries would copy them several times over.
+    offsets, order = offsets_of(sizes), np.argsort(table["doc_id"].to_numpy())
+    rows, values = np.empty(offsets[-1], np.min_scalar_type(len(table))), np.empty(offsets[-1], np.float32)
+    free, listed, densities = offsets[:-1].copy(), table["terms"], table["densities"]
+    for row, example in enumerate(order.tolist()):
+        columns = listed[example].values.to_numpy()
+        places = free[columns]
+        rows[places], values[places], free[columns] = row, densities[example].values.to_numpy(), places + 1
+    return SparseColumns(rows, values, offsets), table["label"].to_numpy()[order]
+
+
+def _fit_terms(examples: DataFrame, penalty: float) -> tuple[float, dict[str, float]]:
     """The intercept and the weights, strongest first. Of terms that always occur together the longest stays."""
-    evidence = _suspect_terms(examples, max_terms)
+    evidence = _suspect_terms(examples)
     terms = sorted(evidence, key=len)
     matrix, labels = _density_matrix(examples, terms)
-    distinct = sorted({hash(matrix[:, place].tobytes()): place for place in range(len(terms))}.values())
-    trust = np.sqrt([min(evidence[terms[place]] / _SURE_EVIDENCE, 1) for place in distinct], dtype=np.float32)
-    ridge = penalty * _RIDGE_PER_PENALTY
-    intercept, weights = lasso_logistic(matrix[:, distinct] * trust, labels, penalty, ridge, nonnegative=True)
-    weighed = sorted(zip((weights * trust).tolist(), distinct, strict=True), reverse=True)
-    return intercept, {terms[place]: weight for weight, place in weighed if weight}
+    distinct = {hash(tuple(part.tobytes() for part in matrix.column(place))): place for place in range(len(terms))}
+    trust = np.zeros(len(terms), np.float32)
+    for place in distinct.values():
+        trust[place] = min(evidence[terms[place]] / _SURE_EVIDENCE, 1) ** 0.5
+    np.multiply(matrix.values, np.repeat(trust, np.diff(matrix.offsets)), out=matrix.values)
+    intercept, weights = sparse_lasso_logistic(matrix, labels, penalty, penalty * _RIDGE_PER_PENALTY)
+    weighed = sorted(((float(weights[place] * trust[place]), place) for place in np.flatnonzero(weights)), reverse=True)
+    return intercept, {terms[place]: weight for weight, place in weighed}
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, max_terms: int = 500, penalty: float = 0.03
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS, penalty: float = 0.03
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 1 for toxic and 0 for clean).
 
     The character model is counted over all documents and sees no label. The classifier is fitted on
-    at most ``max_rows`` labelled documents, of which only the densities of ``max_terms`` terms are
-    collected. Labels of one kind give a constant score, and no labels give 0.5.
+    at most ``max_rows`` labelled documents, of which only the densities above 0 are collected. Every
+    term that leans towards the toxic ones takes part, and the ``penalty`` decides which get a weight.
+    Labels of one kind give a constant score, and no labels give 0.5.
     """
     characters = train_character_model(docs)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
@@ -150,7 +163,7 @@ def train_toxicity(
         "doc_id long, label double, text string",
     )
     with materialized(restored, "toxicity-examples") as examples:
-        return ToxicityModel(characters, *_fit_terms(examples, max_terms, penalty))
+        return ToxicityModel(characters, *_fit_terms(examples, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart.llm import deobfuscation, queries, toxicity
-from funnelmart.llm.blocks import raw_bytes
+from funnelmart.llm import deobfuscation, learning, queries, toxicity
+from funnelmart.llm.blocks import offsets_of, raw_bytes
 from funnelmart.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, sample_extract, tuples
@@ -65,6 +65,26 @@ def test_disguised_insults_are_caught_although_training_saw_none(spark, model):
     assert [scores[doc_id] > 0.5 for doc_id, _ in rows] == [True] * len(DISGUISES) + [False] * 30
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # These insults are made up for the test, and share no stem.
+    insults = ["".join(letters) for letters in itertools.product("cfghjpqwxz", "aeiouy", "bcdfghjklmnp")]
+    texts = [f"a good book {insult}" for insult in insults] * 3 + ["a good book"] * 6000
+    labels = small_frame(spark, [(n, int(n < 3 * len(insults))) for n in range(len(texts))], "doc_id long, label int")
+    model = toxicity.train_toxicity(documents(spark, list(enumerate(texts))), labels)
+    assert (model.score(pa.array(insults)) > 0.5).sum() == len(insults) == 720
+    assert model.score(pa.array(["a good book"]))[0] < 0.1
+
+
+def test_the_sparse_fit_equals_the_dense_one():
+    dice = np.random.default_rng(1)
+    features = dice.random((600, 80)) * (dice.random((600, 80)) < 0.1)
+    labels = (dice.random(600) < learning.sigmoid(3 * features[:, :20].sum(axis=1) - 3)).astype(float)
+    columns, rows = np.nonzero(features.T)
+    sparse = learning.SparseColumns(rows, features[rows, columns], offsets_of(np.bincount(columns)))
+    expected = np.append(*learning.lasso_logistic(features, labels, 0.5, 0.05, nonnegative=True))
+    assert np.append(*learning.sparse_lasso_logistic(sparse, labels, 0.5, 0.05)) == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_rows_score_as_they_do_alone(spark, model):
     rows = [*ODD_ROWS, (12, "1" * 3000), (13, "a " * 3000), (14, prose(1, 9000) + " 1d10t" * 100)]
     alone = [(doc_id, float(model.score(pa.array([text or ""]))[0])) for doc_id, text in rows]
