@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from funnelmart.llm.blocks import (
     map_blocks,
     map_partitions,
     offsets_of,
-    owners_of,
     ranges,
     raw_bytes,
     run_edges,
@@ -74,8 +74,7 @@ _LITERAL = np.array([byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for
 _DOUBLED, _STRETCHED, _AT_END = 1, 2, 3
 _PUNCTUATION = ".,;:?!\"'()"
 _SPACED_LETTERS = 3
-_LATTICE_BYTES = 64
-_LATTICES_PER_SEARCH = 20_000
+_BYTES_PER_SEARCH = 1 << 19
 
 
 def _readings(byte: int, situation: int) -> list[tuple[int, int, float]]:
@@ -111,6 +110,24 @@ def _node_kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return situations * 256 + data
 
 
+def _lattices(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of those parts of the words that have more than one path.
+
+    After ``_CONTEXT`` letters with a single reading, all paths are in the same state. Parts that overlap
+    in such letters can therefore be searched apart, and together give the best path through the whole word.
+    """
+    choices = np.diff(_channel()[1])[kinds]
+    unclear, sure = np.flatnonzero(choices > 1), np.flatnonzero((choices == 1) & (_SYMBOL_OF[kinds % 256] != _SILENT))
+    word, n_sure = offsets.searchsorted(unclear, "right") - 1, sure.searchsorted(unclear)
+    apart = np.ones(len(unclear) + 1, bool)
+    apart[1:-1] = (np.diff(word) > 0) | (np.diff(n_sure) >= _CONTEXT)
+    first, last = apart[:-1], apart[1:]
+    padded = np.pad(sure, _CONTEXT, constant_values=(0, len(kinds)))
+    starts = np.maximum(padded[n_sure[first]], offsets[word[first]])
+    ends = np.minimum(padded[n_sure[last] + 2 * _CONTEXT - 1] + 1, offsets[word[last] + 1])
+    return starts, ends - starts
+
+
 def _viterbi(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, costs: np.ndarray, out: np.ndarray) -> None:
     """Search many lattices in step, and write each best path over its bytes in ``out``.
 
@@ -118,7 +135,9 @@ def _viterbi(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, costs:
     """
     arcs, arc_offsets = _channel()
     lattice, state, cost = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts))
-    alive, trail = lattice, []
+    # Hypotheses are numbered as they arise. Only their bytes and parents are kept, so a long lattice stays small.
+    written, parents = bytearray(), bytearray()
+    alive, number, finals = lattice, np.full(len(starts), -1, np.int64), np.zeros(len(starts), np.int64)
     for step in range(lengths.max()):
         kind = kinds[starts[lattice[alive]] + step]
         fanout = arc_offsets[kind + 1] - arc_offsets[kind]
@@ -134,14 +153,17 @@ def _viterbi(kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, costs:
         keys = lattice * _STATES + state
         order = np.lexsort((cost, keys))
         best = order[run_edges(keys[order])[:-1]]
-        lattice, state, cost, alive = lattice[best], state[best], cost[best], np.flatnonzero(~ended[best])
-        trail.append((starts[lattice] + step, arc["byte"][best], parent[best], np.flatnonzero(ended[best])))
+        lattice, state, cost, ended = lattice[best], state[best], cost[best], ended[best]
+        parents += number[parent[best]].tobytes()
+        written += arc["byte"][best].tobytes()
+        alive, number = np.flatnonzero(~ended), np.arange(len(written) - len(best), len(written), dtype=np.int64)
+        finals[lattice[ended]] = number[ended]
 
-    path = np.zeros(0, np.int64)
-    for places, written, parents, finished in reversed(trail):
-        path = np.concatenate([path, finished])
-        out[places[path]] = written[path]
-        path = parents[path]
+    byte_of, parent_of = np.frombuffer(written, np.uint8), np.frombuffer(parents, np.int64)
+    path, places = finals, starts + lengths - 1
+    while len(path):
+        out[places], path = byte_of[path], parent_of[path]
+        path, places = path[path >= 0], places[path >= 0] - 1
 
 
 def _spans(texts: pa.Array) -> Words:
@@ -178,14 +200,11 @@ class CharacterModel:
         data, offsets = raw_bytes(spans.vocabulary)
         kinds, out = _node_kinds(data, offsets), _LITERAL[data]
 
-        # An endless word is searched in stretches, and one with a single path needs no search.
-        stretches = offsets_of(-(-np.diff(offsets) // _LATTICE_BYTES))
-        owners = owners_of(stretches)
-        edges = np.append(offsets[owners] + (np.arange(len(owners)) - stretches[owners]) * _LATTICE_BYTES, len(data))
-        unclear = np.flatnonzero(np.diff(offsets_of(np.diff(_channel()[1])[kinds] > 1)[edges]))
-        for first in range(0, len(unclear), _LATTICES_PER_SEARCH):
-            some = unclear[first : first + _LATTICES_PER_SEARCH]
-            _viterbi(kinds, edges[some], edges[some + 1] - edges[some], self.costs, out)
+        # A search takes as many steps as its longest lattice, so lattices of like length go together.
+        starts, lengths = _lattices(kinds, offsets)
+        order = np.argsort(lengths, kind="stable")
+        for first, end in pairwise(run_edges(offsets_of(lengths[order])[:-1] // _BYTES_PER_SEARCH)):
+            _viterbi(kinds, starts[order[first:end]], lengths[order[first:end]], self.costs, out)
 
         written = binary_array(out[out != _NOTHING], offsets_of(out != _NOTHING)[offsets]).cast(pa.string())
         restored = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(written)), " ")

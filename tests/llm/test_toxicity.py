@@ -59,6 +59,25 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert cheapest[restored] == pytest.approx(min(cheapest.values()), abs=1e-4)
 
 
+def test_a_word_is_restored_wherever_it_lies_in_a_long_run(model):
+    # The spaced-out and dotted runs are made up for the test.
+    runs = [" ".join("é" * n + ",idiot") for n in range(1, 70)] + ["book" + "." * n + ",1d10t" for n in range(1, 140)]
+    restored = model.characters.restore(pa.array([*runs, " ".join("idiot" * 40)])).to_pylist()
+    assert [text for text in restored if not text.endswith("idiot")] == []
+    assert restored[-1].split() == ["idiot"] * 40
+
+
+def test_parts_of_a_word_give_the_path_of_the_whole_word(model):
+    # The garbled words are made up for the test.
+    dice, costs = random.Random(2), model.characters.costs
+    words = ["".join(dice.choices("katomirsenlddu1!0.*é語", k=dice.randint(1, 300))) for _ in range(200)]
+    data, offsets = raw_bytes(pa.array(words))
+    whole = np.zeros_like(data)
+    deobfuscation._viterbi(deobfuscation._node_kinds(data, offsets), offsets[:-1], np.diff(offsets), costs, whole)
+    spelled = [bytes(whole[start:end]).replace(b"\0", b"").decode() for start, end in itertools.pairwise(offsets)]
+    assert model.characters.restore(pa.array(words)).to_pylist() == [" ".join(word.split()) for word in spelled]
+
+
 def test_disguised_insults_are_caught_although_training_saw_none(spark, model):
     rows = [(n, f"{prose(n, 40)} {word} {prose(-n, 40)}") for n, word in enumerate([*DISGUISES, *["book"] * 30], 1000)]
     scores = dict(tuples(toxicity.score_toxicity(documents(spark, rows), model)))
