@@ -56,7 +56,8 @@ _SHINGLES_PER_BLOCK = 1 << 20
 _FEW_BLOCKS, _BRANCHES = 4, 8
 _COLUMNS_PER_PRODUCT = 4096
 _TILES_PER_BATCH = 256
-_BITMAP_WORDS = 1 << 22
+# The driver needs about 50 bytes for each word of the bitmap that it broadcasts.
+_BITMAP_WORDS = 1 << 18
 _PERMUTATIONS = np.random.default_rng(0).integers(0, 1 << 32, TOKENS, np.uint32) | 1
 _LEFT, _RIGHT = 1, 2
 
@@ -100,6 +101,15 @@ class JoinSettings:
         return next(runs for runs in count(1) if odds @ (1 - together) ** runs <= 1 - self.recall)
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Have a join with ``rows`` made by a shuffle.
+
+    Spark would gather either side in the driver if the files behind it are small. Its estimate does not
+    see that a set fans out into dozens of buckets, nor how large repeated leaves and tiles are in memory.
+    """
+    return rows.hint("merge")
+
+
 def _embed(sets: list[np.ndarray]) -> np.ndarray:
     """A row of 16-bit min-hash tokens for each set."""
     sizes = np.array([len(shingles) for shingles in sets])
@@ -144,7 +154,7 @@ def _buckets(members: DataFrame, settings: JoinSettings) -> DataFrame:
     sizes = members.groupBy("path").agg(
         F.count("*").alias("n"), F.sum("size").alias("shingles"), F.bit_xor(F.xxhash64("set")).alias("leaf")
     )
-    shared = join_hot(members.select("set", "path"), sizes.where(F.col("n") > 1), ["path"])
+    shared = join_hot(members.select("set", "path"), _shuffled(sizes.where(F.col("n") > 1)), ["path"])
     return shared.select("set", "path", "leaf", "n", _blocks(F.col("n"), F.col("shingles"), settings).alias("blocks"))
 
 
@@ -165,11 +175,13 @@ def _levels(members: DataFrame, sets: DataFrame, settings: JoinSettings, scratch
     level = scratch.save(_buckets(_split(members, settings.threshold), settings))
     is_large = F.col("n") > settings.bucket_size
     large = level.where(is_large)
-    if large.isEmpty() or (loose := scratch.save(_loose_paths(large.join(sets, "set"), settings.threshold))).isEmpty():
+    embedded = large.join(_shuffled(sets), "set")
+    if large.isEmpty() or (loose := scratch.save(_loose_paths(embedded, settings.threshold))).isEmpty():
         yield level
     else:
         yield level.where(~is_large).unionByName(join_hot(large, loose, ["path"], "left_anti"))
-        yield from _levels(join_hot(large, loose, ["path"], "left_semi").join(sets, "set"), sets, settings, scratch)
+        unsplit = join_hot(large, loose, ["path"], "left_semi").join(_shuffled(sets), "set")
+        yield from _levels(unsplit, sets, settings, scratch)
 
 
 def _leaves(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -231,7 +243,7 @@ def _stray_seats(members: DataFrame, leaves: DataFrame) -> DataFrame:
     is_stray, stray_blocks = F.col("component") != F.col("main"), F.col("stray_blocks")
     block = F.when(is_stray, F.pmod(F.xxhash64("set", "leaf"), stray_blocks)).otherwise(stray_blocks + F.col("block"))
     reach = F.when(is_stray, stray_blocks + F.col("blocks")).otherwise(stray_blocks)
-    return _seats(join_hot(members, leaves, ["leaf"]).withColumn("block", block), _first_blocks(reach))
+    return _seats(join_hot(members, _shuffled(leaves), ["leaf"]).withColumn("block", block), _first_blocks(reach))
 
 
 def _overlaps(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -318,7 +330,7 @@ def _possibly_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _fetch(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Join one of the ``rows`` to each ``wanted`` row key."""
-    return first_per_key(wanted.join(rows, list(ROW_KEY)), ROW_KEY, ["text_key"])
+    return first_per_key(_shuffled(wanted).join(rows, list(ROW_KEY)), ROW_KEY, ["text_key"])
 
 
 def _links(docs: DataFrame, sets: DataFrame, seats: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -337,7 +349,8 @@ def _links(docs: DataFrame, sets: DataFrame, seats: DataFrame, settings: JoinSet
         "set long, tile long, side int, earlier array<long>",
     )
     travels = promising.groupBy("set").agg(F.collect_list(F.struct(*seat)).alias("seats"))
-    wanted = scratch.save(travels.join(sets.select("set", "copies", "first.id_key", "first.text_key"), "set"))
+    keys = sets.select("set", "copies", "first.id_key", "first.text_key")
+    wanted = scratch.save(travels.join(_shuffled(keys), "set"))
     likely = _possibly_wanted(docs.select(*row_key(), whole_text().alias("text")), wanted)
     texts = _fetch(likely, wanted).select("set", "copies", "text", F.inline("seats"))
     schema = "set long, partners long, anchor long"
@@ -353,7 +366,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 def _connect_fully(docs: DataFrame, sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
     """The components from all tiles of all leaves, so that every link is counted."""
-    members = _memberships(_leaves(sets, settings, scratch).join(sets, "set"))
+    members = _memberships(_leaves(sets, settings, scratch).join(_shuffled(sets), "set"))
     return _components(_links(docs, sets, _seats(members, _first_blocks(F.col("blocks"))), settings, scratch))
 
 
@@ -364,14 +377,16 @@ def _connect_sparingly(docs: DataFrame, sets: DataFrame, settings: JoinSettings,
     the strays that are left over are then compared with the whole leaf.
     """
     leaves = scratch.save(_leaves(sets, settings, scratch))
-    found = _components(_links(docs, sets, _tree_seats(_memberships(leaves.join(sets, "set"))), settings, scratch))
+    seats = _tree_seats(_memberships(leaves.join(_shuffled(sets), "set")))
+    found = _components(_links(docs, sets, seats, settings, scratch))
     wide = leaves.where(F.array_max("leaves.blocks") > _FEW_BLOCKS)
     if wide.isEmpty():
         return found
 
     found = scratch.save(found)
-    placed = wide.join(found, "set", "left").select("set", "leaves", F.coalesce("component", "set").alias("component"))
-    members = _memberships(placed.join(sets, "set")).where(F.col("blocks") > _FEW_BLOCKS)
+    component = F.coalesce("component", "set").alias("component")
+    placed = wide.join(_shuffled(found), "set", "left").select("set", "leaves", component)
+    members = _memberships(placed.join(_shuffled(sets), "set")).where(F.col("blocks") > _FEW_BLOCKS)
     undecided = scratch.save(_leaves_with_strays(members, settings))
     if undecided.isEmpty():
         return found
@@ -391,15 +406,15 @@ def _classify(docs: DataFrame, settings: JoinSettings, connect: Callable[..., Da
             )
         )
         linked = connect(docs, sets, settings, scratch)
-        members = scratch.save(linked.join(sets.select("set", "digest", "first"), "set"))
+        members = scratch.save(linked.join(_shuffled(sets.select("set", "digest", "first")), "set"))
         leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-        led = join_hot(members, leaders, ["component"]).select("digest", "partners", "leader")
-        classes = sets.join(led, "digest", "left").select(
+        led = join_hot(members, _shuffled(leaders), ["component"]).select("digest", "partners", "leader")
+        classes = sets.join(_shuffled(led), "digest", "left").select(
             "digest",
             F.coalesce("leader", "first").alias("leader"),
             (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
         )
-        classified = join_hot(rows.select("doc_id", *ROW_KEY, "digest"), classes, ["digest"])
+        classified = join_hot(rows.select("doc_id", *ROW_KEY, "digest"), _shuffled(classes), ["digest"])
         return materialize(classified.drop("digest"), "classes")
 
 

@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 from unittest import mock
 
@@ -5,8 +6,9 @@ import pytest
 
 from funnelmart.llm import chosen_path
 from funnelmart.llm.chosen_path import JoinSettings, keep_one_per_class, near_duplicate_classes
+from funnelmart.runtime import Scratch
 from tests.llm.corpus import ODD_ROWS, documents, edited, jaccard, prose, shingles
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, physical_plan, tuples
 
 
 def all_pairs_classes(rows, threshold=0.8):
@@ -102,3 +104,18 @@ def test_deeper_splits_and_a_higher_recall_take_more_runs():
     assert JoinSettings(threshold=1).runs_needed(8) == 1
     with pytest.raises(ValueError, match="recall"):
         JoinSettings(recall=1)
+
+
+def test_no_table_with_a_row_per_document_is_broadcast(spark):
+    plans, save = [], Scratch.save
+
+    def note_plan(scratch, rows):
+        plans.append(physical_plan(rows))
+        return save(scratch, rows)
+
+    text = prose(1, 200)
+    with mock.patch.object(Scratch, "save", note_plan):
+        kept = keep_one_per_class(documents(spark, [(1, text), (2, edited(text, 1, 1)), (3, prose(2, 200))]))
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
+    plans.append(physical_plan(kept))
+    assert not re.findall(r"BroadcastHashJoin \[(?:_route#\w+, )?(?:path|set|digest|id_key)#", "".join(plans))
