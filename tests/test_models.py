@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -181,3 +182,13 @@ def test_embeddings_foresee_which_items_are_browsed_together(spark):
     events = Shop(spark, sample_extract("sf0.01")).event_rows
     learned = embeddings.item_embeddings(events.where(F.col("event_ms") < HOLDOUT_MS))
     assert embeddings.evaluate(learned, events.where(F.col("event_ms") >= HOLDOUT_MS)).head().accuracy >= 0.7
+
+
+def test_embeddings_free_each_iteration_and_keep_only_their_result(spark):
+    touched = [(f"v{n // 3}", n, n % 7) for n in range(30)]
+    events = small_frame(spark, touched, "visitor_id STRING, event_ms BIGINT, item_id BIGINT")
+    with mock.patch.object(embeddings, "ALS", wraps=embeddings.ALS) as factorization:
+        learned = embeddings.item_embeddings(events, iterations=2)
+    assert learned.where("NOT is_fallback").count() == 7
+    assert factorization.call_args.kwargs["checkpointInterval"] == 1
+    assert len({path.rpartition("/")[0] for path in learned.inputFiles()}) == 1
