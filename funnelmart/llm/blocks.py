@@ -1,43 +1,23 @@
 """Running vectorized Python steps in Spark tasks, over blocks of text of a bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import funnelmart
-from funnelmart.runtime import scratch_folder
-from funnelmart.sources import files
+from funnelmart.runtime import ship_package
 
 BLOCK_BYTES = 4 << 20
-_ARCHIVE = "funnelmart-code.zip"
 
 Columns = Mapping[str, Any]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors' Python import this package even where it is not installed."""
-    context, package = spark.sparkContext, Path(funnelmart.__file__).parent
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-
-
 def map_partitions(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelmart.llm.blocks import ship_package, text_blocks
+from funnelmart.llm.blocks import text_blocks
 from funnelmart.llm.shingles import SHINGLE_WORDS, shingle_sets
 from funnelmart.llm.text import let, whole_text
+from funnelmart.runtime import ship_package
 
 SKETCH_SIZE = 128
 HASH_BITS = 48

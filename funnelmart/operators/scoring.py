@@ -4,60 +4,89 @@ A target's score is a weighted sum of its values in the lists of a query's featu
 threshold algorithm, lists are read from the top, and the first unread value bounds all others. A
 query is settled once its k-th score is out of reach for every target that it has not met. Only the
 other queries go on to read deeper.
+
+Queries are dealt into blocks of a bounded size, and the head of a list travels once to each block
+that asks for it. The pairs that are met exist only inside a task; only the contenders leave it, and
+a join completes their scores. A query that is too large for a block is scored by joins alone.
 """
 
-from functools import partial
+import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart.operators.heads import POINTS_PER_UNIT, Block
 from funnelmart.operators.joins import join_hot, union_all
 from funnelmart.operators.ranking import top_per_key
-from funnelmart.runtime import Scratch, materialize, run_together
+from funnelmart.runtime import Scratch, materialize, ship_package
+from funnelmart.schemas import BIGINT, columns
+
+ENTRIES_PER_BLOCK = 1 << 21
+# How long a head may be that many queries of a block share. Spark cuts lists to 1,000 rows before it shuffles them.
+SHARED_DEPTH = 999
 
 _DEEPENING = 16
-# Scores are added as integers, so that the sums do not depend on the order of addition.
-_POINTS_PER_UNIT = 10**12
+# A term has no target, and a barred target has no feature.
+_ASK = ["query", "feature", "weight", "target"]
+
+
+def _points() -> Column:
+    return F.floor(F.col("weight") * F.col("value") * POINTS_PER_UNIT).alias("points")
+
+
+def _terms(asks: DataFrame) -> DataFrame:
+    return asks.where(F.col("feature").isNotNull()).drop("target")
 
 
-def _points(value: str) -> Column:
-    return F.floor(F.col("weight") * F.col(value) * _POINTS_PER_UNIT)
+def _totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("query", "target").agg(F.sum("points").alias("points"))
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
     return top_per_key(scored, ["query"], [F.desc("points"), "target"], k)
 
 
-def _read_to(
-    depth: int, terms: DataFrame, lists: DataFrame, barred: DataFrame | None, k: int, scratch: Scratch
-) -> list[DataFrame]:
-    """Read each list to a depth. Gives the best targets of the queries that this settles, and the others' terms."""
-    ranked = scratch.save(top_per_key(lists, ["feature"], [F.desc("value"), "target"], depth + 1))
-    unread = ranked.where(F.col("position") > depth).select("feature", F.col("value").alias("bound"))
-    bounded = join_hot(terms, unread, ["feature"], "left")
-    met = join_hot(bounded, ranked.where(F.col("position") <= depth), ["feature"])
-    sums = met.groupBy("query", "target").agg(
-        F.sum(_points("value")).alias("points"),
-        F.sum(F.when(F.col("bound").isNull(), _points("value")).otherwise(0)).alias("from_whole_lists"),
-        F.sum(F.coalesce(_points("bound"), F.lit(0))).alias("slack_used"),
+def _heads(asks: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
+    """For each ``block`` its lists, to a ``depth`` for every query that shares them, and the ``bound`` of the rest."""
+    reach = max(depth, SHARED_DEPTH)
+    ranked = top_per_key(lists, ["feature"], [F.desc("value"), "target"], reach + 1)
+    entry = F.struct("position", "target", F.col("value").cast("double").alias("value"))
+    packed = ranked.groupBy("feature").agg(F.sort_array(F.collect_list(entry)).alias("head"))
+    heads = packed.select("feature", F.col("head.target").alias("targets"), F.col("head.value").alias("values"))
+    length = F.least(F.count("*") * depth, F.lit(reach)).cast("int").alias("length")
+    return join_hot(_terms(asks).groupBy("block", "feature").agg(length), heads.hint("merge"), ["feature"]).select(
+        "block",
+        "feature",
+        *(F.slice(name, 1, F.col("length")).alias(name) for name in ("targets", "values")),
+        F.get("values", F.col("length")).alias("bound"),
     )
-    candidates = scratch.save(sums if barred is None else sums.join(barred, ["query", "target"], "left_anti"))
 
-    kth = _best(candidates, k).where(F.col("position") == k).select("query", F.col("points").alias("kth"))
-    slacks = bounded.groupBy("query").agg(F.sum(_points("bound")).alias("slack"), F.count("bound").alias("n_cut"))
-    states = scratch.save(slacks.join(kth, "query", "left").fillna(0, ["slack", "kth"]))
-    # Completing scores takes a lookup for each cut list, so a query with many of them rather reads on.
-    is_settled = F.expr(f"n_cut = 0 OR (kth > slack AND n_cut <= {depth})")
 
-    contenders = join_hot(candidates, states.where(is_settled), ["query"]).where("points + slack - slack_used >= kth")
-    lookups = join_hot(contenders, bounded.where(F.col("bound").isNotNull()), ["query"])
-    parts = [
-        contenders.select("query", "target", F.col("from_whole_lists").alias("points")),
-        join_hot(lookups, lists, ["feature", "target"]).select("query", "target", _points("value").alias("points")),
-    ]
-    best = _best(union_all(parts).groupBy("query", "target").agg(F.sum("points").alias("points")), k)
-    unsettled = join_hot(terms, states.where(~is_settled), ["query"], "left_semi")
-    return run_together(terms.sparkSession, partial(scratch.save, best), partial(scratch.save, unsettled))
+def _read_to(depth: int, first_depth: int, asks: DataFrame, lists: DataFrame, k: int, n_blocks: int) -> DataFrame:
+    """Read each list to a depth. Gives the contenders of settled queries, and without ``points`` the others' rows."""
+
+    def score(rows: pa.Table) -> pa.Table:
+        return Block(rows, k).score(first_depth, depth)
+
+    dealt = asks.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(n_blocks)))
+    # Spark hands long runs of null lists to Arrow far more slowly than empty ones.
+    padded = dealt.withColumns({"targets": F.array(), "values": F.array()})
+    blocks = union_all([padded, _heads(dealt, lists, depth)]).repartition(n_blocks, "block").groupBy("block")
+    schema = columns(**{name: asks.schema[name].dataType for name in _ASK}, points=BIGINT)
+    return blocks.applyInArrow(score, schema)
+
+
+def _completed(contenders: DataFrame, lists: DataFrame) -> DataFrame:
+    """The contenders' whole ``points``. Rows with a feature ask for the target's value beyond the head of that list."""
+    found = join_hot(contenders.drop("points"), lists.hint("merge"), ["feature", "target"])
+    known = contenders.where(F.col("feature").isNull()).select("query", "target", "points")
+    return _totals(known.union(found.select("query", "target", _points())).repartition("query"))
+
+
+def _scored_by_joins(asks: DataFrame, lists: DataFrame) -> DataFrame:
+    met = join_hot(lists, _terms(asks), ["feature"]).select("query", "target", _points())
+    return _totals(met).join(asks.where(F.col("feature").isNull()), ["query", "target"], "left_anti")
 
 
 def best_targets(
@@ -69,11 +98,29 @@ def best_targets(
     distinct pairs of ``feature`` and ``target`` with a ``value``. Neither may be negative. Pairs of
     ``query`` and ``target`` that are ``barred`` are passed over. The first ``depth`` changes only the cost.
     """
+    ship_package(terms.sparkSession)
+    no_target = F.lit(None).cast(lists.schema["target"].dataType).alias("target")
+    asks = _terms(terms).select("query", "feature", F.col("weight").cast("double"), no_target)
+    if barred is not None:
+        asks = union_all([asks, barred.select("query", "target")])
+    lists = lists.withColumn("target", F.col("target").cast(asks.schema["target"].dataType))
     with Scratch(terms.sparkSession, "best-targets") as scratch:
-        results, terms = [], scratch.save(terms.select("query", "feature", "weight"))
-        while not (results and terms.isEmpty()):
-            needed = join_hot(lists, terms.select("feature").distinct(), ["feature"], "left_semi") if results else lists
-            best, terms = _read_to(depth * _DEEPENING ** len(results), terms, needed, barred, k, scratch)
-            results.append(best)
-        score = (F.col("points") / _POINTS_PER_UNIT).alias("score")
+        asks, needed, reach = scratch.save(asks.where(F.col("query").isNotNull())), lists, depth
+        contenders, oversized = [], []
+        while not (contenders and asks.isEmpty()):
+            sizes = asks.groupBy("query").agg((F.count("feature") * reach + F.count("target")).alias("size"))
+            fits = F.col("size") <= ENTRIES_PER_BLOCK
+            entries, n_oversized = sizes.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
+            if n_oversized:
+                large = scratch.save(sizes.where(~fits).select("query"))
+                oversized.append(join_hot(asks, large, ["query"], "left_semi"))
+                asks = join_hot(asks, large, ["query"], "left_anti")
+            read = scratch.save(_read_to(reach, depth, asks, needed, k, math.ceil((entries or 1) / ENTRIES_PER_BLOCK)))
+            contenders.append(read.where(F.col("points").isNotNull()))
+            asks, reach = read.where(F.col("points").isNull()).select(*_ASK), reach * _DEEPENING
+            needed = join_hot(lists, asks.select("feature").distinct(), ["feature"], "left_semi")
+        results = [_best(_completed(union_all(contenders), lists), k)]
+        if oversized:
+            results.append(_best(_scored_by_joins(union_all(oversized), lists), k))
+        score = (F.col("points") / POINTS_PER_UNIT).alias("score")
         return materialize(union_all(results).select("query", "position", "target", score), "best-targets")
