@@ -53,3 +53,15 @@ def test_cut_heads_small_blocks_and_oversized_queries_equal_scoring_every_pair(s
     entries = small_frame(spark, [(f, t, v) for f, own in lists.items() for t, v in own.items()], LISTS)
     passed_over = small_frame(spark, barred, "query INT, target INT")
     assert_rows(scoring.best_targets(small_frame(spark, terms, TERMS), entries, 2, passed_over, 3), expected)
+
+
+def test_a_recommender_stores_no_more_candidates_than_it_returns(spark, stored_sizes):
+    links = [(0, item, 0.5 / item) for item in range(1, 21)]
+    popularity = [(item, item, 0.001 / item) for item in range(21, 41)]
+    model = recommender.Recommender(
+        small_frame(spark, links, "item_id BIGINT, other_item_id BIGINT, chance DOUBLE"),
+        small_frame(spark, popularity, "item_id BIGINT, rank BIGINT, share DOUBLE"),
+    )
+    seen = small_frame(spark, [(f"v{n}", 0) for n in range(50)], "visitor_id STRING, item_id BIGINT")
+    assert_rows(model.recommend(seen, 3).drop("score"), [(f"v{n}", i, i) for n in range(50) for i in (1, 2, 3)])
+    assert max(stored_sizes) <= 150
