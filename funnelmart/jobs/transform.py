@@ -17,9 +17,9 @@ from funnelmart.functions.shop import CATEGORY_PROPERTY
 from funnelmart.functions.times import epoch_ms_to_date, on_days
 from funnelmart.jobs.ledger import last_full_load
 from funnelmart.jobs.rules import LENIENT, Rules
-from funnelmart.operators.joins import possible_matches, union_all
+from funnelmart.operators.joins import KeyHashes, union_all
 from funnelmart.plans import checks, marts, staging
-from funnelmart.runtime import cached, partition_values, run_together, small_frame
+from funnelmart.runtime import Scratch, cached, partition_values, run_together, small_frame
 from funnelmart.schemas import (
     CHECK_RESULTS,
     DIM_DATE,
@@ -132,17 +132,19 @@ def stage_events(
         arrived = arrived.unionByName(raw.read(ingestion_date=later).where(on_days("timestamp", days)))
         settled = [rejected.read(ingestion_date=later).where(~on_days("timestamp", days))]
         sizes, scope["event_date"] = day_sizes(arrived), days
-    if earlier := others - later:
-        history = staging.as_raw_events(staged.read(ingestion_date=earlier, event_date=days))
-        arrived = arrived.unionByName(possible_matches(history, arrived, staging.event_identity()))
-
-    with cached(staging.judged_events(arrived).where(F.col("ingestion_date") >= first)) as judged:
-        losers = union_all([staging.losers(judged), *settled])
-        run_together(
-            warehouse.spark,
-            partial(staged.expecting(sizes).replace, staging.winners(judged), **scope),
-            partial(rejected.replace, losers, ingestion_date=scope["ingestion_date"]),
-        )
+    with Scratch(warehouse.spark, "staging") as scratch:
+        if earlier := others - later:
+            history = staging.as_raw_events(staged.read(ingestion_date=earlier, event_date=days))
+            repeated = KeyHashes.of(arrived, staging.event_identity()).shared_with(history, scratch)
+            arrived = arrived.unionByName(scratch.save(repeated.matching(history)))
+
+        with cached(staging.judged_events(arrived).where(F.col("ingestion_date") >= first)) as judged:
+            losers = union_all([staging.losers(judged), *settled])
+            run_together(
+                warehouse.spark,
+                partial(staged.expecting(sizes).as_they_come().replace, staging.winners(judged), **scope),
+                partial(rejected.replace, losers, ingestion_date=scope["ingestion_date"]),
+            )
     return days
 
 

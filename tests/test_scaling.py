@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.times import DAY_MS, Period, midnight_ms
 from funnelmart.jobs import publish, transform
-from funnelmart.operators import joins, ranking, timeline
+from funnelmart.operators import joins, ranking, sizing, timeline
 from funnelmart.plans import dashboard, staging
 from funnelmart.queries import dashboard as panels
 from funnelmart.queries import steps
@@ -156,3 +156,19 @@ def test_staging_and_quarantine_are_written_from_one_ranking(warehouse):
 def test_the_impacted_days_are_pushed_into_the_scan(spark, awkward_extract):
     plan = physical_plan(steps.join_impacted_days(spark, awkward_extract), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)
+
+
+def test_events_are_shuffled_once_on_their_way_into_staging(warehouse):
+    load_raw(warehouse)
+    plans = {}
+    with mock.patch.object(Table, "_write", lambda table, rows, mode: plans.update({table.spec: physical_plan(rows)})):
+        transform.stage_events(warehouse, [FIRST])
+    assert plans[STG_EVENTS].count("Exchange") == 1
+
+
+def test_a_flood_of_one_event_is_ranked_as_one_row(warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    rows = [(0, "v", "view", 1, None, FIRST)] * 400 + [(n, "v", "view", 1, None, FIRST) for n in range(1, 50)]
+    judged = staging.judged_events(warehouse[RAW_EVENTS].frame(rows))
+    assert_rows(judged.select("timestamp", "copies", "wins"), [(n, 1 if n else 400, True) for n in range(50)])
+    assert staging.losers(judged).count() == 399
