@@ -44,3 +44,9 @@ def test_a_micro_batch_meets_the_stored_events_by_hashes_alone(warehouse, shuffl
     loading.merge_into_staging(warehouse, warehouse[RAW_EVENTS].frame(EVENTS), "events", 0)
     assert_rows(warehouse[STG_EVENTS].read(), before)
     assert_only_hashes_meet(shuffles)
+
+
+def test_the_live_funnel_meets_the_stored_events_by_hashes_alone(warehouse, shuffles):
+    transform.stage_events(load_raw(warehouse), [FIRST, SECOND])
+    live.update_parent_funnel(warehouse, warehouse[RAW_EVENTS].frame(EVENTS), 0)
+    assert_only_hashes_meet(shuffles)
