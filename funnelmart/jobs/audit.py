@@ -4,12 +4,16 @@ The checks of a load only count. An audit also finds the rows that are stale or
 after a raw batch was replaced and not staged again.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelmart.functions.shop import event_key
+from funnelmart.functions.times import epoch_ms_to_date, epoch_ms_to_timestamp
 from funnelmart.jobs.rules import LENIENT, Rules
+from funnelmart.operators.sizing import tasks_for
 from funnelmart.plans import marts, staging
 from funnelmart.runtime import Scratch, run_together, small_frame
 from funnelmart.schemas import (
@@ -18,6 +22,7 @@ from funnelmart.schemas import (
     DIM_ITEM,
     FACT_DAILY_EVENTS,
     FACT_ITEM_DAILY,
+    MART_TABLES,
     RAW_CATEGORY_TREE,
     RAW_EVENTS,
     RAW_ITEM_PROPERTIES,
@@ -34,21 +39,37 @@ _SUMMARY = (
 )
 
 
-def differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
-    """Each ``row``, as JSON, of which ``n_rows`` are ``missing`` or ``surplus``. Nulls are equal to each other."""
-    names, excess = stored.columns, F.col("_excess")
-    signed = stored.withColumn("_sign", F.lit(1)).union(expected.select(*names, F.lit(-1)))
-    unequal = signed.groupBy(*names).agg(F.sum("_sign").alias("_excess")).where(excess != 0)
-    return unequal.select(
+def differences(stored: DataFrame, expected: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
+    """Each ``row``, as JSON, of which ``n_rows`` are ``missing`` or ``surplus``. Nulls are equal to each other.
+
+    ``derived`` says what some columns should be, given the others. Such a value is shuffled only where it deviates.
+    """
+    names, excess, derived = stored.columns, F.col("_excess"), derived or {}
+    deviations = {name: F.when(~F.col(name).eqNullSafe(usual), F.array(name)) for name, usual in derived.items()}
+    values = {name: F.when(F.col(name).isNull(), usual).otherwise(F.col(name)[0]) for name, usual in derived.items()}
+    signed = stored.withColumn("_sign", F.lit(1)).union(expected.select(*names, F.lit(-1))).withColumns(deviations)
+    dealt = signed.repartition(tasks_for(stored.sparkSession, signed.count()), *names)
+    unequal = dealt.groupBy(*names).agg(F.sum("_sign").alias("_excess")).where(excess != 0)
+    return unequal.withColumns(values).select(
         F.when(excess > 0, "surplus").otherwise("missing").alias("finding"),
         F.abs(excess).alias("n_rows"),
         F.to_json(F.struct(*names), {"ignoreNullFields": "false"}).alias("row"),
     )
 
 
+def _derived_columns(spec: TableSpec) -> dict[str, Column]:
+    if spec is STG_EVENTS:
+        return {
+            "event_id": event_key("event_ms", "visitor_id", "item_id", "transaction_id"),
+            "event_ts": epoch_ms_to_timestamp("event_ms"),
+            "event_date": epoch_ms_to_date("event_ms"),
+        }
+    return {"property_ts": epoch_ms_to_timestamp("source_timestamp")} if spec is STG_ITEM_PROPERTIES else {}
+
+
 def _expected_tables(warehouse: Warehouse, rules: Rules, scratch: Scratch) -> dict[TableSpec, DataFrame]:
-    staged = scratch.save(staging.staged_events(warehouse[RAW_EVENTS].read()))
-    properties = staging.staged_properties(warehouse[RAW_ITEM_PROPERTIES].read(), rules.property_policy)
+    staged = staging.winners(scratch.save(staging.judged_events(warehouse[RAW_EVENTS].read())))
+    properties = scratch.save(staging.staged_properties(warehouse[RAW_ITEM_PROPERTIES].read(), rules.property_policy))
     tree, events = staging.staged_tree(warehouse[RAW_CATEGORY_TREE].read()), staging.countable(staged)
     return {
         STG_EVENTS: staged,
@@ -70,7 +91,9 @@ def audit(warehouse: Warehouse, rules: Rules = LENIENT) -> DataFrame:
 
     def compare(spec: TableSpec, expected: DataFrame) -> tuple:
         stored, scope = warehouse[spec].read(), {"table_name": [spec.label]}
-        report.replace(differences(stored, expected).withColumn("table_name", F.lit(spec.label)), **scope)
+        expected = scratch.save(expected) if spec in MART_TABLES else expected
+        findings = differences(stored, expected, _derived_columns(spec))
+        report.replace(findings.withColumn("table_name", F.lit(spec.label)), **scope)
         found = dict(report.read(**scope).groupBy("finding").sum("n_rows").collect())
         n_stored, missing, surplus = stored.count(), found.get("missing", 0), found.get("surplus", 0)
         return spec.label, n_stored, n_stored - surplus + missing, missing, surplus, not found

@@ -50,3 +50,12 @@ def test_the_live_funnel_meets_the_stored_events_by_hashes_alone(warehouse, shuf
     transform.stage_events(load_raw(warehouse), [FIRST, SECOND])
     live.update_parent_funnel(warehouse, warehouse[RAW_EVENTS].frame(EVENTS), 0)
     assert_only_hashes_meet(shuffles)
+
+
+def test_an_audit_still_finds_a_derived_value_that_is_wrong_or_null(spark):
+    stored = small_frame(spark, [(1, "1"), (2, "wrong"), (3, None), (None, None), (4, "4")], "n INT, text STRING")
+    expected = small_frame(spark, [(1, "1"), (2, "2"), (3, "3"), (None, None)], stored.schema)
+    missing = ['{"n":2,"text":"2"}', '{"n":3,"text":"3"}']
+    surplus = ['{"n":2,"text":"wrong"}', '{"n":3,"text":null}', '{"n":4,"text":"4"}']
+    found = audit.differences(stored, expected, {"text": F.col("n").cast("string")})
+    assert_rows(found, [("missing", 1, row) for row in missing] + [("surplus", 1, row) for row in surplus])
