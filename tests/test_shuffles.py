@@ -59,3 +59,9 @@ def test_an_audit_still_finds_a_derived_value_that_is_wrong_or_null(spark):
     surplus = ['{"n":2,"text":"wrong"}', '{"n":3,"text":null}', '{"n":4,"text":"4"}']
     found = audit.differences(stored, expected, {"text": F.col("n").cast("string")})
     assert_rows(found, [("missing", 1, row) for row in missing] + [("surplus", 1, row) for row in surplus])
+
+
+def test_a_later_batch_meets_the_history_by_hashes_alone(warehouse, shuffles):
+    transform.stage_events(load_raw(warehouse), [FIRST])
+    transform.stage_events(warehouse, [SECOND])
+    assert_only_hashes_meet(shuffles)
