@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from funnelmart.operators import graph, joins, overlap, ranking, scoring, timeline
+from funnelmart.operators import graph, joins, overlap, ranking, scoring, sizing, timeline
 from funnelmart.runtime import small_frame
 from tests.support import assert_rows, tuples
 
@@ -276,3 +276,12 @@ def test_ancestry_of_a_deep_chain_and_of_cycles(spark):
         expected.append((node, lineage, "rooted" if beyond is None else "cycle" if beyond in parents else "orphan"))
     walked = graph.ancestry(small_frame(spark, parents.items(), "node INT, parent INT"))
     assert_rows(walked.select("node", "lineage", "status"), expected)
+
+
+def test_more_rows_make_an_as_of_join_use_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    rows = spark.range(8000, numPartitions=1).select((F.col("id") % 400).alias("key"), F.col("id").alias("t"))
+    joined = timeline.join_as_of(rows, rows.where("t < 400").withColumn("v", F.col("key")), "key", "t", "v")
+    sizes = [n for _, n in joined.where("v = key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) < 750
