@@ -65,3 +65,13 @@ def test_a_later_batch_meets_the_history_by_hashes_alone(warehouse, shuffles):
     transform.stage_events(load_raw(warehouse), [FIRST])
     transform.stage_events(warehouse, [SECOND])
     assert_only_hashes_meet(shuffles)
+
+
+def test_an_erasure_shuffles_no_staged_event(warehouse, shuffles):
+    transform.stage_events(load_raw(warehouse), [FIRST, SECOND])
+    visitor = next(row[1] for row in EVENTS if row[1])
+    kept = warehouse[STG_EVENTS].read().where(~F.col("visitor_id").eqNullSafe(visitor)).toArrow()
+    shuffles.clear()
+    maintenance.erase_visitors(warehouse, small_frame(warehouse.spark, [(visitor,)], "visitorid STRING"))
+    assert_rows(warehouse[STG_EVENTS].read(), kept)
+    assert not any("event_id" in columns for columns, _ in shuffles)
