@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelmart.functions.shop import FUNNEL, funnel_sums
@@ -53,37 +53,31 @@ def late_event_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row per value of a raw table, with texts and numbers in columns of their own."""
-
-    def cell(name: str) -> Column:
-        is_text = rows.schema[name].dataType == STRING
-        text, number = (F.col(name), F.lit(None)) if is_text else (F.lit(None), F.col(name))
-        return F.struct(
-            F.lit(name).alias("column_name"), text.cast("string").alias("text"), number.cast("long").alias("number")
-        )
-
-    profiled = [name for name in rows.columns if name != "ingestion_date"]
-    return rows.select("ingestion_date", F.inline(F.array(*map(cell, profiled))))
+def _profile_of(rows: DataFrame, name: str) -> DataFrame:
+    """The profile of one column in each batch."""
+    value, n = F.col("value"), F.col("count")
+    text = value if rows.schema[name].dataType == STRING else F.lit(None).cast("string")
+    values = rows.groupBy("ingestion_date", F.col(name).alias("value")).count()
+    return values.groupBy("ingestion_date").agg(
+        F.lit(name).alias("column_name"),
+        F.sum(n).alias("n_rows"),
+        F.sum(F.when(value.isNull(), n).otherwise(0)).alias("n_null"),
+        F.sum(F.when(text == "", n).otherwise(0)).alias("n_empty"),
+        F.count(value).alias("n_distinct"),
+        F.max(F.length(text)).alias("max_length"),
+    )
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, empty texts, distinct values and the longest text per raw table, batch and column."""
-    column = ["table_name", "ingestion_date", "column_name"]
-    cells = union_series({name: _cells(rows) for name, rows in tables.items()}, "table_name")
-    is_null = F.col("text").isNull() & F.col("number").isNull()
-    return (
-        cells.groupBy(*column, "text", "number")
-        .agg(F.count("*").alias("n"))
-        .groupBy(*column)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_null"),
-            F.sum(F.when(F.col("text") == "", F.col("n")).otherwise(0)).alias("n_empty"),
-            F.count_if(~is_null).alias("n_distinct"),
-            F.max(F.length("text")).alias("max_length"),
-        )
-    )
+    """Nulls, empty texts, distinct values and the longest text per raw table, batch and column.
+
+    Each column is read and counted on its own, so that a task holds the bare values of only one.
+    """
+    profiles = {
+        table: union_all(_profile_of(rows, name) for name in rows.columns if name != "ingestion_date")
+        for table, rows in tables.items()
+    }
+    return union_series(profiles, "table_name")
 
 
 def uncategorized_causes(item_daily: DataFrame, items: DataFrame, tree: DataFrame) -> DataFrame:
