@@ -63,8 +63,8 @@ class Recommender:
     def recommend(self, seen: DataFrame, k: int = 10) -> DataFrame:
         """For each visitor in the ``histories`` given as ``seen``, the ``k`` best items outside them."""
         sizes = seen.groupBy("visitor_id").count()
-        own = join_hot(seen, sizes, ["visitor_id"]).select("visitor_id", F.xxhash64("item_id"), 1 / F.col("count"))
-        links = self.links.select(F.xxhash64("item_id"), "other_item_id", "chance")
+        own = join_hot(seen, sizes, ["visitor_id"]).select("visitor_id", "item_id", 1 / F.col("count"))
+        links = self.links.select("item_id", "other_item_id", "chance")
         return _best_unseen(_asking_everyone(seen).union(own), self._everyones_list().union(links), seen, k)
 
     def most_popular(self, seen: DataFrame, k: int = 10) -> DataFrame:
@@ -76,7 +76,7 @@ class Recommender:
 
 
 def _everyone() -> Column:
-    """The name of the popularity list, beside the hashed ids that name the items' lists."""
+    """The name of the popularity list, beside the ids that name the items' lists and compress better than hashes."""
     return F.xxhash64(F.lit("everyone"))
 
 

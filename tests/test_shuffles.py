@@ -1,12 +1,15 @@
 """What loads, streams and upkeep leave out of their shuffles. All rows are made up."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from funnelmart.functions.shop import SESSION_GAP_MS
 from funnelmart.jobs import audit, maintenance, transform
+from funnelmart.plans import affinity
 from funnelmart.runtime import small_frame
 from funnelmart.schemas import RAW_EVENTS, STG_EVENTS
 from funnelmart.streaming import live, loading
@@ -75,3 +78,25 @@ def test_an_erasure_shuffles_no_staged_event(warehouse, shuffles):
     maintenance.erase_visitors(warehouse, small_frame(warehouse.spark, [(visitor,)], "visitorid STRING"))
     assert_rows(warehouse[STG_EVENTS].read(), kept)
     assert not any("event_id" in columns for columns, _ in shuffles)
+
+
+@pytest.fixture
+def touches(spark):
+    """Visitors of unequal activity, with repeats, equal times, nulls and pauses on both sides of a visit's end."""
+    rng = random.Random(3)
+    times = [None, *(n * SESSION_GAP_MS + late for n in range(-6, 6) for late in (0, 1))]
+    rows = [(f"v{n}", rng.choice(times), rng.choice([None, *range(9)])) for n in range(40) for _ in range(n)]
+    return small_frame(spark, [*rows, *rows[::7], (None, 0, 1)], "visitor_id STRING, event_ms BIGINT, item_id BIGINT")
+
+
+def test_touches_are_shuffled_once_to_tie_their_items(touches, shuffles):
+    shuffles.extend(shuffles_of(affinity.browsed_together(touches)))
+    assert sum("event_ms" in columns for columns, _ in shuffles) == 1
+
+
+def test_ties_are_the_same_whichever_visitors_are_split_among_tasks(touches, monkeypatch):
+    unsplit = affinity.browsed_together(touches).toArrow()
+    assert unsplit.num_rows == 9 * 8
+    for most in (0, 20):
+        monkeypatch.setattr(affinity, "TOUCHES_IN_ONE_TASK", most)
+        assert_rows(affinity.browsed_together(touches), unsplit)
