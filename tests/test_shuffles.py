@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelmart.functions.shop import SESSION_GAP_MS
 from funnelmart.jobs import audit, maintenance, transform
-from funnelmart.plans import affinity
+from funnelmart.plans import affinity, marts
 from funnelmart.runtime import small_frame
 from funnelmart.schemas import RAW_EVENTS, STG_EVENTS
 from funnelmart.streaming import live, loading
@@ -100,3 +100,24 @@ def test_ties_are_the_same_whichever_visitors_are_split_among_tasks(touches, mon
     for most in (0, 20):
         monkeypatch.setattr(affinity, "TOUCHES_IN_ONE_TASK", most)
         assert_rows(affinity.browsed_together(touches), unsplit)
+
+
+def shuffled_bytes(rows):
+    """What the shuffles of a plan write when it is run."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_labelling_items_shuffles_hardly_more_than_a_plain_join(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(30_000, numPartitions=2).toDF("item_id")
+    items = spark.range(20_000, numPartitions=2).selectExpr("id AS item_id", "id % 3 AS parent_category_id")
+    assert shuffled_bytes(marts.with_label(rows, items)) < 1.4 * shuffled_bytes(rows.join(items, "item_id", "left"))
