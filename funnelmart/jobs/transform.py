@@ -43,7 +43,7 @@ from funnelmart.sources.warehouse import Warehouse
 
 Days = set[date | None]
 
-FACTS = {FACT_DAILY_EVENTS: marts.fact_daily_events, FACT_ITEM_DAILY: marts.fact_item_daily}
+FACTS = {FACT_DAILY_EVENTS: partial(marts.fact_daily_events, apart=True), FACT_ITEM_DAILY: marts.fact_item_daily}
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def stage_events(
         if earlier := others - later:
             history = staging.as_raw_events(staged.read(ingestion_date=earlier, event_date=days))
             repeated = KeyHashes.of(arrived, staging.event_identity()).shared_with(history, scratch)
-            arrived = arrived.unionByName(scratch.save(repeated.matching(history)))
+            arrived = arrived.unionByName(scratch.save(repeated.sift(history)))
 
         with cached(staging.judged_events(arrived).where(F.col("ingestion_date") >= first)) as judged:
             losers = union_all([staging.losers(judged), *settled])

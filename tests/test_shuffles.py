@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from funnelmart import runtime
 from funnelmart.functions.shop import SESSION_GAP_MS
 from funnelmart.jobs import audit, maintenance, transform
-from funnelmart.plans import affinity, marts
+from funnelmart.operators import joins
+from funnelmart.plans import affinity, marts, staging
 from funnelmart.runtime import small_frame
-from funnelmart.schemas import RAW_EVENTS, STG_EVENTS
+from funnelmart.schemas import RAW_EVENTS, REJECTED_EVENTS, STG_EVENTS
 from funnelmart.streaming import live, loading
 from tests.golden import EVENTS, FIRST, SECOND, load_raw
 from tests.support import assert_rows, physical_plan
@@ -121,3 +123,31 @@ def test_labelling_items_shuffles_hardly_more_than_a_plain_join(spark, configure
     rows = spark.range(30_000, numPartitions=2).toDF("item_id")
     items = spark.range(20_000, numPartitions=2).selectExpr("id AS item_id", "id % 3 AS parent_category_id")
     assert shuffled_bytes(marts.with_label(rows, items)) < 1.4 * shuffled_bytes(rows.join(items, "item_id", "left"))
+
+
+def assert_a_resent_batch_is_staged_right(warehouse):
+    history = [(n, "v", "view", n, None, FIRST) for n in range(200)]
+    resent = [(n, "v", "addtocart", n, None, SECOND) for n in range(100, 250)]
+    transform.stage_events(load_raw(warehouse, history + resent), [FIRST])
+    transform.stage_events(warehouse, [SECOND])
+    assert_rows(staging.as_raw_events(warehouse[STG_EVENTS].read()), history + resent[100:])
+    assert_rows(warehouse[REJECTED_EVENTS].read().select(*RAW_EVENTS.schema.names), resent[:100])
+
+
+def test_more_repeats_than_can_be_broadcast_still_shuffle_no_other_history(warehouse, shuffles, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 10)
+    assert_a_resent_batch_is_staged_right(warehouse)
+    assert_only_hashes_meet(shuffles)
+
+
+def test_history_that_passes_a_full_filter_changes_nothing(warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 1)
+    assert_a_resent_batch_is_staged_right(warehouse)
+
+
+def test_restating_days_shuffles_visitors_and_items_apart(warehouse, shuffles):
+    days = transform.stage_events(load_raw(warehouse), [FIRST, SECOND])
+    shuffles.clear()
+    transform.restate_days(warehouse, days)
+    of_visitors = [columns for columns, _ in shuffles if "visitor_id" in columns]
+    assert of_visitors and not any("item_id" in columns for columns in of_visitors)
