@@ -172,3 +172,13 @@ def test_a_flood_of_one_event_is_ranked_as_one_row(warehouse, monkeypatch):
     judged = staging.judged_events(warehouse[RAW_EVENTS].frame(rows))
     assert_rows(judged.select("timestamp", "copies", "wins"), [(n, 1 if n else 400, True) for n in range(50)])
     assert staging.losers(judged).count() == 399
+
+
+@pytest.mark.parametrize("flood", [0, 3000])
+def test_more_events_make_funnel_reports_use_more_tasks_and_not_larger_ones(warehouse, monkeypatch, flood):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    rows = [(n, "v", "view", 1, None, FIRST) for n in [*range(4000), *[0] * flood]]
+    events = staging.funnel_events(warehouse[RAW_EVENTS].frame(rows))
+    sizes = [n for _, n in events.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 300
