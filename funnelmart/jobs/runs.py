@@ -164,7 +164,7 @@ def raw_batches(warehouse: Warehouse) -> list[date]:
 
 def _record_table_sizes(warehouse: Warehouse, batch: date) -> None:
     def size(spec: TableSpec) -> tuple[date, str, int]:
-        return batch, spec.label, warehouse[spec].read().count()
+        return batch, spec.label, warehouse[spec].count()
 
     sizes = run_together(warehouse.spark, *(partial(size, spec) for spec in (*STAGING_TABLES, *MART_TABLES)))
     warehouse[TABLE_SIZES].replace(warehouse[TABLE_SIZES].frame(sizes), ingestion_date=[batch])

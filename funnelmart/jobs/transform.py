@@ -19,7 +19,7 @@ from funnelmart.jobs.ledger import last_full_load
 from funnelmart.jobs.rules import LENIENT, Rules
 from funnelmart.operators.joins import KeyHashes, union_all
 from funnelmart.plans import checks, marts, staging
-from funnelmart.runtime import Scratch, cached, partition_values, run_together, small_frame
+from funnelmart.runtime import Scratch, cached, materialized, partition_values, run_together, small_frame
 from funnelmart.schemas import (
     CHECK_RESULTS,
     DIM_DATE,
@@ -220,15 +220,15 @@ def upsert_items(warehouse: Warehouse, categories: DataFrame) -> None:
 def update_dim_item(warehouse: Warehouse, batches: Collection[date], rules: Rules = LENIENT) -> None:
     """Upsert the items whose category came with these batches. Others keep their parent as it was."""
     current = staged_categories(warehouse, warehouse[RAW_ITEM_PROPERTIES].read(ingestion_date=batches))
-    arrived = current.where(F.col("ingestion_date").isin(list(batches)))
-    unreadable = marts.unreadable_categories(arrived)
-    if rules.strict:
-        _forbid(unreadable, "a category is not an integer")
-    run_together(
-        warehouse.spark,
-        partial(upsert_items, warehouse, arrived),
-        partial(warehouse[UNREADABLE_CATEGORIES].replace, unreadable, ingestion_date=batches),
-    )
+    with materialized(current.where(F.col("ingestion_date").isin(list(batches))), "categories") as arrived:
+        unreadable = marts.unreadable_categories(arrived)
+        if rules.strict:
+            _forbid(unreadable, "a category is not an integer")
+        run_together(
+            warehouse.spark,
+            partial(upsert_items, warehouse, arrived),
+            partial(warehouse[UNREADABLE_CATEGORIES].replace, unreadable, ingestion_date=batches),
+        )
 
 
 def check_batches(warehouse: Warehouse, batches: Collection[date], days: Days | None = None) -> list[CheckResult]:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from funnelmart import runtime
 from funnelmart.functions.shop import SESSION_GAP_MS
-from funnelmart.jobs import audit, maintenance, transform
+from funnelmart.jobs import audit, maintenance, runs, transform
 from funnelmart.operators import joins
 from funnelmart.plans import affinity, marts, staging
 from funnelmart.runtime import small_frame
-from funnelmart.schemas import RAW_EVENTS, REJECTED_EVENTS, STG_EVENTS
+from funnelmart.schemas import RAW_EVENTS, REJECTED_EVENTS, STG_EVENTS, TABLE_SIZES
 from funnelmart.streaming import live, loading
 from tests.golden import EVENTS, FIRST, SECOND, load_raw
 from tests.support import assert_rows, physical_plan
@@ -151,3 +151,13 @@ def test_restating_days_shuffles_visitors_and_items_apart(warehouse, shuffles):
     transform.restate_days(warehouse, days)
     of_visitors = [columns for columns, _ in shuffles if "visitor_id" in columns]
     assert of_visitors and not any("item_id" in columns for columns in of_visitors)
+
+
+def test_a_backfill_ranks_editions_once_for_a_batch_and_not_to_count_rows(warehouse, shuffles, monkeypatch):
+    frames = type(warehouse.spark.range(0))
+    count = frames.count
+    monkeypatch.setattr(frames, "count", lambda rows: shuffles.extend(shuffles_of(rows)) or count(rows))
+    runs.backfill(load_raw(warehouse))
+    assert sum("edition" in columns and "item_id" in partitioning for columns, partitioning in shuffles) == 1
+    sizes = warehouse[TABLE_SIZES].read(ingestion_date=[SECOND]).select("table_name", "n_rows")
+    assert dict(sizes.collect()).items() >= {"stg_item_properties": 6, "dim_item": 5}.items()
