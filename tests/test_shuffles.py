@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from funnelmart import runtime
 from funnelmart.functions.shop import SESSION_GAP_MS
-from funnelmart.jobs import audit, maintenance, runs, transform
+from funnelmart.jobs import audit, corrections, maintenance, runs, transform
 from funnelmart.operators import joins
 from funnelmart.plans import affinity, marts, staging
 from funnelmart.runtime import small_frame
-from funnelmart.schemas import RAW_EVENTS, REJECTED_EVENTS, STG_EVENTS, TABLE_SIZES
+from funnelmart.schemas import RAW_EVENTS, REJECTED_EVENTS, STG_EVENTS, STG_ITEM_PROPERTIES, TABLE_SIZES
 from funnelmart.streaming import live, loading
 from tests.golden import EVENTS, FIRST, SECOND, load_raw
 from tests.support import assert_rows, physical_plan
@@ -108,6 +108,8 @@ def shuffled_bytes(rows):
     """What the shuffles of a plan write when it is run."""
 
     def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
         own, children = node.metrics().get("shuffleBytesWritten"), node.children()
@@ -115,7 +117,7 @@ def shuffled_bytes(rows):
         return below + (own.get().value() if own.isDefined() else 0)
 
     rows.collect()
-    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+    return written(rows._jdf.queryExecution().executedPlan())
 
 
 def test_labelling_items_shuffles_hardly_more_than_a_plain_join(spark, configure):
@@ -161,3 +163,15 @@ def test_a_backfill_ranks_editions_once_for_a_batch_and_not_to_count_rows(wareho
     assert sum("edition" in columns and "item_id" in partitioning for columns, partitioning in shuffles) == 1
     sizes = warehouse[TABLE_SIZES].read(ingestion_date=[SECOND]).select("table_name", "n_rows")
     assert dict(sizes.collect()).items() >= {"stg_item_properties": 6, "dim_item": 5}.items()
+
+
+def test_a_retraction_shuffles_no_log_of_the_items_that_it_leaves_alone(warehouse, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = [(item, item, "price", str(item), FIRST) for item in range(5000)]
+    load_raw(warehouse, [], [*log, (9, 7, "price", "wrong", SECOND)])
+    transform.apply_item_batches(warehouse, [FIRST, SECOND])
+    moved, save = [], runtime.Scratch.save
+    monkeypatch.setattr(runtime.Scratch, "save", lambda to, rows: moved.append(shuffled_bytes(rows)) or save(to, rows))
+    corrections.retract_batch(warehouse, SECOND)
+    assert_rows(warehouse[STG_ITEM_PROPERTIES].read().select("item_id", "value"), [(row[1], row[3]) for row in log])
+    assert 0 < sum(moved) < len(log)
